@@ -3,17 +3,20 @@ import os
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
-from tillwatch import Lake, build_session
+from tests.support import session_with, write_dataset
+from tillwatch import Lake, build_session, sizing
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that results that depend on the zone fail."""
+    """A local session in a zone far from UTC, so that results that depend on the zone fail.
+
+    A failed task is tried a second time, as on a cluster.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,6 +29,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session that treats tiny data as huge: nothing is broadcast, and many keys are hot."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            sizing.SMALL_INPUT_BYTES.setting: "0",
+            sizing.SPREAD_BELOW_BYTES.setting: "0",
+            sizing.HOT_KEY_ROWS.setting: "15",
+            sizing.ROWS_PER_LOAD.setting: "60",
+        },
+    )
+
+
 @pytest.fixture
 def lake(spark):
     return Lake(spark)

@@ -1,6 +1,11 @@
 """Builders of small inputs, and comparison of results."""
 
+import csv
+import io
+import json
 import math
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -10,7 +15,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwatch.schemas import LONG, MERCHANT_UPDATE, MESSAGE, TEXT_FILE, TRANSACTION, record
+from tillwatch.schemas import (
+    DOUBLE,
+    INT,
+    LONG,
+    MERCHANT_UPDATE,
+    MESSAGE,
+    RAW_EXPORT,
+    TEXT_FILE,
+    TRANSACTION,
+    record,
+)
 
 HISTORY = record(TRANSACTION, batch_id=LONG)
 DATASET_SCHEMAS = {
@@ -69,10 +84,11 @@ def frame(spark, schema, rows):
 
 
 def messages(values, batch_id=1, first_offset=0):
-    """Messages of one arrival batch with the given texts."""
+    """Messages of one arrival batch. Dictionaries and lists are sent as JSON, texts as they are."""
+    texts = [json.dumps(value) if isinstance(value, dict | list) else value for value in values]
     return [
-        {"msg_offset": offset, "batch_id": batch_id, "msg_value": value}
-        for offset, value in enumerate(values, first_offset)
+        {"msg_offset": offset, "batch_id": batch_id, "msg_value": text}
+        for offset, text in enumerate(texts, first_offset)
     ]
 
 
@@ -92,6 +108,31 @@ def read_table(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def exported_transactions(folder):
+    """A dataset's CSV exports as Python's own reader sees them, with `split` and `batch_id`."""
+    records = []
+    for number, file in enumerate(read_table(folder, "export_files")):
+        for raw in csv.DictReader(io.StringIO(file["file_text"], newline="")):
+            typed = (_typed(raw.get(field.name), field.dataType) for field in RAW_EXPORT)
+            origin = {"split": file["file_path"].split("/")[0], "batch_id": number}
+            records.append(dict(zip(TRANSACTION.names, typed, strict=True)) | origin)
+    return records
+
+
+def unpack_files(files, folder):
+    """Write the rows of a file archive out as real files."""
+    for file in files:
+        path = Path(folder, file["file_path"])
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
+    return str(folder)
+
+
+def transaction_values(records):
+    """The transaction columns of dictionaries, as tuples."""
+    return [tuple(row[name] for name in TRANSACTION.names) for row in records]
+
+
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables of a dataset."""
     with duckdb.connect() as connection:
@@ -110,8 +151,10 @@ def values(rows, *columns):
 
 
 def assert_same_table(actual, expected):
-    """A DataFrame has the columns, types and rows, in any order, of an Arrow table."""
-    actual = actual.toArrow()
+    """Two DataFrames or Arrow tables have the same columns, types and rows, in any order."""
+    actual, expected = (
+        side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected)
+    )
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
@@ -123,17 +166,40 @@ def assert_same_rows(actual, expected):
         assert all(_close(a, b) for a, b in zip(left, right, strict=True)), f"{left} != {right}"
 
 
+def session_with(spark, settings):
+    """A further session of the same application, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def side_by_side(request, run, arguments):
+    """Start `run` for all selected cases of the tests that use a fixture; yield their futures.
+
+    On tiny data, a job alone leaves most cores idle. `arguments` turns a case's parameters into
+    those of `run`. The first case runs alone, as PySpark sets itself up on first use.
+    """
+    pool, futures = ThreadPoolExecutor(6), {}
+    for case in request.session.items:
+        if case.module is request.module and request.fixturename in case.fixturenames:
+            futures[case] = pool.submit(run, *arguments(**case.callspec.params))
+            wait(list(futures.values())[:1])
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def _typed(text, kind):
+    if kind == INT:
+        fits = re.fullmatch(r"\s*[+-]?\d+\s*", text or "") and -(2**31) <= int(text) < 2**31
+        return int(text) if fits else None
+    if kind == DOUBLE:
+        try:
+            return float(text) if math.isfinite(float(text)) else None
+        except (TypeError, ValueError):
+            return None
+    return text or None
 
 
 def _columns(table):

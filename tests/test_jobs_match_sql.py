@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, side_by_side
 from tillwatch.plans import (
     cards,
     cards_sql,
@@ -83,6 +83,7 @@ EXPECTED = {
     reports.top_merchants_by_flags: reports_sql.TOP_MERCHANTS_BY_FLAGS,
     reports.merchant_compliance: reports_sql.MERCHANT_COMPLIANCE,
     reports.detector_evaluation: reports_sql.DETECTOR_EVALUATION,
+    reports.signal_ablation: reports_sql.DETECTOR_WITHOUT_EACH_SIGNAL,
     reports.threshold_cost_curve: reports_sql.THRESHOLD_COSTS,
     reports.dashboard_daily_trend: reports_sql.DAILY_TREND,
     reports.dashboard_risk_heatmap: reports_sql.RISK_HEATMAP,
@@ -97,17 +98,38 @@ EXPECTED = {
     cards.customer_history: cards_sql.CUSTOMER_PERIODS,
     cards.rolling_velocity: cards_sql.TRAILING_ACTIVITY,
     cards.distance_signal: cards_sql.DISTANCES_FROM_HOME,
+    cards.impossible_travel: cards_sql.IMPOSSIBLE_HOPS,
+    cards.common_points_of_purchase: cards_sql.MERCHANTS_BEFORE_FRAUD,
     cards.linked_card_groups: cards_sql.CARD_GROUPS,
     cards.fraud_risk_propagation: cards_sql.PROPAGATED_RISK,
     cards.salted_masked_export: cards_sql.MASKED_EXPORT,
     cards.reidentification_risk: cards_sql.CROWD_SIZES,
 }
 
+# The session and the dataset of each scenario, as names of fixtures.
+SCENARIOS = {
+    "usual": ("spark", "usual_data"),
+    "awkward": ("spark", "awkward_data"),
+    "strained": ("strained_spark", "awkward_data"),
+    "empty": ("spark", "empty_data"),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    def arguments(job, scenario):
+        return job, *map(request.getfixturevalue, SCENARIOS[scenario])
+
+    def run(job, session, folder):
+        return job(session, folder).toArrow(), run_sql(folder, EXPECTED[job])
+
+    with side_by_side(request, run, arguments) as futures:
+        yield futures
+
 
 @pytest.mark.parametrize("job", EXPECTED)
-@pytest.mark.parametrize("dataset", ["usual_data", "awkward_data", "empty_data"])
-def test_job_gives_the_rows_and_types_of_its_sql(spark, request, dataset, job):
-    folder = request.getfixturevalue(dataset)
-    expected = run_sql(folder, EXPECTED[job])
-    assert dataset == "empty_data" or expected.num_rows, "two empty results would prove nothing"
-    assert_same_table(job(spark, folder), expected)
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_job_gives_the_rows_and_types_of_its_sql(request, results, scenario, job):
+    actual, expected = results[request.node].result()
+    assert scenario == "empty" or expected.num_rows, "two empty results would prove nothing"
+    assert_same_table(actual, expected)

@@ -29,4 +29,5 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> None:
     changes = final_transactions(deliveries)
     is_bulk = not lake.loads(FINAL_TRANSACTIONS)
     group = batch_groups(deliveries, "first_batch_id") if is_bulk else None
-    lake.merge(FINAL_TRANSACTIONS, changes, ["transaction_id"], final_transactions, group)
+    key = ["transaction_id"]
+    lake.merge(FINAL_TRANSACTIONS, changes, key, final_transactions, group, keys_from=deliveries)

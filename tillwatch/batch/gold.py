@@ -8,13 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.batch.ledger import applied_loads, forget_applied, record_applied
 from tillwatch.operators import gold
-from tillwatch.operators.evaluation import fraud_alert, fraud_exposure
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.evaluation import LABELLED_FRAUD, fraud_alert, fraud_exposure
+from tillwatch.operators.joins import matching
 from tillwatch.operators.profiling import row_counts
 from tillwatch.operators.quality import run_checks
 from tillwatch.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
-from tillwatch.session import cached, run_together, unique_name
+from tillwatch.session import cached, literal_table, run_together, unique_name
 from tillwatch.sources.lake import LOAD, Lake
 from tillwatch.sources.tables import (
     DIM_CUSTOMERS,
@@ -30,7 +31,6 @@ logger = logging.getLogger(__name__)
 
 STAGING_VIEW = "stg_transactions"
 
-APPLIED_LOADS = Table("ops", "gold_applied_loads", record(silver_load=TEXT))
 CHECK_RESULTS = Table(
     "ops",
     "check_results",
@@ -46,6 +46,10 @@ CHECK_RESULTS = Table(
 EXPOSURES = Table("ops", "exposures", record(high_risk_count=LONG, total_exposure_amount=DOUBLE))
 ALERTS = Table("ops", "alerts", EXPOSURES.schema)
 
+_UPDATE_REPORT = record(
+    table_name=TEXT, rows_before=LONG, rows_added=LONG, rows_removed=LONG, rows_after=LONG
+)
+
 
 def current_run() -> str:
     """The name of this hour's run. A retry within the hour replaces what the run stored."""
@@ -73,8 +77,9 @@ def refresh_gold(lake: Lake) -> None:
     loads = lake.loads(SILVER_TRANSACTIONS)
     staged = gold.stg_transactions(lake.read(SILVER_TRANSACTIONS, loads))
     writes = (partial(lake.replace, table, model_rows(table, staged)) for table in GOLD_TABLES)
+    forget_applied(lake)
     run_together(lake.spark, *writes)
-    lake.replace(APPLIED_LOADS, _load_names(lake, loads))
+    record_applied(lake, loads)
 
 
 def publish_gold(lake: Lake) -> None:
@@ -113,32 +118,28 @@ def update_gold(lake: Lake) -> DataFrame:
     repeated, and the loads are marked as applied last, so an interrupted update is finished by
     the next. Returns each table's rows before, added, removed and after.
     """
-    applied = {row["silver_load"] for row in lake.read(APPLIED_LOADS).collect()}
-    pending = [load for load in lake.loads(SILVER_TRANSACTIONS) if load not in applied]
+    applied = applied_loads(lake)
+    before = dict(row_counts(read_gold(lake)).collect())
+    if not applied and any(before.values()):
+        raise RuntimeError("Gold is out of step with Silver and needs a full refresh.")
+    pending = sorted(set(lake.loads(SILVER_TRANSACTIONS)) - set(applied))
     silver = lake.read_stored(SILVER_TRANSACTIONS, pending)
-    rows_before = dict(row_counts(read_gold(lake)).collect())
 
     facts = gold.fact_transactions(silver, keep=[LOAD])
     merchants_changed, *_ = run_together(
         lake.spark,
         partial(_upsert_merchants, lake, silver),
-        partial(lake.append, FACT_TRANSACTIONS, facts, F.col(LOAD)),
+        partial(lake.rewrite, FACT_TRANSACTIONS, facts, pending),
         partial(_insert_missing, lake, DIM_CUSTOMERS, silver),
         partial(_insert_missing, lake, DIM_TIME, silver),
     )
-    lake.append(APPLIED_LOADS, _load_names(lake, pending), unique_name("update"))
-
-    name, after = F.col("table_name"), F.col("row_count")
-    counts_before = F.lit(list(rows_before.values())).cast("array<bigint>")
-    before = F.map_from_arrays(F.lit(list(rows_before)), counts_before)[name]
-    removed = F.when(name == DIM_MERCHANTS.name, merchants_changed).otherwise(0).cast("long")
-    return row_counts(read_gold(lake)).select(
-        name,
-        before.alias("rows_before"),
-        (after - before + removed).alias("rows_added"),
-        removed.alias("rows_removed"),
-        after.alias("rows_after"),
-    )
+    record_applied(lake, pending)
+
+    report = []
+    for name, after in row_counts(read_gold(lake)).collect():
+        removed = merchants_changed if name == DIM_MERCHANTS.name else 0
+        report.append((name, before[name], after - before[name] + removed, removed, after))
+    return literal_table(lake.spark, _UPDATE_REPORT, report)
 
 
 def store_checks(lake: Lake, tables: Mapping[str, DataFrame], run: str | None = None) -> DataFrame:
@@ -152,7 +153,7 @@ def store_checks(lake: Lake, tables: Mapping[str, DataFrame], run: str | None =
 
 
 def raise_alert(
-    lake: Lake, run: str | None = None, predicate: Column | str = "is_fraud = 1", above: int = 0
+    lake: Lake, run: str | None = None, predicate: Column | str = LABELLED_FRAUD, above: int = 0
 ) -> DataFrame:
     """Record the stored fact table's exposure, and add an alert if its count exceeds `above`.
 
@@ -168,38 +169,45 @@ def raise_alert(
     return alert
 
 
-def run_hourly(lake: Lake, incremental: bool = False, run: str | None = None) -> str:
-    """Bring Gold up to date, then test it and raise the alert. Returns the run's name."""
+def run_hourly(
+    lake: Lake,
+    incremental: bool = False,
+    run: str | None = None,
+    predicate: Column | str = LABELLED_FRAUD,
+    above: int = 0,
+) -> str:
+    """Bring Gold up to date, then test it and raise the alert. Returns the run's name.
+
+    An `incremental` run refreshes in full if it is the first, or if Silver was corrected since.
+    """
     run = run or current_run()
-    (update_gold if incremental else refresh_gold)(lake)
+    if incremental and applied_loads(lake):
+        update_gold(lake)
+    else:
+        refresh_gold(lake)
     run_together(
         lake.spark,
         partial(publish_gold, lake),
         partial(store_checks, lake, read_gold(lake), run),
-        partial(raise_alert, lake, run),
+        partial(raise_alert, lake, run, predicate, above),
     )
     return run
 
 
 def _insert_missing(lake: Lake, table: Table, silver: DataFrame) -> None:
     """Add the dimension rows that are not stored yet. Only stored rows of their keys shuffle."""
-    rows, key = model_rows(table, silver), table.columns[:1]
-    stored = lookup(lake.read(table), rows.select(*key).distinct(), key, "left_semi")
+    rows = model_rows(table, silver)
+    stored = matching(lake.read(table), rows, table.columns[:1])
     lake.append(table, rows.subtract(stored), unique_name("update"))
 
 
 def _upsert_merchants(lake: Lake, silver: DataFrame) -> int:
     """Let later transactions describe their merchants; return how many descriptions changed."""
-    key = DIM_MERCHANTS.columns[:1]
+    visible = DIM_MERCHANTS.columns
+    key = visible[:1]
     fresh = model_rows(DIM_MERCHANTS, silver)
-    known = lookup(lake.read_stored(DIM_MERCHANTS).drop(LOAD), fresh.select(*key), key, "left_semi")
+    known = matching(lake.read_stored(DIM_MERCHANTS).drop(LOAD), fresh, key)
     with cached(gold.latest_sightings(known.unionByName(fresh))) as latest:
-        visible = DIM_MERCHANTS.columns
         changed = known.select(*visible).subtract(latest.select(*visible)).count()
-        lake.merge(DIM_MERCHANTS, latest, key)
+        lake.merge(DIM_MERCHANTS, latest, key, keys_from=latest)
     return changed
-
-
-def _load_names(lake: Lake, loads: list[str]) -> DataFrame:
-    names = F.array_remove(F.split(F.lit("/".join(loads)), "/"), "")
-    return lake.spark.tvf.explode(names).toDF("silver_load")

@@ -5,18 +5,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LOAD = 50_000_000
+from tillwatch.sizing import ROWS_PER_LOAD, is_small
 
 
-def batch_groups(
-    rows: DataFrame, column: str = "batch_id", rows_per_load: int = ROWS_PER_LOAD
-) -> Column | None:
-    """A grouping of neighbouring batches into loads of about `rows_per_load` rows.
+def batch_groups(rows: DataFrame, column: str = "batch_id") -> Column | None:
+    """A grouping of neighbouring batches into loads of about `ROWS_PER_LOAD` rows.
 
     A later correction rewrites only the loads that it touches, so large tables get a load per
     batch while small ones are not scattered over tiny folders. `None` means that one load will do.
     """
+    if is_small(rows):
+        return None
     count, first, last = rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-    if count <= rows_per_load:
+    limit = ROWS_PER_LOAD.of(rows)
+    if count <= limit:
         return None
-    return F.floor(F.col(column) / math.ceil((last - first + 1) * rows_per_load / count))
+    return F.floor(F.col(column) / math.ceil((last - first + 1) * limit / count))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.batch.layout import batch_groups
+from tillwatch.batch.ledger import applied_loads, forget_applied
+from tillwatch.operators.joins import matching
 from tillwatch.operators.merchants import latest_merchants, merchant_version
-from tillwatch.operators.silver import build_silver, rescore
+from tillwatch.operators.silver import bulk_silver, rescore
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import BOOLEAN, INT, LONG, TEXT, record
 from tillwatch.session import unique_name
-from tillwatch.sources.lake import LOAD, Lake
+from tillwatch.sizing import measured, spread
+from tillwatch.sources.lake import LOAD, Lake, loads_of
 from tillwatch.sources.tables import SILVER_TRANSACTIONS, Table
 
 SCORE_CHANGES = Table(
@@ -24,42 +27,52 @@ SCORE_CHANGES = Table(
         old_flag=BOOLEAN,
         new_flag=BOOLEAN,
     ),
+    record(silver_load=TEXT),
 )
 
 
 def backfill_silver(
     lake: Lake, transactions: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Score whole arrival batches into Silver, in place of any rows stored for those batches."""
-    silver = build_silver(transactions, latest_merchants(updates), rules)
-    lake.merge(SILVER_TRANSACTIONS, silver, ["batch_id"], group=batch_groups(transactions))
+    """Score whole arrival batches into Silver, in place of any rows backfilled for them before."""
+    key = ["batch_id"]
+    if applied := applied_loads(lake):
+        in_gold = lake.read_stored(SILVER_TRANSACTIONS, applied)
+        if not matching(in_gold, transactions, key).isEmpty():
+            forget_applied(lake)
+    silver, group = bulk_silver(spread(transactions), updates, rules), batch_groups(transactions)
+    lake.merge(SILVER_TRANSACTIONS, silver, key, group=group, keys_from=transactions)
 
 
 def rescore_silver(lake: Lake, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bring the stored Silver rows in line with the whole feed; return those whose score moved.
 
     Only loads with an outdated row are rewritten. The moves are first put on record in
-    `SCORE_CHANGES`, as the old scores are gone afterwards. Gold needs a full refresh after this.
+    `SCORE_CHANGES`, as the old scores are gone afterwards.
     """
-    merchants = latest_merchants(updates)
+    merchants = measured(latest_merchants(updates))
     verdict = F.struct(merchant_version(), *rules.weights, "risk_score_computed", "fraud_flag")
 
     def rescored(loads: list[str] | None) -> DataFrame:
         stored = lake.read_stored(SILVER_TRANSACTIONS, loads).withColumn("old", verdict)
         return rescore(stored, merchants, rules)
 
-    outdated = rescored(None).where(F.col("old") != verdict).select(LOAD).distinct()
-    rows = rescored([row[LOAD] for row in outdated.collect()])
-    moves = rows.withColumns(
+    moves = rescored(None).withColumns(
         {
             "old_score": F.col("old.risk_score_computed"),
             "new_score": F.col("risk_score_computed"),
             "old_flag": F.col("old.fraud_flag"),
             "new_flag": F.col("fraud_flag"),
+            "silver_load": F.col(LOAD),
         }
-    ).where(F.col("old_score") != F.col("new_score"))
-
+    )
     run = unique_name("rescore")
-    lake.append(SCORE_CHANGES, moves, run)
-    lake.append(SILVER_TRANSACTIONS, rows, F.col(LOAD))
+    lake.append(SCORE_CHANGES, moves.where(F.col("old_score") != F.col("new_score")), run)
+
+    outdated = loads_of(lake.read_stored(SCORE_CHANGES, [run]), "silver_load")
+    if undecided := sorted(set(lake.loads(SILVER_TRANSACTIONS)) - set(outdated)):
+        outdated += loads_of(rescored(undecided).where(F.col("old") != verdict))
+    if outdated:
+        forget_applied(lake)
+        lake.rewrite(SILVER_TRANSACTIONS, rescored(outdated), outdated)
     return lake.read(SCORE_CHANGES, [run])

@@ -11,8 +11,8 @@ def great_circle_km(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column
     north = F.sin(F.radians(lat_b - lat_a) / 2)
     east = F.sin(F.radians(long_b - long_a) / 2)
     haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    on_globe = _on_globe(lat_a, long_a) & _on_globe(lat_b, long_b)
-    return F.when(on_globe, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
+    valid = on_globe(lat_a, long_a) & on_globe(lat_b, long_b)
+    return F.when(valid, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
 
 
 def distance_from_home_km() -> Column:
@@ -20,5 +20,6 @@ def distance_from_home_km() -> Column:
     return great_circle_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))
 
 
-def _on_globe(lat: Column, long: Column) -> Column:
+def on_globe(lat: Column, long: Column) -> Column:
+    """Whether the degrees are within their ranges."""
     return lat.between(-90, 90) & long.between(-180, 180)

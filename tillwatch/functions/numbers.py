@@ -36,7 +36,7 @@ def total_amount(amount: Column | str = "amt") -> Column:
 
 def exact_mean(total: Column, count: Column) -> Column:
     """A decimal total over a count, to enough places that equal means compare equal."""
-    return F.try_divide(total.cast("decimal(38,16)"), count)
+    return F.try_divide(total.try_cast("decimal(38,16)"), count)
 
 
 def percent(part: Column, whole: Column) -> Column:

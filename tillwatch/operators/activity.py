@@ -1,16 +1,18 @@
 """Signals from a card's activity in event time and space, beyond those of the detector."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.geo import distance_from_home_km
+from tillwatch.functions.geo import distance_from_home_km, great_circle_km, on_globe
 from tillwatch.functions.numbers import as_flag, money, or_zero
 from tillwatch.functions.personal import card_hash
+from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import DAY, HOUR, QUARTER_HOUR, event_time
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import as_of_join
 from tillwatch.operators.privacy import hash_card
+from tillwatch.operators.timelines import add_range_totals
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import LONG, MONEY_TOTAL, TEXT, record
+from tillwatch.schemas import BEFORE_EVERY_BATCH, LONG, MONEY_TOTAL, TEXT, record
 
 TRAILING_SECONDS = {"1h": HOUR, "24h": DAY}
 
@@ -23,6 +25,8 @@ ACTIVITY_SPAN = record(
     cc_num_hash=TEXT, first_second=LONG, last_second=LONG, txn_count=LONG, amount=MONEY_TOTAL
 )
 
+_SUMMANDS = ("txn_count", "amount")
+
 
 def distance_signal(transactions: DataFrame, far_km: float = 100.0) -> DataFrame:
     """Each purchase's distance from the holder's home, and whether it exceeds `far_km`."""
@@ -35,42 +39,56 @@ def distance_signal(transactions: DataFrame, far_km: float = 100.0) -> DataFrame
     return distances.withColumn("far_from_home_flag", as_flag(F.col("distance_km") > far_km))
 
 
+def impossible_travel(
+    transactions: DataFrame, max_kmh: float = 900.0, min_km: float = 100.0
+) -> DataFrame:
+    """The purchases that a card cannot have reached from its previous one, a sign of a copy.
+
+    The previous purchase is the latest with a place in an earlier second; of several in that
+    second, the one furthest north, then east. Hops up to `min_km` are put down to imprecise places.
+    """
+    place = ["merch_lat", "merch_long"]
+    events = _timed_events(transactions).where(on_globe(*map(F.col, place)))
+    events = events.select("transaction_id", "cc_num", "second", *place)
+    departures = events.select(
+        "cc_num", (F.col("second") + 1).alias("second"), F.struct("second", *place).alias("last")
+    )
+    distance = great_circle_km(*(F.col("last")[name] for name in place), *map(F.col, place))
+    hops = as_of_join(events, departures, "cc_num", "second", "last", block_size=DAY).select(
+        "transaction_id",
+        card_hash().alias("cc_num_hash"),
+        F.timestamp_seconds("last.second").alias("previous_time"),
+        F.timestamp_seconds("second").alias("event_time"),
+        distance.alias("distance_km"),
+        (distance * HOUR / (F.col("second") - F.col("last.second"))).alias("speed_kmh"),
+    )
+    return hops.where((F.col("distance_km") > min_km) & (F.col("speed_kmh") > max_kmh))
+
+
 def rolling_velocity(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each transaction, its card's count and spend in the trailing hour and day.
 
-    Rows are reduced to one per card and second, and each day is handled on its own together with
-    the day before, so a window holds at most 172,800 rows however busy the card. A trailing total
-    is the difference of two running totals, which takes linear time where a sliding frame would
-    add up every window afresh.
+    A trailing total is the difference of two running totals, which takes linear time where a
+    sliding frame would add up every window afresh.
     """
-    events = _timed_events(transactions)
-    block_seconds = max(TRAILING_SECONDS.values())
-    own_block = F.floor(F.col("second") / block_seconds)
-    ordered = Window.partitionBy("cc_num", "block").orderBy("second")
-
-    def trailing(column: str, seconds: int) -> Column:
-        until_now = F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, 0))
-        expired = F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, -seconds))
-        return or_zero(until_now) - or_zero(expired)
-
-    measures = {}
-    for name, seconds in TRAILING_SECONDS.items():
-        measures[f"txn_count_{name}"] = trailing("rows", seconds)
-        measures[f"amount_{name}"] = trailing("amount", seconds).cast("double")
-
-    totals = (
-        events.groupBy("cc_num", "second")
-        .agg(F.count("*").alias("rows"), F.sum(money()).alias("amount"))
-        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumns(measures)
-        .where(F.col("block") == own_block)
-        .select("cc_num", "second", *measures)
-    )
-    return lookup(events, totals, ["cc_num", "second"]).select(
+
+    def trailing_totals(ordered: WindowSpec) -> dict[str, Column]:
+        def trailing(column: str, seconds: int) -> Column:
+            return _total_up_to(column, ordered, 0) - _total_up_to(column, ordered, -seconds)
+
+        totals = {}
+        for name, seconds in TRAILING_SECONDS.items():
+            totals[f"txn_count_{name}"] = trailing("txn_count", seconds)
+            totals[f"amount_{name}"] = trailing("amount", seconds).cast("double")
+        return totals
+
+    events = _timed_events(transactions).select("transaction_id", "cc_num", "second", *_summands())
+    reach = max(TRAILING_SECONDS.values())
+    return add_range_totals(events, "cc_num", "second", _SUMMANDS, trailing_totals, reach).select(
         "transaction_id",
         card_hash().alias("cc_num_hash"),
         F.timestamp_seconds("second").alias("event_time"),
-        *measures,
+        *(f"{total}_{name}" for name in TRAILING_SECONDS for total in _SUMMANDS),
         as_flag(F.col("txn_count_1h") >= rules.high_velocity_from).alias("high_velocity_flag"),
     )
 
@@ -148,46 +166,44 @@ def spend_spikes(
     """The `purchases` above `factor` times the mean of their card's earlier batches.
 
     `history` has each card's `prior_count` and `prior_amount` from before all of these batches.
-    The running totals take one row per card and batch, and only the batches whose largest
-    amount is a spike are joined back.
+    It joins the card's running totals as their first row.
     """
-    key = ["cc_num_hash", "batch_id"]
-    earlier = (
-        Window.partitionBy("cc_num_hash")
-        .orderBy("batch_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    opening_rows = history.select(
+        "cc_num_hash",
+        F.lit(BEFORE_EVERY_BATCH).alias("batch_id"),
+        F.col("prior_count").alias("txn_count"),
+        F.col("prior_amount").alias("amount"),
     )
-    count, amount = F.col("prior_count"), F.col("prior_amount")
+    timeline = bought.select("*", *_summands()).unionByName(opening_rows, allowMissingColumns=True)
 
-    def is_spike(value: Column) -> Column:
-        return (count >= min_history) & (value * count > amount * factor)
+    def earlier_totals(ordered: WindowSpec) -> dict[str, Column]:
+        return {
+            "prior_count": _total_up_to("txn_count", ordered, -1),
+            "prior_amount": _total_up_to("amount", ordered, -1),
+        }
 
-    per_batch = bought.groupBy(*key).agg(
-        F.count("*").alias("rows"), F.sum(money()).alias("spent"), F.max("amt").alias("largest")
-    )
-    suspect_batches = (
-        per_batch.join(history, "cc_num_hash", "left")
-        .withColumns(
-            {
-                "prior_count": or_zero(count) + or_zero(F.sum("rows").over(earlier)),
-                "prior_amount": or_zero(amount) + or_zero(F.sum("spent").over(earlier)),
-            }
-        )
-        .where(is_spike(money("largest")))
-    )
-    prior_mean = (amount.cast("double") / count).alias("prior_mean")
+    count, amount = F.col("prior_count"), F.col("prior_amount")
     return (
-        lookup(bought, suspect_batches, key, "inner")
-        .where(is_spike(money()))
-        .select(*bought.columns, "prior_count", prior_mean)
+        add_range_totals(timeline, "cc_num_hash", "batch_id", _SUMMANDS, earlier_totals)
+        .where((count >= min_history) & (F.col("amount") * count > amount * factor))
+        .select(*bought.columns, count, (amount.cast("double") / count).alias("prior_mean"))
     )
 
 
+def _summands() -> list[Column]:
+    """What one transaction adds to a card's totals."""
+    return [F.lit(1).cast("long").alias("txn_count"), money().alias("amount")]
+
+
+def _total_up_to(column: str, ordered: WindowSpec, offset: int) -> Column:
+    return or_zero(F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, offset)))
+
+
 def _span_totals() -> list[Column]:
-    return [F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount")]
+    return [F.sum(name).alias(name) for name in _SUMMANDS]
 
 
 def _timed_events(transactions: DataFrame) -> DataFrame:
     """The rows that have an id, a card and an event time, the latter as an epoch `second`."""
-    events = transactions.withColumn("second", F.unix_seconds(event_time()))
+    events = transactions.withColumn("second", computed_once(F.unix_seconds(event_time())))
     return events.dropna(subset=["transaction_id", "cc_num", "second"])

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money, or_zero, total_amount
-from tillwatch.operators.gold import time_attributes
+from tillwatch.operators.gold import add_time_attributes
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import add_trailing_days
+from tillwatch.sizing import measured
 
 _COUNTS = ("txn_count", "fraud_count", "flagged_count")
 
@@ -31,7 +32,7 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 
 def risk_heatmap(fact: DataFrame, merchants: DataFrame) -> DataFrame:
     """Volume, fraud, flags and mean score per merchant category, weekday and hour."""
-    categories = merchants.select("merchant_id", "merchant_category")
+    categories = measured(merchants.select("merchant_id", "merchant_category"))
     return (
         lookup(_dated(fact), categories, ["merchant_id"])
         .groupBy("merchant_category", "day_of_week", "hour_of_day")
@@ -52,15 +53,16 @@ def star_totals(fact: DataFrame, customers: DataFrame, merchants: DataFrame) ->
         .agg(F.min(nulls_last).alias("first"))
         .select("customer_id", "first.state", "first.age_group")
     )
+    statuses = measured(merchants.select("merchant_id", "compliance_status"))
     per_customer = (
-        lookup(fact, merchants.select("merchant_id", "compliance_status"), ["merchant_id"])
+        lookup(fact, statuses, ["merchant_id"])
         .groupBy("customer_id", "compliance_status")
         .agg(*_counts(), F.sum(money()).alias("amount"))
     )
     axes = ["state", "age_group", "compliance_status"]
     txn_count, *fraud_counts = (F.sum(name).alias(name) for name in _COUNTS)
     totals = (
-        lookup(per_customer, descriptions, ["customer_id"])
+        per_customer.join(descriptions, "customer_id", "left")
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("total_level"),
@@ -74,7 +76,7 @@ def star_totals(fact: DataFrame, customers: DataFrame, merchants: DataFrame) ->
 
 
 def _dated(fact: DataFrame) -> DataFrame:
-    return fact.withColumns(time_attributes()).where(F.col("date").isNotNull())
+    return add_time_attributes(fact).where(F.col("date").isNotNull())
 
 
 def _counts() -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money, or_zero, percent, total_amount
+from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import LONG, MONEY_TOTAL
 
 # The cells of the confusion matrix, as (flagged, label).
@@ -16,6 +17,7 @@ CELLS = {
     "true_negatives": (False, 0),
 }
 SCORE_THRESHOLDS = tuple(range(0, 110, 5))
+LABELLED_FRAUD = "is_fraud = 1"
 
 
 def evaluate_detector(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,6 +57,19 @@ def precision_recall(scored: DataFrame) -> DataFrame:
     return evaluate_detector(scored).select("precision_pct", "recall_pct")
 
 
+def signal_ablation(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`evaluate_detector` with each signal `left_out` in turn, and with `none` left out."""
+    lost = {"none": F.lit(0)} | {name: F.col(name) * worth for name, worth in rules.weights.items()}
+    variants = [
+        F.struct(
+            F.lit(name).alias("left_out"),
+            (F.col("risk_score_computed") - points >= rules.flag_from).alias("fraud_flag"),
+        )
+        for name, points in lost.items()
+    ]
+    return evaluate_detector(scored.select("is_fraud", F.inline(F.array(*variants))), ["left_out"])
+
+
 def threshold_cost_curve(
     scored: DataFrame, thresholds: Sequence[int] = SCORE_THRESHOLDS, review_cost: float = 5.0
 ) -> DataFrame:
@@ -71,31 +86,35 @@ def threshold_cost_curve(
         .agg(F.collect_list(F.struct("score", "is_fraud", "rows", "loss")).alias("totals"))
     )
 
-    def cell_sum(measure: str, flagged: bool, fraud: int) -> Column:
+    def cell_sum(threshold: Column, measure: str, flagged: bool, fraud: int) -> Column:
         kind = MONEY_TOTAL if measure == "loss" else LONG
         in_cell = F.filter(
-            "totals",
-            lambda t: ((t["score"] >= F.col("threshold")) == flagged) & (t["is_fraud"] == fraud),
+            "totals", lambda t: ((t["score"] >= threshold) == flagged) & (t["is_fraud"] == fraud)
         )
         return F.aggregate(in_cell, F.lit(0).cast(kind), lambda s, t: (s + t[measure]).cast(kind))
 
-    reviews = F.col("true_positives") + F.col("false_positives")
-    curve = (
-        totals.withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        .withColumns({name: cell_sum("rows", *cell) for name, cell in CELLS.items()})
-        .withColumn("missed", cell_sum("loss", *CELLS["false_negatives"]))
-        .select(
-            "threshold",
-            *CELLS,
-            F.col("missed").cast("double").alias("missed_amount"),
-            (F.col("missed") + money(reviews * review_cost)).cast("double").alias("total_cost"),
+    def outcome(threshold: Column) -> Column:
+        cells = {name: cell_sum(threshold, "rows", *cell) for name, cell in CELLS.items()}
+        missed = cell_sum(threshold, "loss", *CELLS["false_negatives"])
+        reviews = cells["true_positives"] + cells["false_positives"]
+        return F.struct(
+            (missed + money(reviews * review_cost)).alias("cost"),
+            threshold.alias("threshold"),
+            *(cell.alias(name) for name, cell in cells.items()),
+            missed.alias("missed"),
         )
+
+    curve = totals.select(F.transform(F.lit(list(thresholds)), outcome).alias("curve"))
+    return curve.select(F.inline("curve"), F.array_min("curve").alias("cheapest")).select(
+        "threshold",
+        *CELLS,
+        F.col("missed").cast("double").alias("missed_amount"),
+        F.col("cost").cast("double").alias("total_cost"),
+        (F.col("threshold") == F.col("cheapest.threshold")).alias("is_best"),
     )
-    best = curve.agg(F.min_by("threshold", F.struct("total_cost", "threshold"))).scalar()
-    return curve.withColumn("is_best", F.col("threshold") == best)
 
 
-def fraud_exposure(fact: DataFrame, predicate: Column | str = "is_fraud = 1") -> DataFrame:
+def fraud_exposure(fact: DataFrame, predicate: Column | str = LABELLED_FRAUD) -> DataFrame:
     """One row: how many facts meet `predicate`, and their summed amount."""
     return fact.where(predicate).agg(
         F.count("*").alias("high_risk_count"), total_amount().alias("total_exposure_amount")

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import day_of_week, day_or_night, event_clock, is_weekend
 from tillwatch.schemas import DIM_CUSTOMER, DIM_MERCHANT, FACT_TRANSACTION, SILVER
 
@@ -40,12 +41,12 @@ def fact_transactions(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Columns named in `keep` are carried along.
     """
-    return _keyed_by(staged, "transaction_id").select(*FACT_TRANSACTION.names, *keep)
+    return keyed_by(staged, "transaction_id").select(*FACT_TRANSACTION.names, *keep)
 
 
 def dim_customers(staged: DataFrame) -> DataFrame:
     """The distinct descriptions of each card's holder; a move or a new job adds a row."""
-    return _keyed_by(staged, "customer_id").select(*DIM_CUSTOMER.names).distinct()
+    return keyed_by(staged, "customer_id").select(*DIM_CUSTOMER.names).distinct()
 
 
 def dim_merchants(staged: DataFrame) -> DataFrame:
@@ -55,34 +56,36 @@ def dim_merchants(staged: DataFrame) -> DataFrame:
 
 def merchant_sightings(staged: DataFrame) -> DataFrame:
     """The merchant dimension's candidate rows, each with the transaction that it comes from."""
-    rows = _keyed_by(staged, "merchant_id")
+    rows = keyed_by(staged, "merchant_id")
     return rows.select(*DIM_MERCHANT.names, "event_timestamp", "transaction_id")
 
 
-def latest_sightings(sightings: DataFrame) -> DataFrame:
+def latest_sightings(sightings: DataFrame, key: str = "merchant_id") -> DataFrame:
     """Per merchant, the sighting with the greatest timestamp text, then id, then other values."""
-    recency = F.struct("event_timestamp", "transaction_id", *DIM_MERCHANT.names[1:])
-    latest = sightings.groupBy("merchant_id").agg(F.max(recency).alias("latest"))
-    return latest.select("merchant_id", "latest.*")
+    order = ["event_timestamp", "transaction_id"]
+    recency = F.struct(*order, *sightings.drop(key, *order).columns)
+    return sightings.groupBy(key).agg(F.max(recency).alias("latest")).select(key, "latest.*")
 
 
 def dim_time(staged: DataFrame) -> DataFrame:
     """One row per distinct timestamp text. Text that is no valid time keeps its row."""
-    timestamps = staged.select("event_timestamp").dropna().distinct()
-    return timestamps.withColumns(time_attributes())
+    return add_time_attributes(staged.select("event_timestamp").dropna().distinct())
 
 
-def time_attributes() -> dict[str, Column]:
-    """The time dimension's columns, which follow from `event_timestamp` alone."""
-    clock = event_clock()
-    return {
+def add_time_attributes(rows: DataFrame) -> DataFrame:
+    """Add the time dimension's columns, which follow from `event_timestamp` alone."""
+    clock = F.col("clock")
+    attributes = {
         "date": clock.cast("date"),
         "hour_of_day": F.hour(clock),
         "day_of_week": day_of_week(clock),
         "is_weekend": is_weekend(clock),
         "time_period": day_or_night(clock),
     }
+    timed = rows.withColumn("clock", computed_once(event_clock()))
+    return timed.withColumns(attributes).drop("clock")
 
 
-def _keyed_by(staged: DataFrame, key: str) -> DataFrame:
+def keyed_by(staged: DataFrame, key: str) -> DataFrame:
+    """The rows that have a `key`, with their columns named as in Gold."""
     return staged.withColumnsRenamed(_GOLD_NAMES).where(F.col(key).isNotNull())

@@ -1,19 +1,24 @@
 """Fraud seen through connections: between cards, and between cards and merchants."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import as_flag
+from tillwatch.functions.numbers import as_flag, percent
 from tillwatch.functions.personal import card_hash
+from tillwatch.functions.rows import computed_once
+from tillwatch.functions.times import DAY, event_time
 from tillwatch.operators.joins import lookup
-from tillwatch.session import cut_lineage
+from tillwatch.operators.privacy import hash_card
+from tillwatch.session import cut_lineage, run_together
+from tillwatch.sizing import fits_broadcast, measured
 
 # Cards are linked when they agree in all columns of one of these: a person, or a home.
 LINKS = (("customer_first_name", "customer_last_name", "dob"), ("street", "zip"))
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CUT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,42 +87,91 @@ def propagate_fraud_risk(
 
     A card's seed is 1 if it has a labelled fraud. In each iteration a merchant's risk becomes the
     mean risk of its cards, and a card's becomes `restart` parts seed and the rest the mean risk
-    of its merchants. Each edge carries its card's seed, so half an iteration is one join and one
-    partial aggregation, and iterations between two checkpoints share the shuffles of the edges.
+    of its merchants.
+
+    Nodes are numbered first, so that the edges, which every iteration reads twice, are two whole
+    numbers and a seed. Half an iteration is one join and one partial aggregation. While the risks
+    of one side fit a broadcast, the edges are not shuffled for it.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    edges = cut_lineage(
+    pairs = cut_lineage(
         transactions.dropna(subset=["cc_num", "merchant"])
         .groupBy("cc_num", "merchant")
         .agg(F.max(as_flag(F.col("is_fraud") == 1)).alias("seed"))
         .select(F.unhex(card_hash()).alias("card"), "merchant", "seed")
     )
-    neighbours = F.count("*").alias("neighbours")
-    card_risk = restart * F.max("seed") + (1 - restart) * F.avg("risk")
+    cards, merchants = run_together(
+        pairs.sparkSession, partial(_Side, pairs, "card"), partial(_Side, pairs, "merchant")
+    )
+    edges = cut_lineage(merchants.numbered(cards.numbered(pairs)))
 
-    cards = edges.groupBy("card").agg(F.max("seed").alias("risk"))
+    blend = restart * F.max("seed") + (1 - restart) * F.avg("risk")
+    card_risks = cards.gather(edges, F.max("seed"))
     for iteration in range(1, iterations + 1):
-        merchants = (
-            lookup(edges, cards.select("card", "risk"), ["card"])
-            .groupBy("merchant")
-            .agg(neighbours, F.avg("risk").alias("risk"))
-        )
-        if iteration == iterations or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            merchants = cut_lineage(merchants)
-        cards = (
-            lookup(edges, merchants.select("merchant", "risk"), ["merchant"])
-            .groupBy("card")
-            .agg(neighbours, card_risk.alias("risk"))
-        )
+        merchant_risks = merchants.gather(cards.scatter(edges, card_risks), F.avg("risk"))
+        if iteration == iterations or iteration % _ITERATIONS_PER_CUT == 0:
+            merchant_risks = cut_lineage(merchant_risks)
+        card_risks = cards.gather(merchants.scatter(edges, merchant_risks), blend)
+
+    card_nodes = cards.report(card_risks, F.lower(F.hex("card")))
+    return card_nodes.union(merchants.report(merchant_risks, F.col("merchant")))
+
+
+def common_points_of_purchase(
+    transactions: DataFrame, lookback_seconds: int = 7 * DAY, min_victims: int = 3
+) -> DataFrame:
+    """The merchants at which cards were used shortly before their first labelled fraud.
+
+    A merchant whose `victim_cards` are an unusual share of all its `cards` may be where their
+    numbers were stolen. Purchases labelled as fraud are no visits.
+    """
+    events = transactions.withColumn("second", computed_once(F.unix_seconds(event_time())))
+    events = hash_card(events.dropna(subset=["cc_num", "second"]))
+    is_fraud = F.col("is_fraud").eqNullSafe(1)
+    victims = events.where(is_fraud).groupBy("cc_num_hash").agg(F.min("second").alias("onset"))
+    shortly_before = (F.col("onset") - F.col("second")).between(1, lookback_seconds)
+    visits = events.where(~is_fraud & F.col("merchant").isNotNull())
+    return (
+        lookup(visits, measured(victims), ["cc_num_hash"])
+        .groupBy("merchant", "cc_num_hash")
+        .agg(F.max(as_flag(shortly_before)).alias("is_victim"))
+        .groupBy("merchant")
+        .agg(F.count("*").alias("cards"), F.sum("is_victim").alias("victim_cards"))
+        .where(F.col("victim_cards") >= min_victims)
+        .withColumn("victim_pct", percent(F.col("victim_cards"), F.col("cards")))
+    )
+
+
+class _Side:
+    """The numbered nodes of one `kind` in the graph of cards and merchants."""
+
+    def __init__(self, pairs: DataFrame, kind: str):
+        self.kind, self.number = kind, f"{kind}_number"
+        nodes = pairs.groupBy(kind).agg(F.count("*").alias("neighbours"))
+        self.nodes = cut_lineage(nodes.withColumn(self.number, F.monotonically_increasing_id()))
+        self.fits_broadcast = fits_broadcast(self.nodes)
+
+    def numbered(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with this side's numbers in place of its names."""
+        return self._attach(pairs, self.nodes.drop("neighbours"), self.kind).drop(self.kind)
+
+    def scatter(self, edges: DataFrame, risks: DataFrame) -> DataFrame:
+        """Put each node's `risk` on its edges."""
+        return self._attach(edges, risks, self.number)
+
+    def gather(self, edges: DataFrame, risk: Column) -> DataFrame:
+        """Each node's new `risk`, aggregated over its edges."""
+        return edges.groupBy(self.number).agg(risk.alias("risk"))
 
-    def as_nodes(nodes: DataFrame, kind: str, name: Column) -> DataFrame:
-        return nodes.select(
-            F.lit(kind).alias("node_type"), name.alias("node_id"), "neighbours", "risk"
+    def report(self, risks: DataFrame, name: Column) -> DataFrame:
+        return self._attach(self.nodes, risks, self.number).select(
+            F.lit(self.kind).alias("node_type"), name.alias("node_id"), "neighbours", "risk"
         )
 
-    card_nodes = as_nodes(cards, "card", F.lower(F.hex("card")))
-    return card_nodes.union(as_nodes(merchants, "merchant", F.col("merchant")))
+    def _attach(self, rows: DataFrame, per_node: DataFrame, on: str) -> DataFrame:
+        """`per_node` is no larger than the nodes, whose size was checked."""
+        return lookup(rows, F.broadcast(per_node) if self.fits_broadcast else per_node, [on])
 
 
 def _link_digest(columns: Sequence[str]) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.personal import card_hash
-from tillwatch.functions.times import DAY, HOUR, event_time, version_time
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.rows import computed_once
+from tillwatch.functions.times import event_time, version_time
+from tillwatch.operators.joins import matching
 from tillwatch.operators.timelines import validity_periods
 from tillwatch.schemas import TRANSACTION
 
@@ -19,12 +20,12 @@ def merchant_risk_history(updates: DataFrame) -> DataFrame:
     Versions without a valid time are ignored; of simultaneous ones the greatest counts.
     """
     observations = (
-        updates.withColumn("time", version_time())
+        updates.withColumn("time", computed_once(version_time()))
         .dropna(subset=["merchant", "time"])
         .groupBy("merchant", "time")
-        .agg(F.max(F.struct(*TRACKED_MERCHANT_COLUMNS)).alias("state"), F.count("*").alias("count"))
+        .agg(F.max(F.struct(*TRACKED_MERCHANT_COLUMNS)).alias("state"))
     )
-    periods = validity_periods(observations, "merchant", block_seconds=HOUR)
+    periods = validity_periods(observations, "merchant")
     return periods.select("merchant", "version", "state.*", "valid_from", "valid_to")
 
 
@@ -33,20 +34,14 @@ def customer_history(transactions: DataFrame) -> DataFrame:
 
     Rows that lack any of these, the card or an event time say nothing and are ignored.
     """
-    observations = (
-        transactions.select("cc_num", event_time().alias("time"), *TRACKED_CUSTOMER_COLUMNS)
-        .dropna()
-        .groupBy("cc_num", "time", F.struct(*TRACKED_CUSTOMER_COLUMNS).alias("state"))
-        .count()
-    )
-    return validity_periods(observations, "cc_num", block_seconds=DAY).select(
+    observations = transactions.dropna(subset=["cc_num", *TRACKED_CUSTOMER_COLUMNS]).select(
         card_hash().alias("customer_id"),
-        "version",
-        "state.*",
-        "valid_from",
-        "valid_to",
-        F.col("count").alias("txn_count"),
+        computed_once(event_time()).alias("time"),
+        F.struct(*TRACKED_CUSTOMER_COLUMNS).alias("state"),
     )
+    periods = validity_periods(observations.dropna(subset=["time"]), "customer_id")
+    txn_count = F.col("count").alias("txn_count")
+    return periods.select("customer_id", "version", "state.*", "valid_from", "valid_to", txn_count)
 
 
 def final_transactions(deliveries: DataFrame) -> DataFrame:
@@ -72,8 +67,7 @@ def final_transactions(deliveries: DataFrame) -> DataFrame:
 def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     """The earliest delivery of each transaction id that does not occur in `known`.
 
-    `known` may be far larger than `deliveries`, so it is first cut down to the delivered ids,
-    which spares it a shuffle whenever Spark finds those few enough to broadcast.
+    `known` may be far larger than `deliveries`, so it is first cut down to the delivered ids.
     """
     key, order = ["transaction_id"], ["batch_id", "msg_offset"]
     values = deliveries.drop(*key, *order).columns
@@ -83,5 +77,5 @@ def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*order, *values)).alias("first"))
         .select(*key, "first.*")
     )
-    repeated = lookup(known.select(*key), earliest.select(*key), key, "left_semi").distinct()
+    repeated = matching(known.select(*key), deliveries, key).distinct()
     return earliest.join(repeated, key, "left_anti")

@@ -22,6 +22,7 @@ from tillwatch.schemas import (
     TEXT,
     TRANSACTION,
 )
+from tillwatch.sizing import spread
 
 
 def canonicalize(raw: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
     JSON object gives a row of nulls, so that every message stays accounted for.
     """
     parsed = parse_document(F.col("msg_value"), TRANSACTION)
-    decoded = messages.select(*ARRIVAL.names, F.inline(F.array(parsed)))
+    decoded = spread(messages).select(*ARRIVAL.names, F.inline(F.array(parsed)))
     return decoded.withColumns(finite_doubles(TRANSACTION))
 
 
@@ -99,9 +100,10 @@ def validate_records(
 
     first_failure = F.coalesce(*(F.when(fails(field), field.name) for field in schema))
     invalid = ~F.col("is_object") | F.col("bad_field").isNotNull()
-    content = F.when(F.col("reason").isNotNull(), F.coalesce("unparseable_text", F.to_json(element)))
+    content = F.coalesce("unparseable_text", F.to_json(element))
     return (
         files.where(~F.substring_index("file_path", "/", -1).startswith("."))
+        .transform(spread)
         .withColumn("records", parse_records(F.col("file_text")))
         .withColumn("unparseable_text", F.when(F.col("records").isNull(), F.col("file_text")))
         .select(
@@ -114,7 +116,7 @@ def validate_records(
         .withColumn("is_object", is_object(element))
         .withColumn("bad_field", F.when(F.col("is_object"), first_failure))
         .withColumn("reason", F.when(unparseable, "unparseable").when(invalid, "invalid"))
-        .withColumn("content", content)
+        .withColumn("content", F.when(F.col("reason").isNotNull(), content))
         .select("file_path", "record_index", *schema.names, "reason", "bad_field", "content")
     )
 

@@ -5,62 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.hot_keys import split_hot_keys
+from tillwatch.sizing import broadcast_if_small, measured
+
 _MORE_PARTITIONS_THAN_ANY_STAGE = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
-    There is no hint: Spark broadcasts the table if it measures it to be small, and otherwise
-    splits hot keys over many tasks. Spark declines to split a join that shares its partitioning
-    with an aggregation before or after it, so that sharing is ruled out on both ends.
+    A table that was found to be small is broadcast. Any other is joined by shuffle, where
+    adaptive execution splits a hot key over many tasks. Spark declines to split a join that shares
+    its partitioning with an aggregation before or after it, so that sharing is ruled out.
     """
     return _forget_partitioning(rows.join(_forget_partitioning(table), list(on), how))
 
 
+def matching(stored: DataFrame, fresh: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose key occurs in `fresh`, which should be cheap to read twice.
+
+    As long as the fresh keys fit a broadcast, the stored rows are filtered where they lie.
+    """
+    return lookup(stored, broadcast_if_small(fresh.select(*on).distinct()), on, "left_semi")
+
+
+def filter_min_support(rows: DataFrame, key: str = "merchant", n: int = 100) -> DataFrame:
+    """Keep the rows whose non-null `key` occurs at least `n` times."""
+    frequent = rows.groupBy(key).count().where(F.col("count") >= n).select(key)
+    return lookup(rows, measured(frequent), [key], "left_semi").select(*rows.columns)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, position: str, value: str, block_size: int
 ) -> DataFrame:
     """Give each row the greatest `value` among its key's `versions` at or before its `position`.
 
     `position` is a whole number on both sides, such as an epoch second or a batch id. A row
-    without a key, a position or such a version gets null. No pairs are formed: both sides shrink
-    to one point per position, and a running maximum is taken within blocks of `block_size`
-    positions, each opened by the maximum of the blocks before it. However hot a key is, a window
-    holds at most two points per position of one block, or one row per block.
+    without a key, a position or such a version gets null. No pairs are formed: both sides are put
+    on one timeline per key, along which a running maximum is taken.
+
+    A hot key's timeline is first reduced to one point per position and cut into blocks of
+    `block_size` positions, each opened by the maximum of the blocks before it.
     """
-    asked = rows.select(key, position).dropna().distinct().withColumn("asked", F.lit(True))
-    offered = versions.dropna(subset=[key, position]).groupBy(key, position)
-    points = (
-        offered.agg(F.max(value).alias(value))
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("block", F.floor(F.col(position) / block_size))
-    )
-
-    earlier_blocks = (
-        Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        points.groupBy(key, "block")
-        .agg(F.max(value).alias(value))
-        .withColumn(value, F.max(value).over(earlier_blocks))
-        .dropna(subset=[value])
-    )
-
-    so_far = Window.partitionBy(key, "block").orderBy(F.asc_nulls_first(position))
-    answers = (
-        points.unionByName(openings, allowMissingColumns=True)
-        .withColumn(value, F.max(value).over(so_far))
-        .where(F.col("asked") & F.col(value).isNotNull())
-        .select(key, position, value)
-    )
-    return lookup(rows, answers, [key, position])
 
+    def running_maximum(points: DataFrame, *partition: str) -> DataFrame:
+        so_far = Window.partitionBy(key, *partition).orderBy(F.asc_nulls_first(position))
+        return points.withColumn(value, F.max(value).over(so_far))
 
-def filter_min_support(rows: DataFrame, key: str = "merchant", n: int = 100) -> DataFrame:
-    """Keep the rows whose non-null `key` occurs at least `n` times."""
-    frequent = rows.groupBy(key).count().where(F.col("count") >= n).select(key)
-    return lookup(rows, frequent, [key], "left_semi").select(*rows.columns)
+    def directly(timeline: DataFrame) -> DataFrame:
+        return running_maximum(timeline).where("is_row")
+
+    def in_blocks(timeline: DataFrame) -> DataFrame:
+        points = (
+            timeline.groupBy(key, position)
+            .agg(F.max(value).alias(value))
+            .withColumn("block", F.floor(F.col(position) / block_size))
+        )
+        earlier_blocks = (
+            Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        )
+        openings = (
+            points.groupBy(key, "block")
+            .agg(F.max(value).alias(value))
+            .withColumn(value, F.max(value).over(earlier_blocks))
+        )
+        answers = running_maximum(points.unionByName(openings, allowMissingColumns=True), "block")
+        asking = timeline.where("is_row").drop(value)
+        return lookup(asking, answers.drop("block").dropna(), [key, position])
+
+    offered = versions.select(key, position, value).dropna()
+    timeline = rows.withColumn("is_row", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+    return split_hot_keys(timeline, key, directly, in_blocks).select(*rows.columns, value)
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

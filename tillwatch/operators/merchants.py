@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import total_amount
 from tillwatch.functions.text import folded_name
 from tillwatch.functions.times import DAY, ceil_second, version_time
-from tillwatch.operators.joins import as_of_join, lookup
+from tillwatch.operators.joins import as_of_join, lookup, matching
 from tillwatch.schemas import MERCHANT_RISK
+from tillwatch.sizing import is_small
 
 
 def merchant_version() -> Column:
@@ -29,6 +30,11 @@ def latest_merchants(updates: DataFrame) -> DataFrame:
     )
 
 
+def updates_concerning(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Enough of the feed to score `transactions`. A micro-batch need not shuffle all of it."""
+    return updates if is_small(updates) else matching(updates, transactions, ["merchant"])
+
+
 def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add the risk columns of `merchants`, which has one row per merchant; nulls if unknown."""
     return lookup(transactions, merchants, ["merchant"])
@@ -77,10 +83,11 @@ def recall_before_blacklisting(
         (-F.unix_micros("blacklisted_at")).alias("negated_micros"),
     )
     deadline = F.timestamp_seconds(F.unix_seconds("event_time") + lookback_seconds)
+    blacklisted_at = F.timestamp_micros(-F.col("negated_micros")).alias("blacklisted_at")
     return (
         sales.withColumn("position", -F.unix_seconds("event_time"))
         .transform(as_of_join, backwards, "merchant", "position", "negated_micros", block_size=DAY)
-        .select(*sales.columns, F.timestamp_micros(-F.col("negated_micros")).alias("blacklisted_at"))
+        .select(*sales.columns, blacklisted_at)
         .where(F.col("blacklisted_at") <= deadline)
     )
 

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import distance_from_home_km
 from tillwatch.functions.numbers import or_zero
+from tillwatch.functions.rows import FINGERPRINT, fingerprint
 from tillwatch.functions.times import event_clock
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.scoring import add_velocity
-from tillwatch.schemas import SIGNALS
+from tillwatch.operators.scoring import add_velocity, velocity_counts
+from tillwatch.schemas import DOUBLE, INT, LONG, SIGNALS, TEXT, record
+from tillwatch.session import cut_lineage, literal_table
+from tillwatch.sizing import measured
 
 HOURS = range(24)
+MODEL_INPUTS = ("log_amount", "log_distance", "log_velocity", "hour", "category")
 
 _HASHED_FEATURES = 1024
 _NEWTON_STEPS = 200
+_STEPS_PER_FACTOR = 3
 
 # Logarithms of amounts and distances are centred near an everyday value, about 50.
 _TYPICAL_LOG = 4.0
@@ -35,55 +40,51 @@ def fit_signal_weights(silver: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """
     labelled = silver.where(F.col("is_fraud").isin(0, 1))
     cells = labelled.groupBy(*SIGNALS.names, "is_fraud").count().collect()
-    terms, odds_ratios = [], []
+    fitted = []
     if {cell["is_fraud"] for cell in cells} == {0, 1}:
         table = np.array(cells, dtype=float)
         coefficients = _ridge_logistic(table[:, :-2], table[:, -2], table[:, -1], penalty)
-        terms, odds_ratios = ["intercept", *SIGNALS.names], np.exp(coefficients).tolist()
-    fitted = F.map_from_arrays(
-        F.lit(terms).cast("array<string>"), F.lit(odds_ratios).cast("array<double>")
-    )
-    return silver.sparkSession.tvf.explode(fitted).toDF("term", "odds_ratio")
-
-
-def add_features(transactions: DataFrame) -> DataFrame:
-    """Add `features`, from amount, distance from home, hour, velocity and category."""
-    amount = F.log1p(F.abs("amt")) - _TYPICAL_LOG
-    distance = F.log1p(distance_from_home_km()) - _TYPICAL_LOG
-    angle = F.hour(event_clock()) * (2 * math.pi / len(HOURS))
-    inputs = {
-        "log_amount": amount,
-        "log_amount_squared": amount**2,
-        "log_distance": distance,
-        "log_distance_squared": distance**2,
-        "hour_sine": F.sin(angle),
-        "hour_cosine": F.cos(angle),
-        "log_velocity": F.when(F.col("cc_num").isNotNull(), F.log1p("txn_count_in_batch")),
-    }
-    hasher = FeatureHasher(
-        inputCols=[*inputs, "category"], outputCol="features", numFeatures=_HASHED_FEATURES
+        fitted = zip(["intercept", *SIGNALS.names], np.exp(coefficients).tolist(), strict=True)
+    return literal_table(silver.sparkSession, record(term=TEXT, odds_ratio=DOUBLE), fitted)
+
+
+def add_model_inputs(transactions: DataFrame) -> DataFrame:
+    """Add the classifier's inputs: the hour, and amount, distance and velocity in coarse steps."""
+
+    def stepped_log(value: Column) -> Column:
+        return F.rint(F.log1p(value) * _STEPS_PER_FACTOR) / _STEPS_PER_FACTOR
+
+    velocity = F.when(F.col("cc_num").isNotNull(), F.col("txn_count_in_batch"))
+    return add_velocity(transactions, counts=measured(velocity_counts(transactions))).withColumns(
+        {
+            "log_amount": stepped_log(F.abs("amt")) - _TYPICAL_LOG,
+            "log_distance": stepped_log(distance_from_home_km()) - _TYPICAL_LOG,
+            "log_velocity": stepped_log(velocity),
+            "hour": F.hour(event_clock()),
+        }
     )
-    described = hasher.transform(add_velocity(transactions).withColumns(inputs))
-    return described.select(*transactions.columns, "features")
 
 
 def fit_classifier(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic model on the rows of `add_features` that are labelled 0 or 1.
+    """Fit a logistic model on the rows of `add_model_inputs` that are labelled 0 or 1.
 
-    One blank example of each label is added, as in Laplace smoothing, so that the fit exists
-    even when a label, or all data, is missing.
+    Rows with equal inputs and label become one weighted example, so the history is read once and
+    the optimiser's passes cost about the same however long it is. One blank example of each label
+    is added, as in Laplace smoothing, so that the fit exists even when a label is missing.
     """
-    labelled = examples.where(F.col("is_fraud").isin(0, 1)).select("is_fraud", "features")
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), _HASHED_FEATURES))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int"), blank)
-    learner = LogisticRegression(labelCol="is_fraud", regParam=1e-3, maxIter=50, tol=1e-4)
-    return learner.fit(labelled.union(prior))
+    cells = examples.where(F.col("is_fraud").isin(0, 1)).groupBy(*MODEL_INPUTS, "is_fraud").count()
+    blanks = literal_table(cells.sparkSession, record(is_fraud=INT, count=LONG), [(0, 1), (1, 1)])
+    weighted = cut_lineage(cells.unionByName(blanks, allowMissingColumns=True))
+    learner = LogisticRegression(
+        labelCol="is_fraud", weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4
+    )
+    return learner.fit(_with_features(weighted))
 
 
 def add_fraud_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Swap the `features` of `add_features` for the model's `fraud_probability`."""
+    """Add the model's `fraud_probability` to rows of `add_model_inputs`."""
     probability = vector_to_array(F.col(model.getProbabilityCol()))[1].alias("fraud_probability")
-    return model.transform(rows).select(*rows.drop("features").columns, probability)
+    return model.transform(_with_features(rows)).select(*rows.columns, probability)
 
 
 @dataclass(frozen=True)
@@ -107,15 +108,16 @@ def anomaly_scores(transactions: DataFrame, prior_rows: int = 10) -> DataFrame:
     and the hour. A card's usual amount counts its own rows plus `prior_rows` average ones, so
     that new cards are judged by the population. A missing input adds nothing.
     """
-    measured = transactions.withColumns(
+    levelled = transactions.withColumns(
         {
             "amount_level": _log_level(F.abs("amt")),
             "distance_level": _log_level(distance_from_home_km()),
             "hour": F.hour(event_clock()),
+            **fingerprint("cc_num"),
         }
     )
     amount, distance = F.col("amount_level"), F.col("distance_level")
-    population = measured.agg(
+    population = levelled.agg(
         F.struct(F.avg(amount), F.avg(amount * amount)).alias("amounts"),
         F.struct(F.avg(distance), F.avg(distance * distance)).alias("distances"),
         F.array(*(F.count_if(F.col("hour") == hour) + 1 for hour in HOURS)).alias("hours"),
@@ -125,7 +127,8 @@ def anomaly_scores(transactions: DataFrame, prior_rows: int = 10) -> DataFrame:
     hour_surprise = [math.log(max(population["hours"]) / rows) for rows in population["hours"]]
 
     usual_level = (F.sum(amount) + prior_rows * amounts.mean) / (F.count(amount) + prior_rows)
-    cards = measured.groupBy("cc_num").agg(usual_level.alias("usual_level"))
+    by_card = levelled.where(F.col("cc_num").isNotNull()).groupBy(*FINGERPRINT)
+    cards = measured(by_card.agg(usual_level.alias("usual_level")))
     usual = F.coalesce("usual_level", F.lit(amounts.mean))
     too_far = F.greatest(distance - distances.mean, F.lit(0.0))
     score = (
@@ -133,11 +136,24 @@ def anomaly_scores(transactions: DataFrame, prior_rows: int = 10) -> DataFrame:
         + too_far**2 / (2 * distances.variance)
         + or_zero(F.get(F.lit(hour_surprise), "hour"))
     )
-    return lookup(measured, cards, ["cc_num"]).select(
+    return lookup(levelled, cards, FINGERPRINT).select(
         *transactions.columns, score.alias("anomaly_score")
     )
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    angle = F.col("hour") * (2 * math.pi / len(HOURS))
+    derived = {
+        "log_amount_squared": F.col("log_amount") ** 2,
+        "log_distance_squared": F.col("log_distance") ** 2,
+        "hour_sine": F.sin(angle),
+        "hour_cosine": F.cos(angle),
+    }
+    columns = [name for name in (*MODEL_INPUTS, *derived) if name != "hour"]
+    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows.withColumns(derived))
+
+
 def _log_level(value: Column) -> Column:
     """Whole hundredths of a logarithm. Whole numbers add up the same in any order."""
     return F.rint(100 * F.log1p(value))

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillwatch.functions.numbers import or_zero
+from tillwatch.functions.rows import FINGERPRINT, fingerprint
 from tillwatch.operators.quantiles import interpolated, quantile_neighbours
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -46,33 +48,43 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return table_info(rows.select(*(columns or rows.columns))).select("column_name", "null_count")
 
 
-def distinct_counts(rows: DataFrame) -> DataFrame:
-    """`column_name` and exact `distinct_count` of every column that has a non-null value.
+def column_profile(rows: DataFrame) -> DataFrame:
+    """`table_info` together with each column's exact `distinct_count`, from one scan.
 
     One `count_distinct` per column would shuffle rows as wide as the table. Stacking the columns
     first leaves one narrow row per value, with a slot for each type.
     """
-    types = sorted({data_type for _, data_type in rows.dtypes})
-    empty = {slot: F.lit(None).cast(slot) for slot in types}
-    cells = [
-        F.struct(
-            F.lit(index).alias("index"),
-            *((F.col(name) if slot == data_type else empty[slot]).alias(slot) for slot in types),
+    names, data_types = (list(part) for part in zip(*rows.dtypes, strict=True))
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(sorted(set(data_types)))}
+    empty = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
+    cells = []
+    for index, (name, kind) in enumerate(rows.dtypes):
+        content = empty | {kind: F.col(name).alias(slots[kind])}
+        cells.append(F.struct(F.lit(index).alias("index"), *content.values()))
+    values = rows.select(F.inline(F.array(*cells))).groupBy("index", *slots.values()).count()
+    every_column = rows.sparkSession.range(len(names), numPartitions=1).toDF("index")
+
+    index, count = F.col("index").cast("int"), or_zero(F.col("count"))
+    filled = reduce(or_, map(F.isnotnull, slots.values()))
+    totals = (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(
+            F.get(F.lit(names), index).alias("column_name"),
+            (index + 1).alias("ordinal"),
+            F.get(F.lit(data_types), index).alias("data_type"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(filled, count).otherwise(0)).alias("non_null_count"),
+            F.sum(F.when(filled, 0).otherwise(count)).alias("null_count"),
+            F.count_if(filled).alias("distinct_count"),
         )
-        for index, (name, data_type) in enumerate(rows.dtypes)
-    ]
-    values = rows.select(F.inline(F.array(*cells))).dropna(thresh=2).distinct()
-    return (
-        values.groupBy("index")
-        .agg(F.count("*").alias("distinct_count"))
-        .select(F.get(F.lit(rows.columns), "index").alias("column_name"), "distinct_count")
     )
+    return totals.drop("index")
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """`table_info` together with each column's `distinct_count`."""
-    profile = table_info(rows).join(distinct_counts(rows), "column_name", "left")
-    return profile.withColumn("distinct_count", or_zero(F.col("distinct_count")))
+def distinct_counts(rows: DataFrame) -> DataFrame:
+    """`column_name` and exact `distinct_count` of every column."""
+    return column_profile(rows).select("column_name", "distinct_count")
 
 
 def duplicate_keys(rows: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -81,20 +93,31 @@ def duplicate_keys(rows: DataFrame, key: str = "transaction_id") -> DataFrame:
     return counts.where(F.col("duplicate_count") > 1).orderBy(F.desc("duplicate_count"), key)
 
 
-def duplicate_row_count(rows: DataFrame) -> DataFrame:
-    """One row: `duplicate_rows`, the whole-row copies beyond the first. Nulls are equal."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("row_copies"))
-    return copies.agg(or_zero(F.sum(F.col("row_copies") - 1)).alias("duplicate_rows"))
+def duplicate_row_count(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """One row: `row_count`, the rows that meet each of the `conditions`, and `duplicate_rows`.
+
+    Duplicates are the whole-row copies beyond the first, nulls being equal. Rows are compared by
+    fingerprint, so the shuffle is a small fraction of the table.
+    """
+    counted = {"row_count": F.lit(True), **conditions}
+    copies = (
+        rows.withColumns(fingerprint(*rows.columns))
+        .groupBy(*FINGERPRINT)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
+    return copies.agg(
+        *(or_zero(F.sum(name)).alias(name) for name in counted),
+        or_zero(F.sum(F.col("row_count") - 1)).alias("duplicate_rows"),
+    )
 
 
 def transaction_totals(transactions: DataFrame) -> DataFrame:
     """One row: all rows, those with a transaction id, labelled frauds and whole-row copies."""
-    totals = transactions.agg(
-        F.count("*").alias("row_count"),
-        F.count("transaction_id").alias("total_transactions"),
-        F.count_if(F.col("is_fraud") == 1).alias("total_fraud"),
+    return duplicate_row_count(
+        transactions,
+        total_transactions=F.col("transaction_id").isNotNull(),
+        total_fraud=F.col("is_fraud") == 1,
     )
-    return totals.withColumn("duplicate_rows", duplicate_row_count(transactions).scalar())
 
 
 def describe_by(rows: DataFrame, by: str = "is_fraud", column: str = "amt") -> DataFrame:
@@ -129,8 +152,9 @@ def profile_metrics(rows: DataFrame) -> DataFrame:
     def stacked(wide: DataFrame) -> DataFrame:
         return wide.unpivot("column_name", None, "metric", "metric_value")
 
-    table = rows.agg(F.lit("*").alias("column_name"), F.count("*").alias("rows"))
-    table = table.withColumn("duplicate_rows", duplicate_row_count(rows).scalar())
+    table = duplicate_row_count(rows).select(
+        F.lit("*").alias("column_name"), F.col("row_count").alias("rows"), "duplicate_rows"
+    )
     columns = column_profile(rows).select(
         "column_name", F.col("null_count").alias("nulls"), F.col("distinct_count").alias("distinct")
     )

@@ -2,7 +2,7 @@
 
 Spark's own exact `percentile` gathers all values of a group in one task. Here the number line is
 cut into cells and only their counts are gathered. The few cells that hold a wanted rank are cut
-finer, and finally into single values.
+finer, and finally into single values. The rows are read twice, and hardly any are shuffled.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.sizing import measured, reusable
 
 # Into how many cells each pass cuts a factor of e. Powers of two, so that the cells nest.
 _CELLS_PER_FACTOR = (2**8, 2**24)
@@ -38,20 +39,22 @@ def quantile_neighbours(
     coarse, fine = (F.floor(_log_scale(value) * cells) for cells in _CELLS_PER_FACTOR)
     values = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(by, F.col(column).cast("double").alias("value"))
-        .count()
-        .select(F.struct(by).alias("group"), coarse.alias("coarse"), fine.alias("fine"), value, count)
+        .select(F.struct(by).alias("group"), F.col(column).cast("double").alias("value"))
+        .withColumn("coarse", coarse)
     )
 
-    cells = (
-        _count_cells(values.withColumn("before", F.lit(0)), ["group"], "coarse")
-        .withColumn("total", F.sum(count).over(Window.partitionBy("group")))
-        .where(wanted)
-    )
-    for parent, cell in (("coarse", "fine"), ("fine", "value")):
-        chosen = cells.select("group", parent, "before", "total")
-        inside = lookup(values, chosen, ["group", parent], "inner")
-        cells = _count_cells(inside, ["group", parent, "total"], cell).where(wanted)
+    def within(cells: DataFrame, candidates: DataFrame, cell: str) -> DataFrame:
+        chosen = measured(cells.where(wanted).select("group", cell, "before", "total"))
+        return lookup(candidates.drop("before", "total"), chosen, ["group", cell], "inner")
+
+    everything = values.withColumns({"count": F.lit(1), "before": F.lit(0)})
+    cells = _count_cells(everything, ["group"], "coarse")
+    cells = cells.withColumn("total", F.sum(count).over(Window.partitionBy("group")))
+
+    near = within(cells, values, "coarse")
+    near = reusable(near.groupBy(*near.columns).count().withColumn("fine", fine))
+    cells = _count_cells(near, ["group", "coarse", "total"], "fine")
+    cells = _count_cells(within(cells, near, "fine"), ["group", "fine", "total"], "value")
 
     neighbours = [
         F.struct(

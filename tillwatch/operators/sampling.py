@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rows import FINGERPRINT, fingerprint
 from tillwatch.operators.joins import lookup
 
 # A sample up to this size is broadcast, at 24 bytes a row; a larger one is joined by shuffle.
@@ -27,10 +28,8 @@ def sample_rows(rows: DataFrame, n: int = 20_000, seed: int = 42) -> DataFrame:
     if n == 0:
         return rows.limit(0)
 
-    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
-    fingerprint = {f"fingerprint_{half}": F.xxhash64(F.lit(half), *content) for half in "ab"}
-    key = list(fingerprint)
-    marked = rows.withColumns(fingerprint)
+    key = FINGERPRINT
+    marked = rows.withColumns(fingerprint(*rows.columns))
 
     def wait_before(copy: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key, copy), 64 - _MANTISSA_BITS)

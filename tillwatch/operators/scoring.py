@@ -7,30 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import as_flag
+from tillwatch.functions.rows import FINGERPRINT, fingerprint
 from tillwatch.operators.joins import lookup
 from tillwatch.rules import DEFAULT_RULES, Rules
 
 
-def add_velocity(rows: DataFrame, batch_col: str | None = "batch_id") -> DataFrame:
-    """Add `txn_count_in_batch`: the card's rows with a transaction id in the row's batch.
-
-    Rows without a card count as one card. Without `batch_col`, all rows are one batch.
+def velocity_counts(rows: DataFrame, batch_col: str | None = "batch_id") -> DataFrame:
+    """The rows with a transaction id per card and batch, wherever a card has several rows.
 
-    A window would bring all rows of a hot card into one task. Counts are summed before the
-    shuffle instead, and joined back only where a card has company: a row that is alone in its
-    batch, as most are, knows its own count.
+    A row that is alone in its batch, as most are, knows its own count and needs no entry. Entries
+    are keyed by fingerprint, so they are narrow and can be stored without a card number.
     """
-    key = ["card_key", *([batch_col] if batch_col else [])]
-    keyed = rows.withColumn("card_key", F.concat_ws(":", F.lit("card"), "cc_num"))
-    shared_counts = (
-        keyed.groupBy(*key)
-        .agg(F.count("*").alias("rows"), F.count("transaction_id").alias("txn_count_in_batch"))
+    return (
+        _with_card_and_batch(rows, batch_col)
+        .groupBy(*FINGERPRINT)
+        .agg(F.count("*").alias("rows"), F.count("transaction_id").alias("shared_count"))
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    count = F.coalesce("txn_count_in_batch", as_flag(F.col("transaction_id").isNotNull()))
-    return lookup(keyed, shared_counts, key).select(
-        *rows.columns, count.cast("int").alias("txn_count_in_batch")
+
+
+def add_velocity(
+    rows: DataFrame, batch_col: str | None = "batch_id", counts: DataFrame | None = None
+) -> DataFrame:
+    """Add `txn_count_in_batch`: the card's rows with a transaction id in the row's batch.
+
+    Rows without a card count as one card. Without `batch_col`, all rows are one batch.
+
+    A window would bring all rows of a hot card into one task. The `velocity_counts`, which can be
+    passed in as `counts`, are summed before their shuffle and joined back instead.
+    """
+    counts = velocity_counts(rows, batch_col) if counts is None else counts
+    count = F.coalesce("shared_count", F.isnotnull("transaction_id").cast("long"))
+    return (
+        lookup(_with_card_and_batch(rows, batch_col), counts, FINGERPRINT)
+        .withColumn("txn_count_in_batch", count.cast("int"))
+        .drop(*FINGERPRINT, "shared_count")
     )
 
 
@@ -64,3 +76,7 @@ def score(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .transform(add_risk_score, rules)
         .transform(add_fraud_flag, rules.flag_from)
     )
+
+
+def _with_card_and_batch(rows: DataFrame, batch_col: str | None) -> DataFrame:
+    return rows.withColumns(fingerprint("cc_num", *([batch_col] if batch_col else [])))

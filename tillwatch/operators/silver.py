@@ -7,25 +7,30 @@ from tillwatch.functions.times import DAY, ceil_second, event_time, version_time
 from tillwatch.operators.joins import as_of_join, lookup
 from tillwatch.operators.merchants import enrich, latest_merchants, merchant_version
 from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
-from tillwatch.operators.scoring import add_velocity, score
+from tillwatch.operators.scoring import add_velocity, score, velocity_counts
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import ARRIVAL, MERCHANT_RISK, SILVER
+from tillwatch.schemas import ARRIVAL, BEFORE_EVERY_BATCH, MERCHANT_RISK, SILVER
+from tillwatch.sizing import measured
 
-_BEFORE_EVERY_BATCH = -(2**62)
 _BATCHES_PER_BLOCK = 10_000
 
 
 def build_silver(
-    transactions: DataFrame, merchants: DataFrame, rules: Rules = DEFAULT_RULES
+    transactions: DataFrame,
+    merchants: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One masked, enriched and scored row per transaction.
 
-    `transactions` carry a `batch_id`; `merchants` has one record per merchant.
+    `transactions` carry a `batch_id`; `merchants` has one record per merchant. `counts` are their
+    `velocity_counts`, if these are at hand. Nothing is computed until the result is used, and
+    Spark then leaves out any join whose columns are not asked for.
     """
     return (
         transactions.transform(add_age_group, rules.age_as_of)
         .transform(mask_pii)
-        .transform(add_velocity)
+        .transform(add_velocity, counts=counts)
         .transform(enrich, merchants)
         .transform(hash_card)
         .transform(score, rules)
@@ -33,6 +38,18 @@ def build_silver(
     )
 
 
+def bulk_silver(
+    transactions: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """`build_silver` for a long history and the whole feed.
+
+    Both lookup tables are computed first, so that the transactions are shuffled only for a table
+    that is too large to broadcast.
+    """
+    merchants, counts = latest_merchants(updates), velocity_counts(transactions)
+    return build_silver(transactions, measured(merchants), rules, measured(counts))
+
+
 def conform_silver(rows: DataFrame) -> DataFrame:
     """Whichever arrival columns the rows have, then the Silver columns in table order."""
     arrival = [name for name in ARRIVAL.names if name in rows.columns]
@@ -60,21 +77,21 @@ def score_at_event_time(
     versions = updates.select(
         "merchant",
         ceil_second(version_time()).alias("second"),
-        F.struct(version_time(), merchant_version().alias("version")).alias("dated"),
+        F.struct(version_time().alias("time"), merchant_version().alias("version")).alias("dated"),
     )
+    identity = ["transaction_id", "event_timestamp", "merchant"]
     return (
-        transactions.withColumn("second", F.unix_seconds(event_time()))
+        transactions.select(*identity, "cc_num", "batch_id", "amt")
+        .withColumn("second", F.unix_seconds(event_time()))
         .transform(as_of_join, versions, "merchant", "second", "dated", block_size=DAY)
-        .transform(add_velocity)
-        .transform(enrich, latest_merchants(updates))
+        .transform(add_velocity, counts=measured(velocity_counts(transactions)))
+        .transform(enrich, measured(latest_merchants(updates)))
         .transform(score, rules)
         .withColumnRenamed("fraud_flag", "current_flag")
         .withColumn("version", F.col("dated.version"))
         .transform(_score_with_version, rules)
         .select(
-            "transaction_id",
-            "event_timestamp",
-            "merchant",
+            *identity,
             "last_updated",
             "risk_score",
             "is_blacklisted",
@@ -94,12 +111,12 @@ def score_at_arrival(
     """
     versions = updates.select(
         "merchant",
-        F.coalesce("batch_id", F.lit(_BEFORE_EVERY_BATCH)).alias("batch_id"),
+        F.coalesce("batch_id", F.lit(BEFORE_EVERY_BATCH)).alias("batch_id"),
         merchant_version().alias("version"),
     )
     return (
         as_of_join(transactions, versions, "merchant", "batch_id", "version", _BATCHES_PER_BLOCK)
-        .transform(add_velocity)
+        .transform(add_velocity, counts=velocity_counts(transactions))
         .transform(_score_with_version, rules)
     )
 

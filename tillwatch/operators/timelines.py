@@ -1,13 +1,15 @@
-"""Calculations along time that never put the whole history of one key into one task."""
+"""Calculations along time that never put the whole history of a hot key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import as_flag
-from tillwatch.functions.times import period_number
+from tillwatch.functions.times import MINUTE, period_number
+from tillwatch.operators.hot_keys import split_hot_keys
 from tillwatch.operators.joins import lookup
+from tillwatch.sizing import measured, reusable
 
 
 def add_trailing_days(
@@ -29,42 +31,97 @@ def add_trailing_days(
     return totals.select(*by, "date", "own.*", totals.columns[-1])
 
 
-def validity_periods(observations: DataFrame, key: str, block_seconds: int) -> DataFrame:
-    """Collapse each key's observations into numbered periods in which its state did not change.
+def add_range_totals(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    summands: Sequence[str],
+    totals: Callable[[WindowSpec], dict[str, Column]],
+    reach: int | None = None,
+) -> DataFrame:
+    """Add `totals`: sums of the `summands` over ranges of a key's whole-number `position`.
+
+    Key and position are not null. A hot key's rows are summed per position before the window and
+    joined back after it. If no range goes further back than `reach`, they are also cut into blocks
+    of that length, each of which needs only the block before it.
+    """
+    along_key = totals(Window.partitionBy(key).orderBy(position))
+
+    def per_position(hot: DataFrame) -> DataFrame:
+        points = hot.groupBy(key, position).agg(*(F.sum(name).alias(name) for name in summands))
+        if reach is None:
+            answers = points.withColumns(along_key)
+        else:
+            own_block = F.floor(F.col(position) / reach)
+            answers = (
+                points.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+                .withColumns(totals(Window.partitionBy(key, "block").orderBy(position)))
+                .where(F.col("block") == own_block)
+            )
+        return lookup(hot, answers.select(key, position, *along_key), [key, position])
 
-    `observations` has distinct rows of `key`, `time` and a struct `state`, each with a `count`.
-    The result has `key`, `version`, `state`, `valid_from`, `valid_to` and the summed `count`.
+    return split_hot_keys(rows, key, lambda others: others.withColumns(along_key), per_position)
 
-    Runs of equal states are first found within blocks of time. Only one summary row per block
-    is then put in order per key, to learn where each block's numbering continues.
+
+def validity_periods(observations: DataFrame, key: str) -> DataFrame:
+    """Collapse each key's observations into numbered periods in which its state did not change.
+
+    `observations` has `key`, `time` and a struct `state`, none of them null. The result has `key`,
+    `version`, `state`, `valid_from`, `valid_to` and the `count` of observations.
     """
-    in_block = Window.partitionBy(key, "block").orderBy("time", "state")
-    starts_run = as_flag(~F.lag("state").over(in_block).eqNullSafe(F.col("state")))
-    runs = (
-        observations.withColumn("block", period_number(F.col("time"), block_seconds))
-        .withColumn("run", F.sum(starts_run).over(in_block))
-        .groupBy(key, "block", "run", "state")
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return _runs(rows.withColumn("count", F.lit(1)), [key]).select(
+            key,
+            F.col("run").cast("int").alias("version"),
+            "state",
+            F.col("time").alias("valid_from"),
+            F.lead("time").over(Window.partitionBy(key).orderBy("run")).alias("valid_to"),
+            "count",
+        )
+
+    return split_hot_keys(observations, key, directly, lambda hot: _periods_by_minute(hot, key))
+
+
+def _runs(observations: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """The stretches of equal `state` in each partition, numbered from 1 in `run`."""
+    in_order = Window.partitionBy(*partition).orderBy("time", "state")
+    starts_run = as_flag(~F.lag("state").over(in_order).eqNullSafe(F.col("state")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        observations.withColumn("run", F.sum(starts_run).over(so_far))
+        .groupBy(*partition, "run", "state")
         .agg(F.min("time").alias("time"), F.sum("count").alias("count"))
     )
 
-    across_blocks = Window.partitionBy(key).orderBy("block")
-    continues = as_flag(F.lag("closing").over(across_blocks) == F.col("opening"))
-    versions_so_far = F.sum(F.col("runs") - continues).over(across_blocks)
+
+def _periods_by_minute(observations: DataFrame, key: str) -> DataFrame:
+    """`validity_periods` from runs that are found within each minute.
+
+    Only one summary row per minute is put in order per key, to learn where its numbering starts.
+    """
+    distinct = observations.groupBy(key, "time", "state").count()
+    in_minutes = distinct.withColumn("minute", period_number(F.col("time"), MINUTE))
+    runs = reusable(_runs(in_minutes, [key, "minute"]))
+
+    across_minutes = Window.partitionBy(key).orderBy("minute")
+    continues = as_flag(F.lag("closing").over(across_minutes) == F.col("opening"))
+    versions_so_far = F.sum(F.col("runs") - continues).over(across_minutes)
     offsets = (
-        runs.groupBy(key, "block")
+        runs.groupBy(key, "minute")
         .agg(
             F.max("run").alias("runs"),
             F.min_by("state", "run").alias("opening"),
             F.max_by("state", "run").alias("closing"),
         )
-        .select(key, "block", (versions_so_far - F.col("runs")).alias("offset"))
+        .select(key, "minute", (versions_so_far - F.col("runs")).alias("offset"))
     )
 
     # A run belongs to its own version, and marks the end of the version before.
     number = (F.col("offset") + F.col("run")).cast("int")
     own = F.col("version") == number
     return (
-        lookup(runs, offsets, [key, "block"])
+        lookup(runs, measured(offsets), [key, "minute"])
         .withColumn("version", F.explode(F.array(number, number - 1)))
         .where(F.col("version") > 0)
         .groupBy(key, "version")

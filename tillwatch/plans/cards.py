@@ -6,6 +6,7 @@ from tillwatch.operators import activity, graph, history, privacy
 from tillwatch.plans import inputs
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.rules import Rules
+from tillwatch.sizing import spread
 from tillwatch.sources.lake import Lake
 
 # Only for trials: the hashes of a real export are as secret as its salt.
@@ -27,6 +28,18 @@ def distance_signal(spark: SparkSession, data_dir: str, far_km: float = 100.0) -
     return activity.distance_signal(inputs.bronze(spark, data_dir), far_km)
 
 
+def impossible_travel(spark: SparkSession, data_dir: str, max_kmh: float = 900.0) -> DataFrame:
+    """List the purchases too far from the card's previous one for the time between them."""
+    return activity.impossible_travel(inputs.bronze(spark, data_dir), max_kmh)
+
+
+def common_points_of_purchase(
+    spark: SparkSession, data_dir: str, min_victims: int = 3
+) -> DataFrame:
+    """Find the merchants at which several cards were used in the week before their first fraud."""
+    return graph.common_points_of_purchase(inputs.bronze(spark, data_dir), min_victims=min_victims)
+
+
 def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cards of one person or household, and count each group's cards with fraud."""
     return graph.linked_card_groups(inputs.bronze(spark, data_dir))
@@ -45,7 +58,8 @@ def salted_masked_export(
     salt: str = DEMO_SALT,
 ) -> DataFrame:
     """Export the transactions for sharing, with a salted card hash and no name or address."""
-    export = privacy.masked_for_sharing(inputs.bronze(spark, data_dir), salt, rules.age_as_of)
+    transactions = spread(inputs.bronze(spark, data_dir))
+    export = privacy.masked_for_sharing(transactions, salt, rules.age_as_of)
     return Lake(spark, lake_dir).save("exports", "masked", export)
 
 

@@ -1,6 +1,14 @@
 """The results of the jobs on cards and their holders, in DuckDB's SQL."""
 
-from tillwatch.plans.inputs_sql import AGE_GROUP, EVENT_TIME, HISTORY, MONEY, TIMED_EVENTS, masked
+from tillwatch.plans.inputs_sql import (
+    AGE_GROUP,
+    EVENT_TIME,
+    HISTORY,
+    MONEY,
+    TIMED_EVENTS,
+    masked,
+    percent,
+)
 
 CUSTOMER_PERIODS = f"""
 WITH sightings AS (
@@ -10,7 +18,8 @@ WITH sightings AS (
 ), marked AS (
     SELECT *, row_number() OVER in_time AS place,
         [state, city, zip, job] IS DISTINCT FROM lag([state, city, zip, job]) OVER in_time AS moved
-    FROM sightings WINDOW in_time AS (PARTITION BY cc_num ORDER BY event_time, state, city, zip, job)
+    FROM sightings
+    WINDOW in_time AS (PARTITION BY cc_num ORDER BY event_time, state, city, zip, job)
 ), numbered AS (
     SELECT *, count(*) FILTER (moved) OVER (PARTITION BY cc_num ORDER BY place) AS step FROM marked
 )
@@ -31,15 +40,41 @@ FROM {TIMED_EVENTS}
 WINDOW last_hour AS (PARTITION BY cc_num ORDER BY event_time RANGE INTERVAL 3599 SECONDS PRECEDING),
     last_day AS (PARTITION BY cc_num ORDER BY event_time RANGE INTERVAL 86399 SECONDS PRECEDING)"""
 
+_KM_FROM_LAT_LONG = """2 * 6371 * asin(sqrt(least(1, sin(radians(merch_lat - lat) / 2) ^ 2
+    + cos(radians(lat)) * cos(radians(merch_lat)) * sin(radians(merch_long - long) / 2) ^ 2)))"""
+_HAS_PLACE = "abs(merch_lat) <= 90 AND abs(merch_long) <= 180"
+
 DISTANCES_FROM_HOME = f"""
 SELECT transaction_id, sha256(cc_num) AS cc_num_hash, merchant,
-    CASE WHEN abs(lat) <= 90 AND abs(merch_lat) <= 90 AND abs(long) <= 180 AND abs(merch_long) <= 180
-        THEN 2 * 6371 * asin(sqrt(least(1, sin(radians(merch_lat - lat) / 2) ^ 2
-            + cos(radians(lat)) * cos(radians(merch_lat)) * sin(radians(merch_long - long) / 2) ^ 2)))
-    END AS distance_km,
+    CASE WHEN abs(lat) <= 90 AND abs(long) <= 180 AND {_HAS_PLACE} THEN {_KM_FROM_LAT_LONG} END
+        AS distance_km,
     coalesce(distance_km > 100, false)::INTEGER AS far_from_home_flag
 FROM {HISTORY}"""
 
+IMPOSSIBLE_HOPS = f"""
+WITH placed AS (
+    SELECT * EXCLUDE (lat, long) FROM {TIMED_EVENTS} WHERE {_HAS_PLACE}
+), origins AS (
+    SELECT cc_num, event_time AS previous_time, merch_lat AS lat, merch_long AS long FROM placed
+    QUALIFY row_number() OVER (PARTITION BY cc_num, event_time ORDER BY lat DESC, long DESC) = 1
+)
+SELECT transaction_id, cc_num_hash, previous_time, event_time, {_KM_FROM_LAT_LONG} AS distance_km,
+    distance_km * 3600 / date_diff('second', previous_time, event_time) AS speed_kmh
+FROM placed ASOF JOIN origins ON placed.cc_num = origins.cc_num AND event_time > previous_time
+WHERE distance_km > 100 AND speed_kmh > 900"""
+
+MERCHANTS_BEFORE_FRAUD = f"""
+WITH events AS (
+    SELECT *, min(event_time) FILTER (is_fraud = 1) OVER (PARTITION BY cc_num) AS onset
+    FROM (SELECT *, {EVENT_TIME} AS event_time FROM card_transactions)
+    WHERE cc_num IS NOT NULL AND event_time IS NOT NULL
+), visits AS (
+    SELECT merchant, count(DISTINCT cc_num) AS cards, count(DISTINCT cc_num)
+        FILTER (event_time < onset AND event_time >= onset - INTERVAL 7 DAYS) AS victim_cards
+    FROM events WHERE merchant IS NOT NULL AND is_fraud IS DISTINCT FROM 1 GROUP BY merchant
+)
+SELECT *, {percent("victim_cards", "cards")} AS victim_pct FROM visits WHERE victim_cards >= 3"""
+
 CARD_GROUPS = """
 WITH RECURSIVE holders AS (
     SELECT *, sha256(cc_num) AS card FROM card_transactions WHERE cc_num IS NOT NULL
@@ -53,7 +88,8 @@ WITH RECURSIVE holders AS (
     SELECT reached.card, theirs.card FROM reached
     JOIN claims AS ours ON ours.card = reached.other JOIN claims AS theirs USING (link)
 ), members AS (
-    SELECT card, min(other) AS group_id, card IN (SELECT card FROM holders WHERE is_fraud = 1) AS hit
+    SELECT card, min(other) AS group_id,
+        card IN (SELECT card FROM holders WHERE is_fraud = 1) AS hit
     FROM reached GROUP BY card
 )
 SELECT card AS customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_cards,
@@ -65,7 +101,8 @@ _PROPAGATION_STEPS = "".join(
         SELECT merchant, count(*) AS neighbours, avg(risk) AS risk
         FROM edges JOIN cards_{step - 1} USING (cc_num) GROUP BY merchant
     ), cards_{step} AS (
-        SELECT cc_num, count(*) AS neighbours, 0.15 * max(seeds.risk) + 0.85 * avg(near.risk) AS risk
+        SELECT cc_num, count(*) AS neighbours,
+            0.15 * max(seeds.risk) + 0.85 * avg(near.risk) AS risk
         FROM edges JOIN merchants_{step} AS near USING (merchant)
         JOIN cards_0 AS seeds USING (cc_num) GROUP BY cc_num
     )"""

@@ -1,15 +1,21 @@
-"""What several jobs start from."""
+"""What several jobs start from: the layers and Gold models, derived from a dataset's history.
+
+Each dimension is built from just the part of Silver that it needs, and from as few rows as
+possible, so that only jobs which read a score pay for scoring.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.gold import stg_transactions
+from tillwatch.operators import gold
 from tillwatch.operators.ingest import canonicalize, export_split
-from tillwatch.operators.merchants import latest_merchants
-from tillwatch.operators.silver import build_silver
+from tillwatch.operators.merchants import enrich, latest_merchants
+from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
+from tillwatch.operators.silver import bulk_silver
 from tillwatch.rules import Rules
-from tillwatch.schemas import RAW_EXPORT, TRANSACTION
+from tillwatch.schemas import RAW_EXPORT
+from tillwatch.sizing import measured
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.files import read_archived_csv
 
@@ -19,18 +25,49 @@ JOB_RULES = Rules(age_as_of=date(2024, 2, 1))
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction history without its arrival column."""
-    return Dataset(spark, data_dir).transactions().select(*TRANSACTION.names)
+    return Dataset(spark, data_dir).transactions().drop("batch_id")
+
+
+def current_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's current record, measured and ready to be joined."""
+    return measured(latest_merchants(Dataset(spark, data_dir).merchant_updates()))
 
 
 def silver(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
-    """Silver as a view of the history. Spark drops the columns and joins that a job leaves unused."""
+    """The history as Silver rows."""
+    data = Dataset(spark, data_dir)
+    return bulk_silver(data.transactions(), data.merchant_updates(), rules)
+
+
+def fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """The fact table."""
+    return gold.fact_transactions(silver(spark, data_dir, rules))
+
+
+def unscored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's rows with their keys, amount and label, but without the detector's part."""
+    return gold.keyed_by(hash_card(bronze(spark, data_dir)), "transaction_id")
+
+
+def customers(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """The customer dimension. Each holder is hashed and masked once, not once per purchase."""
+    names = ["customer_first_name", "customer_last_name"]
+    details = ["cc_num", *names, "gender", "state", "city", "zip", "job", "dob"]
+    holders = bronze(spark, data_dir).select(*details).distinct()
+    return gold.dim_customers(hash_card(mask_pii(add_age_group(holders, rules.age_as_of), names)))
+
+
+def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant dimension. Only each merchant's latest transaction is joined to the feed."""
     data = Dataset(spark, data_dir)
-    return build_silver(data.transactions(), latest_merchants(data.merchant_updates()), rules)
+    sales = data.transactions().select("merchant", "event_timestamp", "transaction_id", "category")
+    latest_sales = gold.latest_sightings(sales.dropna(subset=["merchant"]), key="merchant")
+    return gold.merchant_sightings(enrich(latest_sales, latest_merchants(data.merchant_updates())))
 
 
-def staged(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
-    """The staging projection of `silver`."""
-    return stg_transactions(silver(spark, data_dir, rules))
+def times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension."""
+    return gold.dim_time(bronze(spark, data_dir))
 
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tillwatch.operators.ingest import encode_events
 from tillwatch.operators.sampling import sample_rows
 from tillwatch.plans import inputs
 from tillwatch.schemas import TRANSACTION
+from tillwatch.sizing import spread
 from tillwatch.sources.dataset import Dataset, StreamedDataset
 from tillwatch.sources.files import read_written_csv, write_csv
 from tillwatch.sources.lake import Lake
@@ -20,7 +21,7 @@ def prepare_transaction_files(
 ) -> DataFrame:
     """Clean the raw CSV exports into CSV files with the canonical columns, one folder per split."""
     path = Lake(spark, lake_dir).path("exports", "cleaned")
-    write_csv(inputs.exports(spark, data_dir).drop("file_path"), path, folders_by=["split"])
+    write_csv(inputs.exports(spark, data_dir).drop("file_path"), path, ["split"], mode="overwrite")
     return read_written_csv(spark, path, TRANSACTION).select(*TRANSACTION.names)
 
 
@@ -36,7 +37,7 @@ def publish_transaction_events(
 ) -> DataFrame:
     """Publish the history to the lake's transaction topic, as JSON keyed by card number."""
     topic = Lake(spark, lake_dir).topic(TRANSACTION_TOPIC)
-    topic.publish_events(encode_events(Dataset(spark, data_dir).transactions()), "history")
+    topic.publish_events(encode_events(spread(Dataset(spark, data_dir).transactions())), "history")
     transaction_id = F.get_json_object("msg_value", "$.transaction_id").alias("transaction_id")
     return topic.snapshot().select("msg_key", transaction_id, "msg_value")
 

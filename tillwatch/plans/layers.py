@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.batch import gold
 from tillwatch.batch.bronze import FINAL_TRANSACTIONS, load_history, merge_deliveries
+from tillwatch.batch.ledger import applied_loads, forget_applied
 from tillwatch.batch.silver import backfill_silver, rescore_silver
+from tillwatch.operators import gold as models
 from tillwatch.operators.ingest import decode_merchant_updates, decode_transactions
+from tillwatch.operators.silver import bulk_silver
 from tillwatch.plans import inputs, streams
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.rules import Rules
 from tillwatch.session import run_together
+from tillwatch.sizing import spread
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.lake import Lake
@@ -78,33 +82,33 @@ def merge_transactions(
 
 def stg_transactions(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Show the staging view: every Silver row, with only the columns that Gold may use."""
-    return inputs.staged(spark, data_dir, rules)
+    return models.stg_transactions(inputs.silver(spark, data_dir, rules))
 
 
 def fact_transactions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Replace the Gold fact table of scored transactions."""
-    return _replaced(spark, data_dir, lake_dir, rules, tables.FACT_TRANSACTIONS)
+    data = Dataset(spark, data_dir)
+    silver = bulk_silver(spread(data.transactions()), data.merchant_updates(), rules)
+    return _replaced(lake_dir, tables.FACT_TRANSACTIONS, models.fact_transactions(silver))
 
 
 def dim_customers(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Replace the Gold customer dimension, keyed by hashed card number."""
-    return _replaced(spark, data_dir, lake_dir, rules, tables.DIM_CUSTOMERS)
+    return _replaced(lake_dir, tables.DIM_CUSTOMERS, inputs.customers(spark, data_dir, rules))
 
 
-def dim_merchants(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
-) -> DataFrame:
+def dim_merchants(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the Gold merchant dimension, taken from each merchant's latest transaction."""
-    return _replaced(spark, data_dir, lake_dir, rules, tables.DIM_MERCHANTS)
+    return _replaced(lake_dir, tables.DIM_MERCHANTS, inputs.merchants(spark, data_dir))
 
 
 def dim_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the Gold time dimension, with one row per timestamp text."""
-    return _replaced(spark, data_dir, lake_dir, JOB_RULES, tables.DIM_TIME)
+    return _replaced(lake_dir, tables.DIM_TIME, inputs.times(spark, data_dir))
 
 
 def refresh_gold(
@@ -113,8 +117,11 @@ def refresh_gold(
     """Rebuild the staging view and star schema from stored Silver, test them and describe them."""
     lake = _backfilled(spark, data_dir, lake_dir, rules)
     gold.refresh_gold(lake)
-    gold.publish_gold(lake)
-    gold.store_checks(lake, gold.read_gold(lake))
+    run_together(
+        spark,
+        partial(gold.publish_gold, lake),
+        partial(gold.store_checks, lake, gold.read_gold(lake)),
+    )
     return gold.describe_models(lake)
 
 
@@ -126,8 +133,10 @@ def refresh_gold_incremental(
     An empty lake is first filled from the history.
     """
     lake = Lake(spark, lake_dir)
-    if not lake.loads(gold.APPLIED_LOADS):
-        gold.refresh_gold(_backfilled(spark, data_dir, lake.root, rules))
+    if not lake.loads(tables.SILVER_TRANSACTIONS):
+        _backfilled(spark, data_dir, lake.root, rules)
+    if not applied_loads(lake):
+        gold.refresh_gold(lake)
     streams.stream_silver(spark, data_dir, lake.root, rules)
     return gold.update_gold(lake)
 
@@ -147,9 +156,9 @@ def _backfilled(spark: SparkSession, data_dir: str, lake_dir: str | None, rules:
     return lake
 
 
-def _replaced(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, rules: Rules, table: Table
-) -> DataFrame:
-    lake = Lake(spark, lake_dir)
-    lake.replace(table, gold.model_rows(table, inputs.staged(spark, data_dir, rules)))
+def _replaced(lake_dir: str | None, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace one Gold table with rows that do not come from the lake's own Silver."""
+    lake = Lake(rows.sparkSession, lake_dir)
+    forget_applied(lake)
+    lake.replace(table, rows)
     return lake.read(table)

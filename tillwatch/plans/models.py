@@ -36,7 +36,7 @@ def fraud_classifier(
     stored as the report `classifier_evaluation`.
     """
     lake = Lake(spark, lake_dir)
-    rows = models.add_features(Dataset(spark, data_dir).transactions())
+    rows = models.add_model_inputs(Dataset(spark, data_dir).transactions())
     is_held_out = event_clock().cast("date") >= F.lit(held_out_from.isoformat()).cast("date")
 
     model_path = lake.path("models", "fraud_classifier")
@@ -44,7 +44,8 @@ def fraud_classifier(
     saved = LogisticRegressionModel.load(model_path)
 
     scored = models.add_fraud_probability(rows.where(is_held_out), saved)
-    scores = lake.save("reports", "classifier_scores", scored.select(*_IDENTITY, "fraud_probability"))
+    scored = scored.select(*_IDENTITY, "fraud_probability")
+    scores = lake.save("reports", "classifier_scores", scored)
     flagged = scores.withColumn("fraud_flag", F.col("fraud_probability") >= flag_from)
     lake.save("reports", "classifier_evaluation", evaluate_detector(flagged))
     return scores

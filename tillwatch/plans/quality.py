@@ -3,38 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.batch.gold import model_rows, store_checks
-from tillwatch.operators import gold, profiling, quality
+from tillwatch.batch.gold import store_checks
+from tillwatch.operators import profiling, quality
 from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.privacy import hash_card
 from tillwatch.plans import inputs
+from tillwatch.session import cut_lineage
+from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import GOLD_TABLES
 
 
 def run_gold_checks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the ten declared tests on the Gold models of the history, and store the results."""
-    staged = inputs.staged(spark, data_dir)
-    models = {table.name: model_rows(table, staged) for table in GOLD_TABLES}
+    models = {
+        tables.FACT_TRANSACTIONS.name: inputs.unscored_fact(spark, data_dir),
+        tables.DIM_CUSTOMERS.name: cut_lineage(inputs.customers(spark, data_dir)),
+        tables.DIM_MERCHANTS.name: inputs.merchants(spark, data_dir),
+        tables.DIM_TIME.name: inputs.times(spark, data_dir),
+    }
     return store_checks(Lake(spark, lake_dir), models)
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the facts without a customer or a merchant, once for each missing key."""
-    fact = gold.fact_transactions(inputs.staged(spark, data_dir))
+    fact = inputs.unscored_fact(spark, data_dir)
     failing = quality.check_not_null(fact, "customer_id", "merchant_id")
     return failing.select("column_name", "transaction_id", "event_timestamp", "amt")
 
 
 def check_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customer keys that have more than one row in the customer dimension."""
-    return quality.check_unique(gold.dim_customers(inputs.staged(spark, data_dir)), "customer_id")
+    return quality.check_unique(inputs.customers(spark, data_dir), "customer_id")
 
 
 def check_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the facts with an amount below zero."""
-    failing = quality.check_non_negative(gold.fact_transactions(inputs.staged(spark, data_dir)))
+    failing = quality.check_non_negative(inputs.unscored_fact(spark, data_dir))
     return failing.select("transaction_id", "event_timestamp", "customer_id", "merchant_id", "amt")
 
 

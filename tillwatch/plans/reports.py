@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import dashboards, evaluation, gold, reports
-from tillwatch.operators.merchants import enrich, latest_merchants
-from tillwatch.operators.scoring import add_velocity, score
+from tillwatch.functions.personal import card_hash
+from tillwatch.operators import dashboards, evaluation, reports
+from tillwatch.operators.merchants import enrich
+from tillwatch.operators.privacy import add_age_group
+from tillwatch.operators.scoring import add_velocity, score, velocity_counts
 from tillwatch.plans import inputs
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.rules import Rules
-from tillwatch.sources.dataset import Dataset
+from tillwatch.sizing import measured, reusable
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def fraud_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_risk_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the feed's merchant risk score goes with labelled fraud."""
-    return reports.fraud_rate_by_risk_bucket(inputs.silver(spark, data_dir))
+    enriched = enrich(inputs.bronze(spark, data_dir), inputs.current_merchants(spark, data_dir))
+    return reports.fraud_rate_by_risk_bucket(enriched)
 
 
 def fraud_rate_by_signals(
@@ -67,7 +70,8 @@ def fraud_rate_by_age_group(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Report the labelled fraud rate per age band of the holder."""
-    return reports.fraud_rate_by_age_group(inputs.silver(spark, data_dir, rules))
+    banded = add_age_group(inputs.bronze(spark, data_dir), rules.age_as_of)
+    return reports.fraud_rate_by_age_group(banded)
 
 
 def amount_by_fraud_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,8 @@ def top_merchants_by_flags(
 
 def merchant_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the merchants with their categories and current compliance status."""
-    return reports.merchant_compliance(inputs.silver(spark, data_dir))
+    offerings = inputs.bronze(spark, data_dir).select("merchant", "category").distinct()
+    return reports.merchant_compliance(enrich(offerings, inputs.current_merchants(spark, data_dir)))
 
 
 def detector_evaluation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
@@ -119,12 +124,18 @@ def detector_evaluation(spark: SparkSession, data_dir: str, rules: Rules = JOB_R
 
 def holdout_validation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Judge the detector on each split of the CSV exports, every file being one batch."""
-    merchants = latest_merchants(Dataset(spark, data_dir).merchant_updates())
-    records = add_velocity(inputs.exports(spark, data_dir), batch_col="file_path")
-    scored = score(enrich(records, merchants), rules)
+    needed = ["split", "file_path", "transaction_id", "merchant", "amt", "is_fraud"]
+    records = reusable(inputs.exports(spark, data_dir).select(*needed, card_hash().alias("cc_num")))
+    counted = add_velocity(records, "file_path", measured(velocity_counts(records, "file_path")))
+    scored = score(enrich(counted, inputs.current_merchants(spark, data_dir)), rules)
     return evaluation.evaluate_detector(scored, by=["split"]).drop("flag_rate_pct")
 
 
+def signal_ablation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """Show what each signal contributes, by judging the detector without it."""
+    return evaluation.signal_ablation(inputs.silver(spark, data_dir, rules), rules)
+
+
 def threshold_cost_curve(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES, review_cost: float = 5.0
 ) -> DataFrame:
@@ -137,22 +148,20 @@ def dashboard_daily_trend(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Feed the trend chart with each day's volume, fraud and flags."""
-    return dashboards.daily_trend(gold.fact_transactions(inputs.staged(spark, data_dir, rules)))
+    return dashboards.daily_trend(inputs.fact(spark, data_dir, rules))
 
 
 def dashboard_risk_heatmap(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Feed the risk heatmap by merchant category, weekday and hour."""
-    staged = inputs.staged(spark, data_dir, rules)
-    return dashboards.risk_heatmap(gold.fact_transactions(staged), gold.dim_merchants(staged))
+    fact = inputs.fact(spark, data_dir, rules)
+    return dashboards.risk_heatmap(fact, inputs.merchants(spark, data_dir))
 
 
 def dashboard_star_totals(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Total the facts by customer state, age band and compliance status, with all subtotals."""
-    staged = inputs.staged(spark, data_dir, rules)
-    return dashboards.star_totals(
-        gold.fact_transactions(staged), gold.dim_customers(staged), gold.dim_merchants(staged)
-    )
+    fact, customers = inputs.fact(spark, data_dir, rules), inputs.customers(spark, data_dir, rules)
+    return dashboards.star_totals(fact, customers, inputs.merchants(spark, data_dir))

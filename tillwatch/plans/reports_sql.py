@@ -99,6 +99,23 @@ FROM (
         {_CELLS}
     FROM (SELECT is_fraud, fraud_flag AS flagged FROM {HISTORY_SILVER}))"""
 
+DETECTOR_WITHOUT_EACH_SIGNAL = f"""
+WITH trials AS (
+    SELECT is_fraud,
+        unnest(['none', 'high_amount_flag', 'high_velocity_flag', 'high_risk_merchant_flag',
+            'blacklisted_merchant_flag']) AS left_out,
+        risk_score_computed - unnest([0, 25 * high_amount_flag, 30 * high_velocity_flag,
+            25 * high_risk_merchant_flag, 20 * blacklisted_merchant_flag]) >= 50 AS flagged
+    FROM {HISTORY_SILVER}
+)
+SELECT *, {percent("true_positives", "true_positives + false_positives")} AS precision_pct,
+    {percent("true_positives", "true_positives + false_negatives")} AS recall_pct,
+    {percent("flagged_count", "total_transactions")} AS flag_rate_pct
+FROM (
+    SELECT left_out, count(*) AS total_transactions, count(*) FILTER (flagged) AS flagged_count,
+        {_CELLS}
+    FROM trials GROUP BY left_out)"""
+
 THRESHOLD_COSTS = f"""
 WITH trials AS (
     SELECT threshold::INTEGER AS threshold, is_fraud, amt,

@@ -1,5 +1,6 @@
 """The tunable part of the detector."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,6 +24,12 @@ class Rules:
     flag_from: int = 50
     age_as_of: date | None = None
 
+    @classmethod
+    def from_toml(cls, path: str) -> "Rules":
+        """The default rules, with those fields changed that the file names."""
+        with open(path, "rb") as file:
+            return cls(**tomllib.load(file))
+
     @property
     def weights(self) -> dict[str, int]:
         """The points that each signal column adds to the score."""

@@ -138,5 +138,6 @@ DIM_TIME = record(
 
 # How a row arrived: its position in the topic, and the arrival batch that it belongs to.
 ARRIVAL = record(msg_offset=LONG, batch_id=LONG)
+BEFORE_EVERY_BATCH = -(2**63) + 1
 MESSAGE = record(ARRIVAL, msg_key=TEXT, msg_value=TEXT)
 TEXT_FILE = record(file_path=TEXT, file_text=TEXT)

@@ -1,13 +1,16 @@
 """Sessions, shared scratch space and the reuse of intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwatch.sources.folders import Folder
 
@@ -20,6 +23,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Streams build and compile the same plans for every micro-batch.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
@@ -43,11 +48,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, where the loss of an executor cannot touch it."""
+    """Write `rows` once to shared scratch space, where the loss of an executor cannot touch it.
+
+    Unlike a checkpoint, a written table tells Spark its true size and is read by column.
+    """
     spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-    return rows.checkpoint()
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -65,3 +73,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame. Passed through Arrow, they need no Python on the executors."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))

@@ -1,16 +1,18 @@
 """CSV exports and the merchant drop zone, as folders or as archives with one row per file."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.csv_text import split_fields, split_records, typed_field
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
+from tillwatch.sizing import measured, spread
 
-_CSV_DIALECT = {"escape": '"', "multiLine": True}
+# Left to detect CRLF as the line ending, Spark would also rewrite it inside quoted text.
+_CSV_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n", "header": True}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -20,48 +22,51 @@ def read_csv(
     """The columns of `schema`, and `file_path`, from the headered CSV files under `path`.
 
     Spark binds a declared schema by position, but exports order their columns differently. So
-    up to `max_columns` fields are read as text and bound by the header of their own file.
+    up to `max_columns` fields are read as text and bound by the header of their own file, which
+    is taken from the file's first split.
     """
-    positional = record(**{f"field_{index}": TEXT for index in range(max_columns)})
+    opening_lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    )
+    headers = opening_lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    layouts = _locate_columns(headers.withColumn("header", split_fields(F.col("header"))), schema)
 
-    def scan(skip_header: bool) -> DataFrame:
-        lines = spark.read.csv(
-            path, positional, header=skip_header, recursiveFileLookup=True, **_CSV_DIALECT
-        )
-        return lines.select("_metadata.file_path", F.array(*positional.names).alias("fields"))
-
-    layouts = (
-        scan(skip_header=False)
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("fields", "line").alias("header"))
-        .transform(_locate_columns, schema)
+    positional = record(**{f"field_{index}": TEXT for index in range(max_columns)})
+    records = (
+        spark.read.csv(path, positional, recursiveFileLookup=True, **_CSV_DIALECT)
+        .select("_metadata.file_path", F.array(*positional.names).alias("fields"))
+        .where(~_field(F.lit(0)).eqNullSafe("\r"))
     )
-    return _bind(lookup(scan(skip_header=True), layouts, ["file_path"]), schema)
+    return _bind(lookup(records, measured(layouts), ["file_path"]), schema, _field_before_crlf)
 
 
 def read_archived_csv(files: DataFrame, schema: StructType) -> DataFrame:
-    """Like `read_csv`, for files given as rows of `file_path` and `file_text`. No shuffle."""
+    """Like `read_csv`, for files given as rows of `file_path` and `file_text`."""
     lines = F.col("lines")
     records = (
         files.select("file_path", split_records(F.col("file_text")).alias("lines"))
         .withColumn("header", split_fields(F.get(lines, 0)))
         .transform(_locate_columns, schema)
         .select("file_path", "positions", F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
+        .transform(spread)
         .withColumn("fields", split_fields(F.col("line")))
     )
-    return _bind(records, schema)
+    return _bind(records, schema, _field)
 
 
-def write_csv(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
-    """Replace `path` with headered CSV files, in one subfolder per value of `folders_by`."""
+def write_csv(
+    rows: DataFrame, path: str, folders_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
+    """Write headered CSV files, in one subfolder per value of `folders_by`."""
     writer = rows.write.partitionBy(*folders_by).option("partitionOverwriteMode", "static")
-    writer.csv(path, "overwrite", header=True, escape='"', lineSep="\n", **_KEEP_SPACES)
+    writer.options(**_CSV_DIALECT, **_KEEP_SPACES).csv(path, mode)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly the rows that `write_csv` wrote, except that empty text comes back as null."""
-    return spark.read.csv(path, schema, header=True, lineSep="\n", **_CSV_DIALECT)
+    return spark.read.csv(path, schema, **_CSV_DIALECT)
 
 
 def read_dropzone(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -82,10 +87,21 @@ def _locate_columns(files: DataFrame, schema: StructType) -> DataFrame:
     return files.withColumn("positions", positions).drop("header")
 
 
-def _bind(records: DataFrame, schema: StructType) -> DataFrame:
-    fields, positions = F.col("fields"), F.col("positions")
+def _field(position: Column) -> Column:
+    return F.get("fields", position)
+
+
+def _field_before_crlf(position: Column) -> Column:
+    """A field without the carriage return that is left on the last one of a CRLF line."""
+    text = _field(position)
+    ends_line = text.endswith("\r") & _field(position + 1).isNull()
+    return F.when(ends_line, F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _bind(records: DataFrame, schema: StructType, text_at: Callable[[Column], Column]) -> DataFrame:
+    positions = F.col("positions")
     columns = [
-        typed_field(F.get(fields, positions[index]), field.dataType).alias(field.name)
+        typed_field(text_at(positions[index]), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
     return records.select("file_path", *columns)

@@ -1,27 +1,37 @@
 """Reading and writing the tables under one root folder.
 
 Every table is a plain Spark table partitioned by `load_id`, the name of the write that brought
-the rows. Writing a load again replaces just that partition, which makes retries harmless.
+the rows. Writing a load again replaces just that partition, which makes retries harmless. Spark
+swaps the new files in after all are written, so a job that fails leaves the table as it was.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
-from tillwatch.session import cached, scratch_folder, unique_name
+from tillwatch.session import cached, literal_table, scratch_folder, unique_name
+from tillwatch.sizing import broadcast_if_small
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import INGEST_TABLES, LAYERS, Table
 from tillwatch.sources.topics import FolderTopic
 
 LOAD = "load_id"
+STREAM_LOAD_PREFIX = "stream_"
+
+_WHOLE_TABLE_LOAD = "full"
+
+# Beyond this many loads, rows are gathered by load first, or each task would add a file to each.
+_LOADS_WITHOUT_SHUFFLE = 8
 
 
 class Lake:
-    """The layers, topics and stream checkpoints under `root`.
+    """The layers, topics and stream checkpoints under `root`. Each table has one writer at a time.
 
     Without a root, the lake lives in shared scratch space until the application ends. In SQL
     the layers carry the root folder's name: under `/data/risk` there is `risk_silver`.
@@ -47,8 +57,11 @@ class Lake:
     def create_layers(self) -> None:
         """Create the three layers and the Bronze and Silver tables. Stored rows are kept."""
         for layer in LAYERS:
-            location = _sql_text(self.path(layer))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} LOCATION {location}")
+            name, location = self.sql_name(layer), self.path(layer)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_text(location)}")
+            found = self.spark.catalog.getDatabase(name).locationUri
+            if location not in (found, unquote(found)):
+                raise ValueError(f"The schema {name} belongs to another lake, at {found}")
         for table in INGEST_TABLES:
             self.register(table)
 
@@ -58,9 +71,10 @@ class Lake:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(table.layer, table.name)} "
             f"({table.stored_schema.toDDL()}) USING {self.file_format} "
-            f"PARTITIONED BY ({LOAD} STRING) LOCATION {_sql_text(self._location(table))}"
+            f"PARTITIONED BY ({LOAD} STRING) LOCATION {_sql_text(self._folder(table).path)}"
         )
-        self._sync_catalog(table)
+        if self.loads(table):
+            self._sync_catalog(table)
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that the table holds."""
@@ -70,28 +84,43 @@ class Lake:
 
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of some loads. A table that was never written is empty."""
-        return self.read_stored(table, loads).select(*table.columns)
+        return self.read_stored(table, loads).drop(LOAD, *table.bookkeeping.names)
 
     def read_stored(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """Like `read`, with the bookkeeping columns and `load_id`."""
         folder = self._folder(table)
-        wanted = [folder] if loads is None else [folder / f"{LOAD}={load}" for load in loads]
+        wanted = [folder] if loads is None else [self._folder(table, load) for load in loads]
         paths = [part.path for part in wanted if part.exists()]
         schema = record(table.stored_schema, **{LOAD: TEXT})
         if not paths:
-            return self.spark.read.load(format=self.file_format, schema=schema).limit(0)
+            return literal_table(self.spark, schema, [])
         return self.spark.read.load(paths, self.file_format, schema, basePath=folder.path)
 
-    def append(self, table: Table, rows: DataFrame, load: str | Column) -> None:
+    def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add `rows`, matched by column name, in place of any earlier load of the same name.
 
-        No rows, no files.
+        A new load without rows leaves no file.
         """
-        self._write(table, rows, load, overwrite="dynamic")
+        self._swap_in(table, rows.withColumn(LOAD, F.lit(load)), [load])
+        if self._folder(table, load).exists():
+            self._sync_catalog(table, load)
+
+    def rewrite(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
+        """Store `rows`, each in the load that its `load_id` names, in place of all of `loads`."""
+        scattered = len(loads) > _LOADS_WITHOUT_SHUFFLE
+        self._swap_in(table, rows.hint("rebalance", LOAD) if scattered else rows, loads)
+        self._sync_catalog(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._write(table, rows, "full", overwrite="static")
+        """Make `rows` the whole content of the table.
+
+        A table that was last written this way stays readable meanwhile; any other is emptied first.
+        """
+        if self.loads(table) in ([], [_WHOLE_TABLE_LOAD]):
+            self.append(table, rows, _WHOLE_TABLE_LOAD)
+        else:
+            self._write(table, rows.withColumn(LOAD, F.lit(_WHOLE_TABLE_LOAD)), "static")
+            self._sync_catalog(table)
 
     def save(self, area: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result that needs no declared table, and return it as stored."""
@@ -106,52 +135,79 @@ class Lake:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         group: Column | None = None,
+        keys_from: DataFrame | None = None,
     ) -> None:
-        """Upsert `changes` on a non-null `key`, rewriting only the loads that hold their keys.
+        """Upsert `changes` on a non-null `key`. Loads that a stream appended are left alone.
 
         `combine` reduces the stored and changed rows of those keys to the rows to keep; without
-        it, the changes win. Known keys stay in their load. New keys go to a new load, or to one
-        per value of `group`. Spark swaps the files in after all are written, so a job that fails
-        leaves the table as it was.
+        it, the changes win. Known keys stay in their load, and only those loads are rewritten. New
+        keys go to a new load, or to one per value of `group`. The changes are cached while their
+        keys are looked up, unless the same keys can be had more cheaply from `keys_from`.
         """
-        new_load = F.concat_ws("_", F.lit(unique_name("merge")), F.lit(group))
-        if not self.loads(table):
-            self.append(table, changes, new_load)
-            return
-        with cached(changes.select(*key).distinct()) as keys:
-            touched = self.read_stored(table, self.loads_holding(table, keys))
-            matched = lookup(touched, keys, key, "left_semi")
-            winners = combine(matched.drop(LOAD).unionByName(changes)) if combine else changes
-            homes = matched.groupBy(*key).agg(F.min(LOAD).alias(LOAD))
-            rows = lookup(touched, keys, key, "left_anti").unionByName(
-                lookup(winners, homes, key), allowMissingColumns=True
-            )
-            self.append(table, rows, F.coalesce(LOAD, new_load))
-
-    def loads_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        """The loads with a row that matches one of the distinct `keys`. Reads only the keys."""
-        matches = lookup(self.read_stored(table), keys, keys.columns, "left_semi")
-        return [row[LOAD] for row in matches.select(LOAD).distinct().collect()]
-
-    def _write(self, table: Table, rows: DataFrame, load: str | Column, overwrite: str) -> None:
+        loads = [load for load in self.loads(table) if not load.startswith(STREAM_LOAD_PREFIX)]
+        with ExitStack() as stack:
+            rows = changes.withColumn(LOAD, F.lit(None))
+            if loads:
+                source = stack.enter_context(cached(changes)) if keys_from is None else keys_from
+                distinct_keys = stack.enter_context(cached(source.select(*key).distinct()))
+                keys = broadcast_if_small(distinct_keys)
+                loads = loads_of(lookup(self.read_stored(table, loads), keys, key, "left_semi"))
+                rows = _upserted(self.read_stored(table, loads), changes, keys, combine)
+            new_load = F.concat_ws("_", F.lit(unique_name("merge")), F.lit(group))
+            rows = rows.withColumn(LOAD, F.coalesce(LOAD, new_load))
+            self.rewrite(table, rows if group is None else rows.hint("rebalance", LOAD), loads)
+
+    def _swap_in(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
+        """Spark replaces only the loads that get rows, so one that kept a file is emptied after."""
+        old_files = {load: self._folder(table, load).any_entry() for load in loads}
+        self._write(table, rows, "dynamic")
+        for load, old_file in old_files.items():
+            if old_file and old_file.exists():
+                nothing = literal_table(self.spark, table.stored_schema, [])
+                nothing.write.save(self._folder(table, load).path, self.file_format, "overwrite")
+
+    def _write(self, table: Table, rows: DataFrame, overwrite: str) -> None:
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"Rows for {table.layer}.{table.name} lack {sorted(missing)}")
-        stored = rows.withColumn(LOAD, F.lit(load)).to(record(table.stored_schema, **{LOAD: TEXT}))
+        stored = rows.to(record(table.stored_schema, **{LOAD: TEXT}))
         writer = stored.write.partitionBy(LOAD).option("partitionOverwriteMode", overwrite)
-        writer.save(self._location(table), self.file_format, "overwrite")
-        self._sync_catalog(table)
+        writer.save(self._folder(table).path, self.file_format, "overwrite")
 
-    def _sync_catalog(self, table: Table) -> None:
+    def _sync_catalog(self, table: Table, load: str | None = None) -> None:
+        """Tell the catalog about one load, or about all, if it knows the table."""
         name = self.sql_name(table.layer, table.name)
-        if table.layer in LAYERS and self.spark.catalog.tableExists(name):
+        if table.layer not in LAYERS or not self.spark.catalog.tableExists(name):
+            return
+        if load is None:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-
-    def _location(self, table: Table) -> str:
-        return self.path(table.layer, table.name)
-
-    def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self._location(table))
+        else:
+            partition = f"PARTITION ({LOAD} = {_sql_text(load)})"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+
+    def _folder(self, table: Table, load: str | None = None) -> Folder:
+        inner = [] if load is None else [f"{LOAD}={load}"]
+        return Folder(self.spark, self.path(table.layer, table.name, *inner))
+
+
+def loads_of(stored: DataFrame, column: str = LOAD) -> list[str]:
+    """The names of the loads that the rows lie in."""
+    return sorted(row[column] for row in stored.select(column).distinct().collect())
+
+
+def _upserted(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: DataFrame,
+    combine: Callable[[DataFrame], DataFrame] | None,
+) -> DataFrame:
+    """The `stored` rows with `changes` applied. Rows of new keys have a null `load_id`."""
+    key = keys.columns
+    matched = lookup(stored, keys, key, "left_semi")
+    winners = combine(matched.drop(LOAD).unionByName(changes)) if combine else changes
+    homes = broadcast_if_small(matched.groupBy(*key).agg(F.min(LOAD).alias(LOAD)))
+    untouched = lookup(stored, keys, key, "left_anti")
+    return untouched.unionByName(lookup(winners, homes, key), allowMissingColumns=True)
 
 
 def _sql_text(text: str) -> str:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.ingest import decode_merchant_updates, decode_transactions
-from tillwatch.operators.merchants import latest_merchants
+from tillwatch.operators.merchants import latest_merchants, updates_concerning
+from tillwatch.operators.scoring import velocity_counts
 from tillwatch.operators.silver import build_silver
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import LONG, TEXT, record
 from tillwatch.session import cached
-from tillwatch.sources.lake import LOAD, Lake
+from tillwatch.sizing import measured_in_cache
+from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
 from tillwatch.sources.tables import (
     BRONZE_MERCHANT_UPDATES,
     BRONZE_TRANSACTIONS,
@@ -23,7 +25,7 @@ from tillwatch.sources.tables import (
     Table,
 )
 from tillwatch.sources.topics import Topic
-from tillwatch.streaming.runner import STREAM_LOAD_PREFIX, MicroBatch, await_streams, start_stream
+from tillwatch.streaming.runner import MicroBatch, await_streams, start_stream
 
 BATCH_METRICS = Table(
     "ops",
@@ -60,13 +62,26 @@ def stream_silver(
     """Mask and score each transaction message, by the Bronze merchant table as it then stands."""
 
     def handle(batch: MicroBatch) -> None:
-        merchants = latest_merchants(lake.read(BRONZE_MERCHANT_UPDATES))
-        with cached(decode_transactions(batch.rows)) as decoded:
-            _append_and_count(batch, SILVER_TRANSACTIONS, build_silver(decoded, merchants, rules))
+        with (
+            cached(decode_transactions(batch.rows)) as decoded,
+            scoring_tables(decoded, lake.read(BRONZE_MERCHANT_UPDATES)) as (merchants, counts),
+        ):
+            silver = build_silver(decoded, merchants, rules, counts)
+            _append_and_count(batch, SILVER_TRANSACTIONS, silver)
 
     return start_stream(lake, "silver_transactions", messages, handle, every)
 
 
+@contextmanager
+def scoring_tables(rows: DataFrame, updates: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The merchant records and velocity counts for a micro-batch, measured for their joins."""
+    with (
+        measured_in_cache(latest_merchants(updates_concerning(rows, updates))) as merchants,
+        measured_in_cache(velocity_counts(rows)) as counts,
+    ):
+        yield merchants, counts
+
+
 @contextmanager
 def running_streams(
     lake: Lake,

@@ -10,6 +10,7 @@ from tillwatch.operators.merchants import (
     blacklist_notices,
     latest_merchants,
     recall_before_blacklisting,
+    updates_concerning,
 )
 from tillwatch.operators.silver import score_at_arrival
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -91,9 +92,10 @@ def stream_live_scores(
     def handle(batch: MicroBatch) -> None:
         transaction_messages, merchant_messages = split_topics(batch.rows)
         batch.append(SEEN_FEED, decode_merchant_updates(merchant_messages))
-        updates = lake.read(SEEN_FEED).unionByName(history, allowMissingColumns=True)
+        feed = lake.read(SEEN_FEED).unionByName(history, allowMissingColumns=True)
         inputs = [*ARRIVAL.names, "transaction_id", "cc_num", "merchant", "amt"]
         with cached(decode_transactions(transaction_messages).select(*inputs)) as decoded:
+            updates = updates_concerning(decoded, feed)
             batch.append(LIVE_SCORES, score_at_arrival(decoded, updates, rules))
 
     return start_stream(lake, "live_scores", both_topics(transactions, merchants), handle, every)

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import event_time
 from tillwatch.operators import activity
 from tillwatch.operators.activity import ACTIVITY_SPAN
 from tillwatch.operators.history import first_deliveries
 from tillwatch.operators.ingest import decode_transactions
-from tillwatch.operators.merchants import enrich, latest_merchants
+from tillwatch.operators.merchants import enrich
 from tillwatch.operators.scoring import add_velocity, score
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import ARRIVAL, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillwatch.session import cached
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table
+from tillwatch.streaming.ingestion import scoring_tables
 from tillwatch.streaming.runner import MicroBatch, start_stream
 from tillwatch.streaming.state import RunningTotals, earlier_nearby
 
@@ -108,12 +110,16 @@ def stream_card_bursts(
     """
 
     def handle(batch: MicroBatch) -> None:
-        fresh = activity.card_slots(batch.rows)
-        nearby = earlier_nearby(batch, BURST_LOG, fresh, "cc_num_hash", activity.SLOT_SECONDS, _SPAN)
-        standing = _net_changes(nearby).drop("change")
-        merged = activity.merge_bursts(fresh.unionByName(standing))
-        changes = merged.withColumn("change", F.lit(1)).union(standing.withColumn("change", F.lit(-1)))
-        batch.append(BURST_LOG, _net_changes(changes))
+        slots = activity.card_slots(batch.rows)
+        if batch.epoch == 0:
+            batch.append(BURST_LOG, _entries(activity.merge_bursts(slots), 1))
+            return
+        with cached(slots) as fresh:
+            margin = activity.SLOT_SECONDS
+            nearby = earlier_nearby(batch, BURST_LOG, fresh, "cc_num_hash", margin, _SPAN)
+            standing = _net_changes(nearby).drop("change")
+            merged = activity.merge_bursts(fresh.unionByName(standing))
+            batch.append(BURST_LOG, _net_changes(_entries(merged, 1).union(_entries(standing, -1))))
 
     return start_stream(lake, "card_bursts", transactions.select(*_ACTIVITY_INPUTS), handle, every)
 
@@ -139,14 +145,16 @@ def stream_alert_windows(
     """Total the flagged transactions per quarter hour of event time; see `read_alert_windows`."""
 
     def handle(batch: MicroBatch) -> None:
-        scored = score(enrich(add_velocity(batch.rows), latest_merchants(updates)), rules)
-        flagged = (
-            scored.where(F.col("fraud_flag") & F.col("transaction_id").isNotNull())
-            .select(F.window(event_time(), "15 minutes"), "amt")
-            .select("window.start", "window.end", "amt")
-            .toDF(*_WINDOW.names, "amt")
-        )
-        ALERT_WINDOWS.add(batch, flagged)
+        with scoring_tables(batch.rows, updates) as (merchants, counts):
+            scored = score(enrich(add_velocity(batch.rows, counts=counts), merchants), rules)
+            flagged = (
+                scored.where(F.col("fraud_flag") & F.col("transaction_id").isNotNull())
+                .withColumn("event_time", computed_once(event_time()))
+                .select(F.window("event_time", "15 minutes"), "amt")
+                .select("window.start", "window.end", "amt")
+                .toDF(*_WINDOW.names, "amt")
+            )
+            ALERT_WINDOWS.add(batch, flagged)
 
     source = transactions.select(*_ACTIVITY_INPUTS, "merchant", "batch_id")
     return start_stream(lake, "alert_windows", source, handle, every)
@@ -168,7 +176,8 @@ def stream_spend_spikes(
 
     def handle(batch: MicroBatch) -> None:
         with cached(activity.purchases(batch.rows)) as bought:
-            batch.append(SPEND_SPIKES, activity.spend_spikes(bought, CARD_SPEND.before(batch)))
+            history = CARD_SPEND.before(batch, bought)
+            batch.append(SPEND_SPIKES, activity.spend_spikes(bought, history))
             CARD_SPEND.add(batch, bought)
 
     source = transactions.select("transaction_id", "cc_num", "batch_id", "amt")
@@ -197,6 +206,10 @@ def stream_heavy_merchants(
     return start_stream(lake, "heavy_merchants", summary, handle, every, output_mode="complete")
 
 
+def _entries(bursts: DataFrame, change: int) -> DataFrame:
+    return bursts.withColumn("change", F.lit(change))
+
+
 def _net_changes(log: DataFrame) -> DataFrame:
     """The entries of a burst log that do not cancel out."""
     net = log.groupBy(*ACTIVITY_SPAN.names).agg(F.sum("change").alias("change"))

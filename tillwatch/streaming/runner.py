@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.sources.lake import LOAD, Lake
+from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
 from tillwatch.sources.tables import Table
 
-STREAM_LOAD_PREFIX = "stream_"
-
 _POLL_SECONDS = 0.05
 
 

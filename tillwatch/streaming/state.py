@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.numbers import money, or_zero
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import matching
 from tillwatch.schemas import LONG, MONEY_TOTAL, record
+from tillwatch.session import cached
+from tillwatch.sizing import is_small
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import MicroBatch
 
@@ -36,7 +38,7 @@ def earlier_nearby(
         return earlier
     start, end = fresh.agg(F.min(first) - margin, F.max(last) + margin).first()
     in_range = earlier.where((F.col(last) >= F.lit(start)) & (F.col(first) <= F.lit(end)))
-    return lookup(in_range, fresh.select(key).distinct(), [key], "left_semi")
+    return matching(in_range, fresh, [key])
 
 
 @dataclass(frozen=True)
@@ -57,25 +59,27 @@ class RunningTotals:
         undo = record(epoch=LONG, prior_count=LONG, prior_amount=MONEY_TOTAL)
         return Table(self.layer, self.name, totals, undo)
 
-    def before(self, batch: MicroBatch) -> DataFrame:
-        """Each key's `prior_count` and `prior_amount` from the micro-batches before this one."""
+    def before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
+        """`prior_count` and `prior_amount` from former micro-batches, for the keys of `rows`."""
         retried = F.col("epoch") == batch.epoch
         priors = [
             F.when(retried, F.col(prior)).otherwise(F.col(total)).alias(prior)
             for prior, total in (("prior_count", "txn_count"), ("prior_amount", "amount"))
         ]
-        return batch.lake.read_stored(self.table).select(*self.key.names, *priors)
+        stored = batch.lake.read_stored(self.table).select(*self.key.names, *priors)
+        return stored if is_small(stored) else matching(stored, rows, self.key.names)
 
     def add(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Count the micro-batch's `rows`, which have the key columns and `amt`."""
         key = self.key.names
-        added = rows.groupBy(*key).agg(F.count("*").alias("rows"), F.sum(money()).alias("spent"))
-        totals = lookup(added, self.before(batch), key).select(
-            *key,
-            (or_zero(F.col("prior_count")) + F.col("rows")).alias("txn_count"),
-            (or_zero(F.col("prior_amount")) + or_zero(F.col("spent"))).alias("amount"),
-            F.lit(batch.epoch).cast("long").alias("epoch"),
-            "prior_count",
-            "prior_amount",
-        )
-        batch.lake.merge(self.table, totals, key)
+        sums = rows.groupBy(*key).agg(F.count("*").alias("rows"), F.sum(money()).alias("spent"))
+        with cached(sums) as added:
+            totals = added.join(self.before(batch, added), key, "left").select(
+                *key,
+                (or_zero(F.col("prior_count")) + F.col("rows")).alias("txn_count"),
+                (or_zero(F.col("prior_amount")) + or_zero(F.col("spent"))).alias("amount"),
+                F.lit(batch.epoch).cast("long").alias("epoch"),
+                "prior_count",
+                "prior_amount",
+            )
+            batch.lake.merge(self.table, totals, key, keys_from=added)
