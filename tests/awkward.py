@@ -26,7 +26,8 @@ BIRTH_DATES += ["1958-01-01", "2030-01-01", "1985-02-30", "1990-1-1", "1990-01-0
 BROKEN_TIMES = ["", "unknown", "2023-11-31 10:15:00", "2024-01-01", "2024-01-01 24:00:00"]
 BROKEN_TIMES += ["2024-01-01 10:00:00\n", " 2024-01-01 10:00:00", "2024-01-01T10:00:00Z"]
 BROKEN_TIMES += ["0000-00-00 00:00:00", "2024-01-01 10:00:60", "01/15/2024 09:30"]
-DAMAGED_JSON = [None, "", " ", "heartbeat", "null", "7", '"text"', "[]", "{}", '{"merchant": "x"} y']
+DAMAGED_JSON = [None, "", " ", "heartbeat", "null", "7", '"text"', "[]", "{}"]
+DAMAGED_JSON += ['{"merchant": "x"} y']
 
 
 def awkward_tables(seed=7):

@@ -59,7 +59,7 @@ def test_active_cards_per_day_and_week(spark, data):
         WHERE cc_num IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
     days, expected = sql_rows(data, sql), {}
     for category, day, cards in days:
-        week = (used for kind, then, used in days if kind == category and 0 <= (day - then).days < 7)
+        week = (row[2] for row in days if row[0] == category and 0 <= (day - row[1]).days < 7)
         expected[category, day] = len(cards), about(len(set(cards))), about(len(set().union(*week)))
     estimates = values(profiling.approx_active_cards(spark, data))
     assert {row[:2]: row[2:] for row in estimates} == expected

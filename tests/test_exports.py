@@ -107,7 +107,8 @@ def test_files_reach_the_alert_once_however_often_and_in_whatever_portions_they_
         "failed_checks": sum(checks["should_error"].to_pylist()),
     }
 
-    exports, drop_zone = (read_table(awkward_data, f"{kind}_files") for kind in ("export", "merchant"))
+    exports = read_table(awkward_data, "export_files")
+    drop_zone = read_table(awkward_data, "merchant_files")
     inbox = write_dataset(tmp_path / "inbox", export_files=exports[:3], merchant_files=drop_zone)
     files_to_alert(spark, inbox, lake.root)
     write_dataset(inbox, export_files=exports[3:])

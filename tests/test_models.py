@@ -55,7 +55,8 @@ def test_the_classifier_finds_held_out_fraud_and_reports_how_well(spark, lake, u
     scored = models.fraud_classifier(spark, usual_data, lake.root)
     assert area_under_roc(scored, "fraud_probability") >= 0.9
     report = spark.read.parquet(lake.path("reports", "classifier_evaluation")).first()
-    assert report.true_positives == scored.where("is_fraud = 1 AND fraud_probability >= 0.5").count()
+    caught = scored.where("is_fraud = 1 AND fraud_probability >= 0.5")
+    assert report.true_positives == caught.count()
 
 
 def test_the_classifier_scores_every_later_row_without_seeing_its_label(

@@ -24,7 +24,7 @@ def test_as_of_join_equals_a_search_through_all_versions(session):
     rng = random.Random(1)
 
     def point():
-        key = rng.choices(["hot", None, f"rare {rng.randrange(20)}"], [5, 1, 4])[0]
+        key = rng.choice(["hot", "also hot", None, f"rare {rng.randrange(8)}"])
         return key, rng.choice([None, *range(-60, 60)])
 
     rows = [(number, *point()) for number in range(300)]

@@ -80,7 +80,9 @@ def results(request, tmp_path_factory):
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 @pytest.mark.parametrize("job", ARRIVING)
-def test_crashing_after_every_delivery_changes_nothing(request, results, awkward_data, job, session):
+def test_crashing_after_every_delivery_changes_nothing(
+    request, results, awkward_data, job, session
+):
     assert_same_table(results[request.node].result(), run_sql(awkward_data, EXPECTED[job]))
 
 

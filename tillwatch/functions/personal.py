@@ -1,8 +1,6 @@
 """Expressions that hide or coarsen personal data."""
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ AGE_BANDS = ((26, "18-25"), (36, "26-35"), (51, "36-50"), (66, "51-65"))
 LAST_AGE_BAND = "65+"
 DAYS_PER_YEAR = 365.25
 
-_LINE_BREAKS = "\n\r\x85\u2028\u2029"
-
 
 def card_hash(column: str = "cc_num", salt: str = "") -> Column:
     """Lower-case hex SHA-256 of the salt followed by the card number; null for a null card."""
@@ -28,12 +24,10 @@ def card_hash(column: str = "cc_num", salt: str = "") -> Column:
 def masked(column: str) -> Column:
     """The text with every non-empty line hidden. Nulls, empty text and line breaks stay.
 
-    Nearly all values are a single line, and are spared the regular expression.
+    Nearly all values are a single line, which is quicker to recognise than to replace.
     """
-    text = F.col(column)
-    has_break = reduce(or_, map(text.contains, _LINE_BREAKS))
-    line_by_line = F.regexp_replace(text, ".+", MASK)
-    return F.when(has_break, line_by_line).when(text != "", MASK).otherwise(text)
+    is_one_line = F.col(column).rlike(r"\A.++\z")
+    return F.when(is_one_line, MASK).otherwise(F.regexp_replace(column, ".+", MASK))
 
 
 def age_group(column: str = "dob", as_of: date | None = None) -> Column:

@@ -17,5 +17,5 @@ def fingerprint(*columns: str) -> dict[str, Column]:
 
 
 def computed_once(value: Column) -> Column:
-    """A costly `value` for `withColumn`. Spark would otherwise repeat it in any filter on it."""
+    """A costly `value` for `withColumn`, which Spark must not copy into filters or lambdas."""
     return F.explode(F.array(value))

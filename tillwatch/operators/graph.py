@@ -106,11 +106,13 @@ def propagate_fraud_risk(
     )
     edges = cut_lineage(merchants.numbered(cards.numbered(pairs)))
 
+    # Iterations between two cuts of the lineage share their shuffles of the edges, if any.
+    per_cut = 1 if cards.fits_broadcast and merchants.fits_broadcast else _ITERATIONS_PER_CUT
     blend = restart * F.max("seed") + (1 - restart) * F.avg("risk")
     card_risks = cards.gather(edges, F.max("seed"))
     for iteration in range(1, iterations + 1):
         merchant_risks = merchants.gather(cards.scatter(edges, card_risks), F.avg("risk"))
-        if iteration == iterations or iteration % _ITERATIONS_PER_CUT == 0:
+        if iteration == iterations or iteration % per_cut == 0:
             merchant_risks = cut_lineage(merchant_risks)
         card_risks = cards.gather(merchants.scatter(edges, merchant_risks), blend)
 
@@ -187,5 +189,5 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has exactly one, and no children."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return roles.where((F.col("is_child") == 1) & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()

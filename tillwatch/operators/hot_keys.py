@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.sizing import HOT_KEY_ROWS
 
-MOST_HOT_KEYS = 10_000
+# A hot key holds the rows of this many average tasks, but a share of all rows within these bounds.
+_TASKS_PER_HOT_KEY = 4
+_LEAST_SHARE, _MOST_SHARE = 1 / 10_000, 1 / 5
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -16,14 +18,15 @@ def split_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> Data
     """Apply `hot` to the rows of the most frequent keys, and `ordinary` to all others.
 
     Both steps must give the same result: `ordinary` may put a whole key into one task, while
-    `hot` takes more shuffles to avoid that. One pass over the key column finds the hot keys, of
-    which only 64-bit hashes are fetched. A key that misses the list is either below the limit or
-    holds less than a ten-thousandth of the rows.
+    `hot` takes more shuffles to avoid that. One pass over the key column finds the hot keys. Each
+    holds over a ten-thousandth of the rows, so fewer than 10,000 hashes of keys are fetched.
     """
-    digest = F.xxhash64(key)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(max(_TASKS_PER_HOT_KEY / tasks, _LEAST_SHARE), _MOST_SHARE)
+    digest, count = F.xxhash64(key), F.col("count")
     counts = rows.groupBy(digest.alias("digest")).count()
-    frequent = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows))
-    listed = frequent.orderBy(F.desc("count")).head(MOST_HOT_KEYS)
+    total = counts.agg(F.sum(count)).scalar()
+    listed = counts.where((count > HOT_KEY_ROWS.of(rows)) & (count > total * share)).collect()
     if not listed:
         return ordinary(rows)
     is_hot = digest.isin([row["digest"] for row in listed])

@@ -2,11 +2,11 @@
 
 import math
 from dataclasses import dataclass
+from operator import mul
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +21,9 @@ from tillwatch.session import cut_lineage, literal_table
 from tillwatch.sizing import measured
 
 HOURS = range(24)
-MODEL_INPUTS = ("log_amount", "log_distance", "log_velocity", "hour", "category")
+MODEL_INPUTS = ("log_amount", "log_distance", "log_velocity", "hour", "slot")
 
-_HASHED_FEATURES = 1024
+_CATEGORY_SLOTS = 128
 _NEWTON_STEPS = 200
 _STEPS_PER_FACTOR = 3
 
@@ -49,7 +49,7 @@ def fit_signal_weights(silver: DataFrame, penalty: float = 0.0005) -> DataFrame:
 
 
 def add_model_inputs(transactions: DataFrame) -> DataFrame:
-    """Add the classifier's inputs: the hour, and amount, distance and velocity in coarse steps."""
+    """Add amount, distance and velocity in coarse steps, the hour, and the category's hash slot."""
 
     def stepped_log(value: Column) -> Column:
         return F.rint(F.log1p(value) * _STEPS_PER_FACTOR) / _STEPS_PER_FACTOR
@@ -61,6 +61,7 @@ def add_model_inputs(transactions: DataFrame) -> DataFrame:
             "log_distance": stepped_log(distance_from_home_km()) - _TYPICAL_LOG,
             "log_velocity": stepped_log(velocity),
             "hour": F.hour(event_clock()),
+            "slot": F.pmod(F.hash("category"), _CATEGORY_SLOTS),
         }
     )
 
@@ -75,16 +76,24 @@ def fit_classifier(examples: DataFrame) -> LogisticRegressionModel:
     cells = examples.where(F.col("is_fraud").isin(0, 1)).groupBy(*MODEL_INPUTS, "is_fraud").count()
     blanks = literal_table(cells.sparkSession, record(is_fraud=INT, count=LONG), [(0, 1), (1, 1)])
     weighted = cut_lineage(cells.unionByName(blanks, allowMissingColumns=True))
+    slots = F.sequence(F.lit(0), F.lit(_CATEGORY_SLOTS - 1))
+    one_hot = F.transform(slots, lambda slot: slot.eqNullSafe(F.col("slot")).cast("double"))
+    features = array_to_vector(F.concat(F.array(*_numeric_features()), one_hot))
     learner = LogisticRegression(
         labelCol="is_fraud", weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4
     )
-    return learner.fit(_with_features(weighted))
+    return learner.fit(weighted.withColumn("features", features))
 
 
 def add_fraud_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the model's `fraud_probability` to rows of `add_model_inputs`."""
-    probability = vector_to_array(F.col(model.getProbabilityCol()))[1].alias("fraud_probability")
-    return model.transform(_with_features(rows)).select(*rows.columns, probability)
+    """Add the model's `fraud_probability` to rows of `add_model_inputs`.
+
+    The model is applied as plain arithmetic, which is far faster than building a vector per row.
+    """
+    features, coefficients = _numeric_features(), model.coefficients.toArray().tolist()
+    category_effect = F.get(F.lit(coefficients[len(features) :]), "slot")
+    log_odds = sum(map(mul, features, coefficients), category_effect + model.intercept)
+    return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 @dataclass(frozen=True)
@@ -141,17 +150,11 @@ def anomaly_scores(transactions: DataFrame, prior_rows: int = 10) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _numeric_features() -> list[Column]:
+    amount, distance = F.col("log_amount"), F.col("log_distance")
     angle = F.col("hour") * (2 * math.pi / len(HOURS))
-    derived = {
-        "log_amount_squared": F.col("log_amount") ** 2,
-        "log_distance_squared": F.col("log_distance") ** 2,
-        "hour_sine": F.sin(angle),
-        "hour_cosine": F.cos(angle),
-    }
-    columns = [name for name in (*MODEL_INPUTS, *derived) if name != "hour"]
-    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(derived))
+    curves = [amount, amount**2, distance, distance**2, F.sin(angle), F.cos(angle)]
+    return [or_zero(feature) for feature in (*curves, F.col("log_velocity"))]
 
 
 def _log_level(value: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +10,13 @@ from pyspark.sql.types import NumericType
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.rows import FINGERPRINT, fingerprint
 from tillwatch.operators.quantiles import interpolated, quantile_neighbours
+from tillwatch.schemas import INT, TEXT, record
+from tillwatch.session import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_COLUMN = record(column_name=TEXT, ordinal=INT, data_type=TEXT)
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of each table."""
@@ -49,37 +52,32 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """`table_info` together with each column's exact `distinct_count`, from one scan.
+    """`table_info` together with each column's exact `distinct_count`.
 
     One `count_distinct` per column would shuffle rows as wide as the table. Stacking the columns
-    first leaves one narrow row per value, with a slot for each type.
+    of each type first leaves one narrow row per value, and every column is read once.
     """
-    names, data_types = (list(part) for part in zip(*rows.dtypes, strict=True))
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(sorted(set(data_types)))}
-    empty = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
-    cells = []
-    for index, (name, kind) in enumerate(rows.dtypes):
-        content = empty | {kind: F.col(name).alias(slots[kind])}
-        cells.append(F.struct(F.lit(index).alias("index"), *content.values()))
-    values = rows.select(F.inline(F.array(*cells))).groupBy("index", *slots.values()).count()
-    every_column = rows.sparkSession.range(len(names), numPartitions=1).toDF("index")
-
-    index, count = F.col("index").cast("int"), or_zero(F.col("count"))
-    filled = reduce(or_, map(F.isnotnull, slots.values()))
+
+    def value_counts(data_type: str) -> DataFrame:
+        names = [name for name, kind in rows.dtypes if kind == data_type]
+        counts = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value")
+        return counts.count().select("column_name", F.isnotnull("value").alias("filled"), "count")
+
+    filled, count = F.col("filled"), F.col("count")
+    figures = {
+        "row_count": F.sum(count),
+        "non_null_count": F.sum(F.when(filled, count)),
+        "null_count": F.sum(F.when(~filled, count)),
+        "distinct_count": F.count_if(filled),
+    }
     totals = (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("index")
-        .agg(
-            F.get(F.lit(names), index).alias("column_name"),
-            (index + 1).alias("ordinal"),
-            F.get(F.lit(data_types), index).alias("data_type"),
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(filled, count).otherwise(0)).alias("non_null_count"),
-            F.sum(F.when(filled, 0).otherwise(count)).alias("null_count"),
-            F.count_if(filled).alias("distinct_count"),
-        )
+        reduce(DataFrame.union, map(value_counts, sorted({kind for _, kind in rows.dtypes})))
+        .groupBy("column_name")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
-    return totals.drop("index")
+    listed = [(name, ordinal, kind) for ordinal, (name, kind) in enumerate(rows.dtypes, start=1)]
+    columns = literal_table(rows.sparkSession, _COLUMN, listed)
+    return columns.join(totals, "column_name", "left").fillna(0, list(figures))
 
 
 def distinct_counts(rows: DataFrame) -> DataFrame:

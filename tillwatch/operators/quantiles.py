@@ -2,7 +2,8 @@
 
 Spark's own exact `percentile` gathers all values of a group in one task. Here the number line is
 cut into cells and only their counts are gathered. The few cells that hold a wanted rank are cut
-finer, and finally into single values. The rows are read twice, and hardly any are shuffled.
+finer, if the input is large, and finally into single values. The rows are read twice, and hardly
+any are shuffled.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sizing import measured, reusable
+from tillwatch.sizing import is_small, measured, reusable
 
 # Into how many cells each pass cuts a factor of e. Powers of two, so that the cells nest.
 _CELLS_PER_FACTOR = (2**8, 2**24)
@@ -53,8 +54,10 @@ def quantile_neighbours(
 
     near = within(cells, values, "coarse")
     near = reusable(near.groupBy(*near.columns).count().withColumn("fine", fine))
-    cells = _count_cells(near, ["group", "coarse", "total"], "fine")
-    cells = _count_cells(within(cells, near, "fine"), ["group", "fine", "total"], "value")
+    parent = ["group", "total", "coarse"]
+    if not is_small(rows):
+        near, parent = within(_count_cells(near, parent, "fine"), near, "fine"), [*parent, "fine"]
+    cells = _count_cells(near, parent, "value")
 
     neighbours = [
         F.struct(

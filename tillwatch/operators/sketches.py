@@ -5,37 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import event_clock
 from tillwatch.operators.timelines import add_trailing_days
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size places 99% of quantiles within 0.04% of their rank.
+QUANTILE_SKETCH_SIZE = 8192
+
+_MERGE_SHARDS = 512
 
 
 def approx_column_distincts(rows: DataFrame) -> DataFrame:
     """The estimated number of different non-null values of every column, from one scan."""
-    estimates = [F.hll_sketch_estimate(_distinct_sketch(name)).alias(name) for name in rows.columns]
-    return rows.agg(*estimates).unpivot([], rows.columns, "column_name", "approx_distinct")
+    return (
+        _sharded(rows)
+        .groupBy("shard")
+        .agg(*(_distinct_sketch(name).alias(name) for name in rows.columns))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in rows.columns))
+        .unpivot([], rows.columns, "column_name", "approx_distinct")
+    )
 
 
 def approx_amount_quantiles(
     transactions: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the amount per category and fraud label."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    amounts = F.percentile_approx("amt", fractions, QUANTILE_ACCURACY)
+    """Estimated percentiles of the amount per category and fraud label. Each is a real amount."""
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    amounts = F.kll_sketch_get_quantile_double("sketch", fractions)
+    group = ["category", "is_fraud"]
     return (
-        transactions.dropna(subset=["amt", "is_fraud"])
-        .groupBy("category", "is_fraud")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"),
+        _sharded(transactions.dropna(subset=["amt", "is_fraud"]))
+        .groupBy(*group, "shard")
+        .agg(F.kll_sketch_agg_double("amt", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(*group)
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), amounts)))
+        .select(
+            *group,
+            F.col("key").alias("percentile"),
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            F.col("value").alias("approx_amount"),
         )
-        .select("*", F.explode("amounts").alias("percentile", "approx_amount"))
-        .select("category", "is_fraud", "percentile", "value_count", "approx_amount")
     )
 
 
@@ -45,15 +58,19 @@ def approx_active_cards(transactions: DataFrame) -> DataFrame:
     The week is a union of seven daily sketches, so the transactions are read once.
     """
     daily = (
-        transactions.withColumn("date", event_clock().cast("date"))
+        transactions.withColumn("date", computed_once(event_clock().cast("date")))
         .dropna(subset=["date", "cc_num"])
         .groupBy("category", "date")
         .agg(F.count("*").alias("txn_count"), _distinct_sketch("cc_num").alias("cards"))
+        .withColumn("cards_1d", F.hll_sketch_estimate("cards"))
     )
     weekly = F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("cards_7d")
-    return add_trailing_days(daily, weekly, days=7, by=["category"]).select(
-        "category", "date", "txn_count", F.hll_sketch_estimate("cards").alias("cards_1d"), "cards_7d"
-    )
+    return add_trailing_days(daily, weekly, days=7, by=["category"]).drop("cards")
+
+
+def _sharded(rows: DataFrame) -> DataFrame:
+    """Add a `shard` to merge by first, so that no task receives the sketches of all others."""
+    return rows.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
 
 
 def _distinct_sketch(column: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import as_flag
-from tillwatch.functions.times import MINUTE, period_number
+from tillwatch.functions.times import QUARTER_HOUR, period_number
 from tillwatch.operators.hot_keys import split_hot_keys
 from tillwatch.operators.joins import lookup
 from tillwatch.sizing import measured, reusable
@@ -80,7 +80,7 @@ def validity_periods(observations: DataFrame, key: str) -> DataFrame:
             "count",
         )
 
-    return split_hot_keys(observations, key, directly, lambda hot: _periods_by_minute(hot, key))
+    return split_hot_keys(observations, key, directly, lambda hot: _periods_in_blocks(hot, key))
 
 
 def _runs(observations: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -95,33 +95,33 @@ def _runs(observations: DataFrame, partition: Sequence[str]) -> DataFrame:
     )
 
 
-def _periods_by_minute(observations: DataFrame, key: str) -> DataFrame:
-    """`validity_periods` from runs that are found within each minute.
+def _periods_in_blocks(observations: DataFrame, key: str) -> DataFrame:
+    """`validity_periods` from runs that are found within blocks of a quarter of an hour.
 
-    Only one summary row per minute is put in order per key, to learn where its numbering starts.
+    Only one summary row per block is put in order per key, to learn where its numbering starts.
     """
     distinct = observations.groupBy(key, "time", "state").count()
-    in_minutes = distinct.withColumn("minute", period_number(F.col("time"), MINUTE))
-    runs = reusable(_runs(in_minutes, [key, "minute"]))
+    in_blocks = distinct.withColumn("block", period_number(F.col("time"), QUARTER_HOUR))
+    runs = reusable(_runs(in_blocks, [key, "block"]))
 
-    across_minutes = Window.partitionBy(key).orderBy("minute")
-    continues = as_flag(F.lag("closing").over(across_minutes) == F.col("opening"))
-    versions_so_far = F.sum(F.col("runs") - continues).over(across_minutes)
+    across_blocks = Window.partitionBy(key).orderBy("block")
+    continues = as_flag(F.lag("closing").over(across_blocks) == F.col("opening"))
+    versions_so_far = F.sum(F.col("runs") - continues).over(across_blocks)
     offsets = (
-        runs.groupBy(key, "minute")
+        runs.groupBy(key, "block")
         .agg(
             F.max("run").alias("runs"),
             F.min_by("state", "run").alias("opening"),
             F.max_by("state", "run").alias("closing"),
         )
-        .select(key, "minute", (versions_so_far - F.col("runs")).alias("offset"))
+        .select(key, "block", (versions_so_far - F.col("runs")).alias("offset"))
     )
 
     # A run belongs to its own version, and marks the end of the version before.
     number = (F.col("offset") + F.col("run")).cast("int")
     own = F.col("version") == number
     return (
-        lookup(runs, measured(offsets), [key, "minute"])
+        lookup(runs, measured(offsets), [key, "block"])
         .withColumn("version", F.explode(F.array(number, number - 1)))
         .where(F.col("version") > 0)
         .groupBy(key, "version")

@@ -33,11 +33,11 @@ def profile_transaction_files(
     lake = Lake(spark, lake_dir)
     chosen = inputs.exports(spark, data_dir).where(F.col("file_path").startswith(f"{split}/"))
     with cached(chosen.select(*TRANSACTION.names)) as records:
-        saves = (
-            partial(lake.save, "reports", name, report(records))
-            for name, report in EXPLORATORY_REPORTS.items()
-        )
-        profile, *_ = run_together(spark, *saves)
+
+        def save(name: str) -> DataFrame:
+            return lake.save("reports", name, EXPLORATORY_REPORTS[name](records))
+
+        profile, *_ = run_together(spark, *(partial(save, name) for name in EXPLORATORY_REPORTS))
     return profile
 
 

@@ -8,7 +8,7 @@ from tillwatch.operators import profiling, quality
 from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.privacy import hash_card
 from tillwatch.plans import inputs
-from tillwatch.session import cut_lineage
+from tillwatch.sizing import reusable
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.lake import Lake
@@ -18,7 +18,7 @@ def run_gold_checks(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Run the ten declared tests on the Gold models of the history, and store the results."""
     models = {
         tables.FACT_TRANSACTIONS.name: inputs.unscored_fact(spark, data_dir),
-        tables.DIM_CUSTOMERS.name: cut_lineage(inputs.customers(spark, data_dir)),
+        tables.DIM_CUSTOMERS.name: reusable(inputs.customers(spark, data_dir)),
         tables.DIM_MERCHANTS.name: inputs.merchants(spark, data_dir),
         tables.DIM_TIME.name: inputs.times(spark, data_dir),
     }

@@ -14,7 +14,7 @@ from tillwatch.sources.tables import (
     SILVER_TRANSACTIONS,
     Table,
 )
-from tillwatch.sources.topics import MERCHANT_TOPIC, TRANSACTION_TOPIC
+from tillwatch.sources.topics import TRANSACTION_TOPIC
 from tillwatch.streaming import ingestion, merchant_feed, monitors
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import await_streams
@@ -69,21 +69,26 @@ def run_streams_with_restart(
 
 
 def run_streams_live(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    rules: Rules = JOB_RULES,
+    keep_running: bool = False,
 ) -> DataFrame:
-    """Run the three main streams continuously while both topics fill; report rows per batch.
+    """Run the three main streams side by side on the dataset's topics; report rows per batch.
 
     Micro-batches are cut by whatever has arrived, so a transaction may be scored just before or
-    just after a merchant record lands. This job ends once it has caught up with the dataset;
-    the `stream` command runs the same streams without end.
+    just after a merchant record lands. The streams are stopped once they have caught up, unless
+    they are to `keep_running` until one of them fails.
     """
     data, lake = _with_feed_history(spark, data_dir, lake_dir)
-    transactions, merchants = lake.topic(TRANSACTION_TOPIC), lake.topic(MERCHANT_TOPIC)
-    with ingestion.running_streams(lake, transactions, merchants, rules, "0 seconds") as queries:
-        merchants.publish_events(data.merchant_topic().snapshot(), "recording")
-        transactions.publish_events(data.transaction_topic().snapshot(), "recording")
-        for query in queries:
-            query.processAllAvailable()
+    topics = data.transaction_topic(), data.merchant_topic()
+    with ingestion.running_streams(lake, *topics, rules, every="0 seconds") as queries:
+        if keep_running:
+            await_streams(*queries)
+        else:
+            for query in queries:
+                query.processAllAvailable()
     return lake.read(ingestion.BATCH_METRICS)
 
 

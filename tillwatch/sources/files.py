@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.csv_text import split_fields, split_records, typed_field
+from tillwatch.functions.rows import computed_once
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
 from tillwatch.sizing import measured, spread
@@ -31,7 +32,7 @@ def read_csv(
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     )
     headers = opening_lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    layouts = _locate_columns(headers.withColumn("header", split_fields(F.col("header"))), schema)
+    layouts = _locate_columns(headers, schema)
 
     positional = record(**{f"field_{index}": TEXT for index in range(max_columns)})
     records = (
@@ -47,11 +48,11 @@ def read_archived_csv(files: DataFrame, schema: StructType) -> DataFrame:
     lines = F.col("lines")
     records = (
         files.select("file_path", split_records(F.col("file_text")).alias("lines"))
-        .withColumn("header", split_fields(F.get(lines, 0)))
+        .withColumn("header", F.get(lines, 0))
         .transform(_locate_columns, schema)
         .select("file_path", "positions", F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
         .transform(spread)
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", computed_once(split_fields(F.col("line"))))
     )
     return _bind(records, schema, _field)
 
@@ -80,11 +81,12 @@ def read_dropzone(spark: SparkSession, path: str, files_per_batch: int = 10_000)
 
 
 def _locate_columns(files: DataFrame, schema: StructType) -> DataFrame:
-    """Swap `header` for the zero-based `positions` of the schema's columns, -1 if absent."""
+    """Swap the `header` line for the `positions` of the schema's columns: from 0, or -1."""
     positions = F.transform(
         F.lit(schema.names), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    return files.withColumn("positions", positions).drop("header")
+    named = files.withColumn("header", computed_once(split_fields(F.col("header"))))
+    return named.withColumn("positions", positions).drop("header")
 
 
 def _field(position: Column) -> Column:
@@ -99,9 +101,9 @@ def _field_before_crlf(position: Column) -> Column:
 
 
 def _bind(records: DataFrame, schema: StructType, text_at: Callable[[Column], Column]) -> DataFrame:
-    positions = F.col("positions")
+    ordered = records.select("file_path", F.transform("positions", text_at).alias("texts"))
     columns = [
-        typed_field(text_at(positions[index]), field.dataType).alias(field.name)
+        typed_field(F.get("texts", index), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    return records.select("file_path", *columns)
+    return ordered.select("file_path", *columns)
