@@ -7,22 +7,29 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import (
+    HISTORY,
     assert_same_table,
     frame,
     merchant_record,
     messages,
     read_table,
     run_sql,
+    session_with,
     side_by_side,
     transaction,
     values,
     write_dataset,
 )
 from tests.test_jobs_match_sql import EXPECTED
+from tillwatch import Lake
 from tillwatch.plans import intake, streams, streams_sql
 from tillwatch.schemas import MESSAGE
+from tillwatch.session import COALESCE_CACHED_SETTING
+from tillwatch.sources.dataset import StreamedDataset
 from tillwatch.sources.tables import BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS
 from tillwatch.streaming import ingestion
+from tillwatch.streaming.intake import stream_feed_gate
+from tillwatch.streaming.runner import await_streams
 
 DELIVERIES = 3
 
@@ -128,6 +135,28 @@ def test_each_live_micro_batch_is_a_velocity_batch_and_sees_the_feed_as_it_stand
     assert len(lake.loads(BRONZE_TRANSACTIONS)) == 2
 
 
+def test_two_gates_can_publish_to_one_topic(spark, lake, awkward_data):
+    topic, files = lake.topic("feed"), StreamedDataset(spark, awkward_data).merchant_files()
+    for own_lake in (lake, Lake(spark)):
+        await_streams(stream_feed_gate(files, own_lake, topic))
+    valid_records = run_sql(awkward_data, EXPECTED[intake.merchant_feed_gate]).num_rows
+    assert topic.snapshot().count() == 2 * valid_records
+
+
+def test_a_stream_without_its_checkpoint_does_not_store_rows_again(spark, lake, awkward_data):
+    lake.append(BRONZE_TRANSACTIONS, frame(spark, HISTORY, [transaction()]), "stream_000000000001")
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        streams.stream_bronze_transactions(spark, awkward_data, lake.root)
+    assert lake.read(BRONZE_TRANSACTIONS).count() == 1
+
+
+def test_a_small_micro_batch_writes_few_files_however_wide_the_shuffle(spark, awkward_data):
+    settings = {"spark.sql.shuffle.partitions": "100", COALESCE_CACHED_SETTING: "false"}
+    session = session_with(spark, settings)
+    assert len(streams.stream_alert_windows(session, awkward_data).inputFiles()) == 1
+    assert session.conf.get(COALESCE_CACHED_SETTING) == "false"
+
+
 def test_one_failing_stream_ends_the_run(spark, lake, monkeypatch):
     def fail(*arguments):
         raise RuntimeError("planted failure")

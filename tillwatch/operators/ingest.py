@@ -73,7 +73,8 @@ def decode_merchant_updates(messages: DataFrame) -> DataFrame:
         for field in MERCHANT_UPDATE
     ]
     elements = F.posexplode_outer(parse_records(F.col("msg_value"))).alias("index", "element")
-    return messages.select(*ARRIVAL.names, elements).select(
+    records = spread(messages).select(*ARRIVAL.names, elements)
+    return records.select(
         "msg_offset", F.coalesce("index", F.lit(0)).alias("record_index"), "batch_id", *columns
     )
 

@@ -123,7 +123,10 @@ def detector_evaluation(spark: SparkSession, data_dir: str, rules: Rules = JOB_R
 
 
 def holdout_validation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
-    """Judge the detector on each split of the CSV exports, every file being one batch."""
+    """Judge the detector on each split of the CSV exports, every file being one batch.
+
+    Large exports are parsed once and kept in scratch space, with their card numbers hashed.
+    """
     needed = ["split", "file_path", "transaction_id", "merchant", "amt", "is_fraud"]
     records = reusable(inputs.exports(spark, data_dir).select(*needed, card_hash().alias("cc_num")))
     counted = add_velocity(records, "file_path", measured(velocity_counts(records, "file_path")))

@@ -16,6 +16,9 @@ from tillwatch.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unless this is on, a cached result keeps all its shuffle partitions, however few rows it has.
+COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC with adaptive execution. Master and sizing are left to the launcher."""
@@ -23,6 +26,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        COALESCE_CACHED_SETTING: "true",
         # Streams build and compile the same plans for every micro-batch.
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
 from tillwatch.session import cached, literal_table, scratch_folder, unique_name
-from tillwatch.sizing import broadcast_if_small
+from tillwatch.sizing import broadcast_if_small, is_small
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import INGEST_TABLES, LAYERS, Table
 from tillwatch.sources.topics import FolderTopic
@@ -151,7 +151,8 @@ class Lake:
                 source = stack.enter_context(cached(changes)) if keys_from is None else keys_from
                 distinct_keys = stack.enter_context(cached(source.select(*key).distinct()))
                 keys = broadcast_if_small(distinct_keys)
-                loads = loads_of(lookup(self.read_stored(table, loads), keys, key, "left_semi"))
+                candidates = _in_range_of(self.read_stored(table, loads), distinct_keys)
+                loads = loads_of(lookup(candidates, keys, key, "left_semi"))
                 rows = _upserted(self.read_stored(table, loads), changes, keys, combine)
             new_load = F.concat_ws("_", F.lit(unique_name("merge")), F.lit(group))
             rows = rows.withColumn(LOAD, F.coalesce(LOAD, new_load))
@@ -195,6 +196,17 @@ def loads_of(stored: DataFrame, column: str = LOAD) -> list[str]:
     return sorted(row[column] for row in stored.select(column).distinct().collect())
 
 
+def _in_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let the scan skip files whose times, offsets or batches all lie outside those of `keys`."""
+    if is_small(stored):
+        return stored
+    for field in keys.schema:
+        if field.dataType != TEXT:
+            first, last = (keys.agg(bound(field.name)).scalar() for bound in (F.min, F.max))
+            stored = stored.where(F.col(field.name).between(first, last))
+    return stored
+
+
 def _upserted(
     stored: DataFrame,
     changes: DataFrame,

@@ -31,7 +31,8 @@ def stream_feed_gate(
         with cached(validate_records(batch.rows)) as judged:
             valid, rejected = split_valid(judged)
             batch.append(QUARANTINE, rejected)
-            topic.publish_events(encode_events(valid, PUBLISHED_RECORD.names, key=None), batch.load)
+            messages = encode_events(valid, PUBLISHED_RECORD.names, key=None)
+            topic.publish_events(messages, batch.segment)
 
     return start_stream(lake, "feed_gate", files, handle, every)
 
@@ -47,6 +48,6 @@ def stream_exports(
     def handle(batch: MicroBatch) -> None:
         records = canonicalize(read_archived_csv(batch.rows, RAW_EXPORT))
         messages = encode_events(records).withColumn("batch_id", F.xxhash64("file_path"))
-        topic.publish_events(messages, batch.load)
+        topic.publish_events(messages, batch.segment)
 
     return start_stream(lake, "exports", files, handle, every)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import COALESCE_CACHED_SETTING
 from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
 from tillwatch.sources.tables import Table
 
@@ -26,8 +27,19 @@ class MicroBatch:
         """The name under which this micro-batch stores its rows."""
         return f"{STREAM_LOAD_PREFIX}{self.epoch:012d}"
 
+    @property
+    def segment(self) -> str:
+        """The name under which it publishes. No other stream or checkpoint uses the same."""
+        stream_id = self.lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return f"{self.load}_{stream_id}"
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of those of an earlier attempt, and return them as stored."""
+        if self.epoch == 0 and any(
+            load.startswith(STREAM_LOAD_PREFIX) and load != self.load
+            for load in self.lake.loads(table)
+        ):
+            raise RuntimeError(f"{table.name} was written by a stream whose checkpoint is gone.")
         self.lake.append(table, rows, self.load)
         return self.lake.read_stored(table, [self.load]).drop(LOAD)
 
@@ -51,6 +63,8 @@ def start_stream(
     """
 
     def on_trigger(rows: DataFrame, epoch: int) -> None:
+        # The stream has a session of its own, so this does not reach the caller's.
+        rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
         if "batch_id" in rows.columns:
             rows = rows.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch)))
         handle(MicroBatch(lake, rows, epoch))

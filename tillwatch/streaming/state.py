@@ -1,8 +1,8 @@
 """What monitors remember between micro-batches.
 
 Rows count however late they come, so no watermark could ever empty Spark's state store. State
-that grows with the data is kept in lake tables instead, where it costs no executor memory and a
-micro-batch reads back only the part that it needs.
+that grows with the data is kept in lake tables instead, where it costs no executor memory. A
+micro-batch scans them for its own keys and shuffles only the rows that match.
 """
 
 from dataclasses import dataclass
