@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from tillwatch.schemas import EXPORT_HEADER_NAMES, TRANSACTION
 
 START = datetime(2023, 12, 29)
-MERCHANTS = ["Hot Spot"] * 6 + ["Café Ünal", "CAFÉ ÜNAL", " Hot Spot ", "Café Ünal"]
+MERCHANTS = ["Hot Spot"] * 6 + ["Café Ünal", "CAFÉ ÜNAL", " Hot Spot ", "Cafe\u0301 U\u0308nal"]
 MERCHANTS += ['Quote "Me", Ltd', "", "Unlisted", "\U0001f600 Toys", "～ Tilde", "back\\slash"]
 FEED_NAMES = ["Hot Spot"] * 4 + ["Café Ünal", "café ünal", "hot spot", 'Quote "Me", Ltd', ""]
 FEED_NAMES += ["\U0001f600 Toys", "～ Tilde", "Feed Only"]

@@ -1,6 +1,7 @@
 """The commands, from folders of raw files to reports on the stored layers."""
 
 import inspect
+from datetime import UTC
 from functools import partial
 
 import pytest
@@ -17,6 +18,7 @@ from tests.support import (
 from tillwatch import Lake, cli
 from tillwatch.batch.gold import ALERTS
 from tillwatch.batch.reports import STORED_REPORTS, stored_report
+from tillwatch.functions.times import event_time
 from tillwatch.plans import intake_sql
 from tillwatch.plans.catalog import JOBS
 from tillwatch.schemas import TRANSACTION
@@ -88,9 +90,15 @@ def test_cleaning_refuses_to_overwrite_a_folder(spark, exports, tmp_path, usual_
     assert_same_rows(cleaned, transaction_values(exported_transactions(usual_data)))
 
 
-def test_publishing_a_sample(spark, exports, tmp_path):
-    command(spark, "publish", exports=exports, topic=tmp_path, sample=25)
-    assert FolderTopic(spark, str(tmp_path)).snapshot().count() == 25
+def test_publishing_makes_a_batch_of_each_hour(filled_lake):
+    timed = filled_lake.read_stored(tables.SILVER_TRANSACTIONS).withColumn("time", event_time())
+    for batch_id, time in values(timed.dropna(subset=["time"]), "batch_id", "time"):
+        assert batch_id == time.replace(tzinfo=UTC).timestamp() // 3600
+
+
+def test_publishing_a_sample_without_batches(spark, exports, tmp_path):
+    command(spark, "publish", exports=exports, topic=tmp_path, sample=25, batch_seconds=0)
+    assert values(FolderTopic(spark, str(tmp_path)).snapshot(), "batch_id") == [None] * 25
 
 
 def test_a_job_takes_its_own_parameters_and_no_others(spark, usual_data, tmp_path):

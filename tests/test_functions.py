@@ -36,7 +36,7 @@ def test_masking_hides_each_line_and_keeps_gaps(spark):
         "\n": "\n",
         "Flat 2\nRoad": f"{MASK}\n{MASK}",
         "Flat 2\r\n\r\nRoad\n": f"{MASK}\r\n\r\n{MASK}\n",
-        "Flat 2 Road": f"{MASK} {MASK}",
+        "Flat 2\u2028Road": f"{MASK}\u2028{MASK}",
     }
     assert_maps(spark, masked("text"), cases)
 
@@ -113,7 +113,7 @@ def test_distances_on_the_globe(spark):
 
 
 def test_folded_names_ignore_case_outer_spaces_and_unicode_form(spark):
-    cases = {" CAFÉ ": "café", "Café": "café", "a  b\t": "a  b\t"}
+    cases = {" CAFE\u0301 ": "café", "Café": "café", "a  b\t": "a  b\t"}
     assert_maps(spark, folded_name("text"), cases)
 
 
@@ -146,6 +146,6 @@ def test_csv_splitting_undoes_pythons_writer(spark, tables, end):
 
 def test_csv_splitting_copes_with_huge_fields(spark):
     field = 'line "one",\n' * 50_000
-    text = '﻿a,"' + field.replace('"', '""') + '"'
+    text = '\ufeffa,"' + field.replace('"', '""') + '"'
     split = F.transform(split_records(F.col("text")), split_fields)
     assert_maps(spark, split, {text: [["a", field]]})

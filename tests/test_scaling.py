@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_with, values
-from tillwatch import Dataset, sizing
+from tillwatch import Dataset, Lake, sizing
 from tillwatch.operators.hot_keys import split_hot_keys
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.merchants import latest_merchants
@@ -14,6 +14,8 @@ from tillwatch.operators.scoring import add_velocity
 from tillwatch.operators.silver import build_silver, bulk_silver
 from tillwatch.plans import inputs, merchants, reports
 from tillwatch.session import cut_lineage
+from tillwatch.streaming.ingestion import scoring_tables
+from tillwatch.streaming.runner import await_streams, start_stream
 
 
 @pytest.fixture
@@ -69,11 +71,38 @@ def test_a_hot_merchant_is_spread_over_many_tasks(scaled_down, skewed, large_dat
     assert largest_task_share(bulk_silver(skewed, updates)) < 0.1
 
 
+def test_hot_keys_are_spread_inside_a_micro_batch_too(scaled_down, skewed):
+    shares, folder = [], skewed.inputFiles()[0].rsplit("/", 1)[0]
+    source = scaled_down.readStream.schema(skewed.schema).parquet(folder)
+
+    def handle(batch):
+        shares.append(largest_task_share(add_velocity(batch.rows)))
+
+    await_streams(start_stream(Lake(scaled_down), "skewed", source, handle))
+    assert shares == [pytest.approx(0, abs=0.05)]
+
+
+def test_a_micro_batch_filters_the_feed_before_shuffling_it(spark, usual_data, plan_of):
+    data = Dataset(session_with(spark, {sizing.SMALL_INPUT_BYTES.setting: "0"}), usual_data)
+    sales = data.transactions().where("batch_id = 900")
+    with scoring_tables(sales, data.merchant_updates()) as (records, _):
+        assert re.search(r"partial_max.*BroadcastHashJoin .* LeftSemi", plan_of(records), re.DOTALL)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, plan_of):
     joined = lookup(skewed, skewed.groupBy("merchant").count(), ["merchant"])
     assert "skew=true" in plan_of(joined.groupBy("merchant", "count").agg(F.max("transaction_id")))
 
 
+def test_a_shuffle_that_two_lookups_share_is_split_in_both(skewed, plan_of):
+    def joined_to(measure):
+        return lookup(skewed, skewed.groupBy("merchant").agg(measure), ["merchant"])
+
+    plan = plan_of(joined_to(F.min("amt")).union(joined_to(F.max("amt"))))
+    assert "ReusedExchange" in plan
+    assert plan.count("skew=true") == 2
+
+
 def test_only_hot_keys_take_the_longer_way(skewed):
     def marked(way):
         return lambda rows: rows.select(F.lit(way).alias("way"), "cc_num")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.batch import gold
 from tillwatch.batch.reports import STORED_REPORTS, stored_report
 from tillwatch.batch.silver import rescore_silver
+from tillwatch.functions.times import HOUR, event_time, period_number
 from tillwatch.operators.evaluation import LABELLED_FRAUD
 from tillwatch.operators.ingest import canonicalize, encode_events
 from tillwatch.operators.profiling import row_counts
@@ -70,6 +71,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     rows = _read_exports(spark, args.exports)
     if args.sample is not None:
         rows = sample_rows(rows, args.sample, args.seed)
+    if args.batch_seconds:
+        rows = rows.withColumn("batch_id", period_number(event_time(), args.batch_seconds))
     segment = args.segment or unique_name("exports")
     open_topic(spark, args.topic).publish_events(encode_events(rows), segment)
 
@@ -142,6 +145,12 @@ def _parser() -> ArgumentParser:
     add = command("publish", _publish, "exports", "topic")
     add("--sample", type=int, help="publish exactly this many rows, drawn at random")
     add("--seed", type=int, default=42, help="seed of the sample")
+    add(
+        "--batch-seconds",
+        type=int,
+        default=HOUR,
+        help="span of event time that forms one arrival batch; 0 leaves batching to the reader",
+    )
     add("--segment", help="name of this delivery; a folder topic takes each name once")
 
     add = command("gate", _gate, "lake", "topic", "every")

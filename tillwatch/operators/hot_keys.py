@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import or_zero
+from tillwatch.session import cached
 from tillwatch.sizing import HOT_KEY_ROWS
 
 # A hot key holds the rows of this many average tasks, but a share of all rows within these bounds.
@@ -18,16 +20,23 @@ def split_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> Data
     """Apply `hot` to the rows of the most frequent keys, and `ordinary` to all others.
 
     Both steps must give the same result: `ordinary` may put a whole key into one task, while
-    `hot` takes more shuffles to avoid that. One pass over the key column finds the hot keys. Each
-    holds over a ten-thousandth of the rows, so fewer than 10,000 hashes of keys are fetched.
+    `hot` takes more shuffles to avoid that.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(max(_TASKS_PER_HOT_KEY / tasks, _LEAST_SHARE), _MOST_SHARE)
-    digest, count = F.xxhash64(key), F.col("count")
-    counts = rows.groupBy(digest.alias("digest")).count()
-    total = counts.agg(F.sum(count)).scalar()
-    listed = counts.where((count > HOT_KEY_ROWS.of(rows)) & (count > total * share)).collect()
-    if not listed:
+    digest = F.xxhash64(key)
+    hot_digests = _hot_values(rows, digest)
+    if not hot_digests:
         return ordinary(rows)
-    is_hot = digest.isin([row["digest"] for row in listed])
+    is_hot = digest.isin(hot_digests)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    """Found in one pass. Each holds over `_LEAST_SHARE` of the rows, which bounds their number."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(max(_TASKS_PER_HOT_KEY / tasks, _LEAST_SHARE), _MOST_SHARE)
+    with cached(rows.groupBy(value.alias("value")).count()) as counts:
+        total, largest = counts.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+        limit = max(HOT_KEY_ROWS.of(rows), total * share)
+        if largest <= limit:
+            return []
+        return [row["value"] for row in counts.where(F.col("count") > limit).collect()]
