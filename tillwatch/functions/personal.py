@@ -21,6 +21,16 @@ def card_hash(column: str = "cc_num", salt: str = "") -> Column:
     return F.sha2(F.concat(F.lit(salt), column) if salt else column, 256)
 
 
+def card_digest(column: str = "cc_num") -> Column:
+    """`card_hash` as 32 bytes, half its size, for shuffles and stored state."""
+    return F.unhex(card_hash(column))
+
+
+def digest_as_hash(column: str = "card") -> Column:
+    """The `card_hash` that a `card_digest` stands for."""
+    return F.lower(F.hex(column))
+
+
 def masked(column: str) -> Column:
     """The text with every non-empty line hidden. Nulls, empty text and line breaks stay.
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import distance_from_home_km, great_circle_km, on_globe
 from tillwatch.functions.numbers import as_flag, money, or_zero
-from tillwatch.functions.personal import card_hash
+from tillwatch.functions.personal import card_digest, card_hash, digest_as_hash
 from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import DAY, HOUR, QUARTER_HOUR, event_time
 from tillwatch.operators.joins import as_of_join
-from tillwatch.operators.privacy import hash_card
 from tillwatch.operators.timelines import add_range_totals
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import BEFORE_EVERY_BATCH, LONG, MONEY_TOTAL, TEXT, record
+from tillwatch.schemas import BEFORE_EVERY_BATCH, BYTES, LONG, MONEY_TOTAL, record
 
 TRAILING_SECONDS = {"1h": HOUR, "24h": DAY}
 
@@ -20,9 +19,9 @@ TRAILING_SECONDS = {"1h": HOUR, "24h": DAY}
 SLOT_SECONDS = QUARTER_HOUR
 WINDOW_SECONDS = HOUR
 
-# A stretch of one card's activity, be it a slot or a burst.
+# A stretch of one card's activity, be it a slot or a burst. `card` is the card's digest.
 ACTIVITY_SPAN = record(
-    cc_num_hash=TEXT, first_second=LONG, last_second=LONG, txn_count=LONG, amount=MONEY_TOTAL
+    card=BYTES, first_second=LONG, last_second=LONG, txn_count=LONG, amount=MONEY_TOTAL
 )
 
 _SUMMANDS = ("txn_count", "amount")
@@ -107,7 +106,7 @@ def card_slots(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("txn_count"),
             or_zero(F.sum(money())).alias("amount"),
         )
-        .transform(hash_card)
+        .withColumn("card", card_digest())
         .select(*ACTIVITY_SPAN.names)
     )
 
@@ -122,13 +121,13 @@ def busy_windows(fresh: DataFrame, earlier: DataFrame, min_rows: int) -> DataFra
     last_start = F.floor(F.col("first_second") / SLOT_SECONDS) * SLOT_SECONDS
     starts = F.sequence(last_start - WINDOW_SECONDS + SLOT_SECONDS, last_start, F.lit(SLOT_SECONDS))
     return (
-        slots.repartition("cc_num_hash")
+        slots.repartition("card")
         .withColumn("start", F.explode(starts))
-        .groupBy("cc_num_hash", "start")
+        .groupBy("card", "start")
         .agg(*_span_totals(), F.bool_or("fresh").alias("fresh"))
         .where(F.col("fresh") & (F.col("txn_count") >= min_rows))
         .select(
-            "cc_num_hash",
+            digest_as_hash().alias("cc_num_hash"),
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("window_end"),
             "txn_count",
@@ -139,12 +138,12 @@ def busy_windows(fresh: DataFrame, earlier: DataFrame, min_rows: int) -> DataFra
 
 def merge_bursts(spans: DataFrame) -> DataFrame:
     """Join each card's slots and earlier bursts wherever no more than 15 minutes lie between."""
-    in_order = Window.partitionBy("cc_num_hash").orderBy("first_second", "last_second")
+    in_order = Window.partitionBy("card").orderBy("first_second", "last_second")
     reach = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_burst = as_flag(F.col("first_second") - reach > SLOT_SECONDS)
     return (
         spans.withColumn("burst", F.sum(starts_burst).over(in_order))
-        .groupBy("cc_num_hash", "burst")
+        .groupBy("card", "burst")
         .agg(
             F.min("first_second").alias("first_second"),
             F.max("last_second").alias("last_second"),
@@ -155,9 +154,9 @@ def merge_bursts(spans: DataFrame) -> DataFrame:
 
 
 def purchases(transactions: DataFrame) -> DataFrame:
-    """The rows with an id, a card and an amount above zero, with the card hashed."""
+    """The rows with an id, a card and an amount above zero, with the `card` as its digest."""
     rows = transactions.select("transaction_id", "cc_num", "batch_id", "amt").dropna()
-    return hash_card(rows.where(F.col("amt") > 0))
+    return rows.where(F.col("amt") > 0).withColumn("card", card_digest()).drop("cc_num")
 
 
 def spend_spikes(
@@ -169,7 +168,7 @@ def spend_spikes(
     It joins the card's running totals as their first row.
     """
     opening_rows = history.select(
-        "cc_num_hash",
+        "card",
         F.lit(BEFORE_EVERY_BATCH).alias("batch_id"),
         F.col("prior_count").alias("txn_count"),
         F.col("prior_amount").alias("amount"),
@@ -184,9 +183,11 @@ def spend_spikes(
 
     count, amount = F.col("prior_count"), F.col("prior_amount")
     return (
-        add_range_totals(timeline, "cc_num_hash", "batch_id", _SUMMANDS, earlier_totals)
+        add_range_totals(timeline, "card", "batch_id", _SUMMANDS, earlier_totals)
         .where((count >= min_history) & (F.col("amount") * count > amount * factor))
         .select(*bought.columns, count, (amount.cast("double") / count).alias("prior_mean"))
+        .withColumn("cc_num_hash", digest_as_hash())
+        .drop("card")
     )
 
 

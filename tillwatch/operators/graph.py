@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import as_flag, percent
-from tillwatch.functions.personal import card_hash
+from tillwatch.functions.personal import card_digest, digest_as_hash
 from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import DAY, event_time
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.privacy import hash_card
 from tillwatch.session import cut_lineage, run_together
 from tillwatch.sizing import fits_broadcast, measured
 
@@ -57,7 +56,7 @@ def linked_card_groups(
         .groupBy("cc_num", *details)
         .agg(F.max(as_flag(F.col("is_fraud") == 1)).alias("has_fraud"))
         .select(
-            card_hash().alias("node"),
+            card_digest().alias("node"),
             F.array_compact(F.array(*map(_link_digest, links))).alias("links"),
             "has_fraud",
         )
@@ -68,15 +67,16 @@ def linked_card_groups(
 
     cards = profiles.groupBy("node").agg(F.max("has_fraud").alias("has_fraud"))
     members = lookup(cards, connected_components(edges), ["node"]).select(
-        F.col("node").alias("customer_id"),
-        F.coalesce("parent", "node").alias("group_id"),
-        "has_fraud",
+        "node", F.coalesce("parent", "node").alias("root"), "has_fraud"
     )
-    groups = members.groupBy("group_id").agg(
+    groups = members.groupBy("root").agg(
         F.count("*").alias("group_cards"), F.sum("has_fraud").alias("group_fraud_cards")
     )
-    return lookup(members, groups, ["group_id"]).select(
-        "customer_id", "group_id", "group_cards", "group_fraud_cards"
+    return lookup(members, groups, ["root"]).select(
+        digest_as_hash("node").alias("customer_id"),
+        digest_as_hash("root").alias("group_id"),
+        "group_cards",
+        "group_fraud_cards",
     )
 
 
@@ -99,7 +99,7 @@ def propagate_fraud_risk(
         transactions.dropna(subset=["cc_num", "merchant"])
         .groupBy("cc_num", "merchant")
         .agg(F.max(as_flag(F.col("is_fraud") == 1)).alias("seed"))
-        .select(F.unhex(card_hash()).alias("card"), "merchant", "seed")
+        .select(card_digest().alias("card"), "merchant", "seed")
     )
     cards, merchants = run_together(
         pairs.sparkSession, partial(_Side, pairs, "card"), partial(_Side, pairs, "merchant")
@@ -116,7 +116,7 @@ def propagate_fraud_risk(
             merchant_risks = cut_lineage(merchant_risks)
         card_risks = cards.gather(merchants.scatter(edges, merchant_risks), blend)
 
-    card_nodes = cards.report(card_risks, F.lower(F.hex("card")))
+    card_nodes = cards.report(card_risks, digest_as_hash())
     return card_nodes.union(merchants.report(merchant_risks, F.col("merchant")))
 
 
@@ -129,14 +129,14 @@ def common_points_of_purchase(
     numbers were stolen. Purchases labelled as fraud are no visits.
     """
     events = transactions.withColumn("second", computed_once(F.unix_seconds(event_time())))
-    events = hash_card(events.dropna(subset=["cc_num", "second"]))
+    events = events.dropna(subset=["cc_num", "second"]).withColumn("card", card_digest())
     is_fraud = F.col("is_fraud").eqNullSafe(1)
-    victims = events.where(is_fraud).groupBy("cc_num_hash").agg(F.min("second").alias("onset"))
+    victims = events.where(is_fraud).groupBy("card").agg(F.min("second").alias("onset"))
     shortly_before = (F.col("onset") - F.col("second")).between(1, lookback_seconds)
     visits = events.where(~is_fraud & F.col("merchant").isNotNull())
     return (
-        lookup(visits, measured(victims), ["cc_num_hash"])
-        .groupBy("merchant", "cc_num_hash")
+        lookup(visits, measured(victims), ["card"])
+        .groupBy("merchant", "card")
         .agg(F.max(as_flag(shortly_before)).alias("is_victim"))
         .groupBy("merchant")
         .agg(F.count("*").alias("cards"), F.sum("is_victim").alias("victim_cards"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.personal import card_hash
+from tillwatch.functions.personal import card_digest, digest_as_hash
 from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import event_time, version_time
 from tillwatch.operators.joins import matching
@@ -35,13 +35,18 @@ def customer_history(transactions: DataFrame) -> DataFrame:
     Rows that lack any of these, the card or an event time say nothing and are ignored.
     """
     observations = transactions.dropna(subset=["cc_num", *TRACKED_CUSTOMER_COLUMNS]).select(
-        card_hash().alias("customer_id"),
+        card_digest().alias("card"),
         computed_once(event_time()).alias("time"),
         F.struct(*TRACKED_CUSTOMER_COLUMNS).alias("state"),
     )
-    periods = validity_periods(observations.dropna(subset=["time"]), "customer_id")
-    txn_count = F.col("count").alias("txn_count")
-    return periods.select("customer_id", "version", "state.*", "valid_from", "valid_to", txn_count)
+    return validity_periods(observations.dropna(subset=["time"]), "card").select(
+        digest_as_hash().alias("customer_id"),
+        "version",
+        "state.*",
+        "valid_from",
+        "valid_to",
+        F.col("count").alias("txn_count"),
+    )
 
 
 def final_transactions(deliveries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillwatch.operators.silver import bulk_silver
 from tillwatch.plans import inputs, streams
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.rules import Rules
-from tillwatch.session import run_together
+from tillwatch.session import cached, run_together
 from tillwatch.sizing import spread
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
@@ -76,7 +76,8 @@ def merge_transactions(
     """Keep one row per transaction, absorbing the topic's redeliveries and corrections."""
     data, lake = Dataset(spark, data_dir), Lake(spark, lake_dir)
     merge_deliveries(lake, data.transactions())
-    merge_deliveries(lake, decode_transactions(data.transaction_topic().snapshot()))
+    with cached(decode_transactions(data.transaction_topic().snapshot())) as arrived:
+        merge_deliveries(lake, arrived)
     return lake.read(FINAL_TRANSACTIONS)
 
 

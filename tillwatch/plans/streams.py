@@ -73,18 +73,18 @@ def run_streams_live(
     data_dir: str,
     lake_dir: str | None = None,
     rules: Rules = JOB_RULES,
-    keep_running: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
     """Run the three main streams side by side on the dataset's topics; report rows per batch.
 
     Micro-batches are cut by whatever has arrived, so a transaction may be scored just before or
-    just after a merchant record lands. The streams are stopped once they have caught up, unless
-    they are to `keep_running` until one of them fails.
+    just after a merchant record lands. With an interval `every`, the streams run until one of them
+    fails. Without, they are stopped once they have caught up.
     """
     data, lake = _with_feed_history(spark, data_dir, lake_dir)
     topics = data.transaction_topic(), data.merchant_topic()
-    with ingestion.running_streams(lake, *topics, rules, every="0 seconds") as queries:
-        if keep_running:
+    with ingestion.running_streams(lake, *topics, rules, every or "0 seconds") as queries:
+        if every:
             await_streams(*queries)
         else:
             for query in queries:

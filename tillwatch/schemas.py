@@ -1,6 +1,7 @@
 """The declared shape of every record that enters or leaves the system."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BYTES = BinaryType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

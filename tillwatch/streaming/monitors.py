@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.personal import digest_as_hash
 from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import event_time
 from tillwatch.operators import activity
@@ -13,7 +14,7 @@ from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.merchants import enrich
 from tillwatch.operators.scoring import add_velocity, score
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import ARRIVAL, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
+from tillwatch.schemas import ARRIVAL, BYTES, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillwatch.session import cached
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table
@@ -50,7 +51,7 @@ BURST_LOG = Table("state", "burst_log", record(ACTIVITY_SPAN, change=LONG))
 
 ALERT_WINDOWS = RunningTotals("monitors", "alert_windows", _WINDOW)
 
-CARD_SPEND = RunningTotals("state", "card_spend", record(cc_num_hash=TEXT))
+CARD_SPEND = RunningTotals("state", "card_spend", record(card=BYTES))
 SPEND_SPIKES = Table(
     "monitors",
     "spend_spikes",
@@ -91,9 +92,7 @@ def stream_velocity_windows(
 
     def handle(batch: MicroBatch) -> None:
         fresh = batch.append(CARD_SLOTS, activity.card_slots(batch.rows))
-        earlier = earlier_nearby(
-            batch, CARD_SLOTS, fresh, "cc_num_hash", activity.WINDOW_SECONDS, _SPAN
-        )
+        earlier = earlier_nearby(batch, CARD_SLOTS, fresh, "card", activity.WINDOW_SECONDS, _SPAN)
         windows = activity.busy_windows(fresh, earlier, rules.high_velocity_from)
         lake.merge(VELOCITY_WINDOWS, windows, ["cc_num_hash", "window_start"])
 
@@ -115,8 +114,7 @@ def stream_card_bursts(
             batch.append(BURST_LOG, _entries(activity.merge_bursts(slots), 1))
             return
         with cached(slots) as fresh:
-            margin = activity.SLOT_SECONDS
-            nearby = earlier_nearby(batch, BURST_LOG, fresh, "cc_num_hash", margin, _SPAN)
+            nearby = earlier_nearby(batch, BURST_LOG, fresh, "card", activity.SLOT_SECONDS, _SPAN)
             standing = _net_changes(nearby).drop("change")
             merged = activity.merge_bursts(fresh.unionByName(standing))
             batch.append(BURST_LOG, _net_changes(_entries(merged, 1).union(_entries(standing, -1))))
@@ -127,7 +125,7 @@ def stream_card_bursts(
 def read_card_bursts(lake: Lake, min_rows: int = 3) -> DataFrame:
     """The bursts of at least `min_rows` transactions, as they stand."""
     return _net_changes(lake.read(BURST_LOG).where(F.col("txn_count") >= min_rows)).select(
-        "cc_num_hash",
+        digest_as_hash().alias("cc_num_hash"),
         F.timestamp_seconds("first_second").alias("first_time"),
         F.timestamp_seconds("last_second").alias("last_time"),
         "txn_count",
