@@ -4,5 +4,6 @@ from tillwatch.rules import Rules
 from tillwatch.session import build_session
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.warehouse import Warehouse
 
-__all__ = ["Dataset", "Lake", "Rules", "build_session"]
+__all__ = ["Dataset", "Lake", "Rules", "Warehouse", "build_session"]

@@ -12,6 +12,7 @@ from tillwatch.sources.tables import (
     FACT_TRANSACTIONS,
     SILVER_TRANSACTIONS,
 )
+from tillwatch.sources.warehouse import Warehouse
 
 _REPORTS_BY_INPUT = (
     (
@@ -73,7 +74,7 @@ STORED_REPORTS = {
 }
 
 
-def stored_report(lake: Lake, name: str) -> DataFrame:
+def stored_report(store: Lake | Warehouse, name: str) -> DataFrame:
     """One of `STORED_REPORTS` on the tables as they stand."""
     report, tables = STORED_REPORTS[name]
-    return report(*map(lake.read, tables))
+    return report(*map(store.read, tables))

@@ -22,8 +22,9 @@ from tillwatch.schemas import RAW_EXPORT
 from tillwatch.session import build_session, unique_name
 from tillwatch.sources.files import read_csv, read_dropzone, write_csv
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, INGEST_TABLES
+from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, GOLD_TABLES, INGEST_TABLES
 from tillwatch.sources.topics import open_topic
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.ingestion import run_streams
 from tillwatch.streaming.intake import stream_feed_gate
 from tillwatch.streaming.runner import await_streams
@@ -36,6 +37,7 @@ _OPTIONS = {
     "exports": {"required": True, "help": "folder of raw CSV exports"},
     "topic": {"required": True, "help": _TOPIC_HELP},
     "rules": {"type": Rules.from_toml, "help": "TOML file with thresholds and weights"},
+    "warehouse": {"help": "TOML file with the connector and options of an outside warehouse"},
     "every": {"help": "keep running at this interval, such as '10 seconds'"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "show": {"type": int, "default": 30, "help": "number of rows to show"},
@@ -100,6 +102,10 @@ def _gold(spark: SparkSession, args: Namespace) -> int:
     """Bring Gold up to date, test it and raise the alert. Exits with 3 if a test fails."""
     lake = Lake(spark, args.lake)
     run = gold.run_hourly(lake, args.incremental, predicate=args.alert_on, above=args.alert_above)
+    if args.warehouse:
+        warehouse = Warehouse.from_toml(spark, args.warehouse)
+        for table in GOLD_TABLES:
+            warehouse.write(table, lake.read(table), mode="overwrite")
     results = lake.read(gold.CHECK_RESULTS, [run])
     results.show(truncate=False)
     lake.read(gold.ALERTS, [run]).show()
@@ -107,8 +113,11 @@ def _gold(spark: SparkSession, args: Namespace) -> int:
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Draw a report from the stored layers."""
-    _deliver(stored_report(Lake(spark, args.lake), args.name), args)
+    """Draw a report from the layers stored in a lake or in a warehouse."""
+    if bool(args.lake) == bool(args.warehouse):
+        raise SystemExit("Give either --lake or --warehouse.")
+    store = Lake(spark, args.lake) if args.lake else Warehouse.from_toml(spark, args.warehouse)
+    _deliver(stored_report(store, args.name), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -162,12 +171,13 @@ def _parser() -> ArgumentParser:
 
     command("rescore", _rescore, "lake", "rules", "output", "show")
 
-    add = command("gold", _gold, "lake")
+    add = command("gold", _gold, "lake", "warehouse")
     add("--incremental", action="store_true", help="apply only new Silver rows where possible")
     add("--alert-on", default=LABELLED_FRAUD, help="SQL condition on the fact table")
     add("--alert-above", type=int, default=0, help="alert when more facts than this meet it")
 
-    add = command("report", _report, "lake", "output", "show")
+    add = command("report", _report, "warehouse", "output", "show")
+    add("--lake", help=_OPTIONS["lake"]["help"])
     add("name", choices=STORED_REPORTS, metavar="NAME", help=", ".join(STORED_REPORTS))
 
     add = command("run", _run, "rules", "output", "show")
