@@ -1,8 +1,10 @@
 """The commands, from folders of raw files to reports on the stored layers."""
 
 import inspect
+import re
 from datetime import UTC
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +22,7 @@ from tillwatch.batch.gold import ALERTS
 from tillwatch.batch.reports import STORED_REPORTS, stored_report
 from tillwatch.functions.times import event_time
 from tillwatch.plans import intake_sql
-from tillwatch.plans.catalog import JOBS
+from tillwatch.plans.catalog import JOBS, purpose
 from tillwatch.schemas import TRANSACTION
 from tillwatch.session import run_together
 from tillwatch.sources import tables
@@ -109,6 +111,12 @@ def test_a_job_takes_its_own_parameters_and_no_others(spark, usual_data, tmp_pat
         job(set="depth=3")
 
 
+def test_the_job_list_in_the_docs_is_current():
+    text = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    documented = re.findall(r"^\| `(\w+)` \| (.*?) \|", text, re.MULTILINE)
+    assert documented == [(name, purpose(name)) for name in JOBS]
+
+
 def test_all_jobs_are_listed_and_need_only_a_session_and_a_dataset(capsys):
     assert cli.main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

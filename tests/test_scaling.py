@@ -117,7 +117,6 @@ def test_only_hot_keys_take_the_longer_way(skewed):
 def test_measured_tables_spare_silver_its_shuffles_only_while_they_fit(spark, usual_data, plan_of):
     def silver_plan(broadcast_bytes):
         settings = {
-            "spark.sql.autoBroadcastJoinThreshold": "1",
             sizing.SMALL_INPUT_BYTES.setting: "0",
             sizing.BROADCAST_BYTES.setting: str(broadcast_bytes),
         }
@@ -128,12 +127,19 @@ def test_measured_tables_spare_silver_its_shuffles_only_while_they_fit(spark, us
 
 
 def test_a_broadcast_is_limited_by_bytes_not_rows(spark):
-    limits = {sizing.SMALL_INPUT_BYTES.setting: "0", sizing.BROADCAST_BYTES.setting: "1000"}
-    rows = session_with(spark, limits).range(3)
+    rows = session_with(spark, {sizing.BROADCAST_BYTES.setting: "1000"}).range(3)
     assert sizing.fits_broadcast(rows.withColumn("name", F.lit("x" * 100)))
     assert not sizing.fits_broadcast(rows.withColumn("name", F.struct(F.lit("x" * 400))))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, plan_of):
+    limits = {sizing.SMALL_INPUT_BYTES.setting: "100000", sizing.BROADCAST_BYTES.setting: "100000"}
+    rows = session_with(spark, limits).range(20_000)
+    table = rows.where("id < 100").withColumn("name", F.repeat(F.lit("x"), 2_000))
+    assert sizing.is_small(cut_lineage(table))
+    assert "Broadcast" not in plan_of(lookup(rows, sizing.measured(table), ["id"]))
+
+
 def test_only_modest_inputs_are_spread(spark, strained_spark, large_data, awkward_data):
     assert largest_task_share(sizing.spread(inputs.bronze(spark, large_data).select("amt"))) <= 0.5
     for rows in (inputs.bronze(spark, awkward_data), inputs.bronze(strained_spark, large_data)):

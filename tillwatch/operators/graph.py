@@ -12,7 +12,7 @@ from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import DAY, event_time
 from tillwatch.operators.joins import lookup
 from tillwatch.session import cut_lineage, run_together
-from tillwatch.sizing import fits_broadcast, measured
+from tillwatch.sizing import fits_broadcast, for_join, measured
 
 # Cards are linked when they agree in all columns of one of these: a person, or a home.
 LINKS = (("customer_first_name", "customer_last_name", "dob"), ("street", "zip"))
@@ -173,7 +173,7 @@ class _Side:
 
     def _attach(self, rows: DataFrame, per_node: DataFrame, on: str) -> DataFrame:
         """`per_node` is no larger than the nodes, whose size was checked."""
-        return lookup(rows, F.broadcast(per_node) if self.fits_broadcast else per_node, [on])
+        return lookup(rows, for_join(per_node, self.fits_broadcast), [on])
 
 
 def _link_digest(columns: Sequence[str]) -> Column:

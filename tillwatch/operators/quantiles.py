@@ -48,10 +48,12 @@ def quantile_neighbours(
         chosen = measured(cells.where(wanted).select("group", cell, "before", "total"))
         return lookup(candidates.drop("before", "total"), chosen, ["group", cell], "inner")
 
+    # First reading: a histogram of each group.
     everything = values.withColumns({"count": F.lit(1), "before": F.lit(0)})
     cells = _count_cells(everything, ["group"], "coarse")
     cells = cells.withColumn("total", F.sum(count).over(Window.partitionBy("group")))
 
+    # Second reading: only the values near a wanted rank, each with its number of copies.
     near = within(cells, values, "coarse")
     near = reusable(near.groupBy(*near.columns).count().withColumn("fine", fine))
     parent = ["group", "total", "coarse"]

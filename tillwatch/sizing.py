@@ -46,21 +46,24 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table`, which is no larger than its inputs, may be sent to every executor.
-
-    Unless those inputs are small, this runs a job that adds up the bytes of its rows.
-    """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Whether `table` may be sent to every executor. Runs a job that adds up its bytes."""
+    if not _may_broadcast(table):
         return False
-    if is_small(table):
-        return True
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_FIELD))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """`table`, marked for broadcast if it fits. Otherwise a join with it is a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """`table`, marked for broadcast if it fits and for a shuffle if not.
+
+    A table that is reduced from small inputs is taken to fit without being counted.
+    """
+    return for_join(table, _may_broadcast(table) if is_small(table) else fits_broadcast(table))
+
+
+def for_join(table: DataFrame, broadcast: bool) -> DataFrame:
+    """Settle how `table` is joined. Spark alone would go by the size of compressed files."""
+    return table.hint("broadcast" if broadcast else "merge")
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -74,7 +77,10 @@ def measured(table: DataFrame) -> DataFrame:
     Adaptive execution also notices a small table, but only after it has begun to shuffle the
     large side. Knowing the size beforehand saves that shuffle.
     """
-    return broadcast_if_small(reusable(table))
+    if is_small(table):
+        return broadcast_if_small(table)
+    stored = cut_lineage(table)
+    return for_join(stored, fits_broadcast(stored))
 
 
 @contextmanager
@@ -96,6 +102,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 else rows
 
 
+def _may_broadcast(table: DataFrame) -> bool:
+    return not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _field_bytes(field: StructField) -> Column:
     if not isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
         return F.lit(_BYTES_PER_FIELD)

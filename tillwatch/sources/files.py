@@ -24,7 +24,8 @@ def read_csv(
 
     Spark binds a declared schema by position, but exports order their columns differently. So
     up to `max_columns` fields are read as text and bound by the header of their own file, which
-    is taken from the file's first split.
+    is taken from the file's first split. As quoted fields may hold line breaks, each file is read
+    by one task, so large exports should come in many files.
     """
     opening_lines = (
         spark.read.text(path, recursiveFileLookup=True)
