@@ -27,7 +27,7 @@ from tillwatch.schemas import MESSAGE
 from tillwatch.session import COALESCE_CACHED_SETTING
 from tillwatch.sources.dataset import StreamedDataset
 from tillwatch.sources.tables import BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS
-from tillwatch.streaming import ingestion
+from tillwatch.streaming import ingestion, monitors
 from tillwatch.streaming.intake import stream_feed_gate
 from tillwatch.streaming.runner import await_streams
 
@@ -150,6 +150,14 @@ def test_a_stream_without_its_checkpoint_does_not_store_rows_again(spark, lake,
     assert lake.read(BRONZE_TRANSACTIONS).count() == 1
 
 
+def test_a_stream_without_its_checkpoint_does_not_add_to_its_totals(spark, lake, awkward_data):
+    totals = monitors.ALERT_WINDOWS.table
+    lake.replace(totals, frame(spark, totals.stored_schema, [{"txn_count": 5, "epoch": 1}]))
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        streams.stream_alert_windows(spark, awkward_data, lake.root)
+    assert values(lake.read(totals), "txn_count") == [5]
+
+
 def test_a_small_micro_batch_writes_few_files_however_wide_the_shuffle(spark, awkward_data):
     settings = {"spark.sql.shuffle.partitions": "100", COALESCE_CACHED_SETTING: "false"}
     session = session_with(spark, settings)

@@ -31,7 +31,7 @@ def split_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> Data
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list:
-    """Found in one pass. Each holds over `_LEAST_SHARE` of the rows, which bounds their number."""
+    """The hot values, from one pass. Their least share keeps their number below 10,000."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(max(_TASKS_PER_HOT_KEY / tasks, _LEAST_SHARE), _MOST_SHARE)
     with cached(rows.groupBy(value.alias("value")).count()) as counts:

@@ -1,5 +1,7 @@
 """From Bronze rows to Silver rows. Backfills and streams share these steps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
 from tillwatch.operators.scoring import add_velocity, score, velocity_counts
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import ARRIVAL, BEFORE_EVERY_BATCH, MERCHANT_RISK, SILVER
+from tillwatch.session import run_together
 from tillwatch.sizing import measured
 
 _BATCHES_PER_BLOCK = 10_000
@@ -46,8 +49,8 @@ def bulk_silver(
     Both lookup tables are computed first, so that the transactions are shuffled only for a table
     that is too large to broadcast.
     """
-    merchants, counts = latest_merchants(updates), velocity_counts(transactions)
-    return build_silver(transactions, measured(merchants), rules, measured(counts))
+    merchants, counts = _measured_tables(transactions, updates)
+    return build_silver(transactions, merchants, rules, counts)
 
 
 def conform_silver(rows: DataFrame) -> DataFrame:
@@ -79,13 +82,14 @@ def score_at_event_time(
         ceil_second(version_time()).alias("second"),
         F.struct(version_time().alias("time"), merchant_version().alias("version")).alias("dated"),
     )
+    merchants, counts = _measured_tables(transactions, updates)
     identity = ["transaction_id", "event_timestamp", "merchant"]
     return (
         transactions.select(*identity, "cc_num", "batch_id", "amt")
         .withColumn("second", F.unix_seconds(event_time()))
         .transform(as_of_join, versions, "merchant", "second", "dated", block_size=DAY)
-        .transform(add_velocity, counts=measured(velocity_counts(transactions)))
-        .transform(enrich, measured(latest_merchants(updates)))
+        .transform(add_velocity, counts=counts)
+        .transform(enrich, merchants)
         .transform(score, rules)
         .withColumnRenamed("fraud_flag", "current_flag")
         .withColumn("version", F.col("dated.version"))
@@ -121,6 +125,12 @@ def score_at_arrival(
     )
 
 
+def _measured_tables(transactions: DataFrame, updates: DataFrame) -> list[DataFrame]:
+    """The merchant records and the velocity counts, computed at the same time."""
+    tables = latest_merchants(updates), velocity_counts(transactions)
+    return run_together(transactions.sparkSession, *(partial(measured, table) for table in tables))
+
+
 def _score_with_version(rows: DataFrame, rules: Rules) -> DataFrame:
     risk = {name: F.col("version")[name] for name in MERCHANT_RISK.names}
     return score(rows.withColumns(risk).drop("version"), rules)

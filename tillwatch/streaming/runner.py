@@ -14,6 +14,13 @@ from tillwatch.sources.tables import Table
 _POLL_SECONDS = 0.05
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream starts from the beginning although its table holds later micro-batches."""
+
+    def __init__(self, table: Table):
+        super().__init__(f"{table.name} was written by a stream whose checkpoint is gone.")
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger. A retry has the same rows and the same `epoch`."""
@@ -39,7 +46,7 @@ class MicroBatch:
             load.startswith(STREAM_LOAD_PREFIX) and load != self.load
             for load in self.lake.loads(table)
         ):
-            raise RuntimeError(f"{table.name} was written by a stream whose checkpoint is gone.")
+            raise LostCheckpointError(table)
         self.lake.append(table, rows, self.load)
         return self.lake.read_stored(table, [self.load]).drop(LOAD)
 

@@ -17,7 +17,7 @@ from tillwatch.schemas import LONG, MONEY_TOTAL, record
 from tillwatch.session import cached
 from tillwatch.sizing import is_small
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import MicroBatch
+from tillwatch.streaming.runner import LostCheckpointError, MicroBatch
 
 
 def earlier_nearby(
@@ -61,13 +61,16 @@ class RunningTotals:
 
     def before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         """`prior_count` and `prior_amount` from former micro-batches, for the keys of `rows`."""
+        stored = batch.lake.read_stored(self.table)
+        if batch.epoch == 0 and not stored.where(F.col("epoch") > 0).isEmpty():
+            raise LostCheckpointError(self.table)
         retried = F.col("epoch") == batch.epoch
         priors = [
             F.when(retried, F.col(prior)).otherwise(F.col(total)).alias(prior)
             for prior, total in (("prior_count", "txn_count"), ("prior_amount", "amount"))
         ]
-        stored = batch.lake.read_stored(self.table).select(*self.key.names, *priors)
-        return stored if is_small(stored) else matching(stored, rows, self.key.names)
+        totals = stored.select(*self.key.names, *priors)
+        return totals if is_small(totals) else matching(totals, rows, self.key.names)
 
     def add(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Count the micro-batch's `rows`, which have the key columns and `amt`."""
