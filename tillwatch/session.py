@@ -1,6 +1,5 @@
 """Sessions, shared scratch space and the reuse of intermediate results."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.folders import Folder
+from tillwatch.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,14 +40,14 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid4().hex[:16]}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder that every executor can reach and that goes away with the application."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).make_temporary(unique_name(label)).path
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """Make a folder that all executors reach: in the checkpoint folder, else in the warehouse."""
+    shared = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return Folder(spark, shared).make_temporary(unique_name(label))
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells Spark its true size and is read by column.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{scratch_folder(spark, 'step').path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -38,16 +38,29 @@ class Folder:
         if not self.exists():
             self._files.mkdirs(self._location)
 
-    def make_temporary(self, name: str) -> "Folder":
+    def make_temporary(self, name: str) -> "TemporaryFolder":
         """Make a new subfolder that is removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        child.create()
-        self._files.deleteOnExit(child._location)
-        return child
+        return TemporaryFolder(self._spark, f"{self.path}/{name}")
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot rename {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A folder made here and now. It goes away with its `with` block, or with the application."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -39,7 +39,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "lake")).absolute_path()
+        self.root = Folder(spark, root or scratch_folder(spark, "lake").path).absolute_path()
         self.file_format = file_format
 
     def path(self, *parts: str) -> str:
