@@ -36,10 +36,10 @@ def strained_spark(spark):
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            sizing.SMALL_INPUT_BYTES.setting: "0",
             sizing.SPREAD_BELOW_BYTES.setting: "0",
             sizing.HOT_KEY_ROWS.setting: "15",
             sizing.ROWS_PER_LOAD.setting: "60",
+            sizing.TRIGGERS_PER_SUMMARY.setting: "2",
         },
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_table, run_sql, session_with
 from tests.test_jobs_match_sql import EXPECTED
-from tillwatch import sizing
 from tillwatch.plans import cards, layers, streams
 
 
@@ -42,7 +41,7 @@ def losses(spark, monkeypatch):
     ],
 )
 def test_lost_shuffles_and_caches_are_recomputed(spark, usual_data, losses, job):
-    settings = {sizing.SMALL_INPUT_BYTES.setting: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     result = job(session_with(spark, settings), usual_data).toArrow()
     assert losses
     assert_same_table(result, run_sql(usual_data, EXPECTED[job]))

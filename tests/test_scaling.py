@@ -83,7 +83,7 @@ def test_hot_keys_are_spread_inside_a_micro_batch_too(scaled_down, skewed):
 
 
 def test_a_micro_batch_filters_the_feed_before_shuffling_it(spark, usual_data, plan_of):
-    data = Dataset(session_with(spark, {sizing.SMALL_INPUT_BYTES.setting: "0"}), usual_data)
+    data = Dataset(spark, usual_data)
     sales = data.transactions().where("batch_id = 900")
     with scoring_tables(sales, data.merchant_updates()) as (records, _):
         assert re.search(r"partial_max.*BroadcastHashJoin .* LeftSemi", plan_of(records), re.DOTALL)
@@ -103,10 +103,18 @@ def test_a_shuffle_that_two_lookups_share_is_split_in_both(skewed, plan_of):
     assert plan.count("skew=true") == 2
 
 
-def test_only_hot_keys_take_the_longer_way(skewed):
-    def marked(way):
-        return lambda rows: rows.select(F.lit(way).alias("way"), "cc_num")
+def marked(way):
+    return lambda rows: rows.select(F.lit(way).alias("way"), "cc_num")
+
 
+def test_a_key_is_hot_by_its_own_size_however_small_its_share(spark):
+    card = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id") % 997)
+    rows = spark.range(3_000_000).withColumn("cc_num", card)
+    ways = split_hot_keys(rows, "cc_num", marked("short"), marked("long"))
+    assert values(ways.where("way = 'long'").groupBy("cc_num").count()) == [(-1, 30_000)]
+
+
+def test_only_hot_keys_take_the_longer_way(skewed):
     ways = split_hot_keys(skewed, "cc_num", marked("short"), marked("long"))
     assert ways.count() == skewed.count()
     assert values(ways.where("way = 'long' OR cc_num = 'hot card'").distinct()) == [
@@ -116,10 +124,7 @@ def test_only_hot_keys_take_the_longer_way(skewed):
 
 def test_measured_tables_spare_silver_its_shuffles_only_while_they_fit(spark, usual_data, plan_of):
     def silver_plan(broadcast_bytes):
-        settings = {
-            sizing.SMALL_INPUT_BYTES.setting: "0",
-            sizing.BROADCAST_BYTES.setting: str(broadcast_bytes),
-        }
+        settings = {sizing.BROADCAST_BYTES.setting: str(broadcast_bytes)}
         return plan_of(inputs.silver(session_with(spark, settings), usual_data))
 
     assert "hashpartitioning" not in silver_plan(sizing.MIB)
@@ -133,11 +138,11 @@ def test_a_broadcast_is_limited_by_bytes_not_rows(spark):
 
 
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, plan_of):
-    limits = {sizing.SMALL_INPUT_BYTES.setting: "100000", sizing.BROADCAST_BYTES.setting: "100000"}
-    rows = session_with(spark, limits).range(20_000)
+    rows = session_with(spark, {sizing.BROADCAST_BYTES.setting: "100000"}).range(20_000)
     table = rows.where("id < 100").withColumn("name", F.repeat(F.lit("x"), 2_000))
-    assert sizing.is_small(cut_lineage(table))
-    assert "Broadcast" not in plan_of(lookup(rows, sizing.measured(table), ["id"]))
+    assert sizing.input_bytes(cut_lineage(table)) < 100_000
+    for prepared in (sizing.measured(table), sizing.broadcast_if_small(cut_lineage(table))):
+        assert "Broadcast" not in plan_of(lookup(rows, prepared, ["id"]))
 
 
 def test_only_modest_inputs_are_spread(spark, strained_spark, large_data, awkward_data):

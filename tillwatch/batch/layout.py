@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sizing import ROWS_PER_LOAD, is_small
+from tillwatch.sizing import ROWS_PER_LOAD
 
 
 def batch_groups(rows: DataFrame, column: str = "batch_id") -> Column | None:
@@ -14,8 +14,6 @@ def batch_groups(rows: DataFrame, column: str = "batch_id") -> Column | None:
     A later correction rewrites only the loads that it touches, so large tables get a load per
     batch while small ones are not scattered over tiny folders. `None` means that one load will do.
     """
-    if is_small(rows):
-        return None
     count, first, last = rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
     limit = ROWS_PER_LOAD.of(rows)
     if count <= limit:

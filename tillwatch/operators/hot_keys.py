@@ -2,41 +2,36 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import or_zero
 from tillwatch.session import cached
-from tillwatch.sizing import HOT_KEY_ROWS
+from tillwatch.sizing import HOT_KEY_ROWS, measured
 
-# A hot key holds the rows of this many average tasks, but a share of all rows within these bounds.
-_TASKS_PER_HOT_KEY = 4
-_LEAST_SHARE, _MOST_SHARE = 1 / 10_000, 1 / 5
+_MORE_PARTITIONS_THAN_ANY_STAGE = 2**31 - 1
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def split_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> DataFrame:
-    """Apply `hot` to the rows of the most frequent keys, and `ordinary` to all others.
+    """Apply `hot` to every key with more than `HOT_KEY_ROWS` rows, and `ordinary` to all others.
 
     Both steps must give the same result: `ordinary` may put a whole key into one task, while
-    `hot` takes more shuffles to avoid that.
+    `hot` takes more shuffles to avoid that. The hot keys stay in a table, as they may be many.
     """
-    digest = F.xxhash64(key)
-    hot_digests = _hot_values(rows, digest)
-    if not hot_digests:
-        return ordinary(rows)
-    is_hot = digest.isin(hot_digests)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def _hot_values(rows: DataFrame, value: Column) -> list:
-    """The hot values, from one pass. Their least share keeps their number below 10,000."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(max(_TASKS_PER_HOT_KEY / tasks, _LEAST_SHARE), _MOST_SHARE)
-    with cached(rows.groupBy(value.alias("value")).count()) as counts:
-        total, largest = counts.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
-        limit = max(HOT_KEY_ROWS.of(rows), total * share)
-        if largest <= limit:
-            return []
-        return [row["value"] for row in counts.where(F.col("count") > limit).collect()]
+    keyed = rows.withColumn("key_digest", F.xxhash64(key))
+    counts = keyed.groupBy("key_digest").count()
+    with cached(counts.where(F.col("count") > HOT_KEY_ROWS.of(rows)).drop("count")) as found:
+        if not found.count():
+            return ordinary(rows)
+        hot_keys = measured(found)
+
+    def part(how: str) -> DataFrame:
+        return forget_partitioning(keyed.join(hot_keys, "key_digest", how)).select(*rows.columns)
+
+    return ordinary(part("left_anti")).unionByName(hot(part("left_semi")))
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same partitions, moved nowhere, with no claim about which keys are in which."""
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)

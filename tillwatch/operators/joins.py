@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.hot_keys import split_hot_keys
+from tillwatch.operators.hot_keys import forget_partitioning, split_hot_keys
 from tillwatch.sizing import broadcast_if_small, measured
 
-_MORE_PARTITIONS_THAN_ANY_STAGE = 2**31 - 1
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
@@ -18,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     adaptive execution splits a hot key over many tasks. Spark declines to split a join that shares
     its partitioning with an aggregation before or after it, so that sharing is ruled out.
     """
-    return _forget_partitioning(rows.join(_forget_partitioning(table), list(on), how))
+    return forget_partitioning(rows.join(forget_partitioning(table), list(on), how))
 
 
 def matching(stored: DataFrame, fresh: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,8 +74,3 @@ def as_of_join(
     offered = versions.select(key, position, value).dropna()
     timeline = rows.withColumn("is_row", F.lit(True)).unionByName(offered, allowMissingColumns=True)
     return split_hot_keys(timeline, key, directly, in_blocks).select(*rows.columns, value)
-
-
-def _forget_partitioning(rows: DataFrame) -> DataFrame:
-    """The same partitions, moved nowhere, with no claim about which keys are in which."""
-    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)

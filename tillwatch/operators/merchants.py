@@ -8,7 +8,6 @@ from tillwatch.functions.text import folded_name
 from tillwatch.functions.times import DAY, ceil_second, version_time
 from tillwatch.operators.joins import as_of_join, lookup, matching
 from tillwatch.schemas import MERCHANT_RISK
-from tillwatch.sizing import is_small
 
 
 def merchant_version() -> Column:
@@ -32,7 +31,7 @@ def latest_merchants(updates: DataFrame) -> DataFrame:
 
 def updates_concerning(transactions: DataFrame, updates: DataFrame) -> DataFrame:
     """Enough of the feed to score `transactions`. A micro-batch need not shuffle all of it."""
-    return updates if is_small(updates) else matching(updates, transactions, ["merchant"])
+    return matching(updates, transactions, ["merchant"])
 
 
 def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:

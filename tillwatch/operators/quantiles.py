@@ -2,8 +2,7 @@
 
 Spark's own exact `percentile` gathers all values of a group in one task. Here the number line is
 cut into cells and only their counts are gathered. The few cells that hold a wanted rank are cut
-finer, if the input is large, and finally into single values. The rows are read twice, and hardly
-any are shuffled.
+finer, and finally into single values. The rows are read twice, and hardly any are shuffled.
 """
 
 from collections.abc import Mapping
@@ -12,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sizing import is_small, measured, reusable
+from tillwatch.session import cut_lineage
+from tillwatch.sizing import measured
 
 # Into how many cells each pass cuts a factor of e. Powers of two, so that the cells nest.
 _CELLS_PER_FACTOR = (2**8, 2**24)
@@ -55,11 +55,10 @@ def quantile_neighbours(
 
     # Second reading: only the values near a wanted rank, each with its number of copies.
     near = within(cells, values, "coarse")
-    near = reusable(near.groupBy(*near.columns).count().withColumn("fine", fine))
+    near = cut_lineage(near.groupBy(*near.columns).count().withColumn("fine", fine))
     parent = ["group", "total", "coarse"]
-    if not is_small(rows):
-        near, parent = within(_count_cells(near, parent, "fine"), near, "fine"), [*parent, "fine"]
-    cells = _count_cells(near, parent, "value")
+    near = within(_count_cells(near, parent, "fine"), near, "fine")
+    cells = _count_cells(near, [*parent, "fine"], "value")
 
     neighbours = [
         F.struct(

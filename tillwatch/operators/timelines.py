@@ -9,7 +9,8 @@ from tillwatch.functions.numbers import as_flag
 from tillwatch.functions.times import QUARTER_HOUR, period_number
 from tillwatch.operators.hot_keys import split_hot_keys
 from tillwatch.operators.joins import lookup
-from tillwatch.sizing import measured, reusable
+from tillwatch.session import cut_lineage
+from tillwatch.sizing import measured
 
 
 def add_trailing_days(
@@ -102,7 +103,7 @@ def _periods_in_blocks(observations: DataFrame, key: str) -> DataFrame:
     """
     distinct = observations.groupBy(key, "time", "state").count()
     in_blocks = distinct.withColumn("block", period_number(F.col("time"), QUARTER_HOUR))
-    runs = reusable(_runs(in_blocks, [key, "block"]))
+    runs = cut_lineage(_runs(in_blocks, [key, "block"]))
 
     across_blocks = Window.partitionBy(key).orderBy("block")
     continues = as_flag(F.lag("closing").over(across_blocks) == F.col("opening"))

@@ -11,7 +11,8 @@ from tillwatch.operators.scoring import add_velocity, score, velocity_counts
 from tillwatch.plans import inputs
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.rules import Rules
-from tillwatch.sizing import measured, reusable
+from tillwatch.session import cut_lineage
+from tillwatch.sizing import measured
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def holdout_validation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RU
     Large exports are parsed once and kept in scratch space, with their card numbers hashed.
     """
     needed = ["split", "file_path", "transaction_id", "merchant", "amt", "is_fraud"]
-    records = reusable(inputs.exports(spark, data_dir).select(*needed, card_hash().alias("cc_num")))
+    exports = inputs.exports(spark, data_dir)
+    records = cut_lineage(exports.select(*needed, card_hash().alias("cc_num")))
     counted = add_velocity(records, "file_path", measured(velocity_counts(records, "file_path")))
     scored = score(enrich(counted, inputs.current_merchants(spark, data_dir)), rules)
     return evaluation.evaluate_detector(scored, by=["split"]).drop("flag_rate_pct")

@@ -1,10 +1,10 @@
 """Choices that depend on how large a DataFrame is. None of them changes a result."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -21,14 +21,19 @@ class Limit:
     default: int
 
     def of(self, rows: DataFrame) -> int:
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Limit("spark.tillwatch.smallInputBytes", 10 * MIB)
 BROADCAST_BYTES = Limit("spark.tillwatch.broadcastBytes", 128 * MIB)
 SPREAD_BELOW_BYTES = Limit("spark.tillwatch.spreadBelowBytes", 128 * MIB)
 HOT_KEY_ROWS = Limit("spark.tillwatch.hotKeyRows", 20_000)
 ROWS_PER_LOAD = Limit("spark.tillwatch.rowsPerLoad", 250_000_000)
+BYTES_PER_TRIGGER = Limit("spark.tillwatch.bytesPerTrigger", 64 * 1024 * MIB)
+MESSAGES_PER_TRIGGER = Limit("spark.tillwatch.messagesPerTrigger", 250_000_000)
+TRIGGERS_PER_SUMMARY = Limit("spark.tillwatch.triggersPerSummary", 32)
 
 _BYTES_WORTH_A_TASK = MIB // 4
 _BYTES_PER_FIELD = 8
@@ -40,25 +45,16 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` comes from so little data that measuring or storing it would cost more."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` may be sent to every executor. Runs a job that adds up its bytes."""
     if not _may_broadcast(table):
         return False
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_FIELD))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table)
+    return table.agg(_total_bytes(table)).first()[0] <= BROADCAST_BYTES.of(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """`table`, marked for broadcast if it fits and for a shuffle if not.
-
-    A table that is reduced from small inputs is taken to fit without being counted.
-    """
-    return for_join(table, _may_broadcast(table) if is_small(table) else fits_broadcast(table))
+    """`table`, marked for broadcast if it is found to fit and for a shuffle if not."""
+    return for_join(table, fits_broadcast(table))
 
 
 def for_join(table: DataFrame, broadcast: bool) -> DataFrame:
@@ -66,27 +62,22 @@ def for_join(table: DataFrame, broadcast: bool) -> DataFrame:
     return table.hint("broadcast" if broadcast else "merge")
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """`rows` in a form that is cheap to read more than once."""
-    return rows if is_small(rows) else cut_lineage(rows)
-
-
 def measured(table: DataFrame) -> DataFrame:
     """Compute a lookup table ahead of its join, and mark it for broadcast if it fits.
 
     Adaptive execution also notices a small table, but only after it has begun to shuffle the
     large side. Knowing the size beforehand saves that shuffle.
     """
-    if is_small(table):
-        return broadcast_if_small(table)
-    stored = cut_lineage(table)
-    return for_join(stored, fits_broadcast(stored))
+    size = Observation()
+    stored = cut_lineage(table.observe(size, _total_bytes(table).alias("bytes")))
+    fits = _may_broadcast(table) and size.get["bytes"] <= BROADCAST_BYTES.of(table)
+    return for_join(stored, fits)
 
 
 @contextmanager
 def measured_in_cache(table: DataFrame) -> Iterator[DataFrame]:
     """`measured` for the length of a block. Suits streams, as it leaves nothing in storage."""
-    with nullcontext(table) if is_small(table) else cached(table) as held:
+    with cached(table) as held:
         yield broadcast_if_small(held)
 
 
@@ -106,6 +97,10 @@ def _may_broadcast(table: DataFrame) -> bool:
     return not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_FIELD))))
+
+
 def _field_bytes(field: StructField) -> Column:
     if not isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
         return F.lit(_BYTES_PER_FIELD)

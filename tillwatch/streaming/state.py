@@ -15,7 +15,6 @@ from tillwatch.functions.numbers import money, or_zero
 from tillwatch.operators.joins import matching
 from tillwatch.schemas import LONG, MONEY_TOTAL, record
 from tillwatch.session import cached
-from tillwatch.sizing import is_small
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import LostCheckpointError, MicroBatch
 
@@ -69,8 +68,7 @@ class RunningTotals:
             F.when(retried, F.col(prior)).otherwise(F.col(total)).alias(prior)
             for prior, total in (("prior_count", "txn_count"), ("prior_amount", "amount"))
         ]
-        totals = stored.select(*self.key.names, *priors)
-        return totals if is_small(totals) else matching(totals, rows, self.key.names)
+        return matching(stored.select(*self.key.names, *priors), rows, self.key.names)
 
     def add(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Count the micro-batch's `rows`, which have the key columns and `amt`."""
