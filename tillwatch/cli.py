@@ -20,7 +20,7 @@ from tillwatch.plans.catalog import JOBS, purpose
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import RAW_EXPORT
 from tillwatch.session import build_session, unique_name
-from tillwatch.sources.files import read_csv, read_dropzone, write_csv
+from tillwatch.sources.files import read_csv, read_dropzone, stage_overlooked_files, write_csv
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, GOLD_TABLES, INGEST_TABLES
 from tillwatch.sources.topics import open_topic
@@ -31,6 +31,7 @@ from tillwatch.streaming.runner import await_streams
 
 CHECKS_FAILED = 3
 
+_STAGING_SECONDS = 30
 _TOPIC_HELP = "a folder, or kafka://host:port/topic"
 _OPTIONS = {
     "lake": {"required": True, "help": "root folder of the layers"},
@@ -81,8 +82,14 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Validate new merchant files, publish the valid records and quarantine the rest."""
-    files, topic = read_dropzone(spark, args.dropzone), open_topic(spark, args.topic)
-    await_streams(stream_feed_gate(files, Lake(spark, args.lake), topic, args.every))
+    lake, topic = Lake(spark, args.lake), open_topic(spark, args.topic)
+    folders = args.dropzone, lake.path("state", "staged_files")
+    gate = stream_feed_gate(read_dropzone(spark, *folders), lake, topic, args.every)
+    try:
+        while not gate.awaitTermination(_STAGING_SECONDS):
+            stage_overlooked_files(spark, *folders)
+    finally:
+        gate.stop()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -22,7 +22,7 @@ def files_to_alert(
 
     Every step resumes where it was, so the job can be run again after a stop or for new files.
     """
-    files, lake = StreamedDataset(spark, data_dir).in_portions(), Lake(spark, lake_dir)
+    files, lake = StreamedDataset(spark, data_dir), Lake(spark, lake_dir)
     transactions, merchants = lake.topic(TRANSACTION_TOPIC), lake.topic(MERCHANT_TOPIC)
     await_streams(
         stream_exports(files.export_files(), lake, transactions),

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ingest import encode_events
 from tillwatch.operators.sampling import sample_rows
 from tillwatch.plans import inputs
 from tillwatch.schemas import TRANSACTION
-from tillwatch.sizing import spread
-from tillwatch.sources.dataset import Dataset, StreamedDataset
+from tillwatch.sources.dataset import StreamedDataset
 from tillwatch.sources.files import read_written_csv, write_csv
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.topics import MERCHANT_TOPIC, TRANSACTION_TOPIC
-from tillwatch.streaming.intake import PUBLISHED_RECORD, QUARANTINE, stream_feed_gate
+from tillwatch.streaming.intake import (
+    PUBLISHED_RECORD,
+    QUARANTINE,
+    stream_feed_gate,
+    stream_history,
+)
 from tillwatch.streaming.runner import await_streams
 
 
@@ -36,8 +39,9 @@ def publish_transaction_events(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the history to the lake's transaction topic, as JSON keyed by card number."""
-    topic = Lake(spark, lake_dir).topic(TRANSACTION_TOPIC)
-    topic.publish_events(encode_events(spread(Dataset(spark, data_dir).transactions())), "history")
+    lake = Lake(spark, lake_dir)
+    topic = lake.topic(TRANSACTION_TOPIC)
+    await_streams(stream_history(StreamedDataset(spark, data_dir).transactions(), lake, topic))
     transaction_id = F.get_json_object("msg_value", "$.transaction_id").alias("transaction_id")
     return topic.snapshot().select("msg_key", transaction_id, "msg_value")
 
@@ -59,6 +63,6 @@ def merchant_feed_quarantine(
 
 def _gate_new_files(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
     lake = Lake(spark, lake_dir)
-    files = StreamedDataset(spark, data_dir).in_portions().merchant_files()
+    files = StreamedDataset(spark, data_dir).merchant_files()
     await_streams(stream_feed_gate(files, lake, lake.topic(MERCHANT_TOPIC)))
     return lake

@@ -1,12 +1,13 @@
 """The input folder that the ready-made jobs read."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.numbers import finite_doubles
 from tillwatch.schemas import LONG, MERCHANT_UPDATE, TEXT_FILE, TRANSACTION, record
+from tillwatch.sources.files import file_stream
 from tillwatch.sources.topics import FolderTopic
 
 
@@ -53,18 +54,5 @@ class Dataset:
 class StreamedDataset(Dataset):
     """The same tables as streams of their files, read in place."""
 
-    bytes_per_batch: int | None = None
-
-    def in_portions(self, bytes_per_batch: int = 256 * 2**30) -> "StreamedDataset":
-        """Work off a backlog in micro-batches of limited size.
-
-        The cuts fall between files without regard to `batch_id`, so this suits only streams that
-        need neither whole nor ordered arrival batches.
-        """
-        return replace(self, bytes_per_batch=bytes_per_batch)
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        if self.bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return reader.parquet(self._path(table), recursiveFileLookup=True)
+        return file_stream(self.spark).schema(schema).parquet(self._path(table))

@@ -1,31 +1,46 @@
 """CSV exports and the merchant drop zone, as folders or as archives with one row per file."""
 
 from collections.abc import Callable, Sequence
+from hashlib import sha256
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.csv_text import split_fields, split_records, typed_field
 from tillwatch.functions.rows import computed_once
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
-from tillwatch.sizing import measured, spread
+from tillwatch.session import unique_name
+from tillwatch.sizing import BYTES_PER_TRIGGER, measured, spread
+from tillwatch.sources.folders import Folder
 
 # Left to detect CRLF as the line ending, Spark would also rewrite it inside quoted text.
 _CSV_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n", "header": True}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Spark would pass over every file that is a week older than the newest it has seen.
+_BEYOND_ANY_FILE_AGE = "3650000d"
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, max_columns: int = 64
-) -> DataFrame:
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file under a folder once, however old, in bounded micro-batches."""
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxFileAge=_BEYOND_ANY_FILE_AGE,
+        maxBytesPerTrigger=BYTES_PER_TRIGGER.in_session(spark),
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of `schema`, and `file_path`, from the headered CSV files under `path`.
 
     Spark binds a declared schema by position, but exports order their columns differently. So
-    up to `max_columns` fields are read as text and bound by the header of their own file, which
-    is taken from the file's first split. As quoted fields may hold line breaks, each file is read
-    by one task, so large exports should come in many files.
+    the fields are read as text and bound by the header of their own file, which is taken from the
+    file's first split. As quoted fields may hold line breaks, each file is read by one task, so
+    large exports should come in many files.
     """
     opening_lines = (
         spark.read.text(path, recursiveFileLookup=True)
@@ -33,15 +48,17 @@ def read_csv(
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     )
     headers = opening_lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    layouts = _locate_columns(headers, schema)
+    layouts = measured(_locate_columns(headers, schema))
+    last_needed = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 0
 
-    positional = record(**{f"field_{index}": TEXT for index in range(max_columns)})
+    # One field more tells whether the last needed one ends its line.
+    positional = record(**{f"field_{index}": TEXT for index in range(last_needed + 2)})
     records = (
         spark.read.csv(path, positional, recursiveFileLookup=True, **_CSV_DIALECT)
         .select("_metadata.file_path", F.array(*positional.names).alias("fields"))
         .where(~_field(F.lit(0)).eqNullSafe("\r"))
     )
-    return _bind(lookup(records, measured(layouts), ["file_path"]), schema, _field_before_crlf)
+    return _bind(lookup(records, layouts, ["file_path"]), schema, _field_before_crlf)
 
 
 def read_archived_csv(files: DataFrame, schema: StructType) -> DataFrame:
@@ -71,14 +88,37 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.csv(path, schema, **_CSV_DIALECT)
 
 
-def read_dropzone(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+def read_dropzone(spark: SparkSession, path: str, staging: str) -> DataFrame:
     """A stream of `file_path` and `file_text` for each new file under `path`, at any depth.
 
-    Spark does not list files of zero bytes or whose names start with a dot or an underscore.
+    Some files reach the stream only through `stage_overlooked_files` and its folder `staging`.
+    It is called here once; a stream that keeps running needs it called now and then.
+    """
+    stage_overlooked_files(spark, path, staging)
+    direct, staged = (file_stream(spark).text(each, wholetext=True) for each in (path, staging))
+    parts = F.split("value", "\n", 2)
+    return direct.select("_metadata.file_path", F.col("value").alias("file_text")).union(
+        staged.select(parts[0], parts[1])
+    )
+
+
+def stage_overlooked_files(spark: SparkSession, path: str, staging: str) -> None:
+    """Copy the files that Spark would pass over to `staging`, each once, after a line with its path.
+
+    These are empty files, and those that have a name starting with an underscore or lie in such a
+    folder or a hidden one. Files whose own name starts with a dot are meant to be passed over.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("file_text"))
+    dropzone, copies = Folder(spark, path), Folder(spark, staging)
+    copies.create()
+    root, staged = dropzone.absolute_path(), set(copies.names())
+    for file, size in dropzone.files():
+        names = file.removeprefix(root).split("/")
+        is_overlooked = size == 0 or any(name.startswith(("_", ".")) for name in names)
+        copy = sha256(file.encode()).hexdigest()
+        if is_overlooked and not names[-1].startswith(".") and copy not in staged:
+            unfinished = unique_name("_staging")
+            copies.write_file(unfinished, f"{quote(file, safe='/:')}\n".encode(), rest_from=file)
+            (copies / unfinished).rename_to(copies / copy)
 
 
 def _locate_columns(files: DataFrame, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -28,6 +30,33 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def find(self, pattern: str) -> list[tuple[str, str]]:
+        """The names of subfolder and entry, wherever a subfolder has an entry like `pattern`."""
+        literal = "".join("\\" + sign if sign in "\\*?[]{}" else sign for sign in self.path)
+        found = self._files.globStatus(Folder(self._spark, f"{literal}/*/{pattern}")._location)
+        paths = (entry.getPath() for entry in found or [])
+        return [(path.getParent().getName(), path.getName()) for path in paths]
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The absolute path and the size of every file inside, at any depth, hidden or not."""
+        for entry in self._files.listStatus(self._location):
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from Folder(self._spark, path).files()
+            else:
+                yield path, entry.getLen()
+
+    def write_file(self, name: str, opening: bytes = b"", rest_from: str | None = None) -> None:
+        """Write a new file of `opening` and then, streamed, the content of the file `rest_from`."""
+        target = self._files.create((self / name)._location, False)
+        target.write(opening)
+        if rest_from is None:
+            target.close()
+        else:
+            source = Folder(self._spark, rest_from)
+            copy_and_close = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+            copy_and_close(source._files.open(source._location), target, self._files.getConf())
+
     def any_entry(self) -> "Folder | None":
         """One of the entries directly inside, if there is any."""
         entries = self._files.listStatus(self._location) if self.exists() else []

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.schemas import MESSAGE
 from tillwatch.session import unique_name
+from tillwatch.sizing import MESSAGES_PER_TRIGGER
+from tillwatch.sources.files import file_stream
 from tillwatch.sources.folders import Folder
 
 TRANSACTION_TOPIC = "transactions"
@@ -16,13 +18,15 @@ MERCHANT_TOPIC = "merchant_updates"
 KAFKA_SCHEME = "kafka://"
 KAFKA_PARTITION_BITS = 16
 
+_NEXT_OFFSET_MARKER = "_next_offset_"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, to which publishers add named segments.
 
-    A segment appears all at once and never changes. Velocity is counted per `batch_id` within
-    what a reader is handed, so publishers put each arrival batch into one segment.
+    A segment appears all at once and never changes. An empty file in it names the offset after
+    its last, so that publishers need not read the topic.
     """
 
     spark: SparkSession
@@ -35,7 +39,7 @@ class FolderTopic:
 
     def read_events(self) -> DataFrame:
         """Subscribe from the earliest message on."""
-        return self.spark.readStream.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return file_stream(self.spark).schema(MESSAGE).parquet(self.path)
 
     def snapshot(self) -> DataFrame:
         """The messages published so far."""
@@ -54,11 +58,21 @@ class FolderTopic:
             messages = messages.withColumn("msg_offset", offsets)
         hidden = topic / unique_name("_publishing")
         messages.to(MESSAGE).write.parquet(hidden.path)
+        hidden.write_file(f"{_NEXT_OFFSET_MARKER}{self._offset_after([hidden.path])}")
         hidden.rename_to(topic / segment)
 
     def _next_offset(self, topic: Folder) -> int:
-        last = self.snapshot().agg(F.max("msg_offset")).first()[0] if topic.names() else None
-        return 0 if last is None else last + 1
+        """Only files that were put into the topic by other means have to be read for this."""
+        markers = dict(topic.find(f"{_NEXT_OFFSET_MARKER}*"))
+        unmarked = [name for name in topic.names() if name not in markers and name[0] not in "_."]
+        recorded = (int(marker.removeprefix(_NEXT_OFFSET_MARKER)) for marker in markers.values())
+        return max([self._offset_after([f"{topic.path}/{name}" for name in unmarked]), *recorded])
+
+    def _offset_after(self, paths: list[str]) -> int:
+        if not paths:
+            return 0
+        messages = self.spark.read.schema(MESSAGE).parquet(*paths, recursiveFileLookup=True)
+        return messages.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -72,7 +86,12 @@ class KafkaTopic:
 
     def read_events(self) -> DataFrame:
         """Subscribe from the earliest offset on."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": MESSAGES_PER_TRIGGER.in_session(self.spark),
+            **self._connection(),
+        }
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def publish_events(self, messages: DataFrame, segment: str) -> None:

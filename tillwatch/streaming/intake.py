@@ -1,4 +1,4 @@
-"""From arriving files to topics: the merchant feed's gate, and the publisher of CSV exports."""
+"""From arriving files to topics: the merchant feed's gate, and publishers of transactions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.operators.ingest import canonicalize, encode_events, split_valid, validate_records
 from tillwatch.schemas import INT, MERCHANT_UPDATE, RAW_EXPORT, TEXT, record
 from tillwatch.session import cached
+from tillwatch.sizing import spread
 from tillwatch.sources.files import read_archived_csv
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table
@@ -51,3 +52,14 @@ def stream_exports(
         topic.publish_events(messages, batch.segment)
 
     return start_stream(lake, "exports", files, handle, every)
+
+
+def stream_history(
+    transactions: DataFrame, lake: Lake, topic: Topic, every: str | None = None
+) -> StreamingQuery:
+    """Publish a stream of stored `transactions` keyed by card, each in its own arrival batch."""
+
+    def handle(batch: MicroBatch) -> None:
+        topic.publish_events(encode_events(spread(batch.rows)), batch.segment)
+
+    return start_stream(lake, "history", transactions, handle, every)

@@ -5,15 +5,20 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.topics import Topic
+from tillwatch.operators.joins import lookup
+from tillwatch.session import unique_name
+from tillwatch.sizing import broadcast_if_small
+from tillwatch.sources.topics import FolderTopic
 
 
-def replay(recording: DataFrame, topic: Topic, stages: int) -> Iterator[int]:
-    """Publish `recording` in `stages` runs of whole arrival batches, yielding after each."""
-    first, last = recording.agg(F.min("batch_id"), F.max("batch_id")).first()
-    start, span = (0, 0) if first is None else (first, last - first + 1)
+def replay(recording: DataFrame, topic: FolderTopic, stages: int) -> Iterator[int]:
+    """Publish the messages that `topic` lacks, in `stages` runs of batches, yielding after each."""
+    published = broadcast_if_small(topic.snapshot().select("msg_offset"))
+    missing = lookup(recording, published, ["msg_offset"], "left_anti")
+    first, last = missing.agg(F.min("batch_id"), F.max("batch_id")).first()
     for stage in range(stages):
-        low, high = (start + span * edge // stages for edge in (stage, stage + 1))
-        messages = recording.where(F.col("batch_id").between(low, high - 1))
-        topic.publish_events(messages, f"replay_{stage + 1}_of_{stages}")
+        if first is not None:
+            low, high = (first + (last - first + 1) * edge // stages for edge in (stage, stage + 1))
+            messages = missing.where(F.col("batch_id").between(low, high - 1))
+            topic.publish_events(messages, unique_name("replay"))
         yield stage
