@@ -52,6 +52,9 @@ def test_a_bad_field_spoils_only_itself_and_a_bad_message_is_kept_as_nulls(spark
         '{"amt": {"cc_num": "inner"}, "cc_num": "1", "CITY_POP": 3}': ("1", None, None),
         '{"cc_num": "1", "amt": 5': nothing,
         '{"cc_num": "1"} and more': nothing,
+        '{"cc_num": "1"},"x":null': nothing,
+        '{"cc_num": "1"},"body":{"cc_num": "2"}': nothing,
+        '{"x": 1, "cc_num": "1", "x": 2}': ("1", None, None),
         '[{"cc_num": "1"}]': nothing,
         "{'cc_num': '1'}": nothing,
         None: nothing,
@@ -96,6 +99,19 @@ def test_the_gate_checks_types_but_not_ranges_and_keeps_what_it_rejects(spark):
     assert (accepted, list(map(json.loads, rejected)), cut_off) == (None, records[1:], whole[:-1])
 
 
+def test_text_after_the_document_spoils_it_but_a_repeated_extra_key_does_not(spark):
+    valid = json.dumps(merchant_record())
+    repeating = valid[:-1] + ', "x": 1, "x": {"y": 1, "y": 2}}'
+    tails = [',"x":1', ',"x":null', ',"body":[]', ',"complete":true}', "}"]
+    texts = [*(f"[{valid}]{tail}" for tail in tails), repeating, f"[{repeating}, 7, {valid}]"]
+    files = frame(spark, TEXT_FILE, [{"file_path": "f", "file_text": text} for text in texts])
+    accepted, rejected = (None, 10), [("unparseable", None)] * len(tails)
+    expected = [*rejected, accepted, accepted, ("invalid", None), accepted]
+    assert values(validate_records(files), "reason", "risk_score") == expected
+    decoded = decode_merchant_updates(frame(spark, MESSAGE, messages(texts)))
+    assert values(decoded, "risk_score") == [score for _, score in expected]
+
+
 def test_a_folder_topic_numbers_messages_and_takes_each_segment_once(spark, lake):
     topic = lake.topic("events")
     for segment in ("first", "second", "first"):

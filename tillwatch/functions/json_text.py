@@ -1,10 +1,10 @@
 """JSON parsing that rejects damaged documents and never coerces one type into another."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, VariantType
 
 from tillwatch.schemas import BOOLEAN, INT, LONG, TEXT, record
 
@@ -21,25 +21,31 @@ def parse_document(text: Column, kind: DataType) -> Column:
     """`text` as one complete JSON value of the given type, else null.
 
     `from_json` stops after the first value and would accept trailing rubbish. So the text is
-    parsed inside an envelope, whose last field is only reached if the text ends cleanly.
+    parsed inside an envelope of exactly two fields, whose second is only reached if the text ends
+    cleanly. That field is named by a hash of the text, so the text cannot bring its own.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    schema = record(body=kind, complete=BOOLEAN)
-    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false"})
-    return _using(parsed, lambda found: F.when(found["complete"], found["body"]))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"'), seal, F.lit('":null}'))
+    parsed = F.from_json(envelope, MapType(TEXT, kind), {"allowSingleQuotes": "false"})
+    fields = F.array(F.lit("body"), seal)
+    return _using(parsed, lambda found: F.when(F.map_keys(found) == fields, found["body"]))
 
 
-def parse_records(text: Column) -> Column:
+def parse_records(text: Column, fields: Sequence[str]) -> Column:
     """The elements of a JSON array, or a lone object, as an array of variants; else null.
 
-    An object that repeats a key cannot be a variant. It becomes a null element, so that it does
-    not take its neighbours with it.
+    An object that repeats a key cannot be a variant as it is. It is cut down to the last value of
+    each of the known `fields`.
     """
-    lone = _using(
-        parse_document(text, VariantType()), lambda one: F.when(one.isNotNull(), F.array(one))
-    )
+    known = record(**dict.fromkeys(fields, VariantType()))
+
+    def parse_value(value: Column) -> Column:
+        cut_down = F.to_variant_object(parse_document(value, known))
+        return F.coalesce(parse_document(value, VariantType()), cut_down)
+
+    lone = _using(parse_value(text), lambda one: F.when(one.isNotNull(), F.array(one)))
     at_once = parse_document(text, ArrayType(VariantType()))
-    one_by_one = F.transform(parse_document(text, ArrayType(TEXT)), F.try_parse_json)
+    one_by_one = F.transform(parse_document(text, ArrayType(TEXT)), parse_value)
     return F.when(text.rlike(r"\A\s*\{"), lone).otherwise(F.coalesce(at_once, one_by_one))
 
 

@@ -72,7 +72,8 @@ def decode_merchant_updates(messages: DataFrame) -> DataFrame:
         ).alias(field.name)
         for field in MERCHANT_UPDATE
     ]
-    elements = F.posexplode_outer(parse_records(F.col("msg_value"))).alias("index", "element")
+    parsed = parse_records(F.col("msg_value"), MERCHANT_UPDATE.names)
+    elements = F.posexplode_outer(parsed).alias("index", "element")
     records = spread(messages).select(*ARRIVAL.names, elements)
     return records.select(
         "msg_offset", F.coalesce("index", F.lit(0)).alias("record_index"), "batch_id", *columns
@@ -105,7 +106,7 @@ def validate_records(
     return (
         files.where(~F.substring_index("file_path", "/", -1).startswith("."))
         .transform(spread)
-        .withColumn("records", parse_records(F.col("file_text")))
+        .withColumn("records", parse_records(F.col("file_text"), schema.names))
         .withColumn("unparseable_text", F.when(F.col("records").isNull(), F.col("file_text")))
         .select(
             "file_path",
