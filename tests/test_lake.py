@@ -48,7 +48,7 @@ def test_replacing_drops_all_earlier_loads(lake):
     lake.append(NOTES, notes(lake, (1, "old")), "a")
     for content in ([(2, "new")], [(3, "newer")], []):
         lake.replace(NOTES, notes(lake, *content))
-        assert stored(lake) == content
+        assert (stored(lake), len(lake.loads(NOTES))) == (content, len(content))
 
 
 def test_merging_rewrites_only_the_loads_of_its_keys(lake):
@@ -77,10 +77,11 @@ def test_merging_empties_a_load_whose_rows_all_move(lake):
 )
 def test_a_failed_write_leaves_the_table_as_it_was(lake, write):
     lake.replace(NOTES, notes(lake, (1, "safe")))
+    lake.append(NOTES, notes(lake, (2, "added later")), "update")
     note = F.when(F.col("id") == 99, F.raise_error("planted failure")).otherwise("lost")
     with pytest.raises(Exception, match="planted failure"):
         write(lake, lake.spark.range(100).withColumn("note", note))
-    assert stored(lake) == [(1, "safe")]
+    assert stored(lake) == [(1, "safe"), (2, "added later")]
 
 
 def test_tasks_that_die_midway_store_nothing_twice(lake):
@@ -117,3 +118,10 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
     assert cut_lineage(session.range(3)).count() == 3
     assert list(Path(tmp_path).rglob("*.parquet"))
     assert str(tmp_path) in Lake(session).root
+
+
+def test_without_that_folder_they_go_to_the_warehouse(spark, monkeypatch):
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set("spark.checkpoint.dir", "")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert Lake(session).root.startswith(spark.conf.get("spark.sql.warehouse.dir"))

@@ -12,7 +12,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.merchants import latest_merchants
 from tillwatch.operators.scoring import add_velocity
 from tillwatch.operators.silver import build_silver, bulk_silver
-from tillwatch.plans import inputs, merchants, reports
+from tillwatch.plans import inputs, merchants, quality, reports
 from tillwatch.session import cut_lineage
 from tillwatch.streaming.ingestion import scoring_tables
 from tillwatch.streaming.runner import await_streams, start_stream
@@ -165,3 +165,9 @@ def test_filters_and_limits_reach_the_scan_and_the_tasks(spark, usual_data, plan
     assert "EqualTo(is_fraud,1)" in plan
     assert "ReadSchema: struct<merchant:string,is_fraud:int>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_the_row_tests_reach_the_scan(spark, usual_data, plan_of):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    assert "LessThan(amt,0.0)" in plan_of(quality.check_negative_amounts(session, usual_data))
+    assert "IsNull(cc_num)" in plan_of(quality.check_null_keys(session, usual_data))

@@ -1,7 +1,6 @@
 """The hourly work on Gold: refresh or update it, test it, and raise the alert."""
 
 import logging
-from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -56,15 +55,15 @@ def current_run() -> str:
     return datetime.now(UTC).strftime("run_%Y%m%d_%H")
 
 
-def model_rows(table: Table, staged: DataFrame) -> DataFrame:
-    """The rows that a Gold table stores for the given staging rows."""
+def model_rows(table: Table, silver: DataFrame) -> DataFrame:
+    """The rows that a Gold table stores for stored Silver rows. Facts keep their load."""
     models = {
-        FACT_TRANSACTIONS.name: gold.fact_transactions,
+        FACT_TRANSACTIONS.name: partial(gold.fact_transactions, keep=[LOAD]),
         DIM_CUSTOMERS.name: gold.dim_customers,
         DIM_MERCHANTS.name: lambda rows: gold.latest_sightings(gold.merchant_sightings(rows)),
         DIM_TIME.name: gold.dim_time,
     }
-    return models[table.name](staged)
+    return models[table.name](silver.select(*gold.STAGING_COLUMNS, LOAD))
 
 
 def read_gold(lake: Lake) -> dict[str, DataFrame]:
@@ -74,12 +73,12 @@ def read_gold(lake: Lake) -> dict[str, DataFrame]:
 
 def refresh_gold(lake: Lake) -> None:
     """Replace the four Gold tables with ones built from all of the stored Silver table."""
-    loads = lake.loads(SILVER_TRANSACTIONS)
-    staged = gold.stg_transactions(lake.read(SILVER_TRANSACTIONS, loads))
-    writes = (partial(lake.replace, table, model_rows(table, staged)) for table in GOLD_TABLES)
+    versions = lake.versions(SILVER_TRANSACTIONS)
+    silver = lake.read_stored(SILVER_TRANSACTIONS, list(versions))
+    writes = (partial(lake.replace, table, model_rows(table, silver)) for table in GOLD_TABLES)
     forget_applied(lake)
     run_together(lake.spark, *writes)
-    record_applied(lake, loads)
+    record_applied(lake, versions)
 
 
 def publish_gold(lake: Lake) -> None:
@@ -114,26 +113,27 @@ def describe_models(lake: Lake) -> DataFrame:
 def update_gold(lake: Lake) -> DataFrame:
     """Apply the Silver loads that Gold has not seen, with the outcome of a full refresh.
 
-    A load is one streamed micro-batch or one group of backfilled batches. Each step can be
-    repeated, and the loads are marked as applied last, so an interrupted update is finished by
-    the next. Returns each table's rows before, added, removed and after.
+    A load is one streamed micro-batch or one group of backfilled batches. One in which the stream
+    has since recounted velocity is applied again. Each step can be repeated, and the loads are
+    marked as applied last, so an interrupted update is finished by the next. Returns each table's
+    rows before, added, removed and after.
     """
     applied = applied_loads(lake)
     before = dict(row_counts(read_gold(lake)).collect())
     if not applied and any(before.values()):
         raise RuntimeError("Gold is out of step with Silver and needs a full refresh.")
-    pending = sorted(set(lake.loads(SILVER_TRANSACTIONS)) - set(applied))
+    versions = lake.versions(SILVER_TRANSACTIONS)
+    pending = [load for load, version in versions.items() if applied.get(load) != version]
     silver = lake.read_stored(SILVER_TRANSACTIONS, pending)
 
-    facts = gold.fact_transactions(silver, keep=[LOAD])
     merchants_changed, *_ = run_together(
         lake.spark,
         partial(_upsert_merchants, lake, silver),
-        partial(lake.rewrite, FACT_TRANSACTIONS, facts, pending),
+        partial(lake.rewrite, FACT_TRANSACTIONS, model_rows(FACT_TRANSACTIONS, silver), pending),
         partial(_insert_missing, lake, DIM_CUSTOMERS, silver),
         partial(_insert_missing, lake, DIM_TIME, silver),
     )
-    record_applied(lake, pending)
+    record_applied(lake, versions)
 
     report = []
     for name, after in row_counts(read_gold(lake)).collect():
@@ -142,13 +142,13 @@ def update_gold(lake: Lake) -> DataFrame:
     return literal_table(lake.spark, _UPDATE_REPORT, report)
 
 
-def store_checks(lake: Lake, tables: Mapping[str, DataFrame], run: str | None = None) -> DataFrame:
-    """Run all declared tests on Gold `tables`, store the results and return them.
+def store_checks(lake: Lake, run: str | None = None) -> DataFrame:
+    """Run all declared tests on Gold as it is stored, record the results and return them.
 
     Failures are findings, not errors: they stop no other test and undo no refresh.
     """
     run = run or current_run()
-    lake.append(CHECK_RESULTS, run_checks(tables), run)
+    lake.append(CHECK_RESULTS, run_checks(read_gold(lake)), run)
     return lake.read(CHECK_RESULTS, [run])
 
 
@@ -188,7 +188,7 @@ def run_hourly(
     run_together(
         lake.spark,
         partial(publish_gold, lake),
-        partial(store_checks, lake, read_gold(lake), run),
+        partial(store_checks, lake, run),
         partial(raise_alert, lake, run, predicate, above),
     )
     return run

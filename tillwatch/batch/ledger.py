@@ -1,27 +1,27 @@
 """The record of which Silver loads Gold reflects. While it is empty, Gold needs a full refresh."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from tillwatch.schemas import TEXT, record
-from tillwatch.session import literal_table, unique_name
-from tillwatch.sources.lake import Lake, loads_of
+from tillwatch.session import literal_table
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table
 
-APPLIED_LOADS = Table("ops", "gold_applied_loads", record(silver_load=TEXT))
+APPLIED_LOADS = Table("ops", "gold_applied_loads", record(silver_load=TEXT, version=TEXT))
 
 
-def applied_loads(lake: Lake) -> list[str]:
-    """The Silver loads that Gold reflects."""
-    return loads_of(lake.read(APPLIED_LOADS), "silver_load") if lake.loads(APPLIED_LOADS) else []
+def applied_loads(lake: Lake) -> dict[str, str]:
+    """The Silver loads that Gold reflects, each with its entry of `Lake.versions` at the time."""
+    return dict(lake.read(APPLIED_LOADS).collect()) if lake.loads(APPLIED_LOADS) else {}
 
 
-def record_applied(lake: Lake, loads: Sequence[str]) -> None:
-    """Note that Gold now reflects `loads` as well."""
-    names = literal_table(lake.spark, APPLIED_LOADS.schema, zip(loads))
-    lake.append(APPLIED_LOADS, names.coalesce(1), unique_name("applied"))
+def record_applied(lake: Lake, versions: Mapping[str, str]) -> None:
+    """Note that Gold now reflects exactly these loads."""
+    entries = literal_table(lake.spark, APPLIED_LOADS.schema, versions.items())
+    lake.replace(APPLIED_LOADS, entries.coalesce(1))
 
 
 def forget_applied(lake: Lake) -> None:
     """Empty the record, ahead of a change that an incremental update could not follow."""
     if lake.loads(APPLIED_LOADS):
-        lake.replace(APPLIED_LOADS, literal_table(lake.spark, APPLIED_LOADS.schema, []))
+        record_applied(lake, {})

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.batch.layout import batch_groups
 from tillwatch.batch.ledger import applied_loads, forget_applied
-from tillwatch.operators.joins import matching
+from tillwatch.operators.joins import lookup, matching
 from tillwatch.operators.merchants import latest_merchants, merchant_version
 from tillwatch.operators.silver import bulk_silver, rescore
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import BOOLEAN, INT, LONG, TEXT, record
 from tillwatch.session import unique_name
 from tillwatch.sizing import measured, spread
-from tillwatch.sources.lake import LOAD, Lake, loads_of
+from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake, loads_of
 from tillwatch.sources.tables import SILVER_TRANSACTIONS, Table
 
 SCORE_CHANGES = Table(
@@ -34,14 +34,19 @@ SCORE_CHANGES = Table(
 def backfill_silver(
     lake: Lake, transactions: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Score whole arrival batches into Silver, in place of any rows backfilled for them before."""
+    """Score whole arrival batches into Silver, in place of any rows backfilled for them before.
+
+    Streamed rows of the same batch and transaction id go as well. Other streamed rows stay, as
+    `transactions` evidently does not cover them.
+    """
     key = ["batch_id"]
     if applied := applied_loads(lake):
-        in_gold = lake.read_stored(SILVER_TRANSACTIONS, applied)
+        in_gold = lake.read_stored(SILVER_TRANSACTIONS, list(applied))
         if not matching(in_gold, transactions, key).isEmpty():
             forget_applied(lake)
     silver, group = bulk_silver(spread(transactions), updates, rules), batch_groups(transactions)
     lake.merge(SILVER_TRANSACTIONS, silver, key, group=group, keys_from=transactions)
+    _retire_streamed(lake, transactions)
 
 
 def rescore_silver(lake: Lake, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,3 +81,17 @@ def rescore_silver(lake: Lake, updates: DataFrame, rules: Rules = DEFAULT_RULES)
         forget_applied(lake)
         lake.rewrite(SILVER_TRANSACTIONS, rescored(outdated), outdated)
     return lake.read(SCORE_CHANGES, [run])
+
+
+def _retire_streamed(lake: Lake, backfilled: DataFrame) -> None:
+    """Remove the streamed Silver rows that a backfill has just stored anew."""
+    loads = [load for load in lake.loads(SILVER_TRANSACTIONS) if load.startswith(STREAM_LOAD_PREFIX)]
+    if not loads:
+        return
+    delivery = F.struct("batch_id", "transaction_id").alias("delivery")
+    streamed = lake.read_stored(SILVER_TRANSACTIONS, loads).select("*", delivery)
+    in_shared_batches = matching(backfilled, streamed, ["batch_id"])
+    replaced = measured(in_shared_batches.select(delivery).distinct())
+    if outdated := loads_of(lookup(streamed, replaced, ["delivery"], "left_semi")):
+        rest = lookup(streamed.where(F.col(LOAD).isin(outdated)), replaced, ["delivery"], "left_anti")
+        lake.rewrite(SILVER_TRANSACTIONS, rest, outdated)

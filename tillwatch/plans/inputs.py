@@ -4,10 +4,13 @@ Each dimension is built from just the part of Silver that it needs, and from as
 possible, so that only jobs which read a score pay for scoring.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillwatch.batch.ledger import applied_loads
 from tillwatch.operators import gold
 from tillwatch.operators.ingest import canonicalize, export_split
 from tillwatch.operators.merchants import enrich, latest_merchants
@@ -15,9 +18,12 @@ from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
 from tillwatch.operators.silver import bulk_silver
 from tillwatch.rules import Rules
 from tillwatch.schemas import RAW_EXPORT
-from tillwatch.sizing import measured
+from tillwatch.session import run_together
+from tillwatch.sizing import measured, spread
+from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.files import read_archived_csv
+from tillwatch.sources.lake import Lake
 
 # The jobs take ages on a fixed day, so that running one again gives the same age bands.
 JOB_RULES = Rules(age_as_of=date(2024, 2, 1))
@@ -44,9 +50,16 @@ def fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFr
     return gold.fact_transactions(silver(spark, data_dir, rules))
 
 
-def unscored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table's rows with their keys, amount and label, but without the detector's part."""
-    return gold.keyed_by(hash_card(bronze(spark, data_dir)), "transaction_id")
+def whole_fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """The fact table for jobs that compute all of its columns, and so gain from more tasks."""
+    data = Dataset(spark, data_dir)
+    silver = bulk_silver(spread(data.transactions()), data.merchant_updates(), rules)
+    return gold.fact_transactions(silver)
+
+
+def unscored_fact(spark: SparkSession, data_dir: str, stored: Column) -> DataFrame:
+    """The facts whose `stored` transaction meets a condition, without the detector's part."""
+    return gold.keyed_by(hash_card(Dataset(spark, data_dir).transactions(stored)), "transaction_id")
 
 
 def customers(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
@@ -70,6 +83,27 @@ def times(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.dim_time(bronze(spark, data_dir))
 
 
+def with_gold_tables(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, needed: Sequence[tables.Table]
+) -> Lake:
+    """The lake, after building from the history those `needed` Gold tables that it lacks."""
+    lake = Lake(spark, lake_dir)
+    models = {
+        tables.FACT_TRANSACTIONS.name: whole_fact,
+        tables.DIM_CUSTOMERS.name: customers,
+        tables.DIM_MERCHANTS.name: merchants,
+        tables.DIM_TIME.name: times,
+    }
+
+    def build(table: tables.Table) -> None:
+        lake.replace(table, models[table.name](spark, data_dir))
+
+    missing = [table for table in needed if not lake.loads(table)]
+    if missing and not applied_loads(lake):
+        run_together(spark, *(partial(build, table) for table in missing))
+    return lake
+
+
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of all CSV exports, each with its `file_path` and `split`."""
     raw = read_archived_csv(Dataset(spark, data_dir).export_files(), RAW_EXPORT)

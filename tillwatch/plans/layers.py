@@ -11,12 +11,10 @@ from tillwatch.batch.ledger import applied_loads, forget_applied
 from tillwatch.batch.silver import backfill_silver, rescore_silver
 from tillwatch.operators import gold as models
 from tillwatch.operators.ingest import decode_merchant_updates, decode_transactions
-from tillwatch.operators.silver import bulk_silver
 from tillwatch.plans import inputs, streams
-from tillwatch.plans.inputs import JOB_RULES
+from tillwatch.plans.inputs import JOB_RULES, with_gold_tables
 from tillwatch.rules import Rules
 from tillwatch.session import cached, run_together
-from tillwatch.sizing import spread
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.lake import Lake
@@ -90,9 +88,7 @@ def fact_transactions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Replace the Gold fact table of scored transactions."""
-    data = Dataset(spark, data_dir)
-    silver = bulk_silver(spread(data.transactions()), data.merchant_updates(), rules)
-    return _replaced(lake_dir, tables.FACT_TRANSACTIONS, models.fact_transactions(silver))
+    return _replaced(lake_dir, tables.FACT_TRANSACTIONS, inputs.whole_fact(spark, data_dir, rules))
 
 
 def dim_customers(
@@ -118,11 +114,7 @@ def refresh_gold(
     """Rebuild the staging view and star schema from stored Silver, test them and describe them."""
     lake = _backfilled(spark, data_dir, lake_dir, rules)
     gold.refresh_gold(lake)
-    run_together(
-        spark,
-        partial(gold.publish_gold, lake),
-        partial(gold.store_checks, lake, gold.read_gold(lake)),
-    )
+    run_together(spark, partial(gold.publish_gold, lake), partial(gold.store_checks, lake))
     return gold.describe_models(lake)
 
 
@@ -146,8 +138,7 @@ def fraud_alert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, above: int = 0
 ) -> DataFrame:
     """Measure labelled fraud and its amount in the fact table; alert if it exceeds `above`."""
-    lake = Lake(spark, lake_dir)
-    fact_transactions(spark, data_dir, lake.root)
+    lake = with_gold_tables(spark, data_dir, lake_dir, [tables.FACT_TRANSACTIONS])
     return gold.raise_alert(lake, above=above)
 
 

@@ -8,26 +8,18 @@ from tillwatch.operators import profiling, quality
 from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.privacy import hash_card
 from tillwatch.plans import inputs
-from tillwatch.session import cut_lineage
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.lake import Lake
 
 
 def run_gold_checks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run the ten declared tests on the Gold models of the history, and store the results."""
-    models = {
-        tables.FACT_TRANSACTIONS.name: inputs.unscored_fact(spark, data_dir),
-        tables.DIM_CUSTOMERS.name: cut_lineage(inputs.customers(spark, data_dir)),
-        tables.DIM_MERCHANTS.name: inputs.merchants(spark, data_dir),
-        tables.DIM_TIME.name: inputs.times(spark, data_dir),
-    }
-    return store_checks(Lake(spark, lake_dir), models)
+    """Run the ten declared tests on stored Gold, built first if absent, and store the results."""
+    return store_checks(inputs.with_gold_tables(spark, data_dir, lake_dir, tables.GOLD_TABLES))
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the facts without a customer or a merchant, once for each missing key."""
-    fact = inputs.unscored_fact(spark, data_dir)
+    fact = inputs.unscored_fact(spark, data_dir, F.isnull("cc_num") | F.isnull("merchant"))
     failing = quality.check_not_null(fact, "customer_id", "merchant_id")
     return failing.select("column_name", "transaction_id", "event_timestamp", "amt")
 
@@ -39,7 +31,7 @@ def check_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the facts with an amount below zero."""
-    failing = quality.check_non_negative(inputs.unscored_fact(spark, data_dir))
+    failing = quality.check_non_negative(inputs.unscored_fact(spark, data_dir, F.col("amt") < 0))
     return failing.select("transaction_id", "event_timestamp", "customer_id", "merchant_id", "amt")
 
 
@@ -48,13 +40,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     decoded = decode_transactions(data.transaction_topic().snapshot())
     arrived = hash_card(decoded.dropna(subset=["transaction_id"]))
-    known = hash_card(data.transactions())
+    history = data.transactions()
 
-    def orphans(key: str, column: str) -> DataFrame:
+    def orphans(key: str, column: str, known: DataFrame) -> DataFrame:
         missing = quality.check_relationships(arrived, column, known, column)
         return missing.select(F.lit(key).alias("column_name"), "*")
 
-    return orphans("customer_id", "cc_num_hash").union(orphans("merchant_id", "merchant"))
+    customers = orphans("customer_id", "cc_num_hash", hash_card(history.select("cc_num").distinct()))
+    return customers.union(orphans("merchant_id", "merchant", history))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

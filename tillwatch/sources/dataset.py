@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.numbers import finite_doubles
@@ -18,10 +18,14 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def transactions(self) -> DataFrame:
-        """Unmasked history with each row's arrival `batch_id`. NaN and infinity read as null."""
+    def transactions(self, stored: Column | None = None) -> DataFrame:
+        """Unmasked history with each row's arrival `batch_id`. NaN and infinity read as null.
+
+        A condition on the values as `stored` is applied before that, and so reaches the scan.
+        """
         history = self._read("card_transactions", record(TRANSACTION, batch_id=LONG))
-        return history.withColumns(finite_doubles(TRANSACTION))
+        chosen = history if stored is None else history.where(stored)
+        return chosen.withColumns(finite_doubles(TRANSACTION))
 
     def merchant_updates(self) -> DataFrame:
         """Every received version of every merchant's risk record."""

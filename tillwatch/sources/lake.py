@@ -3,6 +3,7 @@
 Every table is a plain Spark table partitioned by `load_id`, the name of the write that brought
 the rows. Writing a load again replaces just that partition, which makes retries harmless. Spark
 swaps the new files in after all are written, so a job that fails leaves the table as it was.
+Loads that are no longer needed are emptied only after that.
 """
 
 import re
@@ -26,6 +27,10 @@ STREAM_LOAD_PREFIX = "stream_"
 
 _WHOLE_TABLE_LOAD = "full"
 
+# Spark leaves this in the folder that it was asked to write, which is a load's only to empty it.
+_EMPTIED_MARKER = "_SUCCESS"
+_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # Beyond this many loads, rows are gathered by load first, or each task would add a file to each.
 _LOADS_WITHOUT_SHUFFLE = 8
 
@@ -78,9 +83,14 @@ class Lake:
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that the table holds."""
-        prefix = f"{LOAD}="
-        names = self._folder(table).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        folder, prefix = self._folder(table), f"{LOAD}="
+        names = set(folder.names()) - {name for name, _ in folder.find(_EMPTIED_MARKER)}
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def versions(self, table: Table) -> dict[str, str]:
+        """For each load, a text that changes whenever the load is written again."""
+        files = {load: self._folder(table, load).any_entry() for load in self.loads(table)}
+        return {load: file.path.rpartition("/")[2] for load, file in files.items() if file}
 
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of some loads. A table that was never written is empty."""
@@ -114,13 +124,12 @@ class Lake:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table.
 
-        A table that was last written this way stays readable meanwhile; any other is emptied first.
+        Rows that have a `load_id` go to that load. Nothing old is touched until all are written.
         """
-        if self.loads(table) in ([], [_WHOLE_TABLE_LOAD]):
-            self.append(table, rows, _WHOLE_TABLE_LOAD)
-        else:
-            self._write(table, rows.withColumn(LOAD, F.lit(_WHOLE_TABLE_LOAD)), "static")
-            self._sync_catalog(table)
+        if LOAD not in rows.columns:
+            rows = rows.withColumn(LOAD, F.lit(_WHOLE_TABLE_LOAD))
+        self._swap_in(table, rows, self.loads(table))
+        self._sync_catalog(table)
 
     def save(self, area: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result that needs no declared table, and return it as stored."""
@@ -161,18 +170,19 @@ class Lake:
     def _swap_in(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
         """Spark replaces only the loads that get rows, so one that kept a file is emptied after."""
         old_files = {load: self._folder(table, load).any_entry() for load in loads}
-        self._write(table, rows, "dynamic")
+        self._write(table, rows)
         for load, old_file in old_files.items():
             if old_file and old_file.exists():
                 nothing = literal_table(self.spark, table.stored_schema, [])
-                nothing.write.save(self._folder(table, load).path, self.file_format, "overwrite")
+                path = self._folder(table, load).path
+                nothing.write.save(path, self.file_format, "overwrite", **_LEAVE_MARKER)
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: str) -> None:
+    def _write(self, table: Table, rows: DataFrame) -> None:
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"Rows for {table.layer}.{table.name} lack {sorted(missing)}")
         stored = rows.to(record(table.stored_schema, **{LOAD: TEXT}))
-        writer = stored.write.partitionBy(LOAD).option("partitionOverwriteMode", overwrite)
+        writer = stored.write.partitionBy(LOAD).option("partitionOverwriteMode", "dynamic")
         writer.save(self._folder(table).path, self.file_format, "overwrite")
 
     def _sync_catalog(self, table: Table, load: str | None = None) -> None:
