@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HISTORY, assert_same_table, frame, run_sql, transaction, values
-from tillwatch import Dataset, Lake
+from tillwatch import Dataset, Lake, cli
 from tillwatch.batch import gold
 from tillwatch.batch.bronze import FINAL_TRANSACTIONS, merge_deliveries
 from tillwatch.batch.silver import backfill_silver, rescore_silver
 from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.privacy import masked_for_sharing
 from tillwatch.operators.quality import Check, run_checks
-from tillwatch.plans import layers_sql
+from tillwatch.plans import layers, layers_sql, quality, streams
 from tillwatch.plans.cards import salted_masked_export
 from tillwatch.plans.inputs import JOB_RULES
 from tillwatch.schemas import DIM_CUSTOMER, DIM_MERCHANT, DIM_TIME, FACT_TRANSACTION
@@ -54,12 +54,34 @@ def test_backfilling_a_batch_again_replaces_its_rows(strained_spark, awkward_dat
     assert_silver_is_current(lake, awkward_data)
 
 
-def test_a_backfill_leaves_streamed_rows_of_the_same_batch_number(lake, awkward_data):
-    backfill(lake, awkward_data, "batch_id = 3")
-    rows = lake.read(SILVER_TRANSACTIONS).count()
-    lake.append(SILVER_TRANSACTIONS, lake.read_stored(SILVER_TRANSACTIONS), "stream_3")
-    backfill(lake, awkward_data, "batch_id = 3")
-    assert lake.read(SILVER_TRANSACTIONS).count() == 2 * rows
+def test_a_backfill_replaces_the_streamed_rows_that_it_covers_and_no_others(lake, awkward_data):
+    data = Dataset(lake.spark, awkward_data)
+    streamed = streams.stream_silver(lake.spark, awkward_data, lake.root).count()
+    arrived = decode_transactions(data.transaction_topic().snapshot())
+    backfill_silver(lake, arrived.where("batch_id < 65"), data.merchant_updates())
+    assert_same_table(lake.read_stored(SILVER_TRANSACTIONS).select("msg_offset"), arrived.select("msg_offset"))
+
+    stranger = frame(lake.spark, HISTORY, [transaction(transaction_id="other", batch_id=66)])
+    backfill_silver(lake, stranger, data.merchant_updates())
+    assert lake.read(SILVER_TRANSACTIONS).count() == streamed + 1
+
+
+def test_the_alert_and_the_checks_read_gold_as_it_is_stored(lake, awkward_data, capsys):
+    job_arguments = lake.spark, awkward_data, lake.root
+    layers.refresh_gold_incremental(*job_arguments)
+    orphan = frame(lake.spark, FACT_TRANSACTION, [{"transaction_id": "t", "customer_id": "lost"}])
+    lake.append(FACT_TRANSACTIONS, orphan, "planted")
+    fact = lake.read(FACT_TRANSACTIONS)
+    frauds = fact.where("is_fraud = 1").count()
+    assert frauds > run_sql(awkward_data, layers_sql.FRAUD_ALERT)["high_risk_count"][0].as_py()
+
+    assert values(layers.fraud_alert(*job_arguments), "high_risk_count") == [frauds]
+    results = quality.run_gold_checks(*job_arguments).where("check_type = 'relationships'")
+    assert dict(values(results, "column_name", "failures")) == {"customer_id": 1, "merchant_id": 0}
+    assert cli.main(["check", f"--lake={lake.root}"], lake.spark) == cli.CHECKS_FAILED
+    assert cli.main(["alert", f"--lake={lake.root}"], lake.spark) == 0
+    assert f" {frauds}|" in capsys.readouterr().out
+    assert sorted(lake.read(FACT_TRANSACTIONS).inputFiles()) == sorted(fact.inputFiles())
 
 
 def test_rescoring_corrects_silver_once_and_gold_follows(strained_spark, awkward_data):

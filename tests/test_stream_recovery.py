@@ -21,12 +21,13 @@ from tests.support import (
     write_dataset,
 )
 from tests.test_jobs_match_sql import EXPECTED
-from tillwatch import Lake
+from tillwatch import Lake, sizing
+from tillwatch.batch import gold
 from tillwatch.plans import intake, streams, streams_sql
 from tillwatch.schemas import MESSAGE
 from tillwatch.session import COALESCE_CACHED_SETTING
 from tillwatch.sources.dataset import StreamedDataset
-from tillwatch.sources.tables import BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS
+from tillwatch.sources.tables import BRONZE_TRANSACTIONS, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
 from tillwatch.streaming import ingestion, monitors
 from tillwatch.streaming.intake import stream_feed_gate
 from tillwatch.streaming.runner import await_streams
@@ -51,11 +52,10 @@ ARRIVING = {
 }
 
 
-def delivery(rows, number):
-    """One of the deliveries of a table. Arrival batches stay whole and in order."""
-    column = "batch_id" if "batch_id" in rows[0] else "file_path"
-    order = sorted({row[column] for row in rows})
-    return [row for row in rows if order.index(row[column]) * DELIVERIES // len(order) == number]
+def delivery(rows, number, in_order):
+    """One of the deliveries of a table. Cuts fall inside batches, which may come in any order."""
+    rows = sorted(rows, key=lambda row: row.get("batch_id", 0)) if in_order else rows
+    return rows[len(rows) * number // DELIVERIES : len(rows) * (number + 1) // DELIVERIES]
 
 
 def lose_last_commits(lake_dir):
@@ -69,14 +69,16 @@ def lose_last_commits(lake_dir):
 @pytest.fixture(scope="module")
 def results(request, tmp_path_factory):
     def arguments(job, session):
-        return job, request.getfixturevalue(session), tmp_path_factory.mktemp("recovery")
+        folder = tmp_path_factory.mktemp("recovery")
+        return job, request.getfixturevalue(session), folder, session == "spark"
 
-    def run(job, session, folder):
+    def run(job, session, folder, in_order):
         tables = awkward_tables()
         arriving = {name: tables.pop(name) for name in ARRIVING[job]}
         data = write_dataset(folder / "data", **tables)
         for number in range(DELIVERIES):
-            write_dataset(data, **{name: delivery(rows, number) for name, rows in arriving.items()})
+            parts = {name: delivery(rows, number, in_order) for name, rows in arriving.items()}
+            write_dataset(data, **parts)
             lose_last_commits(folder)
             result = job(session, data, str(folder))
         return result.toArrow()
@@ -102,6 +104,47 @@ def test_restarted_streams_record_true_metrics_and_add_nothing_when_idle(lake, a
     assert_same_table(lake.read(ingestion.BATCH_METRICS), expected)
 
 
+def test_a_batch_in_two_files_is_counted_whole_in_silver_its_metrics_and_gold(lake, tmp_path):
+    for first_offset in (0, 2):
+        half = messages([transaction(amt=300.0)] * 2, batch_id=7, first_offset=first_offset)
+        silver = streams.stream_silver(lake.spark, write_dataset(tmp_path, txn_messages=half), lake.root)
+        gold.update_gold(lake)
+    assert values(silver, "txn_count_in_batch", "fraud_flag") == [(4, True)] * 4
+    assert values(ingestion.read_batch_metrics(lake)) == [("silver_transactions", 7, 4, 4)]
+    assert values(lake.read(FACT_TRANSACTIONS), "fraud_flag") == [True] * 4
+
+
+def test_a_backlog_is_worked_off_in_bounded_triggers(spark, tmp_path):
+    for offset in range(3):
+        data = write_dataset(tmp_path, txn_messages=messages([transaction()], first_offset=offset))
+    lake = Lake(session_with(spark, {sizing.BYTES_PER_TRIGGER.setting: "1"}))
+    silver = streams.stream_silver(lake.spark, data, lake.root)
+    assert values(silver, "txn_count_in_batch") == [3, 3, 3]
+    assert len(lake.loads(SILVER_TRANSACTIONS)) == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "arrival"),
+    [
+        (streams.stream_spend_spikes, {"card_transactions": [transaction(cc_num="0", batch_id=2)]}),
+        (
+            streams.stream_merchant_upsert,
+            {"merchant_messages": messages([merchant_record(merchant="0", last_updated="2025")])},
+        ),
+    ],
+    ids=["spend_spikes", "merchant_upsert"],
+)
+def test_a_trigger_of_one_row_leaves_most_state_files_alone(lake, tmp_path, job, arrival):
+    sales = [transaction(cc_num=str(number)) for number in range(200)]
+    records = [merchant_record(merchant=str(number)) for number in range(200)]
+    files = []
+    for tables in ({"card_transactions": sales, "merchant_updates": records}, arrival):
+        job(lake.spark, write_dataset(tmp_path, **tables), lake.root)
+        files.append(set(Path(lake.root.removeprefix("file:")).rglob("*.parquet")))
+    assert files[0] != files[1]
+    assert len(files[0] & files[1]) > 0.9 * len(files[0])
+
+
 def test_live_streams_catch_up_with_both_topics(spark, awkward_data):
     metrics = streams.run_streams_live(spark, awkward_data)
     transactions = len(read_table(awkward_data, "txn_messages"))

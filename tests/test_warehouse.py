@@ -1,4 +1,4 @@
-"""Gold is copied to a warehouse and reports are drawn from it, through a stand-in connector."""
+"""The layers are written to a warehouse and reports are drawn from it, through a stand-in connector."""
 
 from pathlib import Path
 from uuid import uuid4
@@ -14,10 +14,11 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.support import assert_same_table, run_sql
-from tillwatch import Warehouse, cli
+from tests.support import assert_same_table, messages, run_sql, transaction, values, write_dataset
+from tests.test_stream_recovery import lose_last_commits
+from tillwatch import Lake, Warehouse, cli
 from tillwatch.plans import layers, reports_sql
-from tillwatch.sources.tables import GOLD_TABLES
+from tillwatch.sources.tables import GOLD_TABLES, INGEST_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def connector(spark):
             return Table(self.options)
 
         def writer(self, schema, overwrite):
-            assert overwrite
+            assert overwrite == self.options["dbtable"].startswith("gold.")
             return Table(self.options)
 
     spark.dataSource.register(StandIn)
@@ -70,6 +71,28 @@ def test_gold_makes_the_round_trip_and_feeds_reports(
     assert_same_table(spark.read.parquet(output), run_sql(awkward_data, reports_sql.DAILY_TREND))
 
 
+def test_streamed_layers_arrive_once_despite_retries_and_corrections(spark, connector, tmp_path):
+    description, lake = tmp_path / "warehouse.toml", Lake(spark, str(tmp_path / "mirrored"))
+    description.write_text(
+        f"connector = '{connector}'\n[options]\nurl = '{tmp_path}/tables'\n"
+        f"[tables.'bronze.transactions']\nurl = '{tmp_path}/unmasked'"
+    )
+    topics = [f"--transactions={tmp_path}/txn_messages.parquet"]
+    topics += [f"--merchants={tmp_path}/merchant_messages.parquet"]
+    for first in (0, 2):
+        sales = messages([transaction(amt=300.0)] * 2, first_offset=first)
+        write_dataset(tmp_path, txn_messages=sales, merchant_messages=messages([[{}, {}]], 1, first))
+        lose_last_commits(tmp_path / "mirrored")
+        cli.main(["stream", f"--lake={lake.root}", *topics, f"--warehouse={description}"], spark)
+
+    for table in INGEST_TABLES:
+        assert_same_table(Warehouse.from_toml(spark, description).read(table), lake.read(table))
+    assert (tmp_path / "unmasked" / "bronze.transactions").exists()
+    output = str(tmp_path / "rate")
+    cli.main(["report", "flag_rate", f"--warehouse={description}", f"--output={output}"], spark)
+    assert values(spark.read.parquet(output)) == [100]
+
+
 def test_options_are_not_printed(spark):
     # The password is made up for the test.
     assert "swordfish" not in repr(Warehouse(spark, options={"password": "swordfish"}))

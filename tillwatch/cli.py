@@ -40,6 +40,8 @@ _OPTIONS = {
     "rules": {"type": Rules.from_toml, "help": "TOML file with thresholds and weights"},
     "warehouse": {"help": "TOML file with the connector and options of an outside warehouse"},
     "every": {"help": "keep running at this interval, such as '10 seconds'"},
+    "alert-on": {"default": LABELLED_FRAUD, "help": "SQL condition on the fact table"},
+    "alert-above": {"type": int, "default": 0, "help": "alert when more facts than this meet it"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "show": {"type": int, "default": 30, "help": "number of rows to show"},
 }
@@ -95,7 +97,8 @@ def _gate(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Stream both topics into Bronze, and masked and scored transactions into Silver."""
     topics = open_topic(spark, args.transactions), open_topic(spark, args.merchants)
-    run_streams(Lake(spark, args.lake), *topics, args.rules or DEFAULT_RULES, args.every)
+    warehouse = Warehouse.from_toml(spark, args.warehouse) if args.warehouse else None
+    run_streams(Lake(spark, args.lake), *topics, args.rules or DEFAULT_RULES, args.every, warehouse)
 
 
 def _rescore(spark: SparkSession, args: Namespace) -> None:
@@ -113,10 +116,18 @@ def _gold(spark: SparkSession, args: Namespace) -> int:
         warehouse = Warehouse.from_toml(spark, args.warehouse)
         for table in GOLD_TABLES:
             warehouse.write(table, lake.read(table), mode="overwrite")
-    results = lake.read(gold.CHECK_RESULTS, [run])
-    results.show(truncate=False)
     lake.read(gold.ALERTS, [run]).show()
-    return 0 if results.where("should_error").isEmpty() else CHECKS_FAILED
+    return _judge(lake.read(gold.CHECK_RESULTS, [run]))
+
+
+def _check(spark: SparkSession, args: Namespace) -> int:
+    """Run the data tests on Gold as it is stored. Exits with 3 if a test fails."""
+    return _judge(gold.store_checks(Lake(spark, args.lake)))
+
+
+def _alert(spark: SparkSession, args: Namespace) -> None:
+    """Measure the exposure in Gold as it is stored, and raise the alert."""
+    gold.raise_alert(Lake(spark, args.lake), predicate=args.alert_on, above=args.alert_above).show()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -172,16 +183,17 @@ def _parser() -> ArgumentParser:
     add = command("gate", _gate, "lake", "topic", "every")
     add("--dropzone", required=True, help="folder in which merchant files appear")
 
-    add = command("stream", _stream, "lake", "rules", "every")
+    add = command("stream", _stream, "lake", "rules", "every", "warehouse")
     add("--transactions", required=True, help=_TOPIC_HELP)
     add("--merchants", required=True, help=_TOPIC_HELP)
 
     command("rescore", _rescore, "lake", "rules", "output", "show")
 
-    add = command("gold", _gold, "lake", "warehouse")
+    add = command("gold", _gold, "lake", "warehouse", "alert-on", "alert-above")
     add("--incremental", action="store_true", help="apply only new Silver rows where possible")
-    add("--alert-on", default=LABELLED_FRAUD, help="SQL condition on the fact table")
-    add("--alert-above", type=int, default=0, help="alert when more facts than this meet it")
+
+    command("check", _check, "lake")
+    command("alert", _alert, "lake", "alert-on", "alert-above")
 
     add = command("report", _report, "warehouse", "output", "show")
     add("--lake", help=_OPTIONS["lake"]["help"])
@@ -199,6 +211,11 @@ def _read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return canonicalize(read_csv(spark, folder, RAW_EXPORT)).drop("file_path")
 
 
+def _judge(results: DataFrame) -> int:
+    results.show(truncate=False)
+    return 0 if results.where("should_error").isEmpty() else CHECKS_FAILED
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

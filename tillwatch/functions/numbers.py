@@ -1,6 +1,8 @@
 """Arithmetic whose result does not depend on how rows are ordered or partitioned."""
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,24 +21,70 @@ def finite_doubles(schema: StructType) -> dict[str, Column]:
     return {field.name: finite(F.col(field.name)) for field in schema if field.dataType == DOUBLE}
 
 
-def money(amount: Column | str = "amt") -> Column:
-    """An amount as an exact decimal. From 1e20 on it is no sum of money and counts as missing."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(MONEY)
-
-
 def or_zero(value: Column) -> Column:
     """`value`, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 
-def total_amount(amount: Column | str = "amt") -> Column:
-    """Aggregate: the exact sum of amounts as a double, 0 if there is nothing to sum."""
-    return or_zero(F.sum(money(amount)).cast("double"))
+@dataclass(frozen=True)
+class Money:
+    """An amount as an `exact` decimal, and the `rest` that a decimal cannot hold as a double.
+
+    The rest is 0 unless the amount is 1e20 or more or has more than six places. So sums of usual
+    amounts are exact in any order, and no finite amount is lost.
+    """
+
+    exact: Column
+    rest: Column
+
+    @classmethod
+    def of(cls, amount: Column | str = "amt") -> "Money":
+        amount = F.col(amount) if isinstance(amount, str) else amount
+        exact = amount.try_cast(MONEY)
+        nothing = F.when(amount.isNotNull(), 0)
+        return cls(F.coalesce(exact, nothing), amount - or_zero(exact.cast("double")))
+
+    @classmethod
+    def named(cls, name: str = "amount") -> "Money":
+        """The amount that `columns` has put into a row."""
+        return cls(F.col(name), F.col(f"{name}_rest"))
+
+    def columns(self, name: str = "amount") -> list[Column]:
+        return [self.exact.alias(name), self.rest.alias(f"{name}_rest")]
 
+    def map(self, linear: Callable[[Column], Column]) -> "Money":
+        """Apply a sum, a multiple or another linear function to both parts."""
+        return Money(linear(self.exact), linear(self.rest))
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """A decimal total over a count, to enough places that equal means compare equal."""
-    return F.try_divide(total.try_cast("decimal(38,16)"), count)
+    def __add__(self, other: "Money") -> "Money":
+        return Money(self.exact + other.exact, self.rest + other.rest)
+
+    def __mul__(self, factor: Column | int) -> "Money":
+        return self.map(lambda part: part * factor)
+
+    def total(self) -> "Money":
+        """Aggregate: the sum, 0 if there is nothing to sum."""
+        return self.map(lambda part: or_zero(F.sum(part)))
+
+    def mean(self) -> "Money":
+        """Aggregate: the mean, to enough places that equal means compare equal."""
+        total, count = self.map(F.sum), F.count(self.rest)
+        precise = total.exact.try_cast("decimal(38,16)")
+        rest = F.when(precise.isNull(), total.as_double()).otherwise(total.rest)
+        return Money(or_zero(precise), rest).map(lambda part: F.try_divide(part, count))
+
+    def as_double(self) -> Column:
+        return self.exact.cast("double") + self.rest
+
+    def in_cents(self) -> Column:
+        """As a double, rounded half up to two places."""
+        rounded = F.round(self.exact, 2).cast("double")
+        return F.when(self.rest == 0, rounded).otherwise(F.round(self.as_double(), 2))
+
+
+def total_amount(amount: Column | str = "amt") -> Column:
+    """Aggregate: the exact sum of amounts as a double, 0 if there is nothing to sum."""
+    return Money.of(amount).total().as_double()
 
 
 def percent(part: Column, whole: Column) -> Column:

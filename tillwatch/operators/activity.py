@@ -1,17 +1,19 @@
 """Signals from a card's activity in event time and space, beyond those of the detector."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import distance_from_home_km, great_circle_km, on_globe
-from tillwatch.functions.numbers import as_flag, money, or_zero
+from tillwatch.functions.numbers import Money, as_flag, or_zero
 from tillwatch.functions.personal import card_digest, card_hash, digest_as_hash
 from tillwatch.functions.rows import computed_once
 from tillwatch.functions.times import DAY, HOUR, QUARTER_HOUR, event_time
 from tillwatch.operators.joins import as_of_join
 from tillwatch.operators.timelines import add_range_totals
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import BEFORE_EVERY_BATCH, BYTES, LONG, MONEY_TOTAL, record
+from tillwatch.schemas import AMOUNT, BEFORE_EVERY_BATCH, BYTES, LONG, record
 
 TRAILING_SECONDS = {"1h": HOUR, "24h": DAY}
 
@@ -19,12 +21,10 @@ TRAILING_SECONDS = {"1h": HOUR, "24h": DAY}
 SLOT_SECONDS = QUARTER_HOUR
 WINDOW_SECONDS = HOUR
 
-# A stretch of one card's activity, be it a slot or a burst. `card` is the card's digest.
-ACTIVITY_SPAN = record(
-    card=BYTES, first_second=LONG, last_second=LONG, txn_count=LONG, amount=MONEY_TOTAL
-)
+TOTALS = record(record(txn_count=LONG), AMOUNT)
 
-_SUMMANDS = ("txn_count", "amount")
+# A stretch of one card's activity, be it a slot or a burst. `card` is the card's digest.
+ACTIVITY_SPAN = record(record(card=BYTES, first_second=LONG, last_second=LONG), TOTALS)
 
 
 def distance_signal(transactions: DataFrame, far_km: float = 100.0) -> DataFrame:
@@ -43,23 +43,28 @@ def impossible_travel(
 ) -> DataFrame:
     """The purchases that a card cannot have reached from its previous one, a sign of a copy.
 
-    The previous purchase is the latest with a place in an earlier second; of several in that
-    second, the one furthest north, then east. Hops up to `min_km` are put down to imprecise places.
+    A card's purchases with a place are ordered by time and, within a second, from south to north
+    and west to east. A hop within one second has infinite speed. Hops up to `min_km` are put down
+    to imprecise places.
     """
     place = ["merch_lat", "merch_long"]
     events = _timed_events(transactions).where(on_globe(*map(F.col, place)))
-    events = events.select("transaction_id", "cc_num", "second", *place)
+    events = events.select("transaction_id", "cc_num", "second", *place).distinct()
     departures = events.select(
         "cc_num", (F.col("second") + 1).alias("second"), F.struct("second", *place).alias("last")
     )
+    in_second = Window.partitionBy("cc_num", "second").orderBy(*place, "transaction_id")
+    previous = F.coalesce(F.lag(F.struct("second", *place)).over(in_second), "last")
+    arrivals = as_of_join(events, departures, "cc_num", "second", "last", block_size=DAY)
     distance = great_circle_km(*(F.col("last")[name] for name in place), *map(F.col, place))
-    hops = as_of_join(events, departures, "cc_num", "second", "last", block_size=DAY).select(
+    speed = F.try_divide(distance * HOUR, F.col("second") - F.col("last.second"))
+    hops = arrivals.withColumn("last", previous).select(
         "transaction_id",
         card_hash().alias("cc_num_hash"),
         F.timestamp_seconds("last.second").alias("previous_time"),
         F.timestamp_seconds("second").alias("event_time"),
         distance.alias("distance_km"),
-        (distance * HOUR / (F.col("second") - F.col("last.second"))).alias("speed_kmh"),
+        F.coalesce(speed, F.lit(math.inf)).alias("speed_kmh"),
     )
     return hops.where((F.col("distance_km") > min_km) & (F.col("speed_kmh") > max_kmh))
 
@@ -68,26 +73,35 @@ def rolling_velocity(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     """For each transaction, its card's count and spend in the trailing hour and day.
 
     A trailing total is the difference of two running totals, which takes linear time where a
-    sliding frame would add up every window afresh.
+    sliding frame would add up every window afresh. Amounts too large for a decimal would drown
+    each other in a running total; these few are listed instead.
     """
+    is_huge = F.abs("amount_rest") >= 1
 
     def trailing_totals(ordered: WindowSpec) -> dict[str, Column]:
-        def trailing(column: str, seconds: int) -> Column:
-            return _total_up_to(column, ordered, 0) - _total_up_to(column, ordered, -seconds)
+        def trailing(value: Column | str, seconds: int) -> Column:
+            return _total_up_to(value, ordered, 0) - _total_up_to(value, ordered, -seconds)
+
+        def trailing_rest(seconds: int) -> Column:
+            huge = F.collect_list(F.when(is_huge, F.struct("second", "amount_rest"))).over(ordered)
+            recent = F.filter(huge, lambda each: each["second"] > F.col("second") - seconds)
+            tiny = trailing(F.when(~is_huge, F.col("amount_rest")), seconds)
+            return F.aggregate(recent, tiny, lambda total, each: total + each["amount_rest"])
 
         totals = {}
         for name, seconds in TRAILING_SECONDS.items():
+            spent = Money(trailing("amount", seconds), trailing_rest(seconds))
             totals[f"txn_count_{name}"] = trailing("txn_count", seconds)
-            totals[f"amount_{name}"] = trailing("amount", seconds).cast("double")
+            totals[f"amount_{name}"] = spent.as_double()
         return totals
 
-    events = _timed_events(transactions).select("transaction_id", "cc_num", "second", *_summands())
+    events = _timed_events(transactions).select("transaction_id", "cc_num", "second", *summands())
     reach = max(TRAILING_SECONDS.values())
-    return add_range_totals(events, "cc_num", "second", _SUMMANDS, trailing_totals, reach).select(
+    return add_range_totals(events, "cc_num", "second", TOTALS.names, trailing_totals, reach).select(
         "transaction_id",
         card_hash().alias("cc_num_hash"),
         F.timestamp_seconds("second").alias("event_time"),
-        *(f"{total}_{name}" for name in TRAILING_SECONDS for total in _SUMMANDS),
+        *(f"{total}_{name}" for name in TRAILING_SECONDS for total in ("txn_count", "amount")),
         as_flag(F.col("txn_count_1h") >= rules.high_velocity_from).alias("high_velocity_flag"),
     )
 
@@ -104,7 +118,7 @@ def card_slots(transactions: DataFrame) -> DataFrame:
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),
             F.count("*").alias("txn_count"),
-            or_zero(F.sum(money())).alias("amount"),
+            *Money.of().total().columns(),
         )
         .withColumn("card", card_digest())
         .select(*ACTIVITY_SPAN.names)
@@ -124,14 +138,14 @@ def busy_windows(fresh: DataFrame, earlier: DataFrame, min_rows: int) -> DataFra
         slots.repartition("card")
         .withColumn("start", F.explode(starts))
         .groupBy("card", "start")
-        .agg(*_span_totals(), F.bool_or("fresh").alias("fresh"))
+        .agg(*summed_totals(), F.bool_or("fresh").alias("fresh"))
         .where(F.col("fresh") & (F.col("txn_count") >= min_rows))
         .select(
             digest_as_hash().alias("cc_num_hash"),
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("window_end"),
             "txn_count",
-            F.col("amount").cast("double").alias("total_amount"),
+            Money.named().as_double().alias("total_amount"),
         )
     )
 
@@ -147,7 +161,7 @@ def merge_bursts(spans: DataFrame) -> DataFrame:
         .agg(
             F.min("first_second").alias("first_second"),
             F.max("last_second").alias("last_second"),
-            *_span_totals(),
+            *summed_totals(),
         )
         .drop("burst")
     )
@@ -164,44 +178,37 @@ def spend_spikes(
 ) -> DataFrame:
     """The `purchases` above `factor` times the mean of their card's earlier batches.
 
-    `history` has each card's `prior_count` and `prior_amount` from before all of these batches.
-    It joins the card's running totals as their first row.
+    `history` has rows of `card` and `TOTALS` that add up to what came before all of these batches.
+    They join the card's running totals as their first rows.
     """
-    opening_rows = history.select(
-        "card",
-        F.lit(BEFORE_EVERY_BATCH).alias("batch_id"),
-        F.col("prior_count").alias("txn_count"),
-        F.col("prior_amount").alias("amount"),
-    )
-    timeline = bought.select("*", *_summands()).unionByName(opening_rows, allowMissingColumns=True)
+    opening_rows = history.withColumn("batch_id", F.lit(BEFORE_EVERY_BATCH))
+    timeline = bought.select("*", *summands()).unionByName(opening_rows, allowMissingColumns=True)
 
     def earlier_totals(ordered: WindowSpec) -> dict[str, Column]:
-        return {
-            "prior_count": _total_up_to("txn_count", ordered, -1),
-            "prior_amount": _total_up_to("amount", ordered, -1),
-        }
+        return {f"prior_{name}": _total_up_to(name, ordered, -1) for name in TOTALS.names}
 
-    count, amount = F.col("prior_count"), F.col("prior_amount")
+    count, prior = F.col("prior_txn_count"), Money.named("prior_amount")
+    excess = Money.named() * count + prior * -factor
     return (
-        add_range_totals(timeline, "card", "batch_id", _SUMMANDS, earlier_totals)
-        .where((count >= min_history) & (F.col("amount") * count > amount * factor))
-        .select(*bought.columns, count, (amount.cast("double") / count).alias("prior_mean"))
-        .withColumn("cc_num_hash", digest_as_hash())
-        .drop("card")
+        add_range_totals(timeline, "card", "batch_id", TOTALS.names, earlier_totals)
+        .where((count >= min_history) & (excess.as_double() > 0))
+        .withColumns({"prior_count": count, "prior_mean": prior.as_double() / count})
+        .select(*bought.columns, "prior_count", "prior_mean")
     )
 
 
-def _summands() -> list[Column]:
-    """What one transaction adds to a card's totals."""
-    return [F.lit(1).cast("long").alias("txn_count"), money().alias("amount")]
+def summands(sign: int = 1) -> list[Column]:
+    """What one transaction adds to `TOTALS`, or with a `sign` of -1 takes from them."""
+    return [F.lit(sign).cast("long").alias("txn_count"), *Money.of(F.col("amt") * sign).columns()]
 
 
-def _total_up_to(column: str, ordered: WindowSpec, offset: int) -> Column:
-    return or_zero(F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, offset)))
+def summed_totals() -> list[Column]:
+    """Aggregates that add up rows of `TOTALS`."""
+    return [or_zero(F.sum(name)).alias(name) for name in TOTALS.names]
 
 
-def _span_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _SUMMANDS]
+def _total_up_to(value: Column | str, ordered: WindowSpec, offset: int) -> Column:
+    return or_zero(F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, offset)))
 
 
 def _timed_events(transactions: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import exact_mean, money
+from tillwatch.functions.numbers import Money
+from tillwatch.schemas import AMOUNT
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,9 @@ def top_by_mean_amount(
     rows: DataFrame, dimensions: Sequence[Dimension] = ALL_DIMENSIONS
 ) -> DataFrame:
     """The values of each dimension with the highest mean amount."""
-    mean = exact_mean(F.sum("amt"), F.count("amt")).cast("double")
-    amounts = rows.withColumn("amt", money())
-    return _ranking(amounts, dimensions, "mean_amount", mean, inputs=["amt"])
+    amounts = rows.select(*(dimension.column for dimension in dimensions), *Money.of().columns())
+    mean = Money.named().mean().as_double()
+    return _ranking(amounts, dimensions, "mean_amount", mean, inputs=AMOUNT.names)
 
 
 def _ranking(

@@ -6,7 +6,7 @@ Time attributes follow from the fact's own timestamp, so they are derived instea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money, or_zero, total_amount
+from tillwatch.functions.numbers import Money, total_amount
 from tillwatch.operators.gold import add_time_attributes
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import add_trailing_days
@@ -57,7 +57,7 @@ def star_totals(fact: DataFrame, customers: DataFrame, merchants: DataFrame) ->
     per_customer = (
         lookup(fact, statuses, ["merchant_id"])
         .groupBy("customer_id", "compliance_status")
-        .agg(*_counts(), F.sum(money()).alias("amount"))
+        .agg(*_counts(), *Money.of().total().columns())
     )
     axes = ["state", "age_group", "compliance_status"]
     txn_count, *fraud_counts = (F.sum(name).alias(name) for name in _COUNTS)
@@ -69,7 +69,7 @@ def star_totals(fact: DataFrame, customers: DataFrame, merchants: DataFrame) ->
             txn_count,
             F.count_distinct("customer_id").alias("customer_count"),
             *fraud_counts,
-            or_zero(F.sum("amount").cast("double")).alias("total_amount"),
+            Money.named().total().as_double().alias("total_amount"),
         )
     )
     return totals.select("total_level", *totals.drop("total_level").columns)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money, or_zero, percent, total_amount
+from tillwatch.functions.numbers import Money, percent, total_amount
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import LONG, MONEY_TOTAL
+from tillwatch.schemas import AMOUNT, LONG
 
 # The cells of the confusion matrix, as (flagged, label).
 CELLS = {
@@ -78,16 +78,16 @@ def threshold_cost_curve(
     The rows are read once and reduced to totals per score and label. Four signals give at most
     16 scores, so these totals fit in one small array, from which every threshold is worked out.
     """
-    fraud_loss = F.when((F.col("is_fraud") == 1) & (F.col("amt") > 0), money())
+    fraud_loss = Money.of(F.when((F.col("is_fraud") == 1) & (F.col("amt") > 0), F.col("amt")))
     totals = (
         scored.where(F.col("is_fraud").isin(0, 1))
         .groupBy(F.col("risk_score_computed").alias("score"), "is_fraud")
-        .agg(F.count("*").alias("rows"), or_zero(F.sum(fraud_loss)).alias("loss"))
-        .agg(F.collect_list(F.struct("score", "is_fraud", "rows", "loss")).alias("totals"))
+        .agg(F.count("*").alias("rows"), *fraud_loss.total().columns())
+        .agg(F.collect_list(F.struct("score", "is_fraud", "rows", *AMOUNT.names)).alias("totals"))
     )
 
     def cell_sum(threshold: Column, measure: str, flagged: bool, fraud: int) -> Column:
-        kind = MONEY_TOTAL if measure == "loss" else LONG
+        kind = AMOUNT[measure].dataType if measure in AMOUNT.names else LONG
         in_cell = F.filter(
             "totals", lambda t: ((t["score"] >= threshold) == flagged) & (t["is_fraud"] == fraud)
         )
@@ -95,21 +95,21 @@ def threshold_cost_curve(
 
     def outcome(threshold: Column) -> Column:
         cells = {name: cell_sum(threshold, "rows", *cell) for name, cell in CELLS.items()}
-        missed = cell_sum(threshold, "loss", *CELLS["false_negatives"])
+        missed = Money(*(cell_sum(threshold, n, *CELLS["false_negatives"]) for n in AMOUNT.names))
         reviews = cells["true_positives"] + cells["false_positives"]
         return F.struct(
-            (missed + money(reviews * review_cost)).alias("cost"),
+            (missed + Money.of(reviews * review_cost)).as_double().alias("cost"),
             threshold.alias("threshold"),
             *(cell.alias(name) for name, cell in cells.items()),
-            missed.alias("missed"),
+            missed.as_double().alias("missed_amount"),
         )
 
     curve = totals.select(F.transform(F.lit(list(thresholds)), outcome).alias("curve"))
     return curve.select(F.inline("curve"), F.array_min("curve").alias("cheapest")).select(
         "threshold",
         *CELLS,
-        F.col("missed").cast("double").alias("missed_amount"),
-        F.col("cost").cast("double").alias("total_cost"),
+        "missed_amount",
+        F.col("cost").alias("total_cost"),
         (F.col("threshold") == F.col("cheapest.threshold")).alias("is_best"),
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import exact_mean, money, percent
+from tillwatch.functions.numbers import Money, percent
 from tillwatch.functions.times import day_or_night, event_clock, is_weekend
 from tillwatch.operators.quantiles import quantile_neighbours
 from tillwatch.schemas import SIGNALS
@@ -92,17 +92,17 @@ def amount_by_fraud_status(rows: DataFrame) -> DataFrame:
     """Rows and mean, exact median and largest amount per label, rounded half up to cents."""
     totals = rows.groupBy("is_fraud").agg(
         F.count("*").alias("txn_count"),
-        exact_mean(F.sum(money()), F.count(money())).alias("mean"),
+        Money.of().mean().in_cents().alias("avg_amount"),
         F.max("amt").alias("largest"),
     )
     middles = quantile_neighbours(rows, "is_fraud", "amt", {"middle": 0.5})
     middles = middles.withColumnRenamed("is_fraud", "label")
-    median = (money("middle.low") + money("middle.high")) / 2
+    median = (Money.of("middle.low") + Money.of("middle.high")).map(lambda part: part / 2)
     return totals.join(middles, F.col("is_fraud").eqNullSafe(F.col("label")), "left").select(
         "is_fraud",
         "txn_count",
-        F.round("mean", 2).cast("double").alias("avg_amount"),
-        F.round(median, 2).cast("double").alias("median_amount"),
+        "avg_amount",
+        median.in_cents().alias("median_amount"),
         F.round("largest", 2).alias("max_amount"),
     )
 
@@ -110,7 +110,7 @@ def amount_by_fraud_status(rows: DataFrame) -> DataFrame:
 def top_customers_by_spend(bronze: DataFrame, k: int = 10) -> DataFrame:
     """The names with the highest total spend. It needs unmasked rows, and namesakes merge."""
     name = F.concat("customer_first_name", F.lit(" "), "customer_last_name")
-    spend = F.sum(money()).cast("double").alias("total_spend")
+    spend = Money.of().map(F.sum).as_double().alias("total_spend")
     totals = bronze.groupBy(name.alias("customer_full_name")).agg(spend)
     return _highest_first(totals, "total_spend").limit(k)
 
@@ -118,7 +118,7 @@ def top_customers_by_spend(bronze: DataFrame, k: int = 10) -> DataFrame:
 def top_merchants_by_avg_amount(rows: DataFrame, k: int = 10) -> DataFrame:
     """The merchants with the highest mean amount, however few transactions they have."""
     averages = rows.groupBy("merchant").agg(
-        exact_mean(F.sum(money()), F.count(money())).cast("double").alias("avg_transaction_amount"),
+        Money.of().mean().as_double().alias("avg_transaction_amount"),
         F.count("transaction_id").alias("total_transactions"),
     )
     return _highest_first(averages, "avg_transaction_amount").limit(k)

@@ -4,10 +4,10 @@ from tillwatch.plans.inputs_sql import (
     AGE_GROUP,
     EVENT_TIME,
     HISTORY,
-    MONEY,
     TIMED_EVENTS,
     masked,
     percent,
+    total_amount,
 )
 
 CUSTOMER_PERIODS = f"""
@@ -32,9 +32,9 @@ FROM numbered GROUP BY cc_num, step, state, city, zip, job"""
 TRAILING_ACTIVITY = f"""
 SELECT transaction_id, cc_num_hash, event_time,
     count(*) OVER last_hour AS txn_count_1h,
-    coalesce(sum({MONEY}) OVER last_hour, 0)::DOUBLE AS amount_1h,
+    {total_amount("OVER last_hour")} AS amount_1h,
     count(*) OVER last_day AS txn_count_24h,
-    coalesce(sum({MONEY}) OVER last_day, 0)::DOUBLE AS amount_24h,
+    {total_amount("OVER last_day")} AS amount_24h,
     (txn_count_1h >= 3)::INTEGER AS high_velocity_flag
 FROM {TIMED_EVENTS}
 WINDOW last_hour AS (PARTITION BY cc_num ORDER BY event_time RANGE INTERVAL 3599 SECONDS PRECEDING),
@@ -52,15 +52,15 @@ SELECT transaction_id, sha256(cc_num) AS cc_num_hash, merchant,
 FROM {HISTORY}"""
 
 IMPOSSIBLE_HOPS = f"""
-WITH placed AS (
-    SELECT * EXCLUDE (lat, long) FROM {TIMED_EVENTS} WHERE {_HAS_PLACE}
-), origins AS (
-    SELECT cc_num, event_time AS previous_time, merch_lat AS lat, merch_long AS long FROM placed
-    QUALIFY row_number() OVER (PARTITION BY cc_num, event_time ORDER BY lat DESC, long DESC) = 1
+WITH hops AS (
+    SELECT * EXCLUDE (lat, long), lag(event_time) OVER trip AS previous_time,
+        lag(merch_lat) OVER trip AS lat, lag(merch_long) OVER trip AS long
+    FROM {TIMED_EVENTS} WHERE {_HAS_PLACE}
+    WINDOW trip AS (PARTITION BY cc_num ORDER BY event_time, merch_lat, merch_long, transaction_id)
 )
 SELECT transaction_id, cc_num_hash, previous_time, event_time, {_KM_FROM_LAT_LONG} AS distance_km,
     distance_km * 3600 / date_diff('second', previous_time, event_time) AS speed_kmh
-FROM placed ASOF JOIN origins ON placed.cc_num = origins.cc_num AND event_time > previous_time
+FROM hops
 WHERE distance_km > 100 AND speed_kmh > 900"""
 
 MERCHANTS_BEFORE_FRAUD = f"""

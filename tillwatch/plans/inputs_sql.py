@@ -9,7 +9,10 @@ NEWEST_RECORD_FIRST = """last_updated DESC NULLS LAST, risk_score DESC NULLS LAS
     is_blacklisted DESC NULLS LAST, last_flagged_date DESC NULLS LAST,
     compliance_status DESC NULLS LAST"""
 
-MONEY = "TRY_CAST(amt AS DECIMAL(26, 6))"
+# An amount is its part in cents, which adds up exactly, and whatever that leaves over.
+CENTS = "if(abs(amt) < 1e15, amt, 0)::DECIMAL(26, 2)"
+LEFT_OVER = f"(amt - {CENTS}::DOUBLE)"
+
 EVENT_TIME = r"""CASE WHEN regexp_full_match(event_timestamp,
         '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND event_timestamp >= '0001'
     THEN TRY_CAST(event_timestamp AS TIMESTAMP) END"""
@@ -33,6 +36,11 @@ def percent(part: str, whole: str) -> str:
     return f"((20000 * ({part}) + ({whole})) // nullif(2 * ({whole}), 0)) / 100e0"
 
 
+def total_amount(clause: str = "", of_nothing: str = "0") -> str:
+    """The sum of `amt` as a double, under a `FILTER` or `OVER` clause."""
+    return f"coalesce((sum({CENTS}) {clause})::DOUBLE + sum({LEFT_OVER}) {clause}, {of_nothing})"
+
+
 def json_int(document: str, field: str) -> str:
     """A field's value if it is a 32-bit JSON integer."""
     return f"""CASE WHEN json_type({document}, '$.{field}') IN ('BIGINT', 'UBIGINT')
@@ -117,6 +125,8 @@ def _message_field(name: str) -> str:
     return f"doc ->> '$.{name}' AS {name}"
 
 
+MEAN_AMOUNT = f"(avg({CENTS}) FILTER (amt IS NOT NULL) + avg({LEFT_OVER}))"
+
 HISTORY = _finite("card_transactions")
 HISTORY_SILVER = silver_rows(HISTORY, "merchant_updates")
 

@@ -4,7 +4,6 @@ from tillwatch.plans.inputs_sql import (
     DECODED_TRANSACTIONS,
     HISTORY,
     HISTORY_SILVER,
-    MONEY,
     SILVER_COLUMNS,
     STREAMED_SILVER,
     TRANSACTION_COLUMNS,
@@ -14,6 +13,7 @@ from tillwatch.plans.inputs_sql import (
     latest_records,
     merchant_rows,
     time_rows,
+    total_amount,
 )
 from tillwatch.schemas import TRANSACTION
 
@@ -85,5 +85,5 @@ WITH old_silver AS {HISTORY_SILVER},
 )
 
 FRAUD_ALERT = f"""
-SELECT count(*) AS high_risk_count, coalesce(sum({MONEY}), 0)::DOUBLE AS total_exposure_amount
+SELECT count(*) AS high_risk_count, {total_amount()} AS total_exposure_amount
 FROM {HISTORY} WHERE transaction_id IS NOT NULL AND is_fraud = 1 HAVING count(*) > 0"""

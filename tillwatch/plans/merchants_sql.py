@@ -4,11 +4,11 @@ from tillwatch.plans.inputs_sql import (
     EVENT_TIME,
     HISTORY,
     HISTORY_SILVER,
-    MONEY,
     NEWEST_RECORD_FIRST,
     VERSION_TIME,
     latest_records,
     scored,
+    total_amount,
 )
 
 LATEST_MERCHANTS = f"SELECT * FROM {latest_records('merchant_updates')}"
@@ -22,7 +22,7 @@ SELECT *, (
     WHERE nfc_normalize(lower(trim(feed.merchant, ' ')))
         = nfc_normalize(lower(trim(missing.merchant, ' ')))) AS near_match
 FROM (
-    SELECT merchant, count(*) AS txn_count, coalesce(sum({MONEY}), 0)::DOUBLE AS total_amount
+    SELECT merchant, count(*) AS txn_count, {total_amount()} AS total_amount
     FROM {HISTORY} ANTI JOIN merchant_updates USING (merchant)
     WHERE merchant IS NOT NULL GROUP BY merchant) AS missing"""
 

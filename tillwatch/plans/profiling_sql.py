@@ -1,6 +1,6 @@
 """The results of the exact profiling jobs, in DuckDB's SQL."""
 
-from tillwatch.plans.inputs_sql import HISTORY, MONEY, TRANSACTION_COLUMNS
+from tillwatch.plans.inputs_sql import HISTORY, MEAN_AMOUNT, TRANSACTION_COLUMNS
 from tillwatch.schemas import TEXT, TRANSACTION
 
 
@@ -47,7 +47,7 @@ FROM card_transactions WHERE is_fraud IS NOT NULL GROUP BY is_fraud"""
 
 TOP_VALUES = _rankings("count(*)", "txn_count")
 TOP_BY_FRAUD_SHARE = _rankings("avg(is_fraud)", "fraud_share", "merchant")
-TOP_BY_MEAN_AMOUNT = _rankings(f"avg({MONEY})::DOUBLE", "mean_amount", "merchant")
+TOP_BY_MEAN_AMOUNT = _rankings(MEAN_AMOUNT, "mean_amount", "merchant")
 
 FREQUENT_MERCHANT_TRANSACTIONS = f"""
 SELECT {TRANSACTION_COLUMNS} FROM {HISTORY}

@@ -1,15 +1,18 @@
 """The results of the report jobs, in DuckDB's SQL."""
 
 from tillwatch.plans.inputs_sql import (
+    CENTS,
     EVENT_TIME,
     HISTORY,
     HISTORY_SILVER,
-    MONEY,
+    LEFT_OVER,
+    MEAN_AMOUNT,
     customer_rows,
     fact_rows,
     merchant_rows,
     percent,
     time_rows,
+    total_amount,
 )
 
 _STAR = f"""silver AS {HISTORY_SILVER}, fact AS {fact_rows("silver")},
@@ -57,22 +60,24 @@ FRAUD_RATE_BY_SIGNALS = _fraud_rate(
 
 AMOUNT_BY_FRAUD_STATUS = f"""
 SELECT is_fraud, txn_count,
-    sign(total) * ((abs(total) * 2000000)::HUGEINT + 10000 * n) // nullif(20000 * n, 0) / 100e0
-        AS avg_amount,
-    round((amounts[(n + 1) // 2] + amounts[n // 2 + 1]) * 0.5, 2)::DOUBLE AS median_amount,
-    round(amounts[n], 2)::DOUBLE AS max_amount
+    if(left_over = 0,
+        sign(cents) * ((abs(cents) * 200)::HUGEINT + n) // nullif(2 * n, 0) / 100e0,
+        round((cents::DOUBLE + left_over) / n, 2)) AS avg_amount,
+    round((round(100 * amounts[(n + 1) // 2]) + round(100 * amounts[n // 2 + 1])) / 2) / 100
+        AS median_amount,
+    round(amounts[n], 2) AS max_amount
 FROM (
-    SELECT is_fraud, count(*) AS txn_count, count(amt) AS n, sum({MONEY}) AS total,
-        list({MONEY} ORDER BY amt) FILTER (amt IS NOT NULL) AS amounts
+    SELECT is_fraud, count(*) AS txn_count, count(amt) AS n, sum({CENTS}) AS cents,
+        sum({LEFT_OVER}) AS left_over, list(amt ORDER BY amt) FILTER (amt IS NOT NULL) AS amounts
     FROM {HISTORY} GROUP BY is_fraud)"""
 
 TOP_CUSTOMERS_BY_SPEND = _top_ten(
     f"""SELECT customer_first_name || ' ' || customer_last_name AS customer_full_name,
-        sum({MONEY})::DOUBLE AS total_spend FROM {HISTORY} GROUP BY ALL""",
+        {total_amount(of_nothing="NULL")} AS total_spend FROM {HISTORY} GROUP BY ALL""",
     "total_spend",
 )
 TOP_MERCHANTS_BY_AVG_AMOUNT = _top_ten(
-    f"""SELECT merchant, avg({MONEY})::DOUBLE AS avg_transaction_amount,
+    f"""SELECT merchant, {MEAN_AMOUNT} AS avg_transaction_amount,
         count(transaction_id) AS total_transactions FROM {HISTORY} GROUP BY ALL""",
     "avg_transaction_amount",
 )
@@ -123,7 +128,7 @@ WITH trials AS (
     FROM range(0, 110, 5) AS steps(threshold) LEFT JOIN {HISTORY_SILVER} ON is_fraud IN (0, 1)
 ), costs AS (
     SELECT threshold, {_CELLS},
-        coalesce(sum({MONEY}) FILTER (NOT flagged AND is_fraud = 1 AND amt > 0), 0) AS missed,
+        {total_amount("FILTER (NOT flagged AND is_fraud = 1 AND amt > 0)")} AS missed,
         missed + 5 * count(*) FILTER (flagged) AS cost
     FROM trials GROUP BY threshold
 )
@@ -136,8 +141,8 @@ WITH {_STAR}
 SELECT *, 100 * sum(fraud_count) OVER week / sum(txn_count) OVER week AS fraud_rate_7d_pct
 FROM (
     SELECT date, count(*) AS txn_count, {_FRAUD_COUNTS},
-        coalesce(sum({MONEY}), 0)::DOUBLE AS total_amount,
-        coalesce(sum({MONEY}) FILTER (is_fraud = 1), 0)::DOUBLE AS fraud_amount
+        {total_amount()} AS total_amount,
+        {total_amount("FILTER (is_fraud = 1)")} AS fraud_amount
     FROM fact JOIN times USING (event_timestamp) WHERE date IS NOT NULL GROUP BY date)
 WINDOW week AS (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
@@ -155,6 +160,6 @@ WITH {_STAR}, holders AS (
 )
 SELECT grouping(state, age_group, compliance_status)::INTEGER AS total_level, state, age_group,
     compliance_status, count(*) AS txn_count, count(DISTINCT customer_id) AS customer_count,
-    {_FRAUD_COUNTS}, coalesce(sum({MONEY}), 0)::DOUBLE AS total_amount
+    {_FRAUD_COUNTS}, {total_amount()} AS total_amount
 FROM fact LEFT JOIN holders USING (customer_id) LEFT JOIN merchants USING (merchant_id)
 GROUP BY CUBE (state, age_group, compliance_status) HAVING count(*) > 0"""

@@ -89,7 +89,7 @@ def run_streams_live(
         else:
             for query in queries:
                 query.processAllAvailable()
-    return lake.read(ingestion.BATCH_METRICS)
+    return ingestion.read_batch_metrics(lake)
 
 
 def stream_merchant_upsert(
@@ -171,7 +171,7 @@ def stream_spend_spikes(
     lake = Lake(spark, lake_dir)
     transactions = StreamedDataset(spark, data_dir).transactions()
     await_streams(monitors.stream_spend_spikes(transactions, lake))
-    return lake.read(monitors.SPEND_SPIKES)
+    return monitors.read_spend_spikes(lake)
 
 
 def approx_heavy_merchants(

@@ -1,12 +1,13 @@
 """The final results of the stream jobs, in DuckDB's SQL."""
 
 from tillwatch.plans.inputs_sql import (
+    CENTS,
     DECODED_MERCHANTS,
     DECODED_TRANSACTIONS,
     EVENT_TIME,
     HISTORY,
     HISTORY_SILVER,
-    MONEY,
+    LEFT_OVER,
     NEWEST_RECORD_FIRST,
     SILVER_COLUMNS,
     STREAMED_SILVER,
@@ -15,6 +16,7 @@ from tillwatch.plans.inputs_sql import (
     WHOLE_FEED,
     latest_records,
     scored,
+    total_amount,
 )
 
 BRONZE_TRANSACTIONS = f"SELECT * FROM {DECODED_TRANSACTIONS}"
@@ -63,7 +65,7 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY batch_id, msg_of
 
 VELOCITY_WINDOWS = f"""
 SELECT cc_num_hash, window_start, window_start + INTERVAL 1 HOUR AS window_end,
-    count(*) AS txn_count, coalesce(sum({MONEY}), 0)::DOUBLE AS total_amount
+    count(*) AS txn_count, {total_amount()} AS total_amount
 FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, event_time) - to_minutes(unnest([0, 15, 30, 45]))
     AS window_start FROM {TIMED_EVENTS})
 GROUP BY cc_num_hash, window_start HAVING count(*) >= 3"""
@@ -78,12 +80,12 @@ WITH gaps AS (
     FROM gaps
 )
 SELECT cc_num_hash, min(event_time) AS first_time, max(event_time) AS last_time,
-    count(*) AS txn_count, coalesce(sum({MONEY}), 0)::DOUBLE AS total_amount
+    count(*) AS txn_count, {total_amount()} AS total_amount
 FROM numbered GROUP BY cc_num_hash, burst HAVING count(*) >= 3"""
 
 ALERT_WINDOWS = f"""
 SELECT window_start, window_start + INTERVAL 15 MINUTES AS window_end, count(*) AS high_risk_count,
-    coalesce(sum({MONEY}), 0)::DOUBLE AS total_exposure_amount
+    {total_amount()} AS total_exposure_amount
 FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, {EVENT_TIME}) AS window_start
     FROM {HISTORY_SILVER})
 WHERE fraud_flag AND transaction_id IS NOT NULL AND window_start IS NOT NULL
@@ -91,10 +93,12 @@ GROUP BY window_start"""
 
 SPEND_SPIKES = f"""
 SELECT transaction_id, sha256(cc_num) AS cc_num_hash, batch_id, amt, prior_count,
-    prior_amount::DOUBLE / prior_count AS prior_mean
+    (cents::DOUBLE + left_over) / prior_count AS prior_mean
 FROM (
-    SELECT *, count(*) OVER earlier AS prior_count, sum({MONEY}) OVER earlier AS prior_amount
+    SELECT *, count(*) OVER earlier AS prior_count, sum({CENTS}) OVER earlier AS cents,
+        sum({LEFT_OVER}) OVER earlier AS left_over
     FROM {HISTORY} WHERE cc_num IS NOT NULL AND transaction_id IS NOT NULL AND amt > 0
     WINDOW earlier AS (PARTITION BY cc_num ORDER BY batch_id
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-WHERE prior_count >= 5 AND {MONEY} * prior_count > 8 * prior_amount"""
+WHERE prior_count >= 5
+    AND ({CENTS} * prior_count - 8 * cents)::DOUBLE > 8 * left_over - {LEFT_OVER} * prior_count"""

@@ -38,6 +38,9 @@ def renamed(schema: StructType, names: dict[str, str]) -> StructType:
     return record(**{names.get(field.name, field.name): field.dataType for field in schema})
 
 
+# A stored total; see `functions.numbers.Money`.
+AMOUNT = record(amount=MONEY_TOTAL, amount_rest=DOUBLE)
+
 TRANSACTION = record(
     transaction_id=TEXT,
     event_timestamp=TEXT,

@@ -4,38 +4,63 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillwatch.sources.tables import Table
 
+_MESSAGE_KEY = ("msg_offset", "record_index")
+_REVISION = "revision"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """A connector that, like JDBC, takes the table as the option `dbtable`, and its other options.
 
-    Tables are named `<layer>.<name>`. The options may hold credentials, so `repr` omits them.
+    Tables are named `<layer>.<name>`. Under that name, `tables` can give one further options, such
+    as those by which JDBC reads it in partitions. Options may hold credentials, so `repr` omits them.
     """
 
     spark: SparkSession
     connector: str = "jdbc"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    tables: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_toml(cls, spark: SparkSession, path: str) -> "Warehouse":
-        """The warehouse that a file describes with `connector` and an `[options]` table."""
+        """The warehouse that a file describes with `connector`, `[options]` and `[tables."…"]`."""
         with open(path, "rb") as file:
             return cls(spark, **tomllib.load(file))
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared names and types, however the warehouse spells them."""
         stored = self.spark.read.format(self.connector).options(**self._options_for(table)).load()
+        if _REVISION in map(str.lower, stored.columns):
+            newest_first = Window.partitionBy(*_key_of(table)).orderBy(F.desc(_REVISION))
+            stored = stored.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         typed = (stored[column.name].cast(column.dataType) for column in table.schema)
         return stored.select(*typed).toDF(*table.columns)
 
     def write(self, table: Table, rows: DataFrame, mode: str = "append") -> None:
         """Write `rows` in the table's column order, as some connectors bind by position."""
-        writer = rows.select(*table.columns).write.format(self.connector)
-        writer.options(**self._options_for(table)).mode(mode).save()
+        self._save(table, rows.select(*table.columns), mode)
+
+    def append_streamed(self, table: Table, rows: DataFrame, revision: int) -> None:
+        """Append rows made from messages, followed by their message's key and by `revision`.
+
+        A connector can only add rows, so a retried or corrected row is sent again. `read` takes
+        each message's highest revision, once.
+        """
+        stamp = F.lit(revision).cast("long").alias(_REVISION)
+        self._save(table, rows.select(*table.columns, *_key_of(table), stamp), "append")
+
+    def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
+        rows.write.format(self.connector).options(**self._options_for(table)).mode(mode).save()
 
     def _options_for(self, table: Table) -> dict[str, str]:
-        return {**self.options, "dbtable": f"{table.layer}.{table.name}"}
+        name = f"{table.layer}.{table.name}"
+        return {**self.options, "dbtable": name, **self.tables.get(name, {})}
+
+
+def _key_of(table: Table) -> list[str]:
+    return [name for name in _MESSAGE_KEY if name in table.bookkeeping.names]

@@ -3,4 +3,7 @@
 Each `stream_` function starts a query and returns it. With `every=None` the query takes what has
 arrived and ends; with an interval such as `"10 seconds"` it runs until it is stopped. Either way
 it resumes from its own checkpoint in the lake, and a micro-batch that is retried is stored once.
+
+A micro-batch may end in the middle of an arrival batch. Every arrival batch therefore stays open:
+when more of it comes, what was stored for its earlier part is corrected.
 """

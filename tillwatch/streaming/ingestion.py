@@ -2,21 +2,22 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.ingest import decode_merchant_updates, decode_transactions
+from tillwatch.operators.joins import lookup, matching
 from tillwatch.operators.merchants import latest_merchants, updates_concerning
-from tillwatch.operators.scoring import velocity_counts
+from tillwatch.operators.scoring import score, velocity_counts
 from tillwatch.operators.silver import build_silver
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import LONG, TEXT, record
 from tillwatch.session import cached
 from tillwatch.sizing import measured_in_cache
-from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
+from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake, loads_of
 from tillwatch.sources.tables import (
     BRONZE_MERCHANT_UPDATES,
     BRONZE_TRANSACTIONS,
@@ -25,6 +26,7 @@ from tillwatch.sources.tables import (
     Table,
 )
 from tillwatch.sources.topics import Topic
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import MicroBatch, await_streams, start_stream
 
 BATCH_METRICS = Table(
@@ -35,29 +37,33 @@ BATCH_METRICS = Table(
 
 
 def stream_bronze_transactions(
-    messages: DataFrame, lake: Lake, every: str | None = None
+    messages: DataFrame, lake: Lake, every: str | None = None, warehouse: Warehouse | None = None
 ) -> StreamingQuery:
     """Append every transaction message, decoded but unmasked, to Bronze."""
 
     def handle(batch: MicroBatch) -> None:
-        _append_and_count(batch, BRONZE_TRANSACTIONS, decode_transactions(batch.rows))
+        _store(batch, BRONZE_TRANSACTIONS, decode_transactions(batch.rows), warehouse)
 
     return start_stream(lake, "bronze_transactions", messages, handle, every)
 
 
 def stream_bronze_merchants(
-    messages: DataFrame, lake: Lake, every: str | None = None
+    messages: DataFrame, lake: Lake, every: str | None = None, warehouse: Warehouse | None = None
 ) -> StreamingQuery:
     """Append every version of every merchant record to Bronze."""
 
     def handle(batch: MicroBatch) -> None:
-        _append_and_count(batch, BRONZE_MERCHANT_UPDATES, decode_merchant_updates(batch.rows))
+        _store(batch, BRONZE_MERCHANT_UPDATES, decode_merchant_updates(batch.rows), warehouse)
 
     return start_stream(lake, "bronze_merchant_updates", messages, handle, every)
 
 
 def stream_silver(
-    messages: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES, every: str | None = None
+    messages: DataFrame,
+    lake: Lake,
+    rules: Rules = DEFAULT_RULES,
+    every: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
     """Mask and score each transaction message, by the Bronze merchant table as it then stands."""
 
@@ -67,7 +73,9 @@ def stream_silver(
             scoring_tables(decoded, lake.read(BRONZE_MERCHANT_UPDATES)) as (merchants, counts),
         ):
             silver = build_silver(decoded, merchants, rules, counts)
-            _append_and_count(batch, SILVER_TRANSACTIONS, silver)
+            stored = _store(batch, SILVER_TRANSACTIONS, silver, warehouse)
+        if batch.epoch:
+            _recount_velocity(batch, stored, rules, warehouse)
 
     return start_stream(lake, "silver_transactions", messages, handle, every)
 
@@ -89,24 +97,26 @@ def running_streams(
     merchants: Topic,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> Iterator[list[StreamingQuery]]:
     """Create missing tables and run the three streams side by side until the block is left.
 
     The merchant backlog is drained first, so that no transaction is scored against a stale feed.
+    With a `warehouse`, all three tables are written there as well.
     """
+    start_feed = partial(stream_bronze_merchants, merchants.read_events(), lake)
+    starts = [
+        *([] if every is None else [start_feed]),
+        partial(stream_bronze_transactions, transactions.read_events(), lake),
+        partial(stream_silver, transactions.read_events(), lake, rules),
+    ]
     lake.create_layers()
-    await_streams(stream_bronze_merchants(merchants.read_events(), lake))
+    await_streams(start_feed(None, warehouse))
     with ExitStack() as stack:
-
-        def running(query: StreamingQuery) -> StreamingQuery:
-            stack.callback(query.stop)
-            return query
-
         queries = []
-        if every is not None:
-            queries.append(running(stream_bronze_merchants(merchants.read_events(), lake, every)))
-        queries.append(running(stream_bronze_transactions(transactions.read_events(), lake, every)))
-        queries.append(running(stream_silver(transactions.read_events(), lake, rules, every)))
+        for start in starts:
+            queries.append(start(every, warehouse))
+            stack.callback(queries[-1].stop)
         yield queries
 
 
@@ -116,22 +126,29 @@ def run_streams(
     merchants: Topic,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> None:
     """Run the three streams until they have caught up or, with `every`, until one fails."""
-    with running_streams(lake, transactions, merchants, rules, every) as queries:
+    with running_streams(lake, transactions, merchants, rules, every, warehouse) as queries:
         await_streams(*queries)
 
 
-def batch_metrics(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows written and, for Silver, rows flagged per arrival batch."""
+def batch_metrics(table: Table, rows: DataFrame, *by: str) -> DataFrame:
+    """Rows written and, for Silver, rows flagged per arrival batch and any further columns."""
     is_silver = table == SILVER_TRANSACTIONS
     name = "silver_transactions" if is_silver else f"{table.layer}_{table.name}"
     flagged = F.count_if("fraud_flag") if is_silver else F.lit(None).cast("long")
-    return rows.groupBy(F.lit(name).alias("table_name"), "batch_id").agg(
+    return rows.groupBy(F.lit(name).alias("table_name"), "batch_id", *by).agg(
         F.count("*").alias("rows_written"), flagged.alias("rows_flagged")
     )
 
 
+def read_batch_metrics(lake: Lake) -> DataFrame:
+    """The recorded `batch_metrics`, added up where a batch came in several micro-batches."""
+    totals = (F.sum(name).alias(name) for name in ("rows_written", "rows_flagged"))
+    return lake.read(BATCH_METRICS).groupBy("table_name", "batch_id").agg(*totals)
+
+
 def count_streamed_rows(lake: Lake) -> DataFrame:
     """`batch_metrics` counted afresh from what the streams have stored in the three tables."""
     streamed = F.col(LOAD).startswith(STREAM_LOAD_PREFIX)
@@ -141,6 +158,50 @@ def count_streamed_rows(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _append_and_count(batch: MicroBatch, table: Table, rows: DataFrame) -> None:
-    metrics = batch_metrics(table, batch.append(table, rows))
-    batch.lake.append(BATCH_METRICS, metrics, f"{table.name}_{batch.load}")
+def _store(
+    batch: MicroBatch, table: Table, rows: DataFrame, warehouse: Warehouse | None
+) -> DataFrame:
+    stored = batch.append(table, rows)
+    batch.lake.append(BATCH_METRICS, batch_metrics(table, stored), f"{table.name}_{batch.load}")
+    if warehouse:
+        warehouse.append_streamed(table, stored, revision=2 * batch.epoch)
+    return stored
+
+
+def _recount_velocity(
+    batch: MicroBatch, fresh: DataFrame, rules: Rules, warehouse: Warehouse | None
+) -> None:
+    """Score again the Silver rows of cards whose arrival batch came in several micro-batches.
+
+    The counts come from the stored rows themselves, and Silver is rewritten last, so a retry
+    finishes whatever an earlier attempt began. Files of other batches are skipped by the scan.
+    """
+    lake, table = batch.lake, SILVER_TRANSACTIONS
+    card = F.struct("batch_id", "cc_num_hash").alias("card_in_batch")
+    first, last = fresh.agg(F.min("batch_id"), F.max("batch_id")).first()
+    streamed = batch.so_far(table).select("*", card)
+    nearby = streamed.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
+    miscounted = (
+        matching(nearby, fresh, ["batch_id"])
+        .groupBy("card_in_batch")
+        .agg(F.count("transaction_id").alias("count"), F.min("txn_count_in_batch").alias("stored"))
+        .where(F.col("count") != F.col("stored"))
+        .drop("stored")
+    )
+    with measured_in_cache(miscounted) as counts:
+        outdated = loads_of(lookup(nearby, counts, ["card_in_batch"], "left_semi"))
+        if not outdated:
+            return
+        corrected = score(
+            lookup(streamed.where(F.col(LOAD).isin(outdated)), counts, ["card_in_batch"]).withColumn(
+                "txn_count_in_batch", F.coalesce("count", "txn_count_in_batch").cast("int")
+            ),
+            rules,
+        )
+        metrics = batch_metrics(table, corrected, LOAD)
+        metrics = metrics.withColumn(LOAD, F.concat_ws("_", F.lit(table.name), LOAD))
+        lake.rewrite(BATCH_METRICS, metrics, [f"{table.name}_{load}" for load in outdated])
+        if warehouse:
+            changed = corrected.where(F.col("count").isNotNull())
+            warehouse.append_streamed(table, changed, revision=2 * batch.epoch + 1)
+        lake.rewrite(table, corrected, outdated)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.personal import card_digest
 from tillwatch.functions.times import DAY, event_time
 from tillwatch.operators.ingest import decode_merchant_updates, decode_transactions
+from tillwatch.operators.joins import matching
 from tillwatch.operators.merchants import (
     blacklist_notices,
+    classify_changes,
     latest_merchants,
     recall_before_blacklisting,
     updates_concerning,
@@ -17,6 +20,7 @@ from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import (
     ARRIVAL,
     BOOLEAN,
+    BYTES,
     DOUBLE,
     INT,
     LONG,
@@ -26,12 +30,13 @@ from tillwatch.schemas import (
     record,
 )
 from tillwatch.session import cached
-from tillwatch.sources.lake import Lake
+from tillwatch.sources.lake import LOAD, Lake, loads_of
 from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, Table
 from tillwatch.streaming.runner import MicroBatch, both_topics, split_topics, start_stream
 from tillwatch.streaming.state import earlier_nearby
 
 CURRENT_MERCHANTS = Table("silver", "current_merchants", MERCHANT_UPDATE)
+_CURRENT_MERCHANT_LOADS = 16
 
 SEEN_FEED = Table("state", "seen_feed", BRONZE_MERCHANT_UPDATES.stored_schema)
 LIVE_SCORES = Table(
@@ -48,6 +53,7 @@ LIVE_SCORES = Table(
         risk_score_computed=INT,
         fraud_flag=BOOLEAN,
     ),
+    record(card=BYTES, amt=DOUBLE),
 )
 
 SEEN_SALES = Table(
@@ -61,8 +67,20 @@ RECALLS = Table("monitors", "recalls", record(SEEN_SALES.schema, blacklisted_at=
 
 
 def upsert_merchants(lake: Lake, updates: DataFrame) -> None:
-    """Fold feed records into the table of current ones. An older version never wins."""
-    lake.merge(CURRENT_MERCHANTS, latest_merchants(updates), ["merchant"], latest_merchants)
+    """Fold feed records into the table of current ones. An older version never wins.
+
+    The first records are dealt into several loads, and only those with a change are rewritten.
+    """
+    key, latest = ["merchant"], latest_merchants(updates)
+    if not lake.loads(CURRENT_MERCHANTS):
+        group = F.pmod(F.xxhash64("merchant"), _CURRENT_MERCHANT_LOADS)
+        lake.merge(CURRENT_MERCHANTS, latest, key, group=group)
+        return
+    with cached(latest):
+        known = matching(lake.read(CURRENT_MERCHANTS), latest, key)
+        newest = classify_changes(known, latest_merchants(known.unionByName(latest)))
+        changes = newest.where(F.col("change_type") != "unchanged").drop("change_type")
+        lake.merge(CURRENT_MERCHANTS, changes, key)
 
 
 def stream_merchant_upsert(
@@ -86,17 +104,34 @@ def stream_live_scores(
 ) -> StreamingQuery:
     """Score transaction messages by the feed's `history` and its messages up to their own batch.
 
-    A backlog therefore gets the scores that it would have got on time.
+    A backlog therefore gets the scores that it would have got on time. A row is scored again only
+    if more messages of its own or of an earlier batch arrive.
     """
 
+    def scored(sales: DataFrame) -> DataFrame:
+        feed = lake.read(SEEN_FEED).unionByName(history, allowMissingColumns=True)
+        by_card = sales.withColumn("cc_num", F.col("card"))
+        return score_at_arrival(by_card, updates_concerning(sales, feed), rules).drop("cc_num")
+
+    def correct_open_batches(batch: MicroBatch) -> None:
+        is_open = F.col("batch_id") >= F.lit(batch.rows.agg(F.min("batch_id")).first()[0])
+        if batch.earlier(LIVE_SCORES).where(is_open).isEmpty():
+            return
+        verdict = F.struct(*LIVE_SCORES.columns)
+        stored = batch.so_far(LIVE_SCORES).withColumn("old", verdict)
+        with cached(scored(stored.where(is_open))) as current:
+            outdated = loads_of(current.where(F.col("old") != verdict))
+            rows = current.unionByName(stored.where(~is_open))
+            lake.rewrite(LIVE_SCORES, rows.where(F.col(LOAD).isin(outdated)), outdated)
+
     def handle(batch: MicroBatch) -> None:
         transaction_messages, merchant_messages = split_topics(batch.rows)
         batch.append(SEEN_FEED, decode_merchant_updates(merchant_messages))
-        feed = lake.read(SEEN_FEED).unionByName(history, allowMissingColumns=True)
-        inputs = [*ARRIVAL.names, "transaction_id", "cc_num", "merchant", "amt"]
+        inputs = [*ARRIVAL.names, "transaction_id", card_digest().alias("card"), "merchant", "amt"]
         with cached(decode_transactions(transaction_messages).select(*inputs)) as decoded:
-            updates = updates_concerning(decoded, feed)
-            batch.append(LIVE_SCORES, score_at_arrival(decoded, updates, rules))
+            batch.append(LIVE_SCORES, scored(decoded))
+        if batch.epoch:
+            correct_open_batches(batch)
 
     return start_stream(lake, "live_scores", both_topics(transactions, merchants), handle, every)
 
@@ -126,9 +161,11 @@ def stream_blacklist_lookback(
         notices = batch.append(SEEN_NOTICES, notices)
         notices = notices.withColumn("second", F.unix_seconds("blacklisted_at"))
         concerned = earlier_nearby(batch, SEEN_SALES, notices, "merchant", lookback_seconds)
-        recalls = recall_before_blacklisting(
-            sales.unionByName(concerned), lake.read(SEEN_NOTICES), lookback_seconds
-        )
+        judged = sales.unionByName(concerned)
+        earliest = F.timestamp_seconds(F.lit(judged.agg(F.min("second")).first()[0]))
+        later_notices = lake.read(SEEN_NOTICES).where(F.col("blacklisted_at") >= earliest)
+        relevant = matching(later_notices, judged, ["merchant"])
+        recalls = recall_before_blacklisting(judged, relevant, lookback_seconds)
         lake.merge(RECALLS, recalls.drop("second"), ["msg_offset"])
 
     source = both_topics(transactions, merchants)

@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.personal import digest_as_hash
-from tillwatch.functions.rows import computed_once
+from tillwatch.functions.numbers import Money
+from tillwatch.functions.personal import card_digest, digest_as_hash
 from tillwatch.functions.times import event_time
 from tillwatch.operators import activity
 from tillwatch.operators.activity import ACTIVITY_SPAN
 from tillwatch.operators.history import first_deliveries
 from tillwatch.operators.ingest import decode_transactions
-from tillwatch.operators.merchants import enrich
+from tillwatch.operators.merchants import enrich, latest_merchants
 from tillwatch.operators.scoring import add_velocity, score
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import ARRIVAL, BYTES, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
+from tillwatch.schemas import ARRIVAL, BOOLEAN, BYTES, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillwatch.session import cached
+from tillwatch.sizing import measured
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.ingestion import scoring_tables
 from tillwatch.streaming.runner import MicroBatch, start_stream
-from tillwatch.streaming.state import RunningTotals, earlier_nearby
+from tillwatch.streaming.state import RunningTotals, SummedLog, earlier_nearby, reopened
 
 _WINDOW = record(window_start=TIMESTAMP, window_end=TIMESTAMP)
 _SPAN = ("first_second", "last_second")
@@ -50,21 +50,29 @@ VELOCITY_WINDOWS = Table(
 BURST_LOG = Table("state", "burst_log", record(ACTIVITY_SPAN, change=LONG))
 
 ALERT_WINDOWS = RunningTotals("monitors", "alert_windows", _WINDOW)
-
-CARD_SPEND = RunningTotals("state", "card_spend", record(card=BYTES))
-SPEND_SPIKES = Table(
-    "monitors",
-    "spend_spikes",
+ALERT_INPUTS = Table(
+    "state",
+    "alert_inputs",
     record(
-        transaction_id=TEXT,
-        cc_num_hash=TEXT,
         batch_id=LONG,
+        card=BYTES,
+        event_time=TIMESTAMP,
         amt=DOUBLE,
-        prior_count=LONG,
-        prior_mean=DOUBLE,
+        risk_score=INT,
+        is_blacklisted=BOOLEAN,
     ),
 )
 
+PURCHASES = Table(
+    "state", "purchases", record(transaction_id=TEXT, card=BYTES, batch_id=LONG, amt=DOUBLE)
+)
+CARD_SPEND = SummedLog(PURCHASES, "card")
+
+# Like a burst, a spike is taken back if rows of an earlier batch alter it.
+SPIKE_LOG = Table(
+    "state", "spike_log", record(PURCHASES.schema, prior_count=LONG, prior_mean=DOUBLE, change=LONG)
+)
+
 HEAVY_MERCHANTS = Table("monitors", "heavy_merchants", record(merchant=TEXT, approx_count=LONG))
 
 
@@ -129,7 +137,7 @@ def read_card_bursts(lake: Lake, min_rows: int = 3) -> DataFrame:
         F.timestamp_seconds("first_second").alias("first_time"),
         F.timestamp_seconds("last_second").alias("last_time"),
         "txn_count",
-        F.col("amount").cast("double").alias("total_amount"),
+        Money.named().as_double().alias("total_amount"),
     )
 
 
@@ -140,19 +148,28 @@ def stream_alert_windows(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Total the flagged transactions per quarter hour of event time; see `read_alert_windows`."""
+    """Total the flagged transactions per quarter hour of event time; see `read_alert_windows`.
+
+    Where more of a card's batch arrives, what its earlier part contributed is taken back first.
+    """
+    merchants = measured(latest_merchants(updates))
+
+    def flagged(sales: DataFrame, sign: int) -> DataFrame:
+        identified = sales.withColumns({"cc_num": F.col("card"), "transaction_id": F.lit("")})
+        return (
+            score(add_velocity(identified), rules)
+            .where("fraud_flag")
+            .select(F.window("event_time", "15 minutes"), "amt")
+            .select("window.*", *activity.summands(sign))
+            .toDF(*ALERT_WINDOWS.table.columns)
+        )
 
     def handle(batch: MicroBatch) -> None:
-        with scoring_tables(batch.rows, updates) as (merchants, counts):
-            scored = score(enrich(add_velocity(batch.rows, counts=counts), merchants), rules)
-            flagged = (
-                scored.where(F.col("fraud_flag") & F.col("transaction_id").isNotNull())
-                .withColumn("event_time", computed_once(event_time()))
-                .select(F.window("event_time", "15 minutes"), "amt")
-                .select("window.start", "window.end", "amt")
-                .toDF(*_WINDOW.names, "amt")
-            )
-            ALERT_WINDOWS.add(batch, flagged)
+        sales = enrich(batch.rows.dropna(subset=["transaction_id"]), merchants)
+        keyed = sales.withColumns({"card": card_digest(), "event_time": event_time()})
+        fresh = batch.append(ALERT_INPUTS, keyed)
+        earlier = reopened(batch, ALERT_INPUTS, fresh, ["batch_id"])
+        ALERT_WINDOWS.add(batch, flagged(fresh.unionByName(earlier), 1).union(flagged(earlier, -1)))
 
     source = transactions.select(*_ACTIVITY_INPUTS, "merchant", "batch_id")
     return start_stream(lake, "alert_windows", source, handle, every)
@@ -163,25 +180,40 @@ def read_alert_windows(lake: Lake) -> DataFrame:
     return lake.read(ALERT_WINDOWS.table).select(
         *_WINDOW.names,
         F.col("txn_count").alias("high_risk_count"),
-        F.col("amount").cast("double").alias("total_exposure_amount"),
+        Money.named().as_double().alias("total_exposure_amount"),
     )
 
 
 def stream_spend_spikes(
     transactions: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """List the purchases far above what their card spent on average in earlier batches."""
+    """Find purchases far above their card's mean in earlier batches; see `read_spend_spikes`."""
 
     def handle(batch: MicroBatch) -> None:
-        with cached(activity.purchases(batch.rows)) as bought:
-            history = CARD_SPEND.before(batch, bought)
-            batch.append(SPEND_SPIKES, activity.spend_spikes(bought, history))
-            CARD_SPEND.add(batch, bought)
+        fresh = batch.append(PURCHASES, activity.purchases(batch.rows))
+        judged_again = reopened(batch, PURCHASES, fresh, ["card"])
+        history = (
+            CARD_SPEND.before(batch, fresh)
+            .unionByName(judged_again.select("card", *activity.summands(-1)))
+            .groupBy("card")
+            .agg(*activity.summed_totals())
+        )
+        spikes = activity.spend_spikes(fresh.unionByName(judged_again), history)
+        taken_back = reopened(batch, SPIKE_LOG, fresh, ["card"]).withColumn("change", -F.col("change"))
+        batch.append(SPIKE_LOG, _net_changes(_entries(spikes, 1).unionByName(taken_back)))
 
     source = transactions.select("transaction_id", "cc_num", "batch_id", "amt")
     return start_stream(lake, "spend_spikes", source, handle, every)
 
 
+def read_spend_spikes(lake: Lake) -> DataFrame:
+    """The spikes as they stand, with their card's earlier purchases and mean. Repeats all count."""
+    copies = F.explode(F.sequence(F.lit(1), "change"))
+    spikes = _net_changes(lake.read(SPIKE_LOG)).withColumn("copy", copies)
+    card = digest_as_hash().alias("cc_num_hash")
+    return spikes.select("transaction_id", card, "batch_id", "amt", "prior_count", "prior_mean")
+
+
 def stream_heavy_merchants(
     transactions: DataFrame, lake: Lake, share: float = 0.002, every: str | None = None
 ) -> StreamingQuery:
@@ -204,11 +236,11 @@ def stream_heavy_merchants(
     return start_stream(lake, "heavy_merchants", summary, handle, every, output_mode="complete")
 
 
-def _entries(bursts: DataFrame, change: int) -> DataFrame:
-    return bursts.withColumn("change", F.lit(change))
+def _entries(rows: DataFrame, change: int) -> DataFrame:
+    return rows.withColumn("change", F.lit(change))
 
 
 def _net_changes(log: DataFrame) -> DataFrame:
-    """The entries of a burst log that do not cancel out."""
-    net = log.groupBy(*ACTIVITY_SPAN.names).agg(F.sum("change").alias("change"))
+    """The entries of a log that do not cancel out."""
+    net = log.groupBy(*log.drop("change").columns).agg(F.sum("change").alias("change"))
     return net.where(F.col("change") != 0)

@@ -13,6 +13,9 @@ from tillwatch.sources.tables import Table
 
 _POLL_SECONDS = 0.05
 
+# Batch ids that micro-batches assign count up from here, far from those that publishers give.
+_FIRST_ASSIGNED_BATCH = -(2**62)
+
 
 class LostCheckpointError(RuntimeError):
     """A stream starts from the beginning although its table holds later micro-batches."""
@@ -55,6 +58,10 @@ class MicroBatch:
         stored = self.lake.read_stored(table, None if self.epoch else [])
         return stored.where(F.col(LOAD) < self.load).drop(LOAD)
 
+    def so_far(self, table: Table) -> DataFrame:
+        """What this and former micro-batches have stored, with the `load_id` of each row."""
+        return self.lake.read_stored(table).where(F.col(LOAD).startswith(STREAM_LOAD_PREFIX))
+
 
 def start_stream(
     lake: Lake,
@@ -66,14 +73,15 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `handle` for each micro-batch of `source`, with the checkpoint `name`.
 
-    Messages that come without a `batch_id`, as from Kafka, take the number of their micro-batch.
+    Messages that come without a `batch_id`, as from Kafka, take one from their micro-batch.
     """
 
     def on_trigger(rows: DataFrame, epoch: int) -> None:
         # The stream has a session of its own, so this does not reach the caller's.
         rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
         if "batch_id" in rows.columns:
-            rows = rows.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch)))
+            assigned = F.lit(_FIRST_ASSIGNED_BATCH + epoch)
+            rows = rows.withColumn("batch_id", F.coalesce("batch_id", assigned))
         handle(MicroBatch(lake, rows, epoch))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -5,19 +5,25 @@ that grows with the data is kept in lake tables instead, where it costs no execu
 micro-batch scans them for its own keys and shuffles only the rows that match.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.numbers import money, or_zero
+from tillwatch.functions.numbers import or_zero
+from tillwatch.operators.activity import TOTALS, summands, summed_totals
 from tillwatch.operators.joins import matching
-from tillwatch.schemas import LONG, MONEY_TOTAL, record
+from tillwatch.schemas import LONG, TEXT, record, renamed
 from tillwatch.session import cached
+from tillwatch.sizing import TRIGGERS_PER_SUMMARY
+from tillwatch.sources.lake import LOAD
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import LostCheckpointError, MicroBatch
 
+_PRIOR = {name: f"prior_{name}" for name in TOTALS.names}
+
 
 def earlier_nearby(
     batch: MicroBatch,
@@ -40,9 +46,51 @@ def earlier_nearby(
     return matching(in_range, fresh, [key])
 
 
+def reopened(batch: MicroBatch, table: Table, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The earlier rows of `fresh`'s keys from its first arrival batch on; few, if any, as a rule."""
+    earlier = batch.earlier(table)
+    if batch.epoch == 0:
+        return earlier
+    first = fresh.agg(F.min("batch_id")).first()[0]
+    return matching(earlier.where(F.col("batch_id") >= F.lit(first)), fresh, key)
+
+
+@dataclass(frozen=True)
+class SummedLog:
+    """The `TOTALS` per key of a `log` of transactions, for keys too many to update in place.
+
+    Micro-batches only append to the log. Now and then one folds the log so far into a summary, so
+    that the totals are always that summary plus a few recent loads.
+    """
+
+    log: Table
+    key: str
+
+    @property
+    def summary(self) -> Table:
+        totals = record(StructType([self.log.schema[self.key]]), TOTALS)
+        return Table(self.log.layer, f"{self.log.name}_summary", totals, record(before_load=TEXT))
+
+    def before(self, batch: MicroBatch, fresh: DataFrame) -> DataFrame:
+        """Rows that add up to the totals from former micro-batches, for the keys of `fresh`."""
+        if batch.epoch == 0:
+            return batch.lake.read(self.summary, [])
+        if batch.epoch % TRIGGERS_PER_SUMMARY.of(fresh) == 0:
+            folded = self._summands(batch).groupBy(self.key).agg(*summed_totals())
+            batch.lake.replace(self.summary, folded.withColumn("before_load", F.lit(batch.load)))
+        return matching(self._summands(batch), fresh, [self.key])
+
+    def _summands(self, batch: MicroBatch) -> DataFrame:
+        summary = batch.lake.read_stored(self.summary)
+        (summed_before,) = summary.select("before_load").first() or [""]
+        is_recent = (F.col(LOAD) >= summed_before) & (F.col(LOAD) < batch.load)
+        recent = batch.so_far(self.log).where(is_recent).select(self.key, *summands())
+        return summary.select(*self.summary.columns).unionByName(recent)
+
+
 @dataclass(frozen=True)
 class RunningTotals:
-    """A table with one row per key, holding the `txn_count` and `amount` of all rows so far.
+    """A table with one row per key, holding the `TOTALS` of all rows so far.
 
     A row also keeps the epoch that last changed it and its totals before that, so that a retried
     micro-batch starts from the same totals as its first attempt.
@@ -54,33 +102,26 @@ class RunningTotals:
 
     @property
     def table(self) -> Table:
-        totals = record(self.key, txn_count=LONG, amount=MONEY_TOTAL)
-        undo = record(epoch=LONG, prior_count=LONG, prior_amount=MONEY_TOTAL)
-        return Table(self.layer, self.name, totals, undo)
+        undo = record(renamed(TOTALS, _PRIOR), epoch=LONG)
+        return Table(self.layer, self.name, record(self.key, TOTALS), undo)
 
-    def before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
-        """`prior_count` and `prior_amount` from former micro-batches, for the keys of `rows`."""
+    def add(self, batch: MicroBatch, changes: DataFrame) -> None:
+        """Apply the micro-batch's `changes`, which have the key columns and `TOTALS`."""
+        key = self.key.names
+        with cached(changes.groupBy(*key).agg(*summed_totals())) as added:
+            totals = added.join(self._before(batch, added), key, "left").withColumns(
+                {name: or_zero(F.col(prior)) + F.col(name) for name, prior in _PRIOR.items()}
+                | {"epoch": F.lit(batch.epoch).cast("long")}
+            )
+            batch.lake.merge(self.table, totals, key, keys_from=added)
+
+    def _before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         stored = batch.lake.read_stored(self.table)
         if batch.epoch == 0 and not stored.where(F.col("epoch") > 0).isEmpty():
             raise LostCheckpointError(self.table)
         retried = F.col("epoch") == batch.epoch
         priors = [
             F.when(retried, F.col(prior)).otherwise(F.col(total)).alias(prior)
-            for prior, total in (("prior_count", "txn_count"), ("prior_amount", "amount"))
+            for total, prior in _PRIOR.items()
         ]
         return matching(stored.select(*self.key.names, *priors), rows, self.key.names)
-
-    def add(self, batch: MicroBatch, rows: DataFrame) -> None:
-        """Count the micro-batch's `rows`, which have the key columns and `amt`."""
-        key = self.key.names
-        sums = rows.groupBy(*key).agg(F.count("*").alias("rows"), F.sum(money()).alias("spent"))
-        with cached(sums) as added:
-            totals = added.join(self.before(batch, added), key, "left").select(
-                *key,
-                (or_zero(F.col("prior_count")) + F.col("rows")).alias("txn_count"),
-                (or_zero(F.col("prior_amount")) + or_zero(F.col("spent"))).alias("amount"),
-                F.lit(batch.epoch).cast("long").alias("epoch"),
-                "prior_count",
-                "prior_amount",
-            )
-            batch.lake.merge(self.table, totals, key, keys_from=added)
