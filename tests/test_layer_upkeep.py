@@ -59,7 +59,8 @@ def test_a_backfill_replaces_the_streamed_rows_that_it_covers_and_no_others(lake
     streamed = streams.stream_silver(lake.spark, awkward_data, lake.root).count()
     arrived = decode_transactions(data.transaction_topic().snapshot())
     backfill_silver(lake, arrived.where("batch_id < 65"), data.merchant_updates())
-    assert_same_table(lake.read_stored(SILVER_TRANSACTIONS).select("msg_offset"), arrived.select("msg_offset"))
+    offsets = lake.read_stored(SILVER_TRANSACTIONS).select("msg_offset")
+    assert_same_table(offsets, arrived.select("msg_offset"))
 
     stranger = frame(lake.spark, HISTORY, [transaction(transaction_id="other", batch_id=66)])
     backfill_silver(lake, stranger, data.merchant_updates())

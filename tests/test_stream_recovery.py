@@ -107,7 +107,8 @@ def test_restarted_streams_record_true_metrics_and_add_nothing_when_idle(lake, a
 def test_a_batch_in_two_files_is_counted_whole_in_silver_its_metrics_and_gold(lake, tmp_path):
     for first_offset in (0, 2):
         half = messages([transaction(amt=300.0)] * 2, batch_id=7, first_offset=first_offset)
-        silver = streams.stream_silver(lake.spark, write_dataset(tmp_path, txn_messages=half), lake.root)
+        data = write_dataset(tmp_path, txn_messages=half)
+        silver = streams.stream_silver(lake.spark, data, lake.root)
         gold.update_gold(lake)
     assert values(silver, "txn_count_in_batch", "fraud_flag") == [(4, True)] * 4
     assert values(ingestion.read_batch_metrics(lake)) == [("silver_transactions", 7, 4, 4)]

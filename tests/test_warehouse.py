@@ -1,4 +1,4 @@
-"""The layers are written to a warehouse and reports are drawn from it, through a stand-in connector."""
+"""The layers go to a warehouse and reports are drawn from it, through a stand-in connector."""
 
 from pathlib import Path
 from uuid import uuid4
@@ -81,7 +81,8 @@ def test_streamed_layers_arrive_once_despite_retries_and_corrections(spark, conn
     topics += [f"--merchants={tmp_path}/merchant_messages.parquet"]
     for first in (0, 2):
         sales = messages([transaction(amt=300.0)] * 2, first_offset=first)
-        write_dataset(tmp_path, txn_messages=sales, merchant_messages=messages([[{}, {}]], 1, first))
+        records = messages([[{}, {}]], first_offset=first)
+        write_dataset(tmp_path, txn_messages=sales, merchant_messages=records)
         lose_last_commits(tmp_path / "mirrored")
         cli.main(["stream", f"--lake={lake.root}", *topics, f"--warehouse={description}"], spark)
 

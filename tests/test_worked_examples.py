@@ -10,7 +10,8 @@ from tillwatch.plans import cards, layers, merchants, profiling, reports, stream
 
 NOON = datetime(2024, 1, 10, 12)
 HOUR, DAY = 3600, 86_400
-NEW_YORK, LOS_ANGELES = {"merch_lat": 40.7, "merch_long": -74}, {"merch_lat": 34, "merch_long": -118}
+NEW_YORK = {"merch_lat": 40.7, "merch_long": -74}
+LOS_ANGELES = {"merch_lat": 34, "merch_long": -118}
 
 
 def at(seconds):
@@ -24,7 +25,8 @@ def sale(seconds=0, **changes):
 @pytest.fixture
 def run(spark, tmp_path):
     def job_on(job, sales=(), records=()):
-        return job(spark, write_dataset(tmp_path, card_transactions=sales, merchant_updates=records))
+        data = write_dataset(tmp_path, card_transactions=sales, merchant_updates=records)
+        return job(spark, data)
 
     return job_on
 
@@ -124,7 +126,8 @@ def test_a_spike_is_more_than_eight_times_the_mean_of_five_from_earlier_batches(
     usual = [sale(amt=0.7, batch_id=1)] * 5 + [sale(amt=0.7, batch_id=1, cc_num="new")] * 4
     tries = [sale(amt=amount, batch_id=2) for amount in (5.6, 5.61, 5.61, 1e25)]
     tries += [sale(amt=amount, batch_id=2, cc_num="new") for amount in (0.7, 100.0)]
-    spikes = values(run(streams.stream_spend_spikes, usual + tries), "amt", "prior_count", "prior_mean")
+    result = run(streams.stream_spend_spikes, usual + tries)
+    spikes = values(result, "amt", "prior_count", "prior_mean")
     assert sorted(spikes) == [(5.61, 5, 0.7), (5.61, 5, 0.7), (1e25, 5, 0.7)]
 
 
@@ -154,7 +157,8 @@ def test_the_weekly_rate_spans_seven_calendar_days(run):
 
 
 def test_the_heatmap_files_a_merchant_under_its_latest_category(run):
-    sales = [sale(0, amt=300.0), sale(HOUR - 1), sale(4 * DAY - 12 * HOUR, category="fuel", batch_id=2)]
+    sunday = sale(4 * DAY - 12 * HOUR, category="fuel", batch_id=2)
+    sales = [sale(0, amt=300.0), sale(HOUR - 1), sunday]
     columns = "merchant_category", "day_of_week", "hour_of_day", "txn_count", "avg_risk_score"
     cells = values(run(reports.dashboard_risk_heatmap, sales), *columns)
     assert sorted(cells) == [("fuel", 0, 0, 1, 0), ("fuel", 3, 12, 2, 12.5)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.batch.layout import batch_groups
 from tillwatch.batch.ledger import applied_loads, forget_applied
-from tillwatch.operators.joins import lookup, matching
+from tillwatch.operators.joins import matching
 from tillwatch.operators.merchants import latest_merchants, merchant_version
 from tillwatch.operators.silver import bulk_silver, rescore
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -46,7 +46,11 @@ def backfill_silver(
             forget_applied(lake)
     silver, group = bulk_silver(spread(transactions), updates, rules), batch_groups(transactions)
     lake.merge(SILVER_TRANSACTIONS, silver, key, group=group, keys_from=transactions)
-    _retire_streamed(lake, transactions)
+
+    loads = lake.loads(SILVER_TRANSACTIONS)
+    if streamed := [load for load in loads if load.startswith(STREAM_LOAD_PREFIX)]:
+        covered = matching(transactions, lake.read_stored(SILVER_TRANSACTIONS, streamed), key)
+        lake.delete(SILVER_TRANSACTIONS, covered.select(*key, "transaction_id"), streamed)
 
 
 def rescore_silver(lake: Lake, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,17 +85,3 @@ def rescore_silver(lake: Lake, updates: DataFrame, rules: Rules = DEFAULT_RULES)
         forget_applied(lake)
         lake.rewrite(SILVER_TRANSACTIONS, rescored(outdated), outdated)
     return lake.read(SCORE_CHANGES, [run])
-
-
-def _retire_streamed(lake: Lake, backfilled: DataFrame) -> None:
-    """Remove the streamed Silver rows that a backfill has just stored anew."""
-    loads = [load for load in lake.loads(SILVER_TRANSACTIONS) if load.startswith(STREAM_LOAD_PREFIX)]
-    if not loads:
-        return
-    delivery = F.struct("batch_id", "transaction_id").alias("delivery")
-    streamed = lake.read_stored(SILVER_TRANSACTIONS, loads).select("*", delivery)
-    in_shared_batches = matching(backfilled, streamed, ["batch_id"])
-    replaced = measured(in_shared_batches.select(delivery).distinct())
-    if outdated := loads_of(lookup(streamed, replaced, ["delivery"], "left_semi")):
-        rest = lookup(streamed.where(F.col(LOAD).isin(outdated)), replaced, ["delivery"], "left_anti")
-        lake.rewrite(SILVER_TRANSACTIONS, rest, outdated)

@@ -27,7 +27,6 @@ from tillwatch.sources.topics import open_topic
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.ingestion import run_streams
 from tillwatch.streaming.intake import stream_feed_gate
-from tillwatch.streaming.runner import await_streams
 
 CHECKS_FAILED = 3
 

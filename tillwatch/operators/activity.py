@@ -97,7 +97,8 @@ def rolling_velocity(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
     events = _timed_events(transactions).select("transaction_id", "cc_num", "second", *summands())
     reach = max(TRAILING_SECONDS.values())
-    return add_range_totals(events, "cc_num", "second", TOTALS.names, trailing_totals, reach).select(
+    totalled = add_range_totals(events, "cc_num", "second", TOTALS.names, trailing_totals, reach)
+    return totalled.select(
         "transaction_id",
         card_hash().alias("cc_num_hash"),
         F.timestamp_seconds("second").alias("event_time"),

@@ -46,7 +46,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         missing = quality.check_relationships(arrived, column, known, column)
         return missing.select(F.lit(key).alias("column_name"), "*")
 
-    customers = orphans("customer_id", "cc_num_hash", hash_card(history.select("cc_num").distinct()))
+    cards = hash_card(history.select("cc_num").distinct())
+    customers = orphans("customer_id", "cc_num_hash", cards)
     return customers.union(orphans("merchant_id", "merchant", history))
 
 

@@ -103,7 +103,7 @@ def read_dropzone(spark: SparkSession, path: str, staging: str) -> DataFrame:
 
 
 def stage_overlooked_files(spark: SparkSession, path: str, staging: str) -> None:
-    """Copy the files that Spark would pass over to `staging`, each once, after a line with its path.
+    """Copy each file that Spark would pass over to `staging` once, after a line with its path.
 
     These are empty files, and those that have a name starting with an underscore or lie in such a
     folder or a hidden one. Files whose own name starts with a dot are meant to be passed over.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
 from tillwatch.session import cached, literal_table, scratch_folder, unique_name
-from tillwatch.sizing import broadcast_if_small
+from tillwatch.sizing import broadcast_if_small, measured_in_cache
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import INGEST_TABLES, LAYERS, Table
 from tillwatch.sources.topics import FolderTopic
@@ -167,6 +167,20 @@ class Lake:
             rows = rows.withColumn(LOAD, F.coalesce(LOAD, new_load))
             self.rewrite(table, rows if group is None else rows.hint("rebalance", LOAD), loads)
 
+    def delete(self, table: Table, unwanted: DataFrame, loads: Sequence[str] | None = None) -> None:
+        """Take out of `loads`, or all, the rows that agree with one of `unwanted`, nulls included.
+
+        Only loads that hold such a row are rewritten.
+        """
+        key = F.struct(*unwanted.columns).alias("unwanted")
+
+        def stored(some: Sequence[str] | None, keys: DataFrame, how: str) -> DataFrame:
+            return lookup(self.read_stored(table, some).select("*", key), keys, ["unwanted"], how)
+
+        with measured_in_cache(unwanted.select(key).distinct()) as keys:
+            if not keys.isEmpty() and (holding := loads_of(stored(loads, keys, "left_semi"))):
+                self.rewrite(table, stored(holding, keys, "left_anti"), holding)
+
     def _swap_in(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
         """Spark replaces only the loads that get rows, so one that kept a file is emptied after."""
         old_files = {load: self._folder(table, load).any_entry() for load in loads}

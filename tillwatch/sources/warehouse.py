@@ -18,7 +18,7 @@ class Warehouse:
     """A connector that, like JDBC, takes the table as the option `dbtable`, and its other options.
 
     Tables are named `<layer>.<name>`. Under that name, `tables` can give one further options, such
-    as those by which JDBC reads it in partitions. Options may hold credentials, so `repr` omits them.
+    as those by which JDBC reads in partitions. As they may hold credentials, `repr` omits options.
     """
 
     spark: SparkSession

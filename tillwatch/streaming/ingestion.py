@@ -192,11 +192,11 @@ def _recount_velocity(
         outdated = loads_of(lookup(nearby, counts, ["card_in_batch"], "left_semi"))
         if not outdated:
             return
-        corrected = score(
-            lookup(streamed.where(F.col(LOAD).isin(outdated)), counts, ["card_in_batch"]).withColumn(
-                "txn_count_in_batch", F.coalesce("count", "txn_count_in_batch").cast("int")
-            ),
-            rules,
+        count = F.coalesce("count", "txn_count_in_batch").cast("int")
+        corrected = (
+            lookup(streamed.where(F.col(LOAD).isin(outdated)), counts, ["card_in_batch"])
+            .withColumn("txn_count_in_batch", count)
+            .transform(score, rules)
         )
         metrics = batch_metrics(table, corrected, LOAD)
         metrics = metrics.withColumn(LOAD, F.concat_ws("_", F.lit(table.name), LOAD))

@@ -119,7 +119,7 @@ def stream_live_scores(
             return
         verdict = F.struct(*LIVE_SCORES.columns)
         stored = batch.so_far(LIVE_SCORES).withColumn("old", verdict)
-        with cached(scored(stored.where(is_open))) as current:
+        with cached(scored(stored.where(is_open)).select(*stored.columns)) as current:
             outdated = loads_of(current.where(F.col("old") != verdict))
             rows = current.unionByName(stored.where(~is_open))
             lake.rewrite(LIVE_SCORES, rows.where(F.col(LOAD).isin(outdated)), outdated)

@@ -11,6 +11,7 @@ from tillwatch.operators import activity
 from tillwatch.operators.activity import ACTIVITY_SPAN
 from tillwatch.operators.history import first_deliveries
 from tillwatch.operators.ingest import decode_transactions
+from tillwatch.operators.joins import matching
 from tillwatch.operators.merchants import enrich, latest_merchants
 from tillwatch.operators.scoring import add_velocity, score
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -82,13 +83,21 @@ def stream_first_deliveries(
     """Pass on the first message of each transaction id that `history` does not hold.
 
     The output is the memory: an id is dropped however long after its first delivery it returns.
+    Should a still earlier message turn up, it takes the place of the one that was passed on.
     """
+    key = ["transaction_id"]
 
     def handle(batch: MicroBatch) -> None:
-        delivered = batch.earlier(FIRST_DELIVERIES).select("transaction_id")
-        known = history.select("transaction_id").union(delivered)
         with cached(decode_transactions(batch.rows).select(*FIRST_DELIVERIES.columns)) as decoded:
-            batch.append(FIRST_DELIVERIES, first_deliveries(decoded, known))
+            passed = batch.earlier(FIRST_DELIVERIES).select(*key, *ARRIVAL.names)
+            rivals = decoded.withColumn("is_fresh", F.lit(True)).unionByName(
+                matching(passed, decoded, key), allowMissingColumns=True
+            )
+            firsts = first_deliveries(rivals, history)
+            fresh = batch.append(FIRST_DELIVERIES, firsts.where("is_fresh"))
+        if batch.epoch:
+            overtaken = reopened(batch, FIRST_DELIVERIES, fresh, key)
+            lake.delete(FIRST_DELIVERIES, overtaken.select(*ARRIVAL.names))
 
     return start_stream(lake, "first_deliveries", messages, handle, every)
 
@@ -199,7 +208,8 @@ def stream_spend_spikes(
             .agg(*activity.summed_totals())
         )
         spikes = activity.spend_spikes(fresh.unionByName(judged_again), history)
-        taken_back = reopened(batch, SPIKE_LOG, fresh, ["card"]).withColumn("change", -F.col("change"))
+        listed = reopened(batch, SPIKE_LOG, fresh, ["card"])
+        taken_back = listed.withColumn("change", -F.col("change"))
         batch.append(SPIKE_LOG, _net_changes(_entries(spikes, 1).unionByName(taken_back)))
 
     source = transactions.select("transaction_id", "cc_num", "batch_id", "amt")

@@ -47,7 +47,7 @@ def earlier_nearby(
 
 
 def reopened(batch: MicroBatch, table: Table, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The earlier rows of `fresh`'s keys from its first arrival batch on; few, if any, as a rule."""
+    """The earlier rows of `fresh`'s keys from its first arrival batch on; as a rule, few."""
     earlier = batch.earlier(table)
     if batch.epoch == 0:
         return earlier
@@ -113,7 +113,7 @@ class RunningTotals:
                 {name: or_zero(F.col(prior)) + F.col(name) for name, prior in _PRIOR.items()}
                 | {"epoch": F.lit(batch.epoch).cast("long")}
             )
-            batch.lake.merge(self.table, totals, key, keys_from=added)
+            batch.lake.merge(self.table, totals.hint("rebalance"), key, keys_from=added)
 
     def _before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         stored = batch.lake.read_stored(self.table)
