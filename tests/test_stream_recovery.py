@@ -24,13 +24,19 @@ from tests.test_jobs_match_sql import EXPECTED
 from tillwatch import Lake, sizing
 from tillwatch.batch import gold
 from tillwatch.plans import intake, streams, streams_sql
-from tillwatch.schemas import MESSAGE
+from tillwatch.schemas import MERCHANT_UPDATE, MESSAGE
 from tillwatch.session import COALESCE_CACHED_SETTING
 from tillwatch.sources.dataset import StreamedDataset
-from tillwatch.sources.tables import BRONZE_TRANSACTIONS, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
+from tillwatch.sources.tables import (
+    BRONZE_MERCHANT_UPDATES,
+    BRONZE_TRANSACTIONS,
+    FACT_TRANSACTIONS,
+    SILVER_TRANSACTIONS,
+)
 from tillwatch.streaming import ingestion, monitors
 from tillwatch.streaming.intake import stream_feed_gate
 from tillwatch.streaming.runner import await_streams
+from tillwatch.streaming.state import CurrentFeed
 
 DELIVERIES = 3
 
@@ -146,6 +152,19 @@ def test_a_trigger_of_one_row_leaves_most_state_files_alone(lake, tmp_path, job,
     assert len(files[0] & files[1]) > 0.9 * len(files[0])
 
 
+def test_a_running_stream_reads_a_summary_of_the_feed_while_that_is_valid(lake):
+    def load(name, *scores):
+        records = [merchant_record(risk_score=score) for score in scores]
+        lake.append(BRONZE_MERCHANT_UPDATES, frame(lake.spark, MERCHANT_UPDATE, records), name)
+        return sorted(values(feed.read(), "risk_score"))
+
+    feed = CurrentFeed(lake)
+    assert load("history", 1, 2, 9) == [1, 2, 9]
+    assert load("stream_0", 3) == [9]
+    assert load("stream_1", 4) == [4, 9]
+    assert load("history", 1) == [1, 3, 4]
+
+
 def test_live_streams_catch_up_with_both_topics(spark, awkward_data):
     metrics = streams.run_streams_live(spark, awkward_data)
     transactions = len(read_table(awkward_data, "txn_messages"))

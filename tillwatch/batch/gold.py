@@ -3,6 +3,7 @@
 import logging
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,20 +95,29 @@ def publish_gold(lake: Lake) -> None:
 
 
 def describe_models(lake: Lake) -> DataFrame:
-    """Columns, rows and different keys of the published staging view and Gold tables."""
+    """Columns, rows and different keys of the published staging view and Gold tables.
 
-    def describe(name: str, materialized: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(
+    The fact table has every key of the view, so the transaction ids are shuffled only once.
+    """
+
+    def model(name: str, materialized: str, rows: DataFrame, count: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("model"),
             F.lit(materialized).alias("materialized"),
             F.lit(len(rows.columns)).alias("column_count"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("key_count"),
+            count.alias("row_count"),
         )
 
-    view = describe(STAGING_VIEW, "view", lake.spark.table(lake.sql_name("silver", STAGING_VIEW)))
-    tables = (describe(name, "table", rows) for name, rows in read_gold(lake).items())
-    return reduce(DataFrame.union, tables, view)
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        models = [model(name, "table", rows, F.col("rows"))]
+        if name == FACT_TRANSACTIONS.name:
+            view = lake.spark.table(lake.sql_name("silver", STAGING_VIEW))
+            models.insert(0, model(STAGING_VIEW, "view", view, F.lit(view.count()).cast("long")))
+        keys = F.count_distinct(rows.columns[0]).alias("key_count")
+        counts = rows.agg(F.count("*").alias("rows"), keys)
+        return counts.select(F.inline(F.array(*models)), "key_count")
+
+    return reduce(DataFrame.union, starmap(describe, read_gold(lake).items()))
 
 
 def update_gold(lake: Lake) -> DataFrame:

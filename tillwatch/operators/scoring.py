@@ -46,6 +46,12 @@ def add_velocity(
     )
 
 
+def signalling_merchants(merchants: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The records that raise a signal, with just its inputs. To a score, the rest are unknown."""
+    raises_signal = (F.col("risk_score") >= rules.high_risk_from) | F.col("is_blacklisted")
+    return merchants.where(raises_signal).select("merchant", "risk_score", "is_blacklisted")
+
+
 def add_signal_flags(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the four signals as 1 or 0. A missing input raises no signal."""
     return rows.withColumns(

@@ -9,7 +9,7 @@ from tillwatch.functions.times import DAY, ceil_second, event_time, version_time
 from tillwatch.operators.joins import as_of_join, lookup
 from tillwatch.operators.merchants import enrich, latest_merchants, merchant_version
 from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
-from tillwatch.operators.scoring import add_velocity, score, velocity_counts
+from tillwatch.operators.scoring import add_velocity, score, signalling_merchants, velocity_counts
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import ARRIVAL, BEFORE_EVERY_BATCH, MERCHANT_RISK, SILVER
 from tillwatch.session import run_together
@@ -49,10 +49,27 @@ def bulk_silver(
     Both lookup tables are computed first, so that the transactions are shuffled only for a table
     that is too large to broadcast.
     """
-    merchants, counts = _measured_tables(transactions, updates)
+    merchants, counts = _measured_together(latest_merchants(updates), velocity_counts(transactions))
     return build_silver(transactions, merchants, rules, counts)
 
 
+def bulk_verdicts(
+    transactions: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The keys, amount, label, signals, score and flag of `bulk_silver`, at a lower cost.
+
+    Only merchants and counts that raise a signal are looked up, so both tables fit a broadcast
+    for far longer.
+    """
+    merchants, counts = _measured_together(
+        signalling_merchants(latest_merchants(updates), rules),
+        velocity_counts(transactions).where(F.col("shared_count") >= rules.high_velocity_from),
+    )
+    scored = score(enrich(add_velocity(transactions, counts=counts), merchants), rules)
+    described = ["transaction_id", "event_timestamp", "cc_num_hash", "merchant", "amt", "is_fraud"]
+    return hash_card(scored).select(*described, *rules.weights, "risk_score_computed", "fraud_flag")
+
+
 def conform_silver(rows: DataFrame) -> DataFrame:
     """Whichever arrival columns the rows have, then the Silver columns in table order."""
     arrival = [name for name in ARRIVAL.names if name in rows.columns]
@@ -82,7 +99,7 @@ def score_at_event_time(
         ceil_second(version_time()).alias("second"),
         F.struct(version_time().alias("time"), merchant_version().alias("version")).alias("dated"),
     )
-    merchants, counts = _measured_tables(transactions, updates)
+    merchants, counts = _measured_together(latest_merchants(updates), velocity_counts(transactions))
     identity = ["transaction_id", "event_timestamp", "merchant"]
     return (
         transactions.select(*identity, "cc_num", "batch_id", "amt")
@@ -125,10 +142,8 @@ def score_at_arrival(
     )
 
 
-def _measured_tables(transactions: DataFrame, updates: DataFrame) -> list[DataFrame]:
-    """The merchant records and the velocity counts, computed at the same time."""
-    tables = latest_merchants(updates), velocity_counts(transactions)
-    return run_together(transactions.sparkSession, *(partial(measured, table) for table in tables))
+def _measured_together(*tables: DataFrame) -> list[DataFrame]:
+    return run_together(tables[0].sparkSession, *(partial(measured, table) for table in tables))
 
 
 def _score_with_version(rows: DataFrame, rules: Rules) -> DataFrame:

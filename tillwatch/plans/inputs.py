@@ -15,11 +15,11 @@ from tillwatch.operators import gold
 from tillwatch.operators.ingest import canonicalize, export_split
 from tillwatch.operators.merchants import enrich, latest_merchants
 from tillwatch.operators.privacy import add_age_group, hash_card, mask_pii
-from tillwatch.operators.silver import bulk_silver
+from tillwatch.operators.silver import bulk_silver, bulk_verdicts
 from tillwatch.rules import Rules
 from tillwatch.schemas import RAW_EXPORT
 from tillwatch.session import run_together
-from tillwatch.sizing import measured, spread
+from tillwatch.sizing import measured
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.files import read_archived_csv
@@ -45,16 +45,15 @@ def silver(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> Data
     return bulk_silver(data.transactions(), data.merchant_updates(), rules)
 
 
-def fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
-    """The fact table."""
-    return gold.fact_transactions(silver(spark, data_dir, rules))
+def verdicts(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """The history with the detector's signals, score and flag, but without their inputs."""
+    data = Dataset(spark, data_dir)
+    return bulk_verdicts(data.transactions(), data.merchant_updates(), rules)
 
 
-def whole_fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
-    """The fact table for jobs that compute all of its columns, and so gain from more tasks."""
-    data = Dataset(spark, data_dir)
-    silver = bulk_silver(spread(data.transactions()), data.merchant_updates(), rules)
-    return gold.fact_transactions(silver)
+def fact(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
+    """The fact table."""
+    return gold.fact_transactions(verdicts(spark, data_dir, rules))
 
 
 def unscored_fact(spark: SparkSession, data_dir: str, stored: Column) -> DataFrame:
@@ -89,7 +88,7 @@ def with_gold_tables(
     """The lake, after building from the history those `needed` Gold tables that it lacks."""
     lake = Lake(spark, lake_dir)
     models = {
-        tables.FACT_TRANSACTIONS.name: whole_fact,
+        tables.FACT_TRANSACTIONS.name: fact,
         tables.DIM_CUSTOMERS.name: customers,
         tables.DIM_MERCHANTS.name: merchants,
         tables.DIM_TIME.name: times,

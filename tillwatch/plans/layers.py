@@ -88,7 +88,7 @@ def fact_transactions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Replace the Gold fact table of scored transactions."""
-    return _replaced(lake_dir, tables.FACT_TRANSACTIONS, inputs.whole_fact(spark, data_dir, rules))
+    return _replaced(lake_dir, tables.FACT_TRANSACTIONS, inputs.fact(spark, data_dir, rules))
 
 
 def dim_customers(

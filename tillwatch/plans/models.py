@@ -20,7 +20,7 @@ _IDENTITY = ("transaction_id", "event_timestamp", "is_fraud")
 
 def fit_signal_weights(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Learn how much each of the four hand-weighted signals really raises the odds of fraud."""
-    return models.fit_signal_weights(inputs.silver(spark, data_dir, rules))
+    return models.fit_signal_weights(inputs.verdicts(spark, data_dir, rules))
 
 
 def fraud_classifier(

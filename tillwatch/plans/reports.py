@@ -64,7 +64,7 @@ def fraud_rate_by_signals(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES
 ) -> DataFrame:
     """Show which combinations of the four signals go with labelled fraud."""
-    return reports.fraud_rate_by_signals(inputs.silver(spark, data_dir, rules))
+    return reports.fraud_rate_by_signals(inputs.verdicts(spark, data_dir, rules))
 
 
 def fraud_rate_by_age_group(
@@ -104,7 +104,7 @@ def top_merchants_by_flags(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES, k: int = 10
 ) -> DataFrame:
     """List the merchants with the most transactions flagged by the detector."""
-    return reports.top_merchants_by_flags(inputs.silver(spark, data_dir, rules), k)
+    return reports.top_merchants_by_flags(inputs.verdicts(spark, data_dir, rules), k)
 
 
 def merchant_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def merchant_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_evaluation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Judge the detector against the label: flag rate, confusion matrix, precision and recall."""
-    return evaluation.evaluate_detector(inputs.silver(spark, data_dir, rules)).select(
+    return evaluation.evaluate_detector(inputs.verdicts(spark, data_dir, rules)).select(
         F.col("flag_rate_pct").alias("my_detection_flag_rate_pct"),
         *evaluation.CELLS,
         "precision_pct",
@@ -126,7 +126,7 @@ def detector_evaluation(spark: SparkSession, data_dir: str, rules: Rules = JOB_R
 def holdout_validation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Judge the detector on each split of the CSV exports, every file being one batch.
 
-    Large exports are parsed once and kept in scratch space, with their card numbers hashed.
+    The exports are parsed once and kept in scratch space, with their card numbers hashed.
     """
     needed = ["split", "file_path", "transaction_id", "merchant", "amt", "is_fraud"]
     exports = inputs.exports(spark, data_dir)
@@ -138,15 +138,15 @@ def holdout_validation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RU
 
 def signal_ablation(spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES) -> DataFrame:
     """Show what each signal contributes, by judging the detector without it."""
-    return evaluation.signal_ablation(inputs.silver(spark, data_dir, rules), rules)
+    return evaluation.signal_ablation(inputs.verdicts(spark, data_dir, rules), rules)
 
 
 def threshold_cost_curve(
     spark: SparkSession, data_dir: str, rules: Rules = JOB_RULES, review_cost: float = 5.0
 ) -> DataFrame:
     """Weigh missed fraud against the cost of reviews at each threshold, and mark the cheapest."""
-    silver = inputs.silver(spark, data_dir, rules)
-    return evaluation.threshold_cost_curve(silver, review_cost=review_cost)
+    scored = inputs.verdicts(spark, data_dir, rules)
+    return evaluation.threshold_cost_curve(scored, review_cost=review_cost)
 
 
 def dashboard_daily_trend(

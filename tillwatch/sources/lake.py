@@ -87,9 +87,10 @@ class Lake:
         names = set(folder.names()) - {name for name, _ in folder.find(_EMPTIED_MARKER)}
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def versions(self, table: Table) -> dict[str, str]:
-        """For each load, a text that changes whenever the load is written again."""
-        files = {load: self._folder(table, load).any_entry() for load in self.loads(table)}
+    def versions(self, table: Table, loads: Sequence[str] | None = None) -> dict[str, str]:
+        """For each of `loads`, or all, a text that changes whenever it is written again."""
+        loads = self.loads(table) if loads is None else loads
+        files = {load: self._folder(table, load).any_entry() for load in loads}
         return {load: file.path.rpartition("/")[2] for load, file in files.items() if file}
 
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:

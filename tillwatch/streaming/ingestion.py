@@ -28,6 +28,7 @@ from tillwatch.sources.tables import (
 from tillwatch.sources.topics import Topic
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import MicroBatch, await_streams, start_stream
+from tillwatch.streaming.state import CurrentFeed
 
 BATCH_METRICS = Table(
     "ops",
@@ -66,11 +67,12 @@ def stream_silver(
     warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
     """Mask and score each transaction message, by the Bronze merchant table as it then stands."""
+    feed = CurrentFeed(lake)
 
     def handle(batch: MicroBatch) -> None:
         with (
             cached(decode_transactions(batch.rows)) as decoded,
-            scoring_tables(decoded, lake.read(BRONZE_MERCHANT_UPDATES)) as (merchants, counts),
+            scoring_tables(decoded, feed.read()) as (merchants, counts),
         ):
             silver = build_silver(decoded, merchants, rules, counts)
             stored = _store(batch, SILVER_TRANSACTIONS, silver, warehouse)

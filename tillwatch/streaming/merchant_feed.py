@@ -29,7 +29,7 @@ from tillwatch.schemas import (
     TIMESTAMP,
     record,
 )
-from tillwatch.session import cached
+from tillwatch.session import cached, cut_lineage
 from tillwatch.sources.lake import LOAD, Lake, loads_of
 from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, Table
 from tillwatch.streaming.runner import MicroBatch, both_topics, split_topics, start_stream
@@ -107,9 +107,10 @@ def stream_live_scores(
     A backlog therefore gets the scores that it would have got on time. A row is scored again only
     if more messages of its own or of an earlier batch arrive.
     """
+    known = cut_lineage(latest_merchants(history))
 
     def scored(sales: DataFrame) -> DataFrame:
-        feed = lake.read(SEEN_FEED).unionByName(history, allowMissingColumns=True)
+        feed = lake.read(SEEN_FEED).unionByName(known, allowMissingColumns=True)
         by_card = sales.withColumn("cc_num", F.col("card"))
         return score_at_arrival(by_card, updates_concerning(sales, feed), rules).drop("cc_num")
 

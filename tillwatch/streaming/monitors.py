@@ -13,7 +13,7 @@ from tillwatch.operators.history import first_deliveries
 from tillwatch.operators.ingest import decode_transactions
 from tillwatch.operators.joins import matching
 from tillwatch.operators.merchants import enrich, latest_merchants
-from tillwatch.operators.scoring import add_velocity, score
+from tillwatch.operators.scoring import add_velocity, score, signalling_merchants
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import ARRIVAL, BOOLEAN, BYTES, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillwatch.session import cached
@@ -161,7 +161,7 @@ def stream_alert_windows(
 
     Where more of a card's batch arrives, what its earlier part contributed is taken back first.
     """
-    merchants = measured(latest_merchants(updates))
+    merchants = measured(signalling_merchants(latest_merchants(updates), rules))
 
     def flagged(sales: DataFrame, sign: int) -> DataFrame:
         identified = sales.withColumns({"cc_num": F.col("card"), "transaction_id": F.lit("")})

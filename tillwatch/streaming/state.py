@@ -15,13 +15,16 @@ from pyspark.sql.types import StructType
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.activity import TOTALS, summands, summed_totals
 from tillwatch.operators.joins import matching
-from tillwatch.schemas import LONG, TEXT, record, renamed
+from tillwatch.operators.merchants import latest_merchants
+from tillwatch.schemas import LONG, MERCHANT_UPDATE, TEXT, record, renamed
 from tillwatch.session import cached
 from tillwatch.sizing import TRIGGERS_PER_SUMMARY
-from tillwatch.sources.lake import LOAD
-from tillwatch.sources.tables import Table
+from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
+from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, Table
 from tillwatch.streaming.runner import LostCheckpointError, MicroBatch
 
+FEED_SUMMARY = Table("state", "feed_summary", MERCHANT_UPDATE)
+
 _PRIOR = {name: f"prior_{name}" for name in TOTALS.names}
 
 
@@ -55,6 +58,35 @@ def reopened(batch: MicroBatch, table: Table, fresh: DataFrame, key: Sequence[st
     return matching(earlier.where(F.col("batch_id") >= F.lit(first)), fresh, key)
 
 
+class CurrentFeed:
+    """As much of the Bronze feed as a running stream needs to know each merchant's latest record.
+
+    From its second micro-batch on, the stream folds the feed into one record per merchant now and
+    then. In between it reads that summary and the loads that have come since.
+    """
+
+    def __init__(self, lake: Lake):
+        self._lake, self._reads, self._summarised = lake, 0, {}
+
+    def read(self) -> DataFrame:
+        lake = self._lake
+        loads = lake.loads(BRONZE_MERCHANT_UPDATES)
+        replaceable = [load for load in loads if not load.startswith(STREAM_LOAD_PREFIX)]
+        versions = dict.fromkeys(loads) | lake.versions(BRONZE_MERCHANT_UPDATES, replaceable)
+        if not self._summarised.items() <= versions.items():
+            self._summarised = {}
+        feed = lake.read(BRONZE_MERCHANT_UPDATES, sorted(versions.keys() - self._summarised.keys()))
+        if self._summarised:
+            feed = feed.union(lake.read(FEED_SUMMARY))
+
+        self._reads += 1
+        if self._reads == 1 or (self._reads - 2) % TRIGGERS_PER_SUMMARY.of(feed):
+            return feed
+        lake.replace(FEED_SUMMARY, latest_merchants(feed))
+        self._summarised = versions
+        return lake.read(FEED_SUMMARY)
+
+
 @dataclass(frozen=True)
 class SummedLog:
     """The `TOTALS` per key of a `log` of transactions, for keys too many to update in place.
