@@ -28,11 +28,12 @@ def brute_force(query, corpus, k):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(0, 2**32), st.sampled_from([1, 3, 8, 17]), st.integers(1, 300), st.integers(1, 9))
+@given(st.integers(0), st.sampled_from([1, 3, 8, 17]), st.integers(1, 300), st.integers(1, 9))
 def test_the_index_finds_the_nearest_codes_of_any_length(seed, length, count, k):
     codes = np.random.default_rng(seed).integers(256, size=(count + 5, length), dtype=np.uint8)
     corpus = list(enumerate(map(bytes, codes[:count])))
-    for query, found in zip(codes[-8:], MultiIndex(codes[:count]).search(codes[-8:], k), strict=True):
+    nearest = MultiIndex(codes[:count]).search(codes[-8:], k)
+    for query, found in zip(codes[-8:], nearest, strict=True):
         assert [divmod(int(each), 2**32) for each in found] == brute_force(bytes(query), corpus, k)
 
 
@@ -53,7 +54,8 @@ def test_close_neighbours_are_proved_after_verifying_a_tiny_share(monkeypatch):
 def test_shards_and_blocks_with_ties_a_hot_code_and_odd_rows(strained_spark):
     generator = random.Random(0)
     corpus = [(n, b"\x0f\xf0" if n % 3 == 0 else generator.randbytes(2)) for n in range(-20, 600)]
-    corpus += [corpus[1], (700, None), (701, b""), (None, b"\x00\x00"), (702, b"abc"), (703, b"abd")]
+    corpus += [corpus[1], (700, None), (701, b""), (None, b"\x00\x00")]
+    corpus += [(702, b"abc"), (703, b"abd")]
     asking = [*corpus[:40], *corpus[-6:], (900, b"\xff\xff"), (901, b"none like it")]
     tables = (literal_table(strained_spark, CODE, rows) for rows in (asking, corpus))
     expected = [

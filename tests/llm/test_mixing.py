@@ -71,7 +71,8 @@ def test_the_job_meets_the_weights_of_its_domains(spark, large_data):
     mixture = queries.source_mixture(spark, large_data)
     tokens = dict(values(mixture.groupBy("domain").sum("n_tokens")))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
-    assert shares == pytest.approx({"web": 0.4, "news": 0.2, "books": 0.2, "science": 0.2}, abs=0.01)
+    targets = {"web": 0.4, "news": 0.2, "books": 0.2, "science": 0.2}
+    assert shares == pytest.approx(targets, abs=0.01)
 
 
 def test_negative_weights_are_refused():

@@ -70,7 +70,8 @@ def test_sequences_hold_all_documents_end_to_end_along_the_curve(strained_spark,
     texts = [*(prose(n, n) for n in range(30)), None, prose(0, 20_000), "<|endoftext|>", "a", "a"]
     docs = documents(strained_spark, texts, [*range(33), None, None])
     pieces = pack_documents(docs, TOKENIZER_FILE, sequence_length=50)
-    openings = values(pieces.where("start = 0").orderBy("sequence_id", "offset"), "curve_key", "doc_id")
+    firsts = pieces.where("start = 0").orderBy("sequence_id", "offset")
+    openings = values(firsts, "curve_key", "doc_id")
     assert len(openings) == len(texts)
     assert [key for key, _ in openings] == sorted(key for key, _ in openings)
 

@@ -73,10 +73,10 @@ def near_duplicate_vectors(
             .withColumn("node", F.monotonically_increasing_id())
         )
         found = store(_self_join(points, threshold, grid_axes, block_vectors, store))
-        nodes = points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        counted = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = roots_of(found.select(F.col("node").alias("left"), F.col("root").alias("right")))
         links = (F.zeroifnull("links") + F.col("copies") - 1).alias("links")
-        named = name_components(nodes, "node", roots)
+        named = name_components(points.join(counted, "node", "left"), "node", roots)
         answers = stored(named.select("digest", "component_id", links))
     own_id = F.col("row.vec_id")
     component = F.coalesce("component_id", own_id)
@@ -104,9 +104,9 @@ def _self_join(
         places = _unit_rows(vectors, len(axes)) @ axes
         return list_array(np.full(len(places), axes.shape[1]), places.ravel())
 
-    placed = store(
-        points.select("group", "node", F.arrow_udf(project, "array<double>")("vector").alias("place"))
-    ).withColumn("cell", F.transform("place", lambda x: F.floor(x / math.sqrt(reach))))
+    place = F.arrow_udf(project, "array<double>")("vector").alias("place")
+    cell = F.transform("place", lambda x: F.floor(x / math.sqrt(reach)))
+    placed = store(points.select("group", "node", place)).withColumn("cell", cell)
     sequence = store(
         total_before(placed, ["group"], ["cell", "place", "node"], F.lit(1), store)
         .withColumn("block", F.floor(F.col("before") / block_vectors))

@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, where the loss of an executor cannot touch them."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +57,9 @@ def enclosed(rows: DataFrame, *replaced: str) -> Column:
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     """Once the table is written, its shuffles are never read again, so their files are freed."""
     spark, path = rows.sparkSession, f"{folder}/{unique_name('rows')}"
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with ExitStack() as stack:
+        if spark.conf.get(_FREE_SHUFFLES_SETTING) == "false":
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+            stack.callback(spark.conf.set, _FREE_SHUFFLES_SETTING, "false")
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
