@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, smallest_reachable, words
@@ -67,6 +68,14 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_task_sends_a_common_shingle_to_its_fragment_only_twice():
+    texts = pa.table({"text_id": range(90), "text": [f"common own{n}" for n in range(90)]})
+    cut = pa.Table.from_batches(jaccard_join._cut_into_fragments(1, 4, texts.to_batches(30)))
+    sent = [len(row["shingles"]) for row in cut.to_pylist() if row["fragment"] >= 0]
+    assert sum(sent) == 90 + 2
+    assert sum(map(len, cut["holders"].to_pylist())) == 2 * 90
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     texts = [prose(1), prose(1), prose(1) + " end", prose(2), prose(2) + " end", "", "", None]
     kept = drop_near_duplicates(documents(spark, texts, [7, 7, None, None, None, 1, 1, 2]))

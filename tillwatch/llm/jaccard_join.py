@@ -36,6 +36,7 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 _SEGMENTS = "fragment long, shingles array<long>, holders array<long>"
 _SHINGLES_PER_FRAGMENT = 2**19
+_PROVEN_SLOTS = 2**18
 
 # Overlaps are counted on few texts, for which 2**4 coarser fragments suffice.
 _OVERLAP_FRAGMENT_BITS = 4
@@ -250,14 +251,21 @@ def _cut_into_fragments(
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts and fragment, holding all their segments.
 
-    Two holders prove a shingle shared. Further ones in the same slice take a way of their own,
-    under a negative number, so that a very common shingle does not swell its fragment.
+    Two holders prove a shingle shared. Further ones, in that slice and for as long as the task
+    remembers the proof, go under a negative number, so that no common shingle swells a fragment.
     """
+    # Every slot starts with a value that belongs to another, and so matches nothing.
+    proven = np.arange(1, _PROVEN_SLOTS + 1, dtype=np.uint64)
     for batch in in_slices(batches, "text"):
         shingles, owners = _shingle_sets(batch["text"], shingle_words)
         text_ids = batch["text_id"].to_numpy()
         fragment = ((shingles >> 32) * fragments >> 32).view(np.int64)
-        fragment[2:][shingles[2:] == shingles[:-2]] = -1 - text_ids[0]
+        is_proven = proven[shingles % _PROVEN_SLOTS] == shingles
+        is_proven[2:] |= shingles[2:] == shingles[:-2]
+        fragment[is_proven] = -1 - text_ids[0]
+        repeated = shingles[~opens_run(shingles)]
+        proven[repeated % _PROVEN_SLOTS] = repeated
+
         order = np.argsort(np.maximum(fragment, -1) << 32 | owners)
         numbers, sizes = count_values(fragment)
         yield pa.record_batch(
