@@ -10,10 +10,10 @@ import pytest
 from tests.llm.corpora import documents, prose, smallest_reachable, words
 from tests.support import values
 from tillwatch.llm import jaccard_join
-from tillwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tillwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
-def brute_force(texts, size, threshold):
+def sets_and_links(texts, size, threshold):
     sequences = [(text or "").encode().lower().split() for text in texts]
     sets = [
         {tuple(each[at : at + size]) for at in range(max(len(each) - size + 1, bool(each)))}
@@ -24,13 +24,19 @@ def brute_force(texts, size, threshold):
         for a, b in combinations(range(len(sets)), 2)
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])
     ]
-    return list(zip(map(len, sets), smallest_reachable(len(sets), links), strict=True))
+    return sets, links
+
+
+def subsets_of_a_tiny_vocabulary():
+    generator, vocabulary = random.Random(0), [f"w{number}" for number in range(24)]
+    return [" ".join(generator.sample(vocabulary, generator.randint(3, 12))) for _ in range(500)]
 
 
 def assert_exact(spark, texts, size=5, threshold=0.75):
     groups = near_duplicate_groups(documents(spark, texts), size, threshold).orderBy("doc_id")
     found = values(groups, "n_shingles", "component_id")
-    assert found == brute_force(texts, size, threshold)
+    sets, links = sets_and_links(texts, size, threshold)
+    assert found == list(zip(map(len, sets), smallest_reachable(len(sets), links), strict=True))
     return [component for _, component in found]
 
 
@@ -48,12 +54,19 @@ def test_the_threshold_chains_and_odd_texts(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
-def test_a_tiny_vocabulary_where_groups_have_no_centre(strained_spark, threshold):
-    generator, vocabulary = random.Random(0), [f"w{number}" for number in range(24)]
-    texts = [" ".join(generator.sample(vocabulary, generator.randint(3, 12))) for _ in range(500)]
+def test_groups_that_have_no_centre(strained_spark, threshold):
+    texts = subsets_of_a_tiny_vocabulary()
     assert 30 < len(set(assert_exact(strained_spark, texts, 1, threshold))) < 500
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_every_pair_is_listed_once_and_copies_are_not_expanded(spark, threshold):
+    texts = list(dict.fromkeys(subsets_of_a_tiny_vocabulary()))
+    sets, links = sets_and_links(texts, 1, threshold)
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links]
+    assert sorted(values(similar_pairs(documents(spark, texts * 2), 1, threshold))) == expected
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     compared, links = [], jaccard_join._links
 

@@ -84,28 +84,63 @@ def drop_near_duplicates(
     return kept.union(documents.where(~has_word))
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """Every link between two different texts, once: `doc_id`, `other_id` and their `jaccard`.
+
+    Each text stands for its exact copies under their smallest id. Links are as in
+    `near_duplicate_groups`, which is the one to use where many texts are nearly the same: the
+    links among them grow with the square of their number.
+    """
+    least = _as_fraction(threshold)
+    with workspace(documents.sparkSession) as store:
+        texts, segments, probes = _index(documents, shingle_words, least, store)
+        each_alone = probes.withColumn("root", F.col("holder.text_id"))
+        links = _links(_unconnected_pairs(each_alone, store), segments, least)
+        ids = texts.select("text_id", "first_id")
+        named = links.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right")
+        pair = F.array_sort(F.array("a", "b"))
+        return stored(named.select(pair[0].alias("doc_id"), pair[1].alias("other_id"), "jaccard"))
+
+
 def _text_groups(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Per different text: `digest`, `n_shingles`, `component_id` and whether it `leads`."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1.")
-    least = Fraction(threshold).limit_denominator(10**6)
-    set_size = per_text(partial(_set_sizes, shingle_words), "long")
+    least = _as_fraction(threshold)
     with workspace(documents.sparkSession) as store:
-        texts = distinct_texts(documents, F.min("doc_id").alias("first_id"))
-        texts = store(texts.withColumn("n_shingles", set_size("text")))
-        shared = store(_shared_shingles(texts, shingle_words))
-        sizes = texts.select("text_id", F.col("n_shingles").alias("size"))
-        ranked = store(_rarest_first(shared, sizes, least, store))
-        segments, probes = store(_segments(ranked)), store(_probes(ranked, least))
-
+        texts, segments, probes = _index(documents, shingle_words, least, store)
         roots = roots_of(_links(_central_pairs(probes), segments, least))
-        further = store(_links(_unconnected_pairs(probes, roots, store), segments, least))
+
+        holders = probes.select("shingle", "holder", "holder.text_id")
+        grouped = store(with_root(holders, "text_id", roots))
+        further = store(_links(_unconnected_pairs(grouped, store), segments, least))
         if not further.isEmpty():
-            roots = roots_of(further.union(roots))
-        named = name_components(texts.drop("text"), "text_id", roots)
+            roots = roots_of(further.select("left", "right").union(roots))
+        named = name_components(texts, "text_id", roots)
         return stored(named.select("digest", "n_shingles", "component_id", "leads"))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _index(
+    documents: DataFrame, shingle_words: int, least: Fraction, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The different texts, and the `_segments` and `_probes` of those that may have a link."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1.")
+    set_size = per_text(partial(_set_sizes, shingle_words), "long")
+    texts = distinct_texts(documents, F.min("doc_id").alias("first_id"))
+    texts = store(texts.withColumn("n_shingles", set_size("text")))
+    shared = store(_shared_shingles(texts, shingle_words))
+    sizes = texts.select("text_id", F.col("n_shingles").alias("size"))
+    ranked = store(_rarest_first(shared, sizes, least, store))
+    return texts.drop("text"), store(_segments(ranked)), store(_probes(ranked, least))
+
+
 def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """`text_id` and `shingle` wherever another text holds that shingle too."""
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
@@ -172,10 +207,8 @@ def _central_pairs(probes: DataFrame) -> DataFrame:
     return _possible_pairs(probes, F.col("holder"), F.col("centre"))
 
 
-def _unconnected_pairs(probes: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """All candidates from different groups. A shingle's largest group is not paired with itself."""
-    holders = probes.select("shingle", "holder", "holder.text_id")
-    holders = store(with_root(holders, "text_id", roots))
+def _unconnected_pairs(holders: DataFrame, store: Store) -> DataFrame:
+    """All candidates of different `root`. A shingle's largest group is not paired with itself."""
     contested = (
         holders.groupBy("shingle", "root")
         .count()
@@ -214,7 +247,7 @@ def _links(pairs: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:
         .groupBy("left", "right", "left_size", "right_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(_at_least(F.col("overlap"), least, union))
-        .select("left", "right")
+        .select("left", "right", (F.col("overlap") / union).alias("jaccard"))
     )
 
 
