@@ -83,8 +83,8 @@ class Features:
 class Ftrl:
     """The update rule. Per feature, `z` sums adjusted gradients and `n` squared gradients."""
 
-    alpha: float = 4.0
-    beta: float = 1.0
+    alpha: float = 30.0
+    beta: float = 3.0
     l1: float = 0.001
     l2: float = 0.01
 
