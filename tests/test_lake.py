@@ -84,6 +84,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(lake, write):
     assert stored(lake) == [(1, "safe"), (2, "added later")]
 
 
+def test_a_load_whose_writer_died_in_the_middle_of_the_swap_is_put_in_place(spark, tmp_path):
+    lake, table = Lake(spark, str(tmp_path)), tmp_path / "ops" / "notes"
+    for number, load in enumerate(["ready", "unfinished"]):
+        lake.append(NOTES, notes(lake, (number, load)), load)
+        (staging := table / f".spark-staging-{load}").mkdir()
+        (table / f"load_id={load}").rename(staging / f"load_id={load}")
+    (table / ".spark-staging-ready" / "_SUCCESS").touch()
+    assert stored(Lake(spark, str(tmp_path))) == [(0, "ready")]
+
+
 def test_tasks_that_die_midway_store_nothing_twice(lake):
     def die_on_first_attempt(batches):
         yield from batches

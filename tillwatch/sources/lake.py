@@ -27,8 +27,10 @@ STREAM_LOAD_PREFIX = "stream_"
 
 _WHOLE_TABLE_LOAD = "full"
 
-# Spark leaves this in the folder that it was asked to write, which is a load's only to empty it.
-_EMPTIED_MARKER = "_SUCCESS"
+# Spark marks a folder that it has finished: a staging folder whose loads are ready to be swapped
+# in, or a load's own folder, which it is asked to write only to empty it.
+_FINISHED_MARKER = "_SUCCESS"
+_STAGING_PREFIX = ".spark-staging"
 _LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Beyond this many loads, rows are gathered by load first, or each task would add a file to each.
@@ -46,6 +48,7 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "lake").path).absolute_path()
         self.file_format = file_format
+        self._opened: set[str] = set()
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -84,7 +87,7 @@ class Lake:
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that the table holds."""
         folder, prefix = self._folder(table), f"{LOAD}="
-        names = set(folder.names()) - {name for name, _ in folder.find(_EMPTIED_MARKER)}
+        names = set(folder.names()) - {name for name, _ in folder.find(_FINISHED_MARKER)}
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def versions(self, table: Table, loads: Sequence[str] | None = None) -> dict[str, str]:
@@ -198,7 +201,7 @@ class Lake:
             raise ValueError(f"Rows for {table.layer}.{table.name} lack {sorted(missing)}")
         stored = rows.to(record(table.stored_schema, **{LOAD: TEXT}))
         writer = stored.write.partitionBy(LOAD).option("partitionOverwriteMode", "dynamic")
-        writer.save(self._folder(table).path, self.file_format, "overwrite")
+        writer.save(self._folder(table).path, self.file_format, "overwrite", **_LEAVE_MARKER)
 
     def _sync_catalog(self, table: Table, load: str | None = None) -> None:
         """Tell the catalog about one load, or about all, if it knows the table."""
@@ -212,8 +215,11 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
 
     def _folder(self, table: Table, load: str | None = None) -> Folder:
-        inner = [] if load is None else [f"{LOAD}={load}"]
-        return Folder(self.spark, self.path(table.layer, table.name, *inner))
+        path = self.path(table.layer, table.name)
+        if path not in self._opened:
+            self._opened.add(path)
+            _finish_interrupted_swaps(Folder(self.spark, path))
+        return Folder(self.spark, path if load is None else f"{path}/{LOAD}={load}")
 
 
 def loads_of(stored: DataFrame, column: str = LOAD) -> list[str]:
@@ -221,6 +227,15 @@ def loads_of(stored: DataFrame, column: str = LOAD) -> list[str]:
     return sorted(row[column] for row in stored.select(column).distinct().collect())
 
 
+def _finish_interrupted_swaps(table: Folder) -> None:
+    """Put in place any load whose writer died after removing the old one, but before the rename."""
+    for staging in (table / name for name in table.names() if name.startswith(_STAGING_PREFIX)):
+        is_ready = (staging / _FINISHED_MARKER).exists()
+        for load in staging.names() if is_ready else []:
+            if load.startswith(LOAD) and not (table / load).exists():
+                (staging / load).rename_to(table / load)
+
+
 def _in_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Let the scan skip files whose times, offsets or batches all lie outside those of `keys`."""
     for field in keys.schema:
