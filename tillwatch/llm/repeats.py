@@ -4,6 +4,7 @@ Sorting every suffix of a corpus would shuffle many times its size, so only some
 
 1. Every window of `length` bytes has an *anchor*: the place of its smallest gram by hash. Equal
    windows have equal anchors. Neighbouring windows mostly share one and form a *segment*.
+   In periodic text a segment is followed by its own echoes, which are settled on the spot.
 2. The gram names the anchor's *bucket* of the suffix array. An anchor alone in its bucket is in
    no repeat, which spares most of the text from the sort.
 3. The other segments meet by bucket, where `suffix_sort` orders them by hashed comparisons and
@@ -36,7 +37,7 @@ from tillwatch.llm.tables import (
 from tillwatch.llm.texts import SLICE_BYTES, Texts, in_slices
 from tillwatch.operators.joins import lookup
 
-_ANCHOR = "text_id long, bucket long, start int, anchor int, end int"
+_ANCHOR = "text_id long, bucket long, start int, anchor int, end int, echoes_end int"
 _SEGMENT = "text_id long, bucket long, start int, anchor int, crowded boolean, text binary"
 _SPAN = "text_id long, start long, end long"
 
@@ -94,17 +95,19 @@ def _repeated_spans(
     """`digest` and `removed` for each different text that holds a repeat."""
     long_enough = rows.where(F.octet_length("text") >= length)
     texts = store(distinct_texts(long_enough, F.count("*").alias("copies")))
-    segments = _shared_segments(texts.select("text_id", "text"), length, bucket_rows, store, depth)
+    contents = texts.select("text_id", "text")
+    anchors = store(contents.mapInArrow(partial(_find_anchors, length, depth), _ANCHOR))
+    segments = _shared_segments(contents, anchors, bucket_rows, store)
 
-    copied = texts.where(F.col("copies") > 1).select(
-        "text_id", F.lit(0).alias("start"), F.octet_length("text").alias("end")
-    )
+    copied = texts.where(F.col("copies") > 1).select("text_id", F.lit(0), F.octet_length("text"))
+    echoed = anchors.dropna(subset=["echoes_end"]).select("text_id", "start", "echoes_end")
     spans = (
         segments.where(~F.col("crowded"))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_match_segments, length), _SPAN)
-        .unionByName(copied)
+        .union(copied)
+        .union(echoed)
     )
     crowded = segments.where("crowded")
     if not crowded.isEmpty():
@@ -119,10 +122,9 @@ def _repeated_spans(
 
 
 def _shared_segments(
-    texts: DataFrame, length: int, bucket_rows: int, store: Store, depth: int
+    texts: DataFrame, anchors: DataFrame, bucket_rows: int, store: Store
 ) -> DataFrame:
     """The segments, with their bytes, whose bucket holds more than one."""
-    anchors = store(texts.mapInArrow(partial(_find_anchors, length, depth), _ANCHOR))
     buckets = (
         anchors.groupBy("bucket")
         .count()
@@ -163,21 +165,48 @@ def _find_anchors(
     for batch in in_slices(batches, "text", _ANCHORING_BYTES):
         texts = Texts.of(batch["text"])
         hashes = _gram_hashes(texts.as_array(), gram, seed=depth)
-        ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        smallest = _fold_windows(ranked, length - gram + 1, np.minimum)
-
-        opens = opens_run(smallest)
-        opens[texts.offsets[:-1]] = True
-        starts = np.flatnonzero(opens)
-        owner = np.searchsorted(texts.offsets, starts, "right") - 1
-        last_windows = np.append(starts[1:], len(smallest)) - 1
-        ends = np.minimum(last_windows + length, texts.offsets[owner + 1])
-        anchors = smallest[starts].astype(np.uint32)
-        places = (np.stack([starts, anchors, ends]) - texts.offsets[owner]).astype(np.int32)
+        owner, starts, anchors, ends = _segments(texts, hashes, length, gram)
+        buckets = hashes[anchors].view(np.int64)
+        firsts = np.flatnonzero(~_is_echo(texts, owner, buckets, starts, ends))
+        lasts = np.append(firsts[1:], len(ends)) - 1
+        start, anchor, end = (np.stack([starts, anchors, ends]) - texts.offsets[owner]).astype("i4")
         yield pa.record_batch(
-            [batch["text_id"].take(owner), hashes[anchors].view(np.int64), *places],
-            ["text_id", "bucket", "start", "anchor", "end"],
-        ).filter(ends - starts >= length)
+            {
+                "text_id": batch["text_id"].take(owner[firsts]),
+                "bucket": buckets[firsts],
+                "start": start[firsts],
+                "anchor": anchor[firsts],
+                "end": end[firsts],
+                "echoes_end": pa.array(end[lasts], mask=lasts == firsts),
+            }
+        )
+
+
+def _segments(texts: Texts, hashes: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """Four rows: each segment's text, and its start, anchor and end among all bytes."""
+    ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    smallest = _fold_windows(ranked, length - gram + 1, np.minimum)
+    opens = opens_run(smallest)
+    opens[texts.offsets[:-1]] = True
+    starts = np.flatnonzero(opens)
+    owner = np.searchsorted(texts.offsets, starts, "right") - 1
+    last_windows = np.append(starts[1:], len(smallest)) - 1
+    ends = np.minimum(last_windows + length, texts.offsets[owner + 1])
+    anchors = smallest[starts].astype(np.uint32)
+    return np.stack([owner, starts, anchors, ends])[:, ends - starts >= length]
+
+
+def _is_echo(
+    texts: Texts, owner: np.ndarray, buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Whether each segment has the same bytes as the one before it in its text."""
+    segments = Suffixes(texts.as_array(), starts, ends - starts)
+    is_echo = ~(opens_run(owner) | opens_run(buckets) | opens_run(segments.lengths))
+    alike = np.flatnonzero(is_echo)
+    for some in portions(segments.lengths[alike], SLICE_BYTES):
+        later = alike[some]
+        is_echo[later] = segments.common_length(later - 1, later) == segments.lengths[later]
+    return is_echo
 
 
 def _gram_hashes(data: np.ndarray, gram: int, seed: int) -> np.ndarray:
