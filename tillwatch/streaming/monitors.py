@@ -68,10 +68,18 @@ PURCHASES = Table(
     "state", "purchases", record(transaction_id=TEXT, card=BYTES, batch_id=LONG, amt=DOUBLE)
 )
 CARD_SPEND = SummedLog(PURCHASES, "card")
-
-# Like a burst, a spike is taken back if rows of an earlier batch alter it.
-SPIKE_LOG = Table(
-    "state", "spike_log", record(PURCHASES.schema, prior_count=LONG, prior_mean=DOUBLE, change=LONG)
+SPEND_SPIKES = Table(
+    "monitors",
+    "spend_spikes",
+    record(
+        transaction_id=TEXT,
+        cc_num_hash=TEXT,
+        batch_id=LONG,
+        amt=DOUBLE,
+        prior_count=LONG,
+        prior_mean=DOUBLE,
+    ),
+    record(card=BYTES),
 )
 
 HEAVY_MERCHANTS = Table("monitors", "heavy_merchants", record(merchant=TEXT, approx_count=LONG))
@@ -196,7 +204,10 @@ def read_alert_windows(lake: Lake) -> DataFrame:
 def stream_spend_spikes(
     transactions: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Find purchases far above their card's mean in earlier batches; see `read_spend_spikes`."""
+    """List the purchases far above what their card spent on average in earlier batches.
+
+    A card's stored purchases are judged again if more of their batch, or an earlier one, arrives.
+    """
 
     def handle(batch: MicroBatch) -> None:
         fresh = batch.append(PURCHASES, activity.purchases(batch.rows))
@@ -208,22 +219,15 @@ def stream_spend_spikes(
             .agg(*activity.summed_totals())
         )
         spikes = activity.spend_spikes(fresh.unionByName(judged_again), history)
-        listed = reopened(batch, SPIKE_LOG, fresh, ["card"])
-        taken_back = listed.withColumn("change", -F.col("change"))
-        batch.append(SPIKE_LOG, _net_changes(_entries(spikes, 1).unionByName(taken_back)))
+        if batch.epoch:
+            listed = reopened(batch, SPEND_SPIKES, fresh, ["card"])
+            lake.delete(SPEND_SPIKES, listed.select("card", "batch_id"))
+        batch.append(SPEND_SPIKES, spikes.withColumn("cc_num_hash", digest_as_hash()))
 
     source = transactions.select("transaction_id", "cc_num", "batch_id", "amt")
     return start_stream(lake, "spend_spikes", source, handle, every)
 
 
-def read_spend_spikes(lake: Lake) -> DataFrame:
-    """The spikes as they stand, with their card's earlier purchases and mean. Repeats all count."""
-    copies = F.explode(F.sequence(F.lit(1), "change"))
-    spikes = _net_changes(lake.read(SPIKE_LOG)).withColumn("copy", copies)
-    card = digest_as_hash().alias("cc_num_hash")
-    return spikes.select("transaction_id", card, "batch_id", "amt", "prior_count", "prior_mean")
-
-
 def stream_heavy_merchants(
     transactions: DataFrame, lake: Lake, share: float = 0.002, every: str | None = None
 ) -> StreamingQuery:
@@ -246,11 +250,11 @@ def stream_heavy_merchants(
     return start_stream(lake, "heavy_merchants", summary, handle, every, output_mode="complete")
 
 
-def _entries(rows: DataFrame, change: int) -> DataFrame:
-    return rows.withColumn("change", F.lit(change))
+def _entries(bursts: DataFrame, change: int) -> DataFrame:
+    return bursts.withColumn("change", F.lit(change))
 
 
 def _net_changes(log: DataFrame) -> DataFrame:
-    """The entries of a log that do not cancel out."""
-    net = log.groupBy(*log.drop("change").columns).agg(F.sum("change").alias("change"))
+    """The entries of a burst log that do not cancel out."""
+    net = log.groupBy(*ACTIVITY_SPAN.names).agg(F.sum("change").alias("change"))
     return net.where(F.col("change") != 0)
