@@ -19,6 +19,7 @@ from tillwatch.llm.ordering import total_before
 from tillwatch.llm.tables import stored, workspace
 from tillwatch.llm.texts import SLICE_BYTES, Texts, in_slices, per_text
 from tillwatch.llm.tokenizing import TextEncoder
+from tillwatch.sizing import for_join
 
 _DIMENSIONS, _BITS_PER_DIMENSION = 4, 15
 _ID_TYPE = np.dtype("<u4")
@@ -52,7 +53,8 @@ def pack_documents(
         order = ["curve_key", "doc_id", "number"]
         laid_out = total_before(encoded.drop("ids"), [], order, F.col("tokens"), store)
         places = stored(laid_out.select("number", "before"))
-    return encoded.join(places, "number").mapInArrow(
+    # There is a place for every document, so they are never broadcast.
+    return encoded.join(for_join(places, broadcast=False), "number").mapInArrow(
         partial(_cut_pieces, encoder.id_type, sequence_length), _PIECE
     )
 
