@@ -5,21 +5,20 @@ space. Texts are cut there into chunks, only unseen chunks go to the tokenizer,
 gathered. They equal those of the whole text. Tokenizers of other kinds are given whole texts.
 """
 
+import codecs
 import json
-import os
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import offsets_of, portions
 from tillwatch.llm.texts import Texts, byte_table
 
 _REMEMBERED_BYTES = 2**23
-_ENCODED_AT_ONCE_BYTES = 2**14
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _MAY_OPEN_WHITE_SPACE = b"\xc2\xe1\xe2\xe3"
@@ -29,6 +28,16 @@ _IS_VISIBLE = byte_table(lambda byte: byte > b" " and byte not in _MAY_OPEN_WHIT
 _IS_LETTER = byte_table(bytes.isalpha)
 _IS_OTHER_ASCII = byte_table(lambda byte: byte.isascii() and not byte.isalpha())
 
+# An optional space and Latin, Greek or Cyrillic letters: one word to a byte-level tokenizer.
+_PLAIN_WORD = r"\A ?[^\PL\x{0530}-\x{10FFFF}]+\z"
+
+
+def _byte_level_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: as itself if it prints, else from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    characters = map(chr, range(256))
+    return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in characters)
+
 
 class TextEncoder:
     """Made where the file lies; it carries the file's content to the tasks.
@@ -53,7 +62,7 @@ class TextEncoder:
         numbered = pa.concat_arrays([self._chunks, Texts(texts.data, edges).to_arrow()])
         numbered = numbered.dictionary_encode()
         self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._encode_each(self._chunks[known:])])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._chunks[known:])])
 
         ids = Texts.of(self._ids.take(numbered.indices[known:]))
         offsets = ids.offsets[np.searchsorted(edges, texts.offsets)] // self.id_type.itemsize
@@ -76,23 +85,25 @@ class TextEncoder:
         is_edge[texts.offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _encode_each(self, chunks: pa.Array) -> list[pa.Array]:
-        encoded = []
-        for some in portions(np.diff(Texts.of(chunks).offsets), _ENCODED_AT_ONCE_BYTES):
-            strings = chunks[some].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            lists = [
-                encoding.ids
-                for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ]
-            ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-            offsets = offsets_of(list(map(len, lists))) * self.id_type.itemsize
-            encoded.append(Texts(ids.tobytes(), offsets).to_arrow())
-        return encoded
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        texts, tokenizer = Texts.of(chunks), self._tokenizer
+        is_word = pc.match_substring_regex(chunks.cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_word.to_numpy(zero_copy_only=False) & self._cuts_words
+        spelled, _ = codecs.charmap_decode(texts.data, "strict", _byte_level_alphabet())
+        merge, ids, offsets = tokenizer.model.tokenize, [], [0]
+        for (start, end), plain in zip(pairwise(texts.offsets.tolist()), is_plain, strict=True):
+            if plain:
+                ids += [token.id for token in merge(spelled[start:end])]
+            else:
+                chunk = texts.data[start:end].decode()
+                ids += tokenizer.encode(chunk, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        data = np.array(ids, self.id_type).tobytes()
+        return Texts(data, np.array(offsets) * self.id_type.itemsize).to_arrow()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
