@@ -10,7 +10,12 @@ from tillwatch.session import scratch_folder, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written, its shuffles are never read again, so their files can go. And tasks work
+# in small slices, so larger Arrow batches would only take up memory.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -55,11 +60,11 @@ def enclosed(rows: DataFrame, *replaced: str) -> Column:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Once the table is written, its shuffles are never read again, so their files are freed."""
     spark, path = rows.sparkSession, f"{folder}/{unique_name('rows')}"
     with ExitStack() as stack:
-        if spark.conf.get(_FREE_SHUFFLES_SETTING) == "false":
-            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-            stack.callback(spark.conf.set, _FREE_SHUFFLES_SETTING, "false")
+        for setting, value in _WHILE_WRITING.items():
+            if (before := spark.conf.get(setting)) != value:
+                spark.conf.set(setting, value)
+                stack.callback(spark.conf.set, setting, before)
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
