@@ -53,6 +53,19 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(before[number] != after[number] for number in before) < 1.5 * 20_000 / 9
 
 
+def test_with_slack_one_more_shard_takes_rows_only_into_itself(spark):
+    before, after = (
+        dict(values(assign_shards(numbered(spark, 5000), shards, slack=0.25), "doc_id", "shard"))
+        for shards in (8, 9)
+    )
+    assert {after[number] for number in before if before[number] != after[number]} == {8}
+
+
+def test_a_hot_key_fills_shards_up_to_the_slack_and_no_further(spark):
+    assigned = assign_shards(documents(spark, [None] * 400, [7] * 400), 4, slack=0.25)
+    assert sorted(Counter(values(assigned, "shard")).values()) == [25, 125, 125, 125]
+
+
 @pytest.mark.parametrize("ids", [[None] * 150 + [7] * 150 + list(range(101)), [1, 2, 3]])
 def test_hot_keys_repeated_rows_and_fewer_rows_than_shards(strained_spark, ids):
     assigned = assign_shards(documents(strained_spark, [None] * len(ids), ids), 4)

@@ -9,6 +9,7 @@ has room for; the others wait for the next wave. A wave fills about half of the
 only the first sees all rows.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,16 +24,24 @@ _QUEUE_ORDER = ("turn", "doc_id", "number")
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: int = 256, seed: int = 0
+    rows: DataFrame,
+    shards: int,
+    key: str = "doc_id",
+    virtual_nodes: int = 256,
+    seed: int = 0,
+    slack: float = 0.0,
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard, gapless from 0.
 
     The shards' row counts are at most one apart. Rows with the same `key`, null included, stay
     next to each other in the order of their `doc_id`, unless a shard fills up in their midst; so
     a hot key spills over instead of unbalancing a shard. Repeated rows each get a slot.
+
+    A `slack` trades balance for stability: with 0.1 a shard may hold a tenth more than the mean,
+    rounded up, so fewer rows overflow, and fewer move when rows or shards are added.
     """
-    if shards < 1 or virtual_nodes < 1:
-        raise ValueError("At least one shard and one virtual node are needed.")
+    if shards < 1 or virtual_nodes < 1 or slack < 0:
+        raise ValueError("Expected at least one shard and virtual node, and no negative slack.")
     numbered = stored(
         rows.select(
             enclosed(rows, "shard", "slot"),
@@ -41,12 +50,13 @@ def assign_shards(
         )
     )
     total = numbered.count()
-    capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
+    room = total + math.ceil(total * slack)
+    capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
     loads, placed = [0] * shards, []
     turn = F.xxhash64("position").alias("turn")
     waiting = numbered.select(turn, "row.doc_id", "number", "position")
     with workspace(rows.sparkSession) as store:
-        while not placed or loads != capacities:
+        while not placed or sum(loads) < total:
             has_room = [shard for shard in range(shards) if loads[shard] < capacities[shard]]
             applying = _next_clockwise(waiting, has_room, virtual_nodes, seed)
             queued = store(
