@@ -13,11 +13,13 @@ from tillwatch.llm.license_templates import Template
 from tillwatch.llm.licenses import scan_licenses
 
 
-def brute_force(text, templates, threshold, stride):
+def brute_force(text, templates, threshold, least_stride):
     words = text.split()
-    for block in range(0, len(words), stride):
-        for template in templates:
-            wording = template.text.split()
+    for template in templates:
+        wording, stride = template.text.split(), least_stride
+        while stride < len(wording):
+            stride *= 2
+        for block in range(0, len(words), stride):
             common = set(wording) & set(words[block : block + 2 * stride])
             if len(common) >= Fraction(str(threshold)) * len(set(wording)):
                 starts = range(block, block + stride)
@@ -33,7 +35,9 @@ def test_the_filters_lose_no_block(spark, threshold):
         return " ".join(generator.choices(vocabulary, range(1, 15), k=count))
 
     templates = [Template(f"t{number}", text(1 + number % 6)) for number in range(12)]
+    templates += [Template(f"long{length}", text(length)) for length in (7, 12, 13, 30)]
     texts = [text(generator.randrange(60)) for _ in range(80)]
+    texts += [f"{text(number)} {each.text} {text(3)}" for number, each in enumerate(templates)]
     scanned = scan_licenses(documents(spark, texts), templates, threshold, stride=6)
     found = values(scanned.select("doc_id", F.inline("matches")).drop("base"))
     assert sorted(found) == sorted(
@@ -71,7 +75,16 @@ def test_the_job_on_notices_worked_by_hand(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("text", ["", "word " * 25])
-def test_a_template_must_fit_a_block(spark, text):
+def test_a_full_license_text_is_found_without_widening_the_blocks_of_short_names(spark):
+    terms = prose(1, 5000)
+    templates = [Template("full", terms), Template("short", "cc by nc")]
+    texts = [f"{prose(2, 7000)} {terms}", f"cc {prose(3)} by {prose(4)} nc", prose(1, 2000)]
+    matches = scan_licenses(documents(spark, texts), templates).select("*", F.inline("matches"))
+    assert set(values(matches, "doc_id", "label")) == {(0, "full")}
+    assert values(matches, F.explode("places")) == [7000]
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["word", "..."]])
+def test_templates_must_have_words(spark, texts):
     with pytest.raises(ValueError, match="templates"):
-        scan_licenses(documents(spark, []), [Template("odd", text)])
+        scan_licenses(documents(spark, []), [Template("odd", text) for text in texts])

@@ -10,6 +10,7 @@ The templates are a parameter and travel with the tasks, so no text is shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
@@ -50,17 +51,22 @@ def scan_licenses(
 
     Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case. A block
     begins at every `stride` words and is twice as long, so a notice is whole in one of them
-    wherever it stands and however its lines are broken. No template may be longer than `stride`.
+    wherever it stands and however its lines are broken. For a longer template, such as the full
+    text of a license, the stride is doubled until the template fits.
 
     A match has the template's `label` and `base`, the number of the first word of its `block`, the
     `containment`, and the `places` in the block's first half where the template stands word for
     word. A null or empty text has no words and no matches. Each row is scanned by itself.
     """
     words = _words(pa.array([template.text for template in templates], pa.string()))
-    if not 0 < threshold <= 1 or not all(0 < size <= stride for size in words.per_text()):
-        raise ValueError(f"Expected a threshold in (0, 1] and templates of 1 to {stride} words.")
+    if not 0 < threshold <= 1 or stride < 1 or not templates or not words.per_text().all():
+        raise ValueError("Expected a threshold in (0, 1], a stride, and templates that have words.")
+    by_stride = defaultdict(list)
+    for template, length in zip(templates, words.per_text().tolist(), strict=True):
+        by_stride[stride << ((length - 1) // stride).bit_length()].append(template)
     vocabulary = _rarest_first(documents, pc.unique(words.to_arrow()))
-    scan = per_text(_TemplateIndex(templates, words, vocabulary, threshold, stride).scan, _SCAN)
+    indexes = [_TemplateIndex(some, vocabulary, threshold, own) for own, some in by_stride.items()]
+    scan = per_text(partial(_scan, indexes, vocabulary), _SCAN)
     row = enclosed(documents, "n_words", "matches")
     return documents.select(row, scan("text").alias("scan")).select("row.*", "scan.*")
 
@@ -87,6 +93,16 @@ def _count(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield pa.record_batch({"word": np.arange(len(counts)), "count": counts})
 
 
+def _scan(indexes: Sequence["_TemplateIndex"], vocabulary: pa.Array, column: pa.Array) -> pa.Array:
+    words = _words(column)
+    ranks = _ranks(words, vocabulary)
+    matches = pa.concat_batches([index.matches(words, ranks) for index in indexes])
+    matches = matches.sort_by([("owner", "ascending"), ("block", "ascending")])
+    per_document = np.bincount(matches["owner"].to_numpy(), minlength=len(column))
+    lists = list_array(per_document, matches.drop_columns("owner").to_struct_array())
+    return pa.StructArray.from_arrays([words.per_text(), lists], ["n_words", "matches"])
+
+
 def _words(column: pa.Array) -> Words:
     texts = Texts.of(column).ascii_lower()
     return texts.words(texts.as_array(_IS_WORD_BYTE))
@@ -112,17 +128,13 @@ class _Sets:
 
 
 class _TemplateIndex:
-    """The small side of the join. A block is named by the number of its first word in the slice."""
+    """The templates of one stride. A block is named by its first word's number in the slice."""
 
     def __init__(
-        self,
-        templates: Sequence[Template],
-        words: Words,
-        vocabulary: pa.Array,
-        threshold: float,
-        stride: int,
+        self, templates: Sequence[Template], vocabulary: pa.Array, threshold: float, stride: int
     ):
-        self._vocabulary, self._stride = vocabulary, stride
+        words = _words(pa.array([template.text for template in templates], pa.string()))
+        self._stride = stride
         self._labels = pa.array([template.label for template in templates], pa.string())
         self._is_base = pa.array([template.base for template in templates], pa.bool_())
         self._wording, self._wording_offsets = _ranks(words, vocabulary), words.offsets
@@ -134,24 +146,23 @@ class _TemplateIndex:
         self._prefix_templates = sets.number[prefix[np.argsort(sets.rank[prefix])]]
         self._prefix_offsets = offsets_of(np.bincount(sets.rank[prefix], minlength=len(vocabulary)))
 
-    def scan(self, column: pa.Array) -> pa.Array:
-        words = _words(column)
-        ranks, owners = _ranks(words, self._vocabulary), words.text_numbers()
+    def matches(self, words: Words, ranks: np.ndarray) -> pa.RecordBatch:
+        """One row per block and template that it contains, with the text's number as `owner`."""
+        owners = words.text_numbers()
         blocks = self._blocks(ranks, words.offsets[owners])
         block, template = self._candidates(blocks)
         overlap = self._overlaps(blocks, block, template)
         meets = overlap >= self._needed[template]
         block, template, owner = block[meets], template[meets], owners[block[meets]]
         matches = {
+            "owner": owner,
             "label": self._labels.take(template),
             "base": self._is_base.take(template),
             "block": block - words.offsets[owner],
             "containment": overlap[meets] / self._sets.sizes[template],
             "places": self._places(ranks, block, template, words.offsets, owner),
         }
-        per_document = np.bincount(owner, minlength=len(column))
-        lists = list_array(per_document, pa.record_batch(matches).to_struct_array())
-        return pa.StructArray.from_arrays([words.per_text(), lists], ["n_words", "matches"])
+        return pa.record_batch(matches)
 
     def _blocks(self, ranks: np.ndarray, text_start: np.ndarray) -> _Sets:
         """Each word is in the block that it helps to open and, if there is one, the one before."""
@@ -188,9 +199,10 @@ class _TemplateIndex:
         room = text_offsets[owner + 1] - block - lengths + 1
         match, step = ragged(np.clip(room, 0, self._stride))
         start = block[match] + step
-        trial, nth = ragged(lengths[match])
-        expected = self._wording[self._wording_offsets[template[match[trial]]] + nth]
-        stands = np.ones(len(start), bool)
-        stands[trial[ranks[start[trial] + nth] != expected]] = False
-        places = (start - text_offsets[owner[match]])[stands]
-        return list_array(np.bincount(match[stands], minlength=len(block)), places)
+        for depth in range(lengths.max(initial=0)):
+            nth = np.minimum(depth, lengths[match] - 1)
+            expected = self._wording[self._wording_offsets[template[match]] + nth]
+            agrees = ranks[start + nth] == expected
+            match, start = match[agrees], start[agrees]
+        places = start - text_offsets[owner[match]]
+        return list_array(np.bincount(match, minlength=len(block)), places)
