@@ -12,7 +12,8 @@ from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import BOOLEAN, INT, LONG, TEXT, record
 from tillwatch.session import unique_name
 from tillwatch.sizing import measured, spread
-from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake, loads_of
+from tillwatch.sources.lake import LOAD, Lake, loads_of
+from tillwatch.sources.stream_loads import STREAM_LOAD_PREFIX
 from tillwatch.sources.tables import SILVER_TRANSACTIONS, Table
 
 SCORE_CHANGES = Table(

@@ -31,6 +31,7 @@ BROADCAST_BYTES = Limit("spark.tillwatch.broadcastBytes", 128 * MIB)
 SPREAD_BELOW_BYTES = Limit("spark.tillwatch.spreadBelowBytes", 128 * MIB)
 HOT_KEY_ROWS = Limit("spark.tillwatch.hotKeyRows", 20_000)
 ROWS_PER_LOAD = Limit("spark.tillwatch.rowsPerLoad", 250_000_000)
+SMALL_LOAD_BYTES = Limit("spark.tillwatch.smallLoadBytes", 32 * MIB)
 BYTES_PER_TRIGGER = Limit("spark.tillwatch.bytesPerTrigger", 64 * 1024 * MIB)
 MESSAGES_PER_TRIGGER = Limit("spark.tillwatch.messagesPerTrigger", 250_000_000)
 TRIGGERS_PER_SUMMARY = Limit("spark.tillwatch.triggersPerSummary", 32)

@@ -1,6 +1,6 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +32,17 @@ class Folder:
 
     def find(self, pattern: str) -> list[tuple[str, str]]:
         """The names of subfolder and entry, wherever a subfolder has an entry like `pattern`."""
-        literal = "".join("\\" + sign if sign in "\\*?[]{}" else sign for sign in self.path)
-        found = self._files.globStatus(Folder(self._spark, f"{literal}/*/{pattern}")._location)
-        paths = (entry.getPath() for entry in found or [])
+        paths = (entry.getPath() for entry in self._glob(f"*/{pattern}"))
         return [(path.getParent().getName(), path.getName()) for path in paths]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether an entry directly inside has a name like `pattern`."""
+        return len(self._glob(pattern)) > 0
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def files(self) -> Iterator[tuple[str, int]]:
         """The absolute path and the size of every file inside, at any depth, hidden or not."""
         for entry in self._files.listStatus(self._location):
@@ -76,14 +82,28 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot rename {self.path} to {target.path}")
 
+    def _glob(self, pattern: str) -> Sequence:
+        literal = "".join("\\" + sign if sign in "\\*?[]{}" else sign for sign in self.path)
+        return self._files.globStatus(Folder(self._spark, f"{literal}/{pattern}")._location) or []
+
 
-class TemporaryFolder(Folder):
-    """A folder made here and now. It goes away with its `with` block, or with the application."""
+class NewFolder(Folder):
+    """A folder that this application is about to make. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A folder made here and now. It goes away with its `with` block, or with the application."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.create()
         self._files.deleteOnExit(self._location)
 
@@ -91,5 +111,5 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._files.delete(self._location, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._location)

@@ -7,7 +7,7 @@ Loads that are no longer needed are emptied only after that.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from urllib.parse import unquote
 
@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import TEXT, record
 from tillwatch.session import cached, literal_table, scratch_folder, unique_name
-from tillwatch.sizing import broadcast_if_small, measured_in_cache
-from tillwatch.sources.folders import Folder
+from tillwatch.sizing import SMALL_LOAD_BYTES, broadcast_if_small, measured_in_cache
+from tillwatch.sources.folders import Folder, NewFolder
+from tillwatch.sources.stream_loads import (
+    COMPACTED_LOADS,
+    STREAM_LOAD_PREFIX,
+    covering_load,
+    superseded,
+)
 from tillwatch.sources.tables import INGEST_TABLES, LAYERS, Table
 from tillwatch.sources.topics import FolderTopic
 
 LOAD = "load_id"
-STREAM_LOAD_PREFIX = "stream_"
 
 _WHOLE_TABLE_LOAD = "full"
 
@@ -49,6 +54,7 @@ class Lake:
         self.root = Folder(spark, root or scratch_folder(spark, "lake").path).absolute_path()
         self.file_format = file_format
         self._opened: set[str] = set()
+        self._own_loads: dict[str, NewFolder] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -86,9 +92,14 @@ class Lake:
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that the table holds."""
-        folder, prefix = self._folder(table), f"{LOAD}="
-        names = set(folder.names()) - {name for name, _ in folder.find(_FINISHED_MARKER)}
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        folder = self._folder(table)
+        present = _load_names(folder.names())
+        emptied = _load_names(name for name, _ in folder.find(_FINISHED_MARKER))
+        return sorted(present - emptied - superseded(present))
+
+    def sizes(self, table: Table, loads: Sequence[str]) -> dict[str, int]:
+        """The stored bytes of each of `loads`."""
+        return {load: self._folder(table, load).size() for load in loads}
 
     def versions(self, table: Table, loads: Sequence[str] | None = None) -> dict[str, str]:
         """For each of `loads`, or all, a text that changes whenever it is written again."""
@@ -103,6 +114,8 @@ class Lake:
     def read_stored(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """Like `read`, with the bookkeeping columns and `load_id`."""
         folder = self._folder(table)
+        if loads is None and folder.holds(f"{LOAD}={COMPACTED_LOADS}"):
+            loads = self.loads(table)
         wanted = [folder] if loads is None else [self._folder(table, load) for load in loads]
         paths = [part.path for part in wanted if part.exists()]
         schema = record(table.stored_schema, **{LOAD: TEXT})
@@ -115,9 +128,27 @@ class Lake:
 
         A new load without rows leaves no file.
         """
+        folder = self._folder(table, load)
+        own = NewFolder(self.spark, folder.path) if table.compacts and not folder.exists() else None
         self._swap_in(table, rows.withColumn(LOAD, F.lit(load)), [load])
-        if self._folder(table, load).exists():
+        if folder.exists():
             self._sync_catalog(table, load)
+            if own:
+                self._own_loads[own.path] = own
+
+    def compact(self, table: Table, loads: Sequence[str]) -> None:
+        """Store the rows of several consecutive stream `loads` as one load that supersedes them.
+
+        Their folders stay for readers that have already begun. The next compaction removes those
+        that this object made itself; those of earlier runs are merely never read again.
+        """
+        if not table.compacts:
+            raise ValueError(f"The loads of {table.layer}.{table.name} must keep their names.")
+        for load in superseded(_load_names(self._folder(table).names())):
+            if own := self._own_loads.pop(self._folder(table, load).path, None):
+                own.remove()
+        in_order_of_arrival = self.read_stored(table, loads).repartitionByRange(LOAD)
+        self.append(table, in_order_of_arrival, covering_load(loads))
 
     def rewrite(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
         """Store `rows`, each in the load that its `load_id` names, in place of all of `loads`."""
@@ -149,6 +180,7 @@ class Lake:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         group: Column | None = None,
         keys_from: DataFrame | None = None,
+        top_up: bool = False,
     ) -> None:
         """Upsert `changes` on a non-null `key`. Loads that a stream appended are left alone.
 
@@ -156,8 +188,12 @@ class Lake:
         it, the changes win. Known keys stay in their load, and only those loads are rewritten. New
         keys go to a new load, or to one per value of `group`. The changes are cached while their
         keys are looked up, unless the same keys can be had more cheaply from `keys_from`.
+
+        With `top_up`, new keys join a load that is still small, if there is one. The number of
+        loads then follows the size of the table instead of the number of merges.
         """
         loads = [load for load in self.loads(table) if not load.startswith(STREAM_LOAD_PREFIX)]
+        new_load = F.concat_ws("_", F.lit(unique_name("merge")), F.lit(group))
         with ExitStack() as stack:
             rows = changes.withColumn(LOAD, F.lit(None))
             if loads:
@@ -165,9 +201,12 @@ class Lake:
                 distinct_keys = stack.enter_context(cached(source.select(*key).distinct()))
                 keys = broadcast_if_small(distinct_keys)
                 candidates = _in_range_of(self.read_stored(table, loads), distinct_keys)
+                small = self._small_loads(table, loads) if top_up else []
                 loads = loads_of(lookup(candidates, keys, key, "left_semi"))
+                if small and (loads or not distinct_keys.isEmpty()):
+                    home = next((load for load in small if load in loads), small[0])
+                    loads, new_load = sorted({home, *loads}), F.lit(home)
                 rows = _upserted(self.read_stored(table, loads), changes, keys, combine)
-            new_load = F.concat_ws("_", F.lit(unique_name("merge")), F.lit(group))
             rows = rows.withColumn(LOAD, F.coalesce(LOAD, new_load))
             self.rewrite(table, rows if group is None else rows.hint("rebalance", LOAD), loads)
 
@@ -185,6 +224,10 @@ class Lake:
             if not keys.isEmpty() and (holding := loads_of(stored(loads, keys, "left_semi"))):
                 self.rewrite(table, stored(holding, keys, "left_anti"), holding)
 
+    def _small_loads(self, table: Table, loads: Sequence[str]) -> list[str]:
+        limit = SMALL_LOAD_BYTES.in_session(self.spark)
+        return [load for load, size in self.sizes(table, loads).items() if size < limit]
+
     def _swap_in(self, table: Table, rows: DataFrame, loads: Sequence[str]) -> None:
         """Spark replaces only the loads that get rows, so one that kept a file is emptied after."""
         old_files = {load: self._folder(table, load).any_entry() for load in loads}
@@ -227,6 +270,11 @@ def loads_of(stored: DataFrame, column: str = LOAD) -> list[str]:
     return sorted(row[column] for row in stored.select(column).distinct().collect())
 
 
+def _load_names(entries: Iterable[str]) -> set[str]:
+    prefix = f"{LOAD}="
+    return {name.removeprefix(prefix) for name in entries if name.startswith(prefix)}
+
+
 def _finish_interrupted_swaps(table: Folder) -> None:
     """Put in place any load whose writer died after removing the old one, but before the rename."""
     for staging in (table / name for name in table.names() if name.startswith(_STAGING_PREFIX)):

@@ -17,7 +17,8 @@ from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import LONG, TEXT, record
 from tillwatch.session import cached
 from tillwatch.sizing import measured_in_cache
-from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake, loads_of
+from tillwatch.sources.lake import LOAD, Lake, loads_of
+from tillwatch.sources.stream_loads import STREAM_LOAD_PREFIX
 from tillwatch.sources.tables import (
     BRONZE_MERCHANT_UPDATES,
     BRONZE_TRANSACTIONS,

@@ -80,7 +80,7 @@ def upsert_merchants(lake: Lake, updates: DataFrame) -> None:
         known = matching(lake.read(CURRENT_MERCHANTS), latest, key)
         newest = classify_changes(known, latest_merchants(known.unionByName(latest)))
         changes = newest.where(F.col("change_type") != "unchanged").drop("change_type")
-        lake.merge(CURRENT_MERCHANTS, changes, key)
+        lake.merge(CURRENT_MERCHANTS, changes, key, top_up=True)
 
 
 def stream_merchant_upsert(
@@ -167,7 +167,7 @@ def stream_blacklist_lookback(
         later_notices = lake.read(SEEN_NOTICES).where(F.col("blacklisted_at") >= earliest)
         relevant = matching(later_notices, judged, ["merchant"])
         recalls = recall_before_blacklisting(judged, relevant, lookback_seconds)
-        lake.merge(RECALLS, recalls.drop("second"), ["msg_offset"])
+        lake.merge(RECALLS, recalls.drop("second"), ["msg_offset"], top_up=True)
 
     source = both_topics(transactions, merchants)
     return start_stream(lake, "blacklist_lookback", source, handle, every)

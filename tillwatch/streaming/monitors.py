@@ -119,7 +119,7 @@ def stream_velocity_windows(
         fresh = batch.append(CARD_SLOTS, activity.card_slots(batch.rows))
         earlier = earlier_nearby(batch, CARD_SLOTS, fresh, "card", activity.WINDOW_SECONDS, _SPAN)
         windows = activity.busy_windows(fresh, earlier, rules.high_velocity_from)
-        lake.merge(VELOCITY_WINDOWS, windows, ["cc_num_hash", "window_start"])
+        lake.merge(VELOCITY_WINDOWS, windows, ["cc_num_hash", "window_start"], top_up=True)
 
     source = transactions.select(*_ACTIVITY_INPUTS)
     return start_stream(lake, "velocity_windows", source, handle, every)

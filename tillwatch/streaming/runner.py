@@ -1,14 +1,16 @@
 """Starting and awaiting the streams of a lake."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import COALESCE_CACHED_SETTING
-from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
+from tillwatch.sizing import SMALL_LOAD_BYTES, TRIGGERS_PER_SUMMARY
+from tillwatch.sources.lake import LOAD, Lake
+from tillwatch.sources.stream_loads import STREAM_LOAD_PREFIX, epochs_by_load, stream_load
 from tillwatch.sources.tables import Table
 
 _POLL_SECONDS = 0.05
@@ -26,16 +28,25 @@ class LostCheckpointError(RuntimeError):
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. A retry has the same rows and the same `epoch`."""
+    """The rows of one trigger. A retry has the same rows and the same `epoch`.
+
+    Once in a `period` of triggers, a micro-batch also tidies up after those before it.
+    """
 
     lake: Lake
     rows: DataFrame
     epoch: int
+    period: int
+    appended: list[Table] = field(default_factory=list, init=False)
+
+    @property
+    def tidies_up(self) -> bool:
+        return self.epoch > 0 and self.epoch % self.period == 0
 
     @property
     def load(self) -> str:
         """The name under which this micro-batch stores its rows."""
-        return f"{STREAM_LOAD_PREFIX}{self.epoch:012d}"
+        return stream_load(range(self.epoch, self.epoch + 1))
 
     @property
     def segment(self) -> str:
@@ -51,6 +62,7 @@ class MicroBatch:
         ):
             raise LostCheckpointError(table)
         self.lake.append(table, rows, self.load)
+        self.appended.append(table)
         return self.lake.read_stored(table, [self.load]).drop(LOAD)
 
     def earlier(self, table: Table) -> DataFrame:
@@ -62,6 +74,23 @@ class MicroBatch:
         """What this and former micro-batches have stored, with the `load_id` of each row."""
         return self.lake.read_stored(table).where(F.col(LOAD).startswith(STREAM_LOAD_PREFIX))
 
+    def compact(self, table: Table) -> None:
+        """Merge the small loads of former micro-batches, the way a counter carries its digits.
+
+        The loads of a period become one, then `period` such loads become one, and so on. A row is
+        thus rewritten only a few times, and no step moves more than `period` small loads' bytes.
+        """
+        limit = self.period * SMALL_LOAD_BYTES.in_session(self.lake.spark)
+        held, spans = epochs_by_load(self.lake.loads(table)), [self.period]
+        while self.epoch and self.epoch % (wider := spans[-1] * max(self.period, 2)) == 0:
+            spans.append(wider)
+        for span in reversed(spans):
+            past = range(self.epoch - span, self.epoch)
+            loads = [load for load, own in held.items() if own[0] in past and own[-1] in past]
+            if len(loads) > 1 and sum(self.lake.sizes(table, loads).values()) < limit:
+                self.lake.compact(table, loads)
+                return
+
 
 def start_stream(
     lake: Lake,
@@ -82,7 +111,11 @@ def start_stream(
         if "batch_id" in rows.columns:
             assigned = F.lit(_FIRST_ASSIGNED_BATCH + epoch)
             rows = rows.withColumn("batch_id", F.coalesce("batch_id", assigned))
-        handle(MicroBatch(lake, rows, epoch))
+        batch = MicroBatch(lake, rows, epoch, TRIGGERS_PER_SUMMARY.in_session(lake.spark))
+        handle(batch)
+        for table in batch.appended:
+            if batch.tidies_up and table.compacts:
+                batch.compact(table)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

@@ -19,7 +19,8 @@ from tillwatch.operators.merchants import latest_merchants
 from tillwatch.schemas import LONG, MERCHANT_UPDATE, TEXT, record, renamed
 from tillwatch.session import cached
 from tillwatch.sizing import TRIGGERS_PER_SUMMARY
-from tillwatch.sources.lake import LOAD, STREAM_LOAD_PREFIX, Lake
+from tillwatch.sources.lake import LOAD, Lake
+from tillwatch.sources.stream_loads import STREAM_LOAD_PREFIX
 from tillwatch.sources.tables import BRONZE_MERCHANT_UPDATES, Table
 from tillwatch.streaming.runner import LostCheckpointError, MicroBatch
 
@@ -92,7 +93,8 @@ class SummedLog:
     """The `TOTALS` per key of a `log` of transactions, for keys too many to update in place.
 
     Micro-batches only append to the log. Now and then one folds the log so far into a summary, so
-    that the totals are always that summary plus a few recent loads.
+    that the totals are always that summary plus a few recent loads. The same micro-batch compacts
+    the log afterwards, so no load ever holds both summed and recent rows.
     """
 
     log: Table
@@ -107,7 +109,7 @@ class SummedLog:
         """Rows that add up to the totals from former micro-batches, for the keys of `fresh`."""
         if batch.epoch == 0:
             return batch.lake.read(self.summary, [])
-        if batch.epoch % TRIGGERS_PER_SUMMARY.of(fresh) == 0:
+        if batch.tidies_up:
             folded = self._summands(batch).groupBy(self.key).agg(*summed_totals())
             batch.lake.replace(self.summary, folded.withColumn("before_load", F.lit(batch.load)))
         return matching(self._summands(batch), fresh, [self.key])
@@ -145,7 +147,8 @@ class RunningTotals:
                 {name: or_zero(F.col(prior)) + F.col(name) for name, prior in _PRIOR.items()}
                 | {"epoch": F.lit(batch.epoch).cast("long")}
             )
-            batch.lake.merge(self.table, totals.hint("rebalance"), key, keys_from=added)
+            balanced = totals.hint("rebalance")
+            batch.lake.merge(self.table, balanced, key, keys_from=added, top_up=True)
 
     def _before(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         stored = batch.lake.read_stored(self.table)
