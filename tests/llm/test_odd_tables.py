@@ -86,4 +86,5 @@ def test_no_python_runs_on_the_executors(spark, monkeypatch, capsys, name):
     OPERATORS[name](odd_rows(spark)).explain()
     plans = capsys.readouterr().out
     assert "Window" in plans
-    assert not [word for word in ("Python", "Pandas", "Arrow", "Cartesian") if word in plans]
+    unwanted = ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop")
+    assert not [word for word in unwanted if word in plans]

@@ -117,17 +117,18 @@ def plan_quotas(supply: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = supply.where(
         F.least("supply", *(recipe.weight(F.col("leaf"), depth) for depth in depths)) > 0
     )
-    parents = supply.sparkSession.range(1).select(
-        F.array().cast("array<string>").alias("parent"), F.lit(float(budget)).alias("budget")
-    )
-    for depth in depths:
-        children = (
+
+    def nodes(depth: int) -> DataFrame:
+        return (
             leaves.groupBy(F.slice("leaf", 1, depth + 1).alias("node"))
             .agg((F.sum("supply") * recipe.max_epochs).alias("capacity"))
             .withColumn("parent", F.slice("node", 1, depth))
             .withColumn("weight", recipe.weight(F.col("node"), depth))
         )
-        parents = _divide(children.join(parents, "parent"))
+
+    parents = _divide(nodes(0).withColumn("budget", F.lit(float(budget))))
+    for depth in depths[1:]:
+        parents = _divide(nodes(depth).join(parents, "parent"))
     return leaves.join(parents, F.col("leaf") == F.col("parent")).select(
         *supply.columns, F.round("budget").cast("long").alias("quota")
     )
