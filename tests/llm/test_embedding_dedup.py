@@ -35,6 +35,12 @@ def test_clusters_copies_and_a_hot_label(spark):
     assert_exact(spark, vectors, labels, block_vectors=700)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(300, 64, 2))).Q
+    vectors = np.concatenate([planes[:, :, 0], planes @ [0.93, math.sqrt(1 - 0.93**2)]])
+    assert_exact(spark, vectors, np.zeros(600, int))
+
+
 def test_distant_blocks_are_skipped_where_few_axes_hold_the_variance(strained_spark, monkeypatch):
     compared, close_blocks = [], embedding_dedup._close_blocks
 

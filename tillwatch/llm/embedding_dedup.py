@@ -211,6 +211,8 @@ class _BlockJoin:
         self._nodes, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self._vectors = _scaled_rows(rows["vector"], len(rows["vector"][0]))
         self._squares = np.square(self._vectors).sum(axis=1)
+        self._rough = (self._vectors / np.sqrt(self._squares)[:, None]).astype(np.float32)
+        self._rough_error = (self._rough.shape[1] + 2) * np.finfo(np.float32).eps
         self._places = _rows(rows["place"], len(rows["place"][0]))
         self._blocks = rows["block"].to_numpy()
         self._links, self._roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -240,10 +242,18 @@ class _BlockJoin:
         return np.square(np.maximum(gaps, 0)).sum()
 
     def _compare(self, left: slice, right: slice) -> None:
-        norms = np.sqrt(np.outer(self._squares[left], self._squares[right]))
-        linked = self._vectors[left] @ self._vectors[right].T / norms >= self._threshold
-        first, second = np.nonzero(np.triu(linked, 1) if left == right else linked)
-        first, second = first + left.start, second + right.start
+        """Single precision, less its largest error, rules pairs out; double precision decides."""
+        near = self._rough[left] @ self._rough[right].T >= self._threshold - self._rough_error
+        if left == right:
+            near = np.triu(near, 1)
+        if not near.any():
+            return
+        rows = left.start + np.flatnonzero(near.any(axis=1))
+        columns = right.start + np.flatnonzero(near.any(axis=0))
+        norms = np.sqrt(np.outer(self._squares[rows], self._squares[columns]))
+        linked = self._vectors[rows] @ self._vectors[columns].T / norms >= self._threshold
+        row, column = np.nonzero(linked & (rows[:, None] < columns))
+        first, second = rows[row], columns[column]
         np.add.at(self._links, first, self._copies[second])
         np.add.at(self._links, second, self._copies[first])
         self._unite(first, second)
