@@ -1,19 +1,31 @@
-"""However many triggers a monitor has seen, it reads few loads and gives the same result."""
+"""However many triggers a stream has seen, it reads few loads and gives the same result."""
 
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, session_with, side_by_side, write_dataset
+from tests.support import (
+    assert_same_table,
+    messages,
+    run_sql,
+    session_with,
+    side_by_side,
+    transaction,
+    values,
+    write_dataset,
+)
 from tests.test_jobs_match_sql import EXPECTED
 from tests.test_lake import NOTES, notes, stored
 from tests.test_stream_recovery import ARRIVING, lose_last_commits
 from tillwatch import Lake, sizing
+from tillwatch.batch import gold
 from tillwatch.plans import streams
+from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.lake import COMPACT_LAYERS_SETTING
 from tillwatch.sources.stream_loads import epochs_by_load
-from tillwatch.sources.tables import SILVER_TRANSACTIONS
-from tillwatch.streaming import merchant_feed, monitors
+from tillwatch.sources.tables import BRONZE_TRANSACTIONS, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
+from tillwatch.streaming import ingestion, merchant_feed, monitors
 from tillwatch.streaming.runner import MicroBatch
 
 # The jobs that sum up, delete from or rewrite a table that is compacted, each with that table.
@@ -92,6 +104,36 @@ def test_the_layers_keep_their_loads(lake):
         lake.compact(SILVER_TRANSACTIONS, [])
 
 
+def test_compacted_layers_hold_each_row_once_for_sql_gold_and_the_metrics(spark, tmp_path):
+    settings = {COMPACT_LAYERS_SETTING: "true", sizing.TRIGGERS_PER_SUMMARY.setting: "2"}
+    lake = Lake(session_with(spark, settings), str(tmp_path / "compacted"))
+    data = Dataset(lake.spark, write_dataset(tmp_path))
+    topics = data.transaction_topic(), data.merchant_topic()
+    gold.publish_gold(lake)
+    for offset, batch_id in enumerate([7, 7, 8, 7]):
+        purchase = messages([transaction(amt=300.0)], batch_id=batch_id, first_offset=offset)
+        write_dataset(tmp_path, txn_messages=purchase)
+        if offset == 3:
+            # The trigger that compacted is retried, and the next corrects the compacted load.
+            for name in ("2", ".2.crc"):
+                (tmp_path / "compacted/checkpoints/silver_transactions/commits" / name).unlink()
+        ingestion.run_streams(lake, *topics)
+        if offset % 2:
+            gold.update_gold(lake)
+
+    for table in (BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS, FACT_TRANSACTIONS):
+        assert spans(lake, table) == [(0, 1), (2, 2), (3, 3)]
+        assert lake.spark.table(lake.sql_name(table.layer, table.name)).count() == 4
+    assert values(lake.read(FACT_TRANSACTIONS), "fraud_flag").count(True) == 3
+    assert spans(lake, ingestion.metrics_log(SILVER_TRANSACTIONS)) == [(0, 1), (2, 2), (3, 3)]
+    assert sorted(values(ingestion.read_batch_metrics(lake))) == [
+        ("bronze_transactions", 7, 3, None),
+        ("bronze_transactions", 8, 1, None),
+        ("silver_transactions", 7, 3, 3),
+        ("silver_transactions", 8, 1, 0),
+    ]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     session = session_with(spark, {sizing.TRIGGERS_PER_SUMMARY.setting: "2"})

@@ -107,7 +107,7 @@ def test_restarted_streams_record_true_metrics_and_add_nothing_when_idle(lake, a
         counted = streams.run_streams_with_restart(lake.spark, awkward_data, lake.root, restarts=2)
         assert_same_table(counted, expected)
     assert len(lake.loads(SILVER_TRANSACTIONS)) == 3
-    assert_same_table(lake.read(ingestion.BATCH_METRICS), expected)
+    assert_same_table(ingestion.read_batch_metrics(lake), expected)
 
 
 def test_a_batch_in_two_files_is_counted_whole_in_silver_its_metrics_and_gold(lake, tmp_path):

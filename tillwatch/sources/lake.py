@@ -9,6 +9,7 @@ Loads that are no longer needed are emptied only after that.
 import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
+from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tillwatch.sources.tables import INGEST_TABLES, LAYERS, Table
 from tillwatch.sources.topics import FolderTopic
 
 LOAD = "load_id"
+COMPACT_LAYERS_SETTING = "spark.tillwatch.compactLayers"
 
 _WHOLE_TABLE_LOAD = "full"
 
@@ -129,20 +131,30 @@ class Lake:
         A new load without rows leaves no file.
         """
         folder = self._folder(table, load)
-        own = NewFolder(self.spark, folder.path) if table.compacts and not folder.exists() else None
+        may_go = self.compacts(table) and not folder.exists()
+        own = NewFolder(self.spark, folder.path) if may_go else None
         self._swap_in(table, rows.withColumn(LOAD, F.lit(load)), [load])
         if folder.exists():
             self._sync_catalog(table, load)
             if own:
                 self._own_loads[own.path] = own
 
+    def compacts(self, table: Table) -> bool:
+        """Whether the table's loads may be merged.
+
+        Those of the layers are merged only on request. Other tools may read them as bare folders,
+        and would count a superseded load beside the one that has taken its place.
+        """
+        on_request = self.spark.conf.get(COMPACT_LAYERS_SETTING, "false").lower() == "true"
+        return on_request or table.layer not in LAYERS
+
     def compact(self, table: Table, loads: Sequence[str]) -> None:
         """Store the rows of several consecutive stream `loads` as one load that supersedes them.
 
         Their folders stay for readers that have already begun. The next compaction removes those
         that this object made itself; those of earlier runs are merely never read again.
         """
-        if not table.compacts:
+        if not self.compacts(table):
             raise ValueError(f"The loads of {table.layer}.{table.name} must keep their names.")
         for load in superseded(_load_names(self._folder(table).names())):
             if own := self._own_loads.pop(self._folder(table, load).path, None):
@@ -254,8 +266,11 @@ class Lake:
         if load is None:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
-            partition = f"PARTITION ({LOAD} = {_sql_text(load)})"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_sql_partitions([load])}")
+        may_supersede = load is None or fnmatchcase(load, COMPACTED_LOADS)
+        if may_supersede and (hidden := superseded(_load_names(self._folder(table).names()))):
+            # The table is external, so this leaves the files where they are.
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_sql_partitions(hidden)}")
 
     def _folder(self, table: Table, load: str | None = None) -> Folder:
         path = self.path(table.layer, table.name)
@@ -308,5 +323,9 @@ def _upserted(
     return untouched.unionByName(lookup(winners, homes, key), allowMissingColumns=True)
 
 
+def _sql_partitions(loads: Iterable[str]) -> str:
+    return ", ".join(f"PARTITION ({LOAD} = {_sql_text(load)})" for load in sorted(loads))
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

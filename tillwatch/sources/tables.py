@@ -27,11 +27,6 @@ class Table:
     def stored_schema(self) -> StructType:
         return record(self.schema, self.bookkeeping)
 
-    @property
-    def compacts(self) -> bool:
-        """Whether loads may be merged. SQL and Gold's ledger know those of the layers by name."""
-        return self.layer not in LAYERS
-
 
 BRONZE_TRANSACTIONS = Table("bronze", "transactions", schemas.TRANSACTION, ARRIVAL)
 BRONZE_MERCHANT_UPDATES = Table(

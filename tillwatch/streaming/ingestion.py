@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,11 +31,8 @@ from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import MicroBatch, await_streams, start_stream
 from tillwatch.streaming.state import CurrentFeed
 
-BATCH_METRICS = Table(
-    "ops",
-    "batch_metrics",
-    record(table_name=TEXT, batch_id=LONG, rows_written=LONG, rows_flagged=LONG),
-)
+_METRICS = record(table_name=TEXT, batch_id=LONG, rows_written=LONG, rows_flagged=LONG)
+_COUNTS = ("rows_written", "rows_flagged")
 
 
 def stream_bronze_transactions(
@@ -44,7 +41,7 @@ def stream_bronze_transactions(
     """Append every transaction message, decoded but unmasked, to Bronze."""
 
     def handle(batch: MicroBatch) -> None:
-        _store(batch, BRONZE_TRANSACTIONS, decode_transactions(batch.rows), warehouse)
+        _store_bronze(batch, BRONZE_TRANSACTIONS, decode_transactions(batch.rows), warehouse)
 
     return start_stream(lake, "bronze_transactions", messages, handle, every)
 
@@ -55,7 +52,8 @@ def stream_bronze_merchants(
     """Append every version of every merchant record to Bronze."""
 
     def handle(batch: MicroBatch) -> None:
-        _store(batch, BRONZE_MERCHANT_UPDATES, decode_merchant_updates(batch.rows), warehouse)
+        updates = decode_merchant_updates(batch.rows)
+        _store_bronze(batch, BRONZE_MERCHANT_UPDATES, updates, warehouse)
 
     return start_stream(lake, "bronze_merchant_updates", messages, handle, every)
 
@@ -78,7 +76,13 @@ def stream_silver(
             silver = build_silver(decoded, merchants, rules, counts)
             stored = _store(batch, SILVER_TRANSACTIONS, silver, warehouse)
         if batch.epoch:
-            _recount_velocity(batch, stored, rules, warehouse)
+            first, last = stored.agg(F.min("batch_id"), F.max("batch_id")).first()
+            is_nearby = F.col("batch_id").between(F.lit(first), F.lit(last))
+            _recount_velocity(batch, stored, is_nearby, rules, warehouse)
+            metrics = _change_in_metrics(batch, is_nearby)
+        else:
+            metrics = batch_metrics(SILVER_TRANSACTIONS, stored)
+        batch.append(metrics_log(SILVER_TRANSACTIONS), metrics)
 
     return start_stream(lake, "silver_transactions", messages, handle, every)
 
@@ -146,10 +150,17 @@ def batch_metrics(table: Table, rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def metrics_log(table: Table) -> Table:
+    """What each micro-batch has added to the `batch_metrics` of `table`.
+
+    Every stream writes and compacts a partition of its own in the metrics table.
+    """
+    return Table("ops", f"batch_metrics/stream={table.name}", _METRICS)
+
+
 def read_batch_metrics(lake: Lake) -> DataFrame:
     """The recorded `batch_metrics`, added up where a batch came in several micro-batches."""
-    totals = (F.sum(name).alias(name) for name in ("rows_written", "rows_flagged"))
-    return lake.read(BATCH_METRICS).groupBy("table_name", "batch_id").agg(*totals)
+    return _added_up(*(lake.read(metrics_log(table)) for table in INGEST_TABLES))
 
 
 def count_streamed_rows(lake: Lake) -> DataFrame:
@@ -165,14 +176,41 @@ def _store(
     batch: MicroBatch, table: Table, rows: DataFrame, warehouse: Warehouse | None
 ) -> DataFrame:
     stored = batch.append(table, rows)
-    batch.lake.append(BATCH_METRICS, batch_metrics(table, stored), f"{table.name}_{batch.load}")
     if warehouse:
         warehouse.append_streamed(table, stored, revision=2 * batch.epoch)
     return stored
 
 
+def _store_bronze(
+    batch: MicroBatch, table: Table, rows: DataFrame, warehouse: Warehouse | None
+) -> None:
+    stored = _store(batch, table, rows, warehouse)
+    batch.append(metrics_log(table), batch_metrics(table, stored))
+
+
+def _added_up(*metrics: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return reduce(DataFrame.union, metrics).groupBy("table_name", "batch_id").agg(*totals)
+
+
+def _change_in_metrics(batch: MicroBatch, is_nearby: Column) -> DataFrame:
+    """What Silver now holds of the nearby arrival batches, less what was recorded of them before.
+
+    That includes the flags which a recount has changed in the rows of former micro-batches.
+    """
+    table = SILVER_TRANSACTIONS
+    held = batch_metrics(table, batch.so_far(table).where(is_nearby))
+    recorded = batch.earlier(metrics_log(table)).where(is_nearby)
+    change = _added_up(held, recorded.withColumns({name: -F.col(name) for name in _COUNTS}))
+    return change.where((F.col("rows_written") != 0) | (F.col("rows_flagged") != 0))
+
+
 def _recount_velocity(
-    batch: MicroBatch, fresh: DataFrame, rules: Rules, warehouse: Warehouse | None
+    batch: MicroBatch,
+    fresh: DataFrame,
+    is_nearby: Column,
+    rules: Rules,
+    warehouse: Warehouse | None,
 ) -> None:
     """Score again the Silver rows of cards whose arrival batch came in several micro-batches.
 
@@ -181,9 +219,8 @@ def _recount_velocity(
     """
     lake, table = batch.lake, SILVER_TRANSACTIONS
     card = F.struct("batch_id", "cc_num_hash").alias("card_in_batch")
-    first, last = fresh.agg(F.min("batch_id"), F.max("batch_id")).first()
     streamed = batch.so_far(table).select("*", card)
-    nearby = streamed.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
+    nearby = streamed.where(is_nearby)
     miscounted = (
         matching(nearby, fresh, ["batch_id"])
         .groupBy("card_in_batch")
@@ -201,9 +238,6 @@ def _recount_velocity(
             .withColumn("txn_count_in_batch", count)
             .transform(score, rules)
         )
-        metrics = batch_metrics(table, corrected, LOAD)
-        metrics = metrics.withColumn(LOAD, F.concat_ws("_", F.lit(table.name), LOAD))
-        lake.rewrite(BATCH_METRICS, metrics, [f"{table.name}_{load}" for load in outdated])
         if warehouse:
             changed = corrected.where(F.col("count").isNotNull())
             warehouse.append_streamed(table, changed, revision=2 * batch.epoch + 1)

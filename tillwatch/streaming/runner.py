@@ -114,7 +114,7 @@ def start_stream(
         batch = MicroBatch(lake, rows, epoch, TRIGGERS_PER_SUMMARY.in_session(lake.spark))
         handle(batch)
         for table in batch.appended:
-            if batch.tidies_up and table.compacts:
+            if batch.tidies_up and lake.compacts(table):
                 batch.compact(table)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
