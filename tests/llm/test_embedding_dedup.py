@@ -65,3 +65,10 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(30, [1e-30, 0.0], 1), (31, [1e30, 0.0], 1), (31, [1e30, 0.0], 1), (None, [2, 0], 1)]
     linked = [(3, 30, True), (3, 30, False), (3, 30, False)]
     assert groups(spark, rows) == [(3, 30, False), *alone, *linked]
+
+
+def test_very_long_vectors_are_compared_whole(spark):
+    zeros = [0.0] * 100_000
+    vectors = [[1.0, 0.0], [1.0, 0.1], [*zeros, 1.0, 0.0], [*zeros, 1.0, 0.1], [*zeros, 0.0, 1.0]]
+    found = groups(spark, [(number, vector, 1) for number, vector in enumerate(vectors)])
+    assert found == [(1, 0, True), (1, 0, False), (1, 2, True), (1, 2, False), (0, 4, True)]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rows import fingerprint
-from tillwatch.llm.arrays import ragged
+from tillwatch.llm.arrays import offsets_of, ragged
 from tillwatch.llm.components import name_components, roots_of
 from tillwatch.llm.ordering import total_before
 from tillwatch.llm.tables import Store, enclosed, stored, workspace
@@ -34,6 +34,10 @@ _SPLIT_BITS = 3
 _LEAF_VECTORS = 256
 _FINDING = "node long, root long, links long"
 
+# Any orthonormal axes keep the join exact. They are sought among this many leading components, which
+# bounds the matrix of moments however long a vector is.
+_AXIS_COMPONENTS = 2048
+
 # Rounding errors must never make two boxes look too far apart.
 _SQUARED_DISTANCE_MARGIN = 1e-9
 
@@ -160,7 +164,7 @@ def _close_blocks(sequence: DataFrame, axes: int, reach: float, store: Store) ->
 
 def _principal_axes(points: DataFrame, count: int) -> np.ndarray:
     """Orthonormal columns along which all unit vectors vary most. Short vectors are padded."""
-    length = points.agg(F.max("group.length")).first()[0] or 1
+    length = min(points.agg(F.max("group.length")).first()[0] or 1, _AXIS_COMPONENTS)
     summed = (
         points.select("vector")
         .mapInArrow(partial(_moments, length), "cell long, total double")
@@ -172,34 +176,36 @@ def _principal_axes(points: DataFrame, count: int) -> np.ndarray:
     moments.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
     sums, vectors = moments[-1, :-1], max(moments[-1, -1], 1)
     scatter = moments[:-1, :-1] - np.outer(sums, sums) / vectors
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count]
+    return np.linalg.eigh(scatter, UPLO="L").eigenvectors[:, ::-1][:, :count]
 
 
 def _moments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """With a 1 appended to each vector, one product holds the count, sums and second moments."""
+    """With a 1 appended to each vector, one product holds the count, sums and second moments.
+
+    It is symmetric, so only its lower triangle leaves the task.
+    """
     total = np.zeros((length + 1, length + 1))
     for batch in batches:
         rows = np.pad(_unit_rows(batch["vector"], length), ((0, 0), (0, 1)), constant_values=1)
         total += rows.T @ rows
-    yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
-
-
-def _rows(lists: pa.Array, length: int) -> np.ndarray:
-    matrix = np.zeros((len(lists), length))
-    matrix[ragged(lists.value_lengths().to_numpy())] = lists.flatten().to_numpy()
-    return matrix
+    cells = np.flatnonzero(np.tril(total))
+    yield pa.record_batch({"cell": cells, "total": total.take(cells)})
 
 
 def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    matrix = _scaled_rows(vectors, length)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """The first `length` components of each vector, after the whole was brought to unit length."""
+    values, (row, place) = _scaled(vectors), ragged(vectors.value_lengths().to_numpy())
+    values /= np.sqrt(np.bincount(row, np.square(values)))[row]
+    matrix, leading = np.zeros((len(vectors), length)), place < length
+    matrix[row[leading], place[leading]] = values[leading]
+    return matrix
 
 
-def _scaled_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    """Scaled by a power of two, which is exact, so that no square overflows or vanishes."""
-    matrix = _rows(vectors, length)
-    _, exponent = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponent)
+def _scaled(vectors: pa.Array) -> np.ndarray:
+    """All components, scaled exactly by a power of two so that no square overflows or vanishes."""
+    values, lengths = vectors.flatten().to_numpy().astype(float), vectors.value_lengths().to_numpy()
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]))
+    return np.ldexp(values, -np.repeat(exponents, lengths), out=values)
 
 
 class _BlockJoin:
@@ -209,11 +215,11 @@ class _BlockJoin:
         rows = rows.sort_by("before").combine_chunks().to_batches()[0]
         self._threshold, self._reach = threshold, reach
         self._nodes, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        self._vectors = _scaled_rows(rows["vector"], len(rows["vector"][0]))
+        self._vectors = _scaled(rows["vector"]).reshape(len(rows), -1)
         self._squares = np.square(self._vectors).sum(axis=1)
         self._rough = (self._vectors / np.sqrt(self._squares)[:, None]).astype(np.float32)
         self._rough_error = (self._rough.shape[1] + 2) * np.finfo(np.float32).eps
-        self._places = _rows(rows["place"], len(rows["place"][0]))
+        self._places = rows["place"].flatten().to_numpy().reshape(len(rows), -1)
         self._blocks = rows["block"].to_numpy()
         self._links, self._roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
 
