@@ -93,3 +93,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     texts = [prose(1), prose(1), prose(1) + " end", prose(2), prose(2) + " end", "", "", None]
     kept = drop_near_duplicates(documents(spark, texts, [7, 7, None, None, None, 1, 1, 2]))
     assert sorted(values(kept, "doc_id"), key=str) == [1, 1, 2, 7, None]
+
+
+def test_links_are_counted_with_copies_and_without_empty_texts(spark):
+    some = subsets_of_a_tiny_vocabulary()[:200]
+    texts = [*some, *some[:50], *some[:10], None, None, "", " "]
+    _, links = sets_and_links(texts, 1, 0.5)
+    docs = documents(spark, texts).withColumnRenamed("n_chars", "n_links")
+    counted = jaccard_join.count_links(docs.withColumnRenamed("lang", "count"), 1, 0.5)
+    expected = [sum(number in link for link in links) for number in range(len(texts))]
+    assert values(counted.orderBy("doc_id"), "n_links") == expected

@@ -93,17 +93,47 @@ def similar_pairs(
     `near_duplicate_groups`, which is the one to use where many texts are nearly the same: the
     links among them grow with the square of their number.
     """
-    least = _as_fraction(threshold)
     with workspace(documents.sparkSession) as store:
-        texts, segments, probes = _index(documents, shingle_words, least, store)
-        each_alone = probes.withColumn("root", F.col("holder.text_id"))
-        links = _links(_unconnected_pairs(each_alone, store), segments, least)
+        texts, links = _all_links(documents, shingle_words, threshold, store)
         ids = texts.select("text_id", "first_id")
         named = links.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right")
         pair = F.array_sort(F.array("a", "b"))
         return stored(named.select(pair[0].alias("doc_id"), pair[1].alias("other_id"), "jaccard"))
 
 
+def count_links(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Add `n_links`: the number of other rows linked directly, exact copies included.
+
+    Every row counts, whatever its id; one without words has no link. Copies are counted, not
+    paired, so the cost is that of `similar_pairs`.
+    """
+    keyed = documents.select(enclosed(documents, "n_links"), text_digest().alias("digest"))
+    with workspace(documents.sparkSession) as store:
+        texts, links = _all_links(documents, shingle_words, threshold, store)
+        texts = store(texts.join(keyed.groupBy("digest").count(), "digest"))
+        links = store(links.select("left", "right"))
+        ends = links.union(links.select("right", "left")).toDF("text_id", "other")
+        partners = (
+            lookup(ends, texts.select(F.col("text_id").alias("other"), "count"), ["other"])
+            .groupBy("text_id")
+            .agg(F.sum("count").alias("partners"))
+        )
+        copies = F.when(F.col("n_shingles") > 0, F.col("count") - 1).otherwise(0)
+        n_links = (copies + F.zeroifnull("partners")).alias("n_links")
+        counts = stored(texts.join(partners, "text_id", "left").select("digest", n_links))
+    return lookup(keyed, counts, ["digest"]).select("row.*", "n_links")
+
+
+def _all_links(
+    documents: DataFrame, shingle_words: int, threshold: float, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The different texts, and the `_links` among them."""
+    least = _as_fraction(threshold)
+    texts, segments, probes = _index(documents, shingle_words, least, store)
+    each_alone = probes.withColumn("root", F.col("holder.text_id"))
+    return texts, _links(_unconnected_pairs(each_alone, store), segments, least)
+
+
 def _text_groups(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Per different text: `digest`, `n_shingles`, `component_id` and whether it `leads`."""
     least = _as_fraction(threshold)
