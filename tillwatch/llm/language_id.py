@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import hash_spans, offsets_of, ragged, scramble
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
 _UNSEEN_SHARE = 1e-7
+_ENTRY_FIELDS = ("features", "language", "gain")
 
 # Each different word of a slice is looked at once, so larger slices save work.
 _WORD_SLICE_BYTES = 2 * SLICE_BYTES
@@ -140,6 +141,20 @@ def train_language_model(
     )
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new Parquet folder, so that unlabelled corpora can be tagged with it."""
+    row = {name: [getattr(model, name)] for name in ("longest_gram", *_ENTRY_FIELDS)}
+    languages = pa.array([model.languages], pa.list_(pa.string()))
+    spark.createDataFrame(pa.table({"languages": languages, **row})).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `save_language_model` wrote."""
+    saved = spark.read.parquet(path).toArrow()
+    entries = (saved[name][0].values.to_numpy() for name in _ENTRY_FIELDS)
+    return LanguageModel(saved["languages"][0].as_py(), saved["longest_gram"][0].as_py(), *entries)
+
+
 def _letter_runs(column: pa.Array) -> Words:
     """The runs of Unicode letters, in lower case."""
     texts = Texts.of(pc.utf8_lower(column))

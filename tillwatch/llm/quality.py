@@ -6,11 +6,11 @@ same state, and Spark averages the outcomes. Only that state, of fixed size, lea
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import chain, count_values, scramble
@@ -162,6 +162,19 @@ def train_quality_model(
     return QualityModel(features, rule.weights(*state))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write the model to a new Parquet folder, so that other corpora can be scored with it."""
+    settings = {name: [value] for name, value in asdict(model.features).items()}
+    spark.createDataFrame(pa.table({**settings, "weights": [model.weights]})).write.parquet(path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that `save_quality_model` wrote."""
+    saved = spark.read.parquet(path).first().asDict()
+    weights = np.array(saved.pop("weights"))
+    return QualityModel(Features(**saved), weights)
+
+
 def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return (
         labels.where(F.col("quality").isNotNull())
