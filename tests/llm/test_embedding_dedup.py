@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import EMBEDDING, smallest_reachable
 from tests.support import frame, values
@@ -72,3 +73,20 @@ def test_very_long_vectors_are_compared_whole(spark):
     vectors = [[1.0, 0.0], [1.0, 0.1], [*zeros, 1.0, 0.0], [*zeros, 1.0, 0.1], [*zeros, 0.0, 1.0]]
     found = groups(spark, [(number, vector, 1) for number, vector in enumerate(vectors)])
     assert found == [(1, 0, True), (1, 0, False), (1, 2, True), (1, 2, False), (0, 4, True)]
+
+
+def test_blocks_grow_with_the_input_but_not_beyond_a_task(spark):
+    def size(count, length):
+        group = F.struct(F.lit(length).alias("length")).alias("group")
+        points = spark.range(count).select(group)
+        return points.select(embedding_dedup._block_size(points, 8, None)).first()[0]
+
+    blocks = 4 * spark.sparkContext.defaultParallelism
+    assert [size(10, 56), size(9000 * blocks, 56)] == [4096, 9000]
+    assert [size(10**5 * blocks, 56), size(10, 4088)] == [65536, 1024]
+
+
+def test_double_precision_input_is_not_narrowed(spark):
+    rows = [(0, [1e300, 0.0], 1), (1, [1e-300, 0.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert values(near_duplicate_vectors(vectors), "n_links", "component_id") == [(1, 0)] * 2

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tillwatch.functions.rows import fingerprint
 from tillwatch.llm.arrays import offsets_of, ragged
@@ -32,6 +33,8 @@ from tillwatch.operators.joins import lookup
 
 _SPLIT_BITS = 3
 _LEAF_VECTORS = 256
+_VECTORS_WORTH_A_BLOCK = 4096
+_NUMBERS_PER_BLOCK = 2**22
 _FINDING = "node long, root long, links long"
 
 # Any orthonormal axes keep the join exact. They are sought among this many leading components, which
@@ -43,21 +46,27 @@ _SQUARED_DISTANCE_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, grid_axes: int = 8, block_vectors: int = 4096
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    grid_axes: int = 8,
+    block_vectors: int | None = None,
 ) -> DataFrame:
     """Link the rows of one `label` whose `embedding`s have a cosine of at least `threshold`.
 
     Adds `n_links`, the number of other rows linked directly; `component_id`, the smallest `vec_id`
     reachable; and `kept`, whether that is the row's own. `grid_axes` and `block_vectors` affect
-    only the work.
+    only the work. By default, blocks grow with the input as far as a task's memory allows.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows
     link with each other. A null `vec_id` takes part in links but cannot name a group.
     """
-    if not -1 <= threshold <= 1 or min(grid_axes, block_vectors) < 1:
+    has_block_size = block_vectors is None or block_vectors >= 1
+    if not -1 <= threshold <= 1 or grid_axes < 1 or not has_block_size:
         raise ValueError("Expected a threshold from -1 to 1, and at least one axis and vector.")
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened in the tasks, which loses nothing and halves every shuffle.
+    is_single = vectors.select("embedding").schema[0].dataType.elementType == FloatType()
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     digest = F.array(*fingerprint("label", "embedding").values())
     keyed = vectors.select(
         enclosed(vectors, "n_links", "component_id", "kept"),
@@ -98,7 +107,7 @@ def _is_comparable(vector: Column) -> Column:
 
 
 def _self_join(
-    points: DataFrame, threshold: float, grid_axes: int, block_vectors: int, store: Store
+    points: DataFrame, threshold: float, grid_axes: int, block_vectors: int | None, store: Store
 ) -> DataFrame:
     """Per pair of blocks and linked `node`: its `links` there, and a `root` that it reaches."""
     reach = 2 - 2 * threshold + _SQUARED_DISTANCE_MARGIN
@@ -111,9 +120,10 @@ def _self_join(
     place = F.arrow_udf(project, "array<double>")("vector").alias("place")
     cell = F.transform("place", lambda x: F.floor(x / math.sqrt(reach)))
     placed = store(points.select("group", "node", place)).withColumn("cell", cell)
+    block_size = _block_size(points, axes.shape[1], block_vectors)
     sequence = store(
         total_before(placed, ["group"], ["cell", "place", "node"], F.lit(1), store)
-        .withColumn("block", F.floor(F.col("before") / block_vectors))
+        .withColumn("block", F.floor(F.col("before") / block_size))
         .drop("cell")
     )
     sides = _close_blocks(sequence, axes.shape[1], reach, store).withColumn(
@@ -127,6 +137,18 @@ def _self_join(
     )
 
 
+def _block_size(points: DataFrame, axes: int, wanted: int | None) -> Column:
+    """The vectors per block of a `group`, never more than a task can hold.
+
+    A block is shuffled once for each block that is close to it. So unless a size is `wanted`, there
+    are only as many as it takes to keep all cores busy.
+    """
+    if wanted is None:
+        blocks = 4 * points.sparkSession.sparkContext.defaultParallelism
+        wanted = max(_VECTORS_WORTH_A_BLOCK, points.count() // blocks)
+    return F.least(F.lit(wanted), F.ceil(_NUMBERS_PER_BLOCK / (F.col("group.length") + axes)))
+
+
 def _close_blocks(sequence: DataFrame, axes: int, reach: float, store: Store) -> DataFrame:
     """The pairs `left` <= `right` of a `group`'s blocks within a squared distance of `reach`."""
 
