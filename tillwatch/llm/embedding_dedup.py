@@ -37,8 +37,8 @@ _VECTORS_WORTH_A_BLOCK = 4096
 _NUMBERS_PER_BLOCK = 2**22
 _FINDING = "node long, root long, links long"
 
-# Any orthonormal axes keep the join exact. They are sought among this many leading components, which
-# bounds the matrix of moments however long a vector is.
+# Any orthonormal axes keep the join exact. They are sought among this many leading components,
+# which bounds the matrix of moments however long a vector is.
 _AXIS_COMPONENTS = 2048
 
 # Rounding errors must never make two boxes look too far apart.
