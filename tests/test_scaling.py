@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import session_with, values
 from tillwatch import Dataset, Lake, sizing
+from tillwatch.operators.activity import busy_windows, card_slots
 from tillwatch.operators.hot_keys import split_hot_keys
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.merchants import latest_merchants
@@ -103,6 +104,13 @@ def test_a_shuffle_that_two_lookups_share_is_split_in_both(skewed, plan_of):
     assert plan.count("skew=true") == 2
 
 
+def test_sliding_windows_take_one_sort_of_the_slots_and_are_never_gathered(skewed, plan_of):
+    slots = cut_lineage(card_slots(skewed))
+    plan = plan_of(busy_windows(slots, slots, 3))
+    steps = re.findall(r"\b(\w*Aggregate|Generate|Window|Sort|Exchange)\b", plan)
+    assert steps == ["Generate", "Window", "Sort", "Exchange"]
+
+
 def marked(way):
     return lambda rows: rows.select(F.lit(way).alias("way"), "cc_num")
 

@@ -114,6 +114,19 @@ def test_a_sliding_hour_holds_its_start_but_not_its_end(run):
     assert values(windows.drop("cc_num_hash")) == [(at(0), at(HOUR), 3, 30)]
 
 
+def test_a_quarter_hour_that_arrives_in_parts_counts_once_in_each_window(spark, lake, tmp_path):
+    for delivery in ({0: 1.0, 2700: 2.0}, {1: 4.0}, {899: None, -1: 8.0}):
+        sales = [sale(second, amt=amt) for second, amt in delivery.items()]
+        data = write_dataset(tmp_path, card_transactions=sales)
+        windows = streams.stream_velocity_windows(spark, data, lake.root)
+    assert sorted(values(windows, "window_start", "txn_count", "total_amount")) == [
+        (at(-2700), 4, 13),
+        (at(-1800), 4, 13),
+        (at(-900), 4, 13),
+        (at(0), 4, 7),
+    ]
+
+
 def test_an_alert_window_holds_its_start_but_not_its_end(run):
     sales = [*(sale(second, amt=200.01) for second in (0, 899, 900)), sale(1, amt=200.0)]
     assert sorted(values(run(streams.stream_alert_windows, sales))) == [

@@ -130,16 +130,26 @@ def busy_windows(fresh: DataFrame, earlier: DataFrame, min_rows: int) -> DataFra
     """The sliding hours that `fresh` slots fall in and in which a card has `min_rows` or more.
 
     `earlier` holds the slots of former deliveries that lie within an hour of the fresh ones.
-    Slots are shuffled before each is copied to its four windows, not after.
+    A card's slots are put in order, and the first one within a window adds up that window. So
+    windows are judged one by one, where grouping by them would hold up to four per slot in memory.
     """
+    in_order = Window.partitionBy("card").orderBy("slot_start")
+
+    def window_begun(seconds_before: int) -> Column:
+        within = in_order.rangeBetween(Window.currentRow, WINDOW_SECONDS - seconds_before - 1)
+        return F.struct(
+            (F.col("slot_start") - seconds_before).alias("start"),
+            *(or_zero(F.sum(name).over(within)).alias(name) for name in TOTALS.names),
+            F.bool_or("fresh").over(within).alias("fresh"),
+        )
+
     slots = fresh.withColumn("fresh", F.lit(True)).union(earlier.withColumn("fresh", F.lit(False)))
-    last_start = F.floor(F.col("first_second") / SLOT_SECONDS) * SLOT_SECONDS
-    starts = F.sequence(last_start - WINDOW_SECONDS + SLOT_SECONDS, last_start, F.lit(SLOT_SECONDS))
+    windows = F.array(*map(window_begun, range(0, WINDOW_SECONDS, SLOT_SECONDS)))
     return (
-        slots.repartition("card")
-        .withColumn("start", F.explode(starts))
-        .groupBy("card", "start")
-        .agg(*summed_totals(), F.bool_or("fresh").alias("fresh"))
+        slots.withColumn("slot_start", F.floor(F.col("first_second") / SLOT_SECONDS) * SLOT_SECONDS)
+        .withColumns({"windows": windows, "previous_slot": F.lag("slot_start").over(in_order)})
+        .select("card", "previous_slot", F.inline("windows"))
+        .where(F.col("previous_slot").isNull() | (F.col("previous_slot") < F.col("start")))
         .where(F.col("fresh") & (F.col("txn_count") >= min_rows))
         .select(
             digest_as_hash().alias("cc_num_hash"),
