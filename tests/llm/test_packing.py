@@ -46,6 +46,11 @@ def test_encoding_in_chunks_changes_no_id(encoder, plain_ids, texts):
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_white_space_that_ends_a_text_is_not_cut_by_the_next_text(encoder, plain_ids):
+    texts = ["\n\n", "0", "the end\n\n", None, "", "Word"]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
+
+
 def test_a_full_memory_of_chunks_is_begun_anew(encoder, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
     for seed in range(4):

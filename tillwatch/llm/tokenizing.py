@@ -73,16 +73,17 @@ class TextEncoder:
 
     def _chunk_edges(self, texts: Texts) -> np.ndarray:
         is_edge = np.zeros(len(texts.data) + 1, bool)
+        is_edge[texts.offsets] = True
         if self._cuts_words:
             white, visible, letter, other_ascii = (
                 texts.as_array(table).view(bool)
                 for table in (_IS_WHITE, _IS_VISIBLE, _IS_LETTER, _IS_OTHER_ASCII)
             )
-            last_white = white[:-1] & visible[1:]
+            in_one_text = ~is_edge[1:-1]
+            last_white = white[:-1] & visible[1:] & in_one_text
             stands_alone = last_white & (texts.as_array()[:-1] != ord(" "))
-            is_edge[1:-1] = stands_alone | (letter[:-1] & other_ascii[1:])
+            is_edge[1:-1] |= stands_alone | (letter[:-1] & other_ascii[1:])
             is_edge[:-2] |= last_white
-        is_edge[texts.offsets] = True
         return np.flatnonzero(is_edge)
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
